@@ -1 +1,5 @@
-"""Column expressions: text parsing, projection, plane geometry, pixels and units."""
+"""Scalar expressions: text parsing, units, projection, plane geometry and pixel arithmetic.
+
+The long formulas of ``projection``, ``geometry`` and ``pixels`` take and return Spark SQL text.
+Built from ``Column`` objects they would cost a call into the JVM for every single operator.
+"""

@@ -1,4 +1,4 @@
-"""Plane geometry on straight segments, as column expressions.
+"""Plane geometry on straight segments, as SQL formulas.
 
 A line is an array of ``(x, y)`` vertices. A segment is an ``(x1, y1, x2, y2)`` struct; where
 that argument is left out, the current row's four columns of these names are the segment.
@@ -7,11 +7,11 @@ that argument is left out, the current row's four columns of these names are the
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from wildgrid.functions.sql import double
 
 SEGMENT_ENDS = ["x1", "y1", "x2", "y2"]
 BOUNDS = ["min_x", "min_y", "max_x", "max_y"]
+CELL = ["cell_x", "cell_y"]
 
 # Ten degrees a step keeps an outline within 0.4% of the radius of the true half circle.
 HALF_CIRCLE_STEPS = 18
@@ -25,124 +25,94 @@ class Lattice:
     x0: float = 0.0
     y0: float = 0.0
 
-    def cell_x(self, x: Column) -> Column:
-        return F.floor((x - self.x0) / self.size)
+    def cell_x(self, x: str) -> str:
+        return f"floor((({x}) - {double(self.x0)}) / {double(self.size)})"
 
-    def cell_y(self, y: Column) -> Column:
-        return F.floor((y - self.y0) / self.size)
+    def cell_y(self, y: str) -> str:
+        return f"floor((({y}) - {double(self.y0)}) / {double(self.size)})"
 
-    def left(self, cell_x: Column) -> Column:
-        return self.x0 + cell_x * self.size
+    def left(self, cell_x: str) -> str:
+        return f"({double(self.x0)} + ({cell_x}) * {double(self.size)})"
 
-    def bottom(self, cell_y: Column) -> Column:
-        return self.y0 + cell_y * self.size
+    def bottom(self, cell_y: str) -> str:
+        return f"({double(self.y0)} + ({cell_y}) * {double(self.size)})"
 
 
-def _ends(segment: Column | None) -> list[Column]:
-    return [F.col(name) if segment is None else segment[name] for name in SEGMENT_ENDS]
+def ends_of(segment: str | None = None) -> list[str]:
+    """``x1``, ``y1``, ``x2`` and ``y2`` of a segment."""
+    return [f"{segment}.{name}" if segment else name for name in SEGMENT_ENDS]
 
 
-def vertex(x: Column, y: Column) -> Column:
+def vertex(x: str, y: str) -> str:
     """An ``(x, y)`` struct."""
-    return F.struct(x.alias("x"), y.alias("y"))
+    return f"named_struct('x', {x}, 'y', {y})"
 
 
-def segment_between(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+def segment_between(x1: str, y1: str, x2: str, y2: str) -> str:
     """An ``(x1, y1, x2, y2)`` struct."""
-    return F.struct(x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
+    return f"named_struct('x1', {x1}, 'y1', {y1}, 'x2', {x2}, 'y2', {y2})"
 
 
-def clamp(value: Column, low: Column, high: Column) -> Column:
-    """The value, moved into the range from ``low`` to ``high``."""
-    return F.least(F.greatest(value, low), high)
+def clamp(value: str, low: str, high: str) -> str:
+    """The value, moved into the range from ``low`` to ``high``; null becomes ``low``."""
+    return f"least(greatest({value}, {low}), {high})"
 
 
-def line_segments(line: Column) -> Column:
+def line_segments(line: str, x: str = "x", y: str = "y") -> str:
     """The segments between a line's consecutive vertices; a lone vertex gives a point segment."""
-    count = F.greatest(F.size(line) - 1, F.lit(1))
-    return F.zip_with(
-        F.slice(line, 1, count),
-        F.slice(line, -count, count),
-        lambda start, end: segment_between(start["x"], start["y"], end["x"], end["y"]),
-    )
+    count = f"greatest(size({line}) - 1, 1)"
+    segment = segment_between(f"tail.{x}", f"tail.{y}", f"head.{x}", f"head.{y}")
+    tails, heads = f"slice({line}, 1, {count})", f"slice({line}, -{count}, {count})"
+    return f"zip_with({tails}, {heads}, (tail, head) -> {segment})"
 
 
-def line_length(line: Column) -> Column:
+def line_length(line: str) -> str:
     """The summed length of a line's segments."""
-    return F.aggregate(
-        line_segments(line),
-        F.lit(0.0),
-        lambda length, s: length + F.hypot(s["x2"] - s["x1"], s["y2"] - s["y1"]),
-    )
+    length = "hypot(s.x2 - s.x1, s.y2 - s.y1)"
+    return f"aggregate({line_segments(line)}, 0D, (so_far, s) -> so_far + {length})"
 
 
-def vertex_bounds(vertices: Column, margin: float = 0.0) -> list[Column]:
-    """The four ``BOUNDS`` columns of an array of vertices, widened by a margin."""
-    return [
-        (F.array_min(vertices["x"]) - margin).alias("min_x"),
-        (F.array_min(vertices["y"]) - margin).alias("min_y"),
-        (F.array_max(vertices["x"]) + margin).alias("max_x"),
-        (F.array_max(vertices["y"]) + margin).alias("max_y"),
-    ]
+def vertex_bounds(vertices: str, margin: float = 0.0) -> dict[str, str]:
+    """The four ``BOUNDS`` of an array of vertices, widened by a margin."""
+    return {
+        "min_x": f"array_min({vertices}.x) - {double(margin)}",
+        "min_y": f"array_min({vertices}.y) - {double(margin)}",
+        "max_x": f"array_max({vertices}.x) + {double(margin)}",
+        "max_y": f"array_max({vertices}.y) + {double(margin)}",
+    }
 
 
-def side_of(x: Column, y: Column, segment: Column | None = None) -> Column:
+def side_of(x: str, y: str, segment: str | None = None) -> str:
     """Positive if a point is left of a segment's line, negative if right, zero if on it."""
-    x1, y1, x2, y2 = _ends(segment)
-    return (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+    x1, y1, x2, y2 = ends_of(segment)
+    return f"(({x2} - {x1}) * ({y} - {y1}) - ({y2} - {y1}) * ({x} - {x1}))"
 
 
-def squared_distance(x: Column, y: Column, segment: Column | None = None) -> Column:
+def squared_distance(x: str, y: str, segment: str | None = None) -> str:
     """The squared distance from a point to the nearest point of a segment."""
-    x1, y1, x2, y2 = _ends(segment)
-    run, rise, east, north = x2 - x1, y2 - y1, x - x1, y - y1
-    along = clamp(
-        F.try_divide(east * run + north * rise, run * run + rise * rise), F.lit(0.0), F.lit(1.0)
-    )
-    gap_x, gap_y = east - along * run, north - along * rise
-    return gap_x * gap_x + gap_y * gap_y
-
+    x1, y1, x2, y2 = ends_of(segment)
+    run, rise, east, north = f"({x2} - {x1})", f"({y2} - {y1})", f"({x} - {x1})", f"({y} - {y1})"
+    share = f"try_divide({east} * {run} + {north} * {rise}, {run} * {run} + {rise} * {rise})"
+    along = clamp(share, "0D", "1D")
+    return f"(pow({east} - {along} * {run}, 2) + pow({north} - {along} * {rise}, 2))"
 
-def is_enclosed(x: Column, y: Column, edges: Column) -> Column:
-    """Whether a point lies on an edge, or a ray east of it crosses an odd number of edges."""
-    odd_crossings, on_edge = 1, 2
 
-    def visit(state: Column, edge: Column) -> Column:
-        x1, y1, x2, y2 = _ends(edge)
-        side = side_of(x, y, edge)
-        return (
-            F.when((y1 - y) * (y2 - y) > 0, state)
-            .when((side == 0) & ((x1 - x) * (x2 - x) <= 0), state.bitwiseOR(on_edge))
-            .when(
-                ((y1 > y) != (y2 > y)) & ((side > 0) == (y2 > y1)), state.bitwiseXOR(odd_crossings)
-            )
-            .otherwise(state)
-        )
-
-    return F.aggregate(edges, F.lit(0), visit) > 0
-
-
-def box_ring() -> Column:
-    """The closed anticlockwise ring around the current row's ``BOUNDS``."""
-    west, south, east, north = (F.col(name) for name in BOUNDS)
+def box_polygons() -> str:
+    """The current row's ``BOUNDS`` as an array of one polygon with one anticlockwise ring."""
+    west, south, east, north = BOUNDS
     corners = [(west, south), (east, south), (east, north), (west, north), (west, south)]
-    return F.array(*(vertex(x, y) for x, y in corners))
+    return f"array(array(array({', '.join(vertex(x, y) for x, y in corners)})))"
 
 
-def capsule_ring(segment: Column, radius: float) -> Column:
+def capsule_ring(segment: str, radius: float) -> str:
     """The closed anticlockwise ring at a distance around a segment, with half-circle ends."""
-    x1, y1, x2, y2 = _ends(segment)
-    starboard = F.atan2(y2 - y1, x2 - x1) - math.pi / 2
-    corners = 2 * (HALF_CIRCLE_STEPS + 1)
-
-    def corner(index: Column) -> Column:
-        at_head = index <= HALF_CIRCLE_STEPS
-        angle = starboard + F.when(at_head, index).otherwise(index - 1) * (
-            math.pi / HALF_CIRCLE_STEPS
-        )
-        return vertex(
-            F.when(at_head, x2).otherwise(x1) + radius * F.cos(angle),
-            F.when(at_head, y2).otherwise(y1) + radius * F.sin(angle),
-        )
-
-    return F.transform(F.array_append(F.sequence(F.lit(0), F.lit(corners - 1)), 0), corner)
+    x1, y1, x2, y2 = ends_of(segment)
+    at_head = f"corner <= {HALF_CIRCLE_STEPS}"
+    turn = f"if({at_head}, corner, corner - 1) * {double(math.pi / HALF_CIRCLE_STEPS)}"
+    angle = f"atan2({y2} - {y1}, {x2} - {x1}) - pi() / 2 + {turn}"
+    corner = vertex(
+        f"if({at_head}, {x2}, {x1}) + {double(radius)} * cos({angle})",
+        f"if({at_head}, {y2}, {y1}) + {double(radius)} * sin({angle})",
+    )
+    corners = f"concat(sequence(0, {2 * HALF_CIRCLE_STEPS + 1}), array(0))"
+    return f"transform({corners}, corner -> {corner})"

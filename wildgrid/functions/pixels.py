@@ -10,8 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from wildgrid.functions.sql import double
 
 NODATA = -9999.0
 
@@ -20,6 +20,11 @@ BLOCK_SIDE = 1 << BLOCK_BITS
 BLOCK_PIXELS = BLOCK_SIDE * BLOCK_SIDE
 BLOCK_KEY = ["block_col", "block_row"]
 BLOCK_SCHEMA = "block_col int, block_row int, pixels array<double>"
+BLANK_BLOCK = f"array_repeat({double(NODATA)}, {BLOCK_PIXELS})"
+EVERY_SLOT = f"sequence(0, {BLOCK_PIXELS - 1})"
+
+# A column ``mask`` selects pixels of a block: one bit for each, in an array of 64-bit words.
+MASK_WORDS = BLOCK_PIXELS // 64
 
 # Neighbourhood operations work on tiles of 1024 x 1024 pixels: at most 8 MB of one layer.
 TILE_BITS = 10
@@ -46,74 +51,89 @@ class Frame:
     def bottom(self) -> float:
         return self.y0 - self.height * self.res
 
-    def col_at(self, x: Column) -> Column:
-        return F.floor((x - self.x0) / self.res)
+    def col_at(self, x: str) -> str:
+        return f"floor((({x}) - {double(self.x0)}) / {double(self.res)})"
 
-    def row_at(self, y: Column) -> Column:
-        return F.floor((self.y0 - y) / self.res)
+    def row_at(self, y: str) -> str:
+        return f"floor(({double(self.y0)} - ({y})) / {double(self.res)})"
 
-    def centre_x(self, col: Column) -> Column:
-        return self.x0 + (col + 0.5) * self.res
+    def centre_x(self, col: str) -> str:
+        return f"({double(self.x0)} + ({col} + 0.5D) * {double(self.res)})"
 
-    def centre_y(self, row: Column) -> Column:
-        return self.y0 - (row + 0.5) * self.res
+    def centre_y(self, row: str) -> str:
+        return f"({double(self.y0)} - ({row} + 0.5D) * {double(self.res)})"
 
-    def has_pixel(self, col: Column, row: Column) -> Column:
-        return col.between(0, self.width - 1) & row.between(0, self.height - 1)
+    def has_pixel(self, col: str, row: str) -> str:
+        return f"({col} >= 0 AND {col} < {self.width} AND {row} >= 0 AND {row} < {self.height})"
 
-    def has_point(self, x: Column, y: Column) -> Column:
-        return x.between(self.x0, self.right) & y.between(self.bottom, self.y0)
+    def has_point(self, x: str, y: str) -> str:
+        return (
+            f"({x} BETWEEN {double(self.x0)} AND {double(self.right)}"
+            f" AND {y} BETWEEN {double(self.bottom)} AND {double(self.y0)})"
+        )
 
 
-def or_nodata(value: Column) -> Column:
+def or_nodata(value: str) -> str:
     """A pixel value with null and NaN replaced by -9999."""
-    return F.nanvl(F.coalesce(value, F.lit(NODATA)), F.lit(NODATA))
+    return f"nanvl(coalesce({value}, {double(NODATA)}), {double(NODATA)})"
 
 
-def is_valid(value: Column) -> Column:
+def is_valid(value: str) -> str:
     """Whether a pixel holds a measurement, rather than null, NaN or -9999."""
-    return or_nodata(value) != NODATA
+    return f"({or_nodata(value)} != {double(NODATA)})"
 
 
-def valid_or_null(value: Column) -> Column:
+def valid_or_null(value: str) -> str:
     """A pixel value with every kind of gap as null, so that aggregates skip it."""
-    return F.when(is_valid(value), value)
-
+    return f"if({is_valid(value)}, {value}, NULL)"
 
-def blank_block() -> Column:
-    """The pixels of a block without any data."""
-    return F.array_repeat(F.lit(NODATA), BLOCK_PIXELS)
 
-
-def block_of(pixel: Column) -> Column:
+def block_of(pixel: str) -> str:
     """The block column or row that holds a pixel column or row."""
-    return F.shiftright(pixel, BLOCK_BITS).cast("int")
+    return f"int(shiftright({pixel}, {BLOCK_BITS}))"
 
 
-def tile_of(pixel: Column) -> Column:
+def tile_of(pixel: str) -> str:
     """The tile column or row that holds a pixel column or row."""
-    return F.shiftright(pixel, TILE_BITS).cast("int")
+    return f"int(shiftright({pixel}, {TILE_BITS}))"
 
 
-def block_tile() -> list[Column]:
+def block_tile() -> dict[str, str]:
     """``tile_col`` and ``tile_row`` of the current row's block."""
-    return [tile_of(F.col(key) * BLOCK_SIDE).alias(name) for key, name in zip(BLOCK_KEY, TILE_KEY)]
+    return {tile: tile_of(f"{block} * {BLOCK_SIDE}") for tile, block in zip(TILE_KEY, BLOCK_KEY)}
 
 
-def slot_of(col: Column, row: Column) -> Column:
+def slot_of(col: str, row: str) -> str:
     """A pixel's position in its block's array, from 0."""
-    last = BLOCK_SIDE - 1
-    return (row.bitwiseAND(last) * BLOCK_SIDE + col.bitwiseAND(last)).cast("int")
+    return f"int((({row}) & {BLOCK_SIDE - 1}) * {BLOCK_SIDE} + (({col}) & {BLOCK_SIDE - 1}))"
 
 
-def pixel_at(slot: Column) -> tuple[Column, Column]:
+def pixel_at(slot: str) -> tuple[str, str]:
     """``(pixel_col, pixel_row)`` of a position in the current row's block."""
     return (
-        F.col("block_col") * BLOCK_SIDE + slot.bitwiseAND(BLOCK_SIDE - 1),
-        F.col("block_row") * BLOCK_SIDE + F.shiftright(slot, BLOCK_BITS),
+        f"(block_col * {BLOCK_SIDE} + ({slot} & {BLOCK_SIDE - 1}))",
+        f"(block_row * {BLOCK_SIDE} + shiftright({slot}, {BLOCK_BITS}))",
     )
 
 
+def is_masked_in(slot: str) -> str:
+    """Whether the current row's ``mask`` selects a position."""
+    return f"(getbit(mask[shiftright({slot}, 6)], {slot} & 63) = 1)"
+
+
+def mask_of(slot: str) -> str:
+    """Aggregate: the ``mask`` that selects a group's positions."""
+    bit = f"shiftleft(1L, {slot} & 63)"
+    words = (f"bit_or(if(shiftright({slot}, 6) = {word}, {bit}, 0L))" for word in range(MASK_WORDS))
+    return f"array({', '.join(words)})"
+
+
+def mask_arrays(selected: np.ndarray) -> pa.ListArray:
+    """The flags of consecutive blocks' pixels as Arrow masks."""
+    words = np.packbits(selected.ravel(), bitorder="little").view("<i8")
+    return pa.ListArray.from_arrays(np.arange(0, len(words) + 1, MASK_WORDS, np.int32), words)
+
+
 def pixel_matrix(blocks: pa.ListArray) -> np.ndarray:
     """Arrow pixel arrays as one matrix with a row per block; null becomes NaN."""
     return blocks.flatten().to_numpy(zero_copy_only=False).reshape(-1, BLOCK_PIXELS)

@@ -1,4 +1,4 @@
-"""EPSG:5070, the Albers equal-area projection of the United States, as column expressions.
+"""EPSG:5070, the Albers equal-area projection of the United States, as SQL formulas.
 
 The formulas are those of Snyder, *Map Projections: A Working Manual* (1987); the way back from
 authalic latitude is the series of Karney, *On auxiliary latitudes* (2023).
@@ -6,8 +6,7 @@ authalic latitude is the series of Karney, *On auxiliary latitudes* (2023).
 
 import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from wildgrid.functions.sql import double
 
 CRS = "EPSG:5070"
 
@@ -57,57 +56,92 @@ _LATITUDE_SERIES = (
 )
 
 
-def _wrapped(degrees: Column) -> Column:
-    return degrees - 360 * F.rint(degrees / 360)
+def _wrapped(degrees: str) -> str:
+    return f"(({degrees}) - 360 * rint(({degrees}) / 360))"
 
 
-def is_on_globe(longitude: Column, latitude: Column) -> Column:
+def is_on_globe(longitude: str, latitude: str) -> str:
     """Whether both coordinates are in range; null if one is missing."""
-    return (F.abs(longitude) <= 180) & (F.abs(latitude) <= 90)
+    return f"(abs({longitude}) <= 180 AND abs({latitude}) <= 90)"
 
 
-def to_meters(longitude: Column, latitude: Column) -> tuple[Column, Column]:
+def to_polar(longitude: str, latitude: str) -> tuple[str, str]:
+    """A place's ``(radius, angle)`` around the cone's apex; null unless it is on the globe."""
+    sine = f"sin(radians({latitude}))"
+    area_term = (
+        f"{double(1 - _E2)} * ({sine} / (1 - {double(_E2)} * {sine} * {sine})"
+        f" + atanh({double(_E)} * {sine}) / {double(_E)})"
+    )
+    scale = f"if({is_on_globe(longitude, latitude)}, {double(_SCALE)}, NULL)"
+    east_of_origin = _wrapped(f"{longitude} - {double(ORIGIN_LONGITUDE)}")
+    return (
+        f"({scale} * sqrt({double(_C)} - {double(_CONE)} * ({area_term})))",
+        f"({double(_CONE)} * radians({east_of_origin}))",
+    )
+
+
+def from_polar(radius: str, angle: str) -> tuple[str, str]:
+    """Map coordinates ``(x, y)`` of a position given around the cone's apex."""
+    return f"({radius} * sin({angle}))", f"({double(_APEX_Y)} - {radius} * cos({angle}))"
+
+
+def to_meters(longitude: str, latitude: str) -> tuple[str, str]:
     """Map coordinates ``(x, y)`` of a place; both null unless it is on the globe."""
-    sine = F.sin(F.radians(latitude))
-    area_term = (1 - _E2) * (sine / (1 - _E2 * sine * sine) + F.atanh(_E * sine) / _E)
-    radius = F.when(is_on_globe(longitude, latitude), _SCALE) * F.sqrt(_C - _CONE * area_term)
-    angle = _CONE * F.radians(_wrapped(longitude - ORIGIN_LONGITUDE))
-    return radius * F.sin(angle), _APEX_Y - radius * F.cos(angle)
+    return from_polar(*to_polar(longitude, latitude))
 
 
-def _radius_and_longitude(x: Column, y: Column) -> tuple[Column, Column]:
-    below_apex = _APEX_Y - y
-    longitude = _wrapped(ORIGIN_LONGITUDE + F.degrees(F.atan2(x, below_apex) / _CONE))
-    return F.sqrt(x * x + below_apex * below_apex), longitude
+def _radius_and_longitude(x: str, y: str) -> tuple[str, str]:
+    below_apex = f"({double(_APEX_Y)} - ({y}))"
+    longitude = f"{double(ORIGIN_LONGITUDE)} + degrees(atan2({x}, {below_apex}) / {double(_CONE)})"
+    return f"sqrt(({x}) * ({x}) + {below_apex} * {below_apex})", _wrapped(longitude)
 
 
-def to_degrees(x: Column, y: Column) -> tuple[Column, Column]:
-    """``(longitude, latitude)`` of a map position; positions past a pole give that pole."""
+def _longitude_and_authalic(x: str, y: str) -> tuple[str, str]:
     radius, longitude = _radius_and_longitude(x, y)
-    sine = (_C - F.pow(radius / _SCALE, 2)) / (_CONE * _area_term(90))
-    authalic = F.asin(sine / F.greatest(F.abs(sine), F.lit(1.0)))
-    latitude = authalic
-    for order, coefficient in enumerate(_LATITUDE_SERIES, start=1):
-        latitude = latitude + coefficient * F.sin(2 * order * authalic)
-    return longitude, F.degrees(latitude)
+    sine = f"({double(_C)} - pow({radius} / {double(_SCALE)}, 2)) / {double(_CONE * _area_term(90))}"
+    return longitude, f"asin(nvl2({x} + {y}, least(greatest({sine}, -1D), 1D), NULL))"
+
+
+def _latitude(authalic: str) -> str:
+    corrections = " + ".join(
+        f"{double(coefficient)} * sin({2 * order} * {authalic})"
+        for order, coefficient in enumerate(_LATITUDE_SERIES, start=1)
+    )
+    return f"degrees({authalic} + {corrections})"
+
+
+def to_degrees(x: str, y: str) -> tuple[str, str]:
+    """``(longitude, latitude)`` of a map position; positions past a pole give that pole."""
+    longitude, authalic = _longitude_and_authalic(x, y)
+    return longitude, _latitude(authalic)
 
 
 def is_within_degrees(
-    x: Column, y: Column, west: float, south: float, east: float, north: float
-) -> Column:
-    """Whether a map position lies in a longitude and latitude box, edges included.
+    x: str, y: str, west: float, south: float, east: float, north: float, margin_m: float = 0.0
+) -> str:
+    """Whether a map position lies in a box of degrees, at least ``margin_m`` from its edges.
 
     Parallels are circles around the apex, so no latitude has to be recovered.
     """
     radius, longitude = _radius_and_longitude(x, y)
-    return radius.between(_arc_radius(north), _arc_radius(south)) & longitude.between(west, east)
+    inner, outer = _arc_radius(north) + margin_m, _arc_radius(south) - margin_m
+    margin = math.degrees(math.asin(margin_m / inner) / _CONE)
+    return (
+        f"({radius} BETWEEN {double(inner)} AND {double(outer)}"
+        f" AND {longitude} BETWEEN {double(west + margin)} AND {double(east - margin)})"
+    )
 
 
-def project_vertices(vertices: Column) -> Column:
+def project_vertices(vertices: str) -> str:
     """An array of ``(lon, lat)`` vertices as an array of ``(x, y)`` vertices."""
+    radius, angle = to_polar("place.lon", "place.lat")
+    x, y = from_polar("polar[0]", "polar[1]")
+    polar = f"transform({vertices}, place -> array({radius}, {angle}))"
+    return f"transform({polar}, polar -> named_struct('x', {x}, 'y', {y}))"
 
-    def project(vertex: Column) -> Column:
-        x, y = to_meters(vertex["lon"], vertex["lat"])
-        return F.struct(x.alias("x"), y.alias("y"))
 
-    return F.transform(vertices, project)
+def unproject_vertices(vertices: str) -> str:
+    """An array of ``(x, y)`` vertices as an array of ``[longitude, latitude]`` pairs."""
+    longitude, authalic = _longitude_and_authalic("point.x", "point.y")
+    halfway = f"transform({vertices}, point -> array({longitude}, {authalic}))"
+    return f"transform({halfway}, pair -> array(pair[0], {_latitude('pair[1]')}))"

@@ -133,7 +133,7 @@ def _encoded(predictors: Sequence[str], categories: Sequence[str]) -> list[Colum
     return [
         code.cast("double").alias(name, metadata=nominal)
         if name == CATEGORY
-        else or_nodata(F.col(name)).alias(name)
+        else F.expr(or_nodata(name)).alias(name)
         for name in predictors
     ]
 

@@ -15,7 +15,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash-partition rows that are small now but stand for much work.
+    """Partition rows that are small now but stand for much work, by keys or else evenly.
 
     The partition count is explicit because adaptive execution would merge such partitions by
     their size in bytes.

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildgrid.functions.geometry import (
+    CELL,
     SEGMENT_ENDS,
     Lattice,
     capsule_ring,
@@ -22,10 +23,11 @@ from wildgrid.functions.geometry import (
     squared_distance,
     vertex_bounds,
 )
-from wildgrid.functions.pixels import BLOCK_KEY, BLOCK_PIXELS, BLOCK_SIDE, Frame, pixel_at
+from wildgrid.functions.pixels import BLOCK_KEY, BLOCK_SIDE, EVERY_SLOT, Frame, mask_of, pixel_at
 from wildgrid.functions.projection import project_vertices
+from wildgrid.functions.sql import assign, double
 from wildgrid.operators.balance import spread
-from wildgrid.operators.polygons import CELL
+from wildgrid.operators.rasters import unpack_masked
 from wildgrid.operators.segments import cells_along, segments_of
 
 HALF_WIDTH_M = 100.0
@@ -35,9 +37,6 @@ SEARCH_MARGIN_M = HALF_WIDTH_M + 0.001
 AREA_LATTICE = Lattice(5000.0)
 POINT_LATTICE = Lattice(500.0)
 
-MASK_WORD_BITS = 64
-MASK_WORDS = BLOCK_PIXELS // MASK_WORD_BITS
-
 # Areas are integrated over horizontal slabs in which no outline runs further than this.
 SLAB_OUTLINE_M = 20.0
 SCANLINES_PER_STEP = 1024
@@ -45,106 +44,80 @@ SCANLINES_PER_STEP = 1024
 
 def route_lines(routes: DataFrame) -> DataFrame:
     """The routes that have a vertex, with ``vertices`` projected to a ``line`` in metres."""
-    return (
-        routes.where(F.size("vertices") > 0)
-        .withColumn("line", project_vertices(F.col("vertices")))
-        .drop("vertices")
-    )
+    drawn = routes.where("size(vertices) > 0")
+    return assign(drawn, line=project_vertices("vertices")).drop("vertices")
 
 
 def _route_cells(lines: DataFrame, lattice: Lattice) -> DataFrame:
-    return cells_along(segments_of(lines, F.col("line"), ["route_id"]), lattice, SEARCH_MARGIN_M)
+    return cells_along(segments_of(lines, "line", ["route_id"]), lattice, SEARCH_MARGIN_M)
+
+
+def _stretches(route_cells: DataFrame) -> DataFrame:
+    """One row per route and cell, with the route's different ``segments`` near that cell."""
+    segments = F.collect_set(F.struct(*SEGMENT_ENDS)).alias("segments")
+    return spread(route_cells, "route_id", *CELL).groupBy("route_id", *CELL).agg(segments)
+
+
+def _is_in_corridor(x: str, y: str, segment: str | None = None) -> str:
+    return f"{squared_distance(x, y, segment)} <= {double(HALF_WIDTH_M**2)}"
 
 
 def build_corridors(lines: DataFrame) -> DataFrame:
     """Add each route's length, bounds, area and a footprint of one polygon per segment."""
-    line = F.col("line")
     areas = cell_areas(lines, AREA_LATTICE).groupBy("route_id").agg(F.sum("area_m2").alias("area"))
-    segments = F.array_distinct(line_segments(line))
-    moving = F.filter(segments, lambda s: (s["x1"] != s["x2"]) | (s["y1"] != s["y2"]))
-    drawn = F.when(F.size(moving) > 0, moving).otherwise(segments)
-    return (
-        spread(lines, "route_id")
-        .join(areas, "route_id", "left")
-        .select(
-            *lines.columns,
-            line_length(line).alias("length_m"),
-            *vertex_bounds(line, HALF_WIDTH_M),
-            F.col("area").alias("area_m2"),
-            F.transform(drawn, lambda s: F.array(capsule_ring(s, HALF_WIDTH_M))).alias("footprint"),
-        )
-    )
+    stays_put = "size(array_distinct(line)) = 1"
+    segments = f"array_distinct({line_segments('line')})"
+    drawn = f"if({stays_put}, {segments}, filter({segments}, s -> s.x1 != s.x2 OR s.y1 != s.y2))"
+    return assign(
+        spread(lines, "route_id").join(areas, "route_id", "left"),
+        length_m=line_length("line"),
+        **vertex_bounds("line", HALF_WIDTH_M),
+        area_m2="area",
+        footprint=f"transform({drawn}, s -> array({capsule_ring('s', HALF_WIDTH_M)}))",
+    ).drop("area")
 
 
 def block_masks(lines: DataFrame, frame: Frame) -> DataFrame:
-    """Per route and block of the frame, a ``mask`` with a bit for each pixel in the corridor."""
-    blocks = _route_cells(lines, Lattice(BLOCK_SIDE * frame.res, frame.x0, frame.y0)).withColumns(
-        {"block_col": F.col("cell_x").cast("int"), "block_row": (-1 - F.col("cell_y")).cast("int")}
-    )
-    slot = F.col("slot")
-    col, row = pixel_at(slot)
-    in_corridor = squared_distance(frame.centre_x(col), frame.centre_y(row)) <= HALF_WIDTH_M**2
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % MASK_WORD_BITS)
-    words = (F.bit_or(F.when(_mask_word() == word, bit).otherwise(0)) for word in range(MASK_WORDS))
+    """Per route and block of the frame, the ``mask`` of the pixels centred in the corridor."""
+    cells = _route_cells(lines, Lattice(BLOCK_SIDE * frame.res, frame.x0, frame.y0))
+    blocks = assign(cells, block_col="int(cell_x)", block_row="int(-1 - cell_y)")
+    col, row = pixel_at("slot")
     return (
-        _with_slots(blocks)
-        .where(frame.has_pixel(col, row) & in_corridor)
+        assign(blocks, slot=f"explode({EVERY_SLOT})")
+        .where(frame.has_pixel(col, row))
+        .selectExpr("*", f"stack(1, {frame.centre_x(col)}, {frame.centre_y(row)}) AS (x, y)")
+        .where(_is_in_corridor("x", "y"))
         .groupBy("route_id", *BLOCK_KEY)
-        .agg(F.array(*words).alias("mask"))
-    )
-
-
-def _with_slots(blocks: DataFrame) -> DataFrame:
-    return blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_PIXELS - 1))))
-
-
-def _mask_word() -> Column:
-    return (F.col("slot") / MASK_WORD_BITS).cast("int")
-
-
-def masked_pixels(masks: DataFrame, arrays: Sequence[str] = ()) -> DataFrame:
-    """One row per pixel flagged in ``mask``, with the element of each of the arrays there."""
-    slot = F.col("slot")
-    col, row = pixel_at(slot)
-    return (
-        _with_slots(masks)
-        .where(F.getbit(F.col("mask")[_mask_word()], slot % MASK_WORD_BITS) == 1)
-        .withColumns({"pixel_col": col, "pixel_row": row, **{a: F.col(a)[slot] for a in arrays}})
-        .drop("mask", "slot", *BLOCK_KEY)
+        .agg(F.expr(f"{mask_of('slot')} AS mask"))
     )
 
 
 def pixels_in_corridors(
-    lines: DataFrame, blocks: DataFrame, frame: Frame, arrays: Sequence[str] = ("pixels",)
+    lines: DataFrame, blocks: DataFrame, frame: Frame, arrays: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """The pixels of a raster that are centred in each route's corridor, once per route."""
-    pixels = masked_pixels(block_masks(lines, frame).join(blocks, BLOCK_KEY), arrays)
-    return pixels.where(F.col(arrays[0]).isNotNull())
+    masked = block_masks(lines, frame).join(blocks, BLOCK_KEY)
+    return unpack_masked(masked, arrays, ["route_id", *keys]).where(f"{arrays[0]} IS NOT NULL")
 
 
-def points_in_corridors(lines: DataFrame, points: DataFrame, x: Column, y: Column) -> DataFrame:
+def points_in_corridors(lines: DataFrame, points: DataFrame, x: str, y: str) -> DataFrame:
     """The points in each route's corridor with its ``route_id``, once per route."""
-    stretches = (
-        _route_cells(lines, POINT_LATTICE)
-        .groupBy("route_id", *CELL)
-        .agg(F.collect_set(F.struct(*SEGMENT_ENDS)).alias("segments"))
-    )
     return (
-        points.withColumns({"cell_x": POINT_LATTICE.cell_x(x), "cell_y": POINT_LATTICE.cell_y(y)})
-        .join(stretches, CELL)
-        .where(F.exists("segments", lambda s: squared_distance(x, y, s) <= HALF_WIDTH_M**2))
+        assign(points, cell_x=POINT_LATTICE.cell_x(x), cell_y=POINT_LATTICE.cell_y(y))
+        .join(_stretches(_route_cells(lines, POINT_LATTICE)), CELL)
+        .where(f"exists(segments, s -> {_is_in_corridor(x, y, 's')})")
         .select("route_id", *points.columns)
     )
 
 
 def cell_areas(lines: DataFrame, lattice: Lattice) -> DataFrame:
-    """Per route and lattice cell closer to it than 100 m, the ``area_m2`` of corridor in the cell."""
-    west, south = lattice.left(F.col("cell_x")), lattice.bottom(F.col("cell_y"))
-    from_corner = dict(zip(SEGMENT_ENDS, (west, south, west, south)))
-    stretches = (
+    """Per route and lattice cell closer to it than 100 m, the corridor's ``area_m2`` in the cell."""
+    west, south = lattice.left("cell_x"), lattice.bottom("cell_y")
+    from_corner = f"x1 - {west}, y1 - {south}, x2 - {west}, y2 - {south}"
+    near = (
         _route_cells(lines, lattice)
-        .withColumns({end: F.col(end) - origin for end, origin in from_corner.items()})
-        .where(_is_near_square(lattice.size))
+        .selectExpr("route_id", *CELL, f"stack(1, {from_corner}) AS (x1, y1, x2, y2)")
+        .where(_is_near_square(double(lattice.size)))
     )
 
     @F.arrow_udf("double")
@@ -153,36 +126,23 @@ def cell_areas(lines: DataFrame, lattice: Lattice) -> DataFrame:
         parts = np.split(ends, np.cumsum(stretches.value_lengths())[:-1], axis=1)
         return pa.array([_covered_area(segments, lattice.size) for segments in parts], pa.float64())
 
-    return (
-        spread(stretches, "route_id", *CELL)
-        .groupBy("route_id", *CELL)
-        .agg(F.collect_set(F.struct(*SEGMENT_ENDS)).alias("segments"))
-        .select("route_id", *CELL, covered_area("segments").alias("area_m2"))
-    )
+    return _stretches(near).select("route_id", *CELL, covered_area("segments").alias("area_m2"))
 
 
-def _is_near_square(side: float) -> Column:
+def _is_near_square(side: str) -> str:
     """Whether the row's segment is closer than 100 m to the square from (0, 0) to (side, side)."""
-
-    def is_near(segment: Column) -> Column:
-        x1, y1, x2, y2 = (segment[end] for end in SEGMENT_ENDS)
-        corners = F.lit([[0.0, 0.0], [side, 0.0], [side, side], [0.0, side]])
-        sides = F.transform(corners, lambda corner: side_of(corner[0], corner[1], segment))
-        crosses = (
-            (F.array_min(sides) * F.array_max(sides) <= 0)
-            & (F.least(F.greatest(x1, x2), F.greatest(y1, y2)) >= 0)
-            & (F.greatest(F.least(x1, x2), F.least(y1, y2)) <= side)
-        )
-        passes_corner = F.exists(
-            corners, lambda c: squared_distance(c[0], c[1], segment) < HALF_WIDTH_M**2
-        )
-
-        def gap(x: Column, y: Column) -> Column:
-            return F.hypot(*(F.greatest(-value, value - side, F.lit(0.0)) for value in (x, y)))
-
-        return (F.least(gap(x1, y1), gap(x2, y2)) < HALF_WIDTH_M) | crosses | passes_corner
-
-    return F.exists(F.array(F.struct(*SEGMENT_ENDS)), is_near)
+    corners = [(x, y) for x in ("0D", side) for y in ("0D", side)]
+    sides = ", ".join(side_of(x, y) for x, y in corners)
+    crosses = f"""
+        least({sides}) <= 0 AND greatest({sides}) >= 0
+        AND least(greatest(x1, x2), greatest(y1, y2)) >= 0
+        AND greatest(least(x1, x2), least(y1, y2)) <= {side}"""
+    end_gaps = (
+        " + ".join(f"pow(greatest(-{axis}{end}, {axis}{end} - {side}, 0D), 2)" for axis in "xy")
+        for end in (1, 2)
+    )
+    gaps = ", ".join([*end_gaps, *(squared_distance(x, y) for x, y in corners)])
+    return f"({crosses}) OR least({gaps}) < {double(HALF_WIDTH_M**2)}"
 
 
 def _covered_area(segments: np.ndarray, side: float) -> float:

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildgrid.functions.geometry import (
+    CELL,
     SEGMENT_ENDS,
     Lattice,
     line_segments,
@@ -22,10 +23,11 @@ from wildgrid.functions.geometry import (
     squared_distance,
     vertex,
 )
+from wildgrid.functions.sql import assign, double
 from wildgrid.operators.balance import spread
 from wildgrid.operators.components import connected_components
-from wildgrid.operators.polygons import CELL, EDGE_MARGIN_M, ZoneIndex, index_zones, polygon_edges
-from wildgrid.operators.segments import cells_along
+from wildgrid.operators.polygons import EDGE_MARGIN_M, ZoneIndex, index_zones
+from wildgrid.operators.segments import cells_along, segments_of
 from wildgrid.sources.scratch import materialise
 
 # Edges are compared only within cells this small, which hold a handful of them each.
@@ -47,22 +49,20 @@ def dissolve(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
     zones = index_zones(polygons, ["polygon_id", *keys])
     pieces = materialise(_with_neighbours(_cut_edges(polygons, keys), zones, keys))
 
-    beside = F.explode(F.concat("left", "right")).alias("other")
+    beside = F.explode(F.concat("on_left", "on_right")).alias("other")
     roots = connected_components(pieces.select(*keys, F.col("owner").alias("node"), beside), keys)
 
     def by_outline(rows: DataFrame, member: str) -> DataFrame:
         rooted = rows.withColumnRenamed(member, "node").join(roots, [*keys, "node"], "left")
         return rooted.withColumn("outline_id", F.coalesce("other", "node"))
 
-    x1, y1, x2, y2 = map(F.col, SEGMENT_ENDS)
-    inside_left, inside_right = F.size("left") > 0, F.size("right") > 0
-    anticlockwise = F.when(inside_left, segment_between(x1, y1, x2, y2)).otherwise(
-        segment_between(x2, y2, x1, y1)
-    )
+    backward = segment_between("x2", "y2", "x1", "y1")
+    anticlockwise = F.expr(f"if(size(on_left) > 0, {segment_between(*SEGMENT_ENDS)}, {backward})")
+    border = pieces.where("(size(on_left) > 0) != (size(on_right) > 0)")
     outline = [*keys, "outline_id"]
     trace = F.arrow_udf(_trace_outlines, "array<array<struct<x:double,y:double>>>")
     traced = (
-        spread(by_outline(pieces.where(inside_left != inside_right), "owner"), *outline)
+        spread(by_outline(border, "owner"), *outline)
         .groupBy(*outline)
         .agg(trace(F.collect_list(anticlockwise)).alias("rings"))
     )
@@ -71,88 +71,87 @@ def dissolve(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _each_once(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each undirected segment once as ``edge``, with the smallest ``owner`` that has it."""
-    ends = vertex(F.col("x1"), F.col("y1")), vertex(F.col("x2"), F.col("y2"))
-    start, end = F.least(*ends), F.greatest(*ends)
-    edge = segment_between(start["x"], start["y"], end["x"], end["y"]).alias("edge")
-    return segments.where(ends[0] != ends[1]).groupBy(*keys, edge).agg(F.min("owner").alias("owner"))
+    """Each undirected segment once, running eastward, with the smallest ``owner`` that has it."""
+    forward, backward = segment_between(*SEGMENT_ENDS), segment_between("x2", "y2", "x1", "y1")
+    return (
+        segments.where("x1 != x2 OR y1 != y2")
+        .selectExpr(*keys, "owner", f"inline(array(least({forward}, {backward})))")
+        .groupBy(*keys, *SEGMENT_ENDS)
+        .agg(F.min("owner").alias("owner"))
+    )
 
 
 def _cut_edges(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The polygons' edges, cut wherever an edge of another polygon crosses or ends on them."""
-    owned = polygon_edges(polygons.withColumnRenamed("polygon_id", "owner"), [*keys, "owner"])
-    edges = materialise(_each_once(owned, keys))
-    placed = cells_along(edges.select("*", "edge.*"), MEETING_LATTICE, EDGE_MARGIN_M)
-    others = placed.select(*keys, *CELL, F.col("edge").alias("other"), F.col("owner").alias("rival"))
+    rings = polygons.selectExpr(*keys, "polygon_id AS owner", "explode_outer(rings) AS ring")
+    edges = materialise(_each_once(segments_of(rings, "ring", [*keys, "owner"]), keys))
+    edges = assign(edges, edge=segment_between(*SEGMENT_ENDS))
+    placed = cells_along(edges, MEETING_LATTICE, EDGE_MARGIN_M)
+    others = placed.selectExpr(*keys, *CELL, "edge AS other", "owner AS other_owner")
     cuts = (
-        placed.join(others, [*keys, *CELL])
-        .where(F.col("owner") != F.col("rival"))
-        .select(*keys, "edge", F.explode_outer(_meeting_points()).alias("point"))
+        spread(placed, *keys, *CELL)
+        .join(others.hint("shuffle_hash"), [*keys, *CELL])
+        .where("owner != other_owner")
+        .selectExpr(*keys, "edge", f"explode({_meeting_points()}) AS point")
         .groupBy(*keys, "edge")
         .agg(F.collect_set("point").alias("cuts"))
     )
-
-    edge = F.col("edge")
-    ends = _end_points(edge)
-
-    def with_position(point: Column) -> Column:
-        distance = F.hypot(point["x"] - edge["x1"], point["y"] - edge["y1"])
-        return F.struct(distance.alias("distance"), point.alias("point"))
-
-    stops = F.array_union(ends, F.coalesce("cuts", ends))
-    path = F.sort_array(F.transform(stops, with_position))["point"]
-    cut = edges.join(cuts, [*keys, "edge"], "left").withColumn("path", path)
-    pieces = cut.select(*keys, "owner", F.inline(line_segments(F.col("path"))))
-    return _each_once(pieces, keys).select(*keys, "owner", "edge.*")
+    ends = _end_points("edge")
+    stop = "struct(hypot(point.x - x1, point.y - y1) AS distance, point AS point)"
+    stops = f"sort_array(transform(array_union({ends}, cuts), point -> {stop})).point"
+    cut = assign(edges.join(cuts, [*keys, "edge"], "left"), path=f"nvl2(cuts, {stops}, {ends})")
+    return _each_once(cut.selectExpr(*keys, "owner", f"inline({line_segments('path')})"), keys)
 
 
-def _end_points(edge: Column) -> Column:
-    return F.array(vertex(edge["x1"], edge["y1"]), vertex(edge["x2"], edge["y2"]))
+def _end_points(edge: str) -> str:
+    return f"array({vertex(f'{edge}.x1', f'{edge}.y1')}, {vertex(f'{edge}.x2', f'{edge}.y2')})"
 
 
-def _meeting_points() -> Column:
+def _meeting_points() -> str:
     """Where ``other`` meets ``edge``: at those of its ends that lie on it, or else in a crossing."""
 
-    def ends_on(edge: Column, other: Column) -> Column:
-        return F.filter(
-            _end_points(other), lambda end: squared_distance(end["x"], end["y"], edge) < TOLERANCE_M**2
-        )
+    def ends_on(edge: str, other: str) -> str:
+        gap = squared_distance("tip.x", "tip.y", edge)
+        return f"filter({_end_points(other)}, tip -> {gap} < {double(TOLERANCE_M**2)})"
 
-    def sides(edge: Column, other: Column) -> tuple[Column, Column]:
-        return side_of(edge["x1"], edge["y1"], other), side_of(edge["x2"], edge["y2"], other)
+    def sides(edge: str, other: str) -> list[str]:
+        return [side_of(f"{edge}.x{end}", f"{edge}.y{end}", other) for end in (1, 2)]
 
     # Both edges must get the very same point, so it is always worked out along the smaller one.
-    edge, other = F.col("edge"), F.col("other")
-    first, second = F.least(edge, other), F.greatest(edge, other)
-    (start, end), (second_start, second_end) = sides(first, second), sides(second, first)
+    first = "least(edge, other)"
+    start, end = sides(first, "greatest(edge, other)")
 
-    def crossing(axis: str) -> Column:
-        origin, span = first[f"{axis}1"], first[f"{axis}2"] - first[f"{axis}1"]
-        return F.rint((origin + span * F.try_divide(start, start - end)) * CROSSING_STEPS) / CROSSING_STEPS
+    def crossing(axis: str) -> str:
+        origin, steps = f"{first}.{axis}1", double(CROSSING_STEPS)
+        exact = f"{origin} + ({first}.{axis}2 - {origin}) * try_divide({start}, {start} - {end})"
+        return f"rint(({exact}) * {steps}) / {steps}"
 
-    touching = ends_on(edge, other)
-    crosses = (start * end < 0) & (second_start * second_end < 0)
-    cleanly = F.size(touching) + F.size(ends_on(other, edge)) == 0
-    return F.when(crosses & cleanly, F.array(vertex(crossing("x"), crossing("y")))).otherwise(touching)
+    crosses_cleanly = f"""
+        {" * ".join(sides("edge", "other"))} < 0 AND {" * ".join(sides("other", "edge"))} < 0
+        AND size({ends_on("edge", "other")}) + size({ends_on("other", "edge")}) = 0"""
+    point = vertex(crossing("x"), crossing("y"))
+    return f"if({crosses_cleanly}, array({point}), {ends_on('edge', 'other')})"
 
 
 def _with_neighbours(pieces: DataFrame, zones: ZoneIndex, keys: Sequence[str]) -> DataFrame:
-    """Add the ids of the group's polygons just ``left`` and just ``right`` of each piece's middle."""
-    x1, y1, x2, y2 = map(F.col, SEGMENT_ENDS)
-    step = F.col("side") * TOLERANCE_M / F.hypot(x2 - x1, y2 - y1)
-    probes = pieces.select(
-        F.struct(*keys).alias("group"), "owner", *SEGMENT_ENDS, F.explode(F.lit([1, -1])).alias("side")
-    ).withColumns({"x": (x1 + x2) / 2 - step * (y2 - y1), "y": (y1 + y2) / 2 + step * (x2 - x1)})
-
-    def polygons_on(side: int) -> Column:
-        counts = (F.col("side") == side) & (F.struct(*keys) == F.col("group"))
-        return F.collect_set(F.when(counts, F.col("polygon_id")))
-
+    """Add the ids of the group's polygons just ``on_left`` and ``on_right`` of a piece's middle."""
+    group = f"struct({', '.join(keys)})"
+    step = f"side * {double(TOLERANCE_M)} / hypot(x2 - x1, y2 - y1)"
+    sides = spread(pieces, *SEGMENT_ENDS).selectExpr(
+        f"{group} AS own_group", "owner", *SEGMENT_ENDS, "explode(array(1, -1)) AS side"
+    )
+    probes = assign(
+        sides, x=f"(x1 + x2) / 2 - {step} * (y2 - y1)", y=f"(y1 + y2) / 2 + {step} * (x2 - x1)"
+    )
+    beside = (
+        F.expr(f"collect_set(if(side = {side} AND {group} = own_group, polygon_id, NULL)) AS {name}")
+        for name, side in (("on_left", 1), ("on_right", -1))
+    )
     return (
-        zones.tag(spread(probes, *SEGMENT_ENDS), F.col("x"), F.col("y"))
-        .groupBy("group", "owner", *SEGMENT_ENDS)
-        .agg(polygons_on(1).alias("left"), polygons_on(-1).alias("right"))
-        .select("group.*", "owner", *SEGMENT_ENDS, "left", "right")
+        zones.tag(probes, "x", "y")
+        .groupBy("own_group", "owner", *SEGMENT_ENDS)
+        .agg(*beside)
+        .select("own_group.*", "owner", *SEGMENT_ENDS, "on_left", "on_right")
     )
 
 

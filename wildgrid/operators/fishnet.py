@@ -3,11 +3,12 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildgrid.functions.geometry import Lattice
-from wildgrid.functions.pixels import NODATA, Frame
+from wildgrid.functions.geometry import CELL, Lattice
+from wildgrid.functions.pixels import Frame, is_valid
+from wildgrid.functions.sql import assign
 from wildgrid.operators.rasters import pixel_rows
 
 CELL_SIDE_M = 5000.0
@@ -27,54 +28,46 @@ class Fishnet:
         cols, rows = (math.ceil(n * frame.res / side) - 1 for n in (frame.width, frame.height))
         return cls(Lattice(side, frame.x0, frame.bottom), max(cols, 0), max(rows, 0))
 
-    def grid_id(self, cell_x: Column, cell_y: Column) -> Column:
-        """The id of a lattice cell; null outside the net."""
-        inside = cell_x.between(0, self.cols - 1) & cell_y.between(0, self.rows - 1)
-        return F.when(inside, cell_x * self.rows + cell_y)
-
     def cells(self, spark: SparkSession) -> DataFrame:
         """Every cell with its position, bounds and centre."""
         return self.with_geometry(spark.range(self.cols * self.rows).toDF("grid_id"))
 
     def with_geometry(self, cells: DataFrame) -> DataFrame:
         """Add position, bounds and centre to rows that have a ``grid_id``."""
-        col = F.call_function("div", F.col("grid_id"), F.lit(self.rows)).cast("int")
-        row = (F.col("grid_id") % self.rows).cast("int")
-        west, south, side = self.lattice.left(col), self.lattice.bottom(row), self.lattice.size
-        return cells.withColumns(
-            {
-                "cell_col": col,
-                "cell_row": row,
-                "min_x": west,
-                "min_y": south,
-                "max_x": west + side,
-                "max_y": south + side,
-                "x_meters": west + side / 2,
-                "y_meters": south + side / 2,
-            }
+        left, bottom = self.lattice.left, self.lattice.bottom
+        placed = assign(
+            cells, cell_col=f"int(grid_id DIV {self.rows})", cell_row=f"int(grid_id % {self.rows})"
+        )
+        return assign(
+            placed,
+            min_x=left("cell_col"),
+            min_y=bottom("cell_row"),
+            max_x=left("cell_col + 1"),
+            max_y=bottom("cell_row + 1"),
+            x_meters=left("cell_col + 0.5D"),
+            y_meters=bottom("cell_row + 0.5D"),
         )
 
-    def touching(self, points: DataFrame, x: Column, y: Column) -> DataFrame:
-        """Each point with the ``grid_id`` of every cell it touches: two on an edge, four at most."""
-        col, row = self.lattice.cell_x(x), self.lattice.cell_y(y)
-        cols = F.sequence(col - (self.lattice.left(col) == x).cast("int"), col)
-        rows = F.sequence(row - (self.lattice.bottom(row) == y).cast("int"), row)
-        return (
-            points.withColumn("cell_x", F.explode(cols))
-            .withColumn("cell_y", F.explode(rows))
-            .select(*points.columns, self.grid_id(F.col("cell_x"), F.col("cell_y")).alias("grid_id"))
-            .where(F.col("grid_id").isNotNull())
+    def with_grid_id(self, rows: DataFrame) -> DataFrame:
+        """Replace ``cell_x`` and ``cell_y`` by ``grid_id``, dropping rows outside the net."""
+        inside = rows.where(
+            f"cell_x >= 0 AND cell_x < {self.cols} AND cell_y >= 0 AND cell_y < {self.rows}"
         )
+        return assign(inside, grid_id=f"cell_x * {self.rows} + cell_y").drop(*CELL)
+
+    def touching(self, points: DataFrame, x: str, y: str) -> DataFrame:
+        """Each point with the ``grid_id`` of every cell it touches, so twice if on an edge."""
+        col, row = self.lattice.cell_x(x), self.lattice.cell_y(y)
+        cols = f"explode(sequence({col} - int({self.lattice.left(col)} = {x}), {col}))"
+        rows = f"explode(sequence({row} - int({self.lattice.bottom(row)} = {y}), {row}))"
+        return self.with_grid_id(assign(assign(points, cell_x=cols), cell_y=rows))
 
     def zonal_statistics(self, layers: DataFrame, frame: Frame) -> DataFrame:
         """Per cell and layer: ``mean``, ``min`` and ``max`` of the valid pixels centred in it."""
-        cell_x = self.lattice.cell_x(frame.centre_x(F.col("pixel_col")))
-        cell_y = self.lattice.cell_y(frame.centre_y(F.col("pixel_row")))
-        value = F.col("value")
-        return (
-            pixel_rows(layers, "value", ["layer"])
-            .where(value != NODATA)
-            .groupBy(self.grid_id(cell_x, cell_y).alias("grid_id"), "layer")
-            .agg(F.avg(value).alias("mean"), F.min(value).alias("min"), F.max(value).alias("max"))
-            .where(F.col("grid_id").isNotNull())
+        pixels = assign(
+            pixel_rows(layers, "value", ["layer"]).where(is_valid("value")),
+            cell_x=self.lattice.cell_x(frame.centre_x("pixel_col")),
+            cell_y=self.lattice.cell_y(frame.centre_y("pixel_row")),
         )
+        statistics = (F.expr(f"{name}(value) AS {name}") for name in ("mean", "min", "max"))
+        return self.with_grid_id(pixels.groupBy(*CELL, "layer").agg(*statistics))

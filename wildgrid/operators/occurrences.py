@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wildgrid.functions.projection import to_meters
+from wildgrid.functions.projection import from_polar, to_polar
+from wildgrid.functions.sql import assign
 from wildgrid.functions.text import (
     binomial,
     blank_to_null,
@@ -149,8 +150,14 @@ def merge_feeds(zero_filled: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 def with_meters(rows: DataFrame) -> DataFrame:
     """Replace ``longitude`` and ``latitude`` by ``x_meters`` and ``y_meters``."""
-    projected = to_meters(F.col("longitude"), F.col("latitude"))
-    return rows.withColumns(dict(zip(PLACE, projected))).drop("longitude", "latitude")
+    radius, angle = to_polar("longitude", "latitude")
+    x, y = from_polar("radius", "angle")
+    # Filters stop at a generator. Later ones would else each get their own copy of the projection.
+    return (
+        assign(rows, radius=radius, angle=angle)
+        .selectExpr("*", f"stack(1, {x}, {y}) AS (x_meters, y_meters)")
+        .drop("longitude", "latitude", "radius", "angle")
+    )
 
 
 def points_of_feeds(checklists: DataFrame, sightings: DataFrame, cleaned: DataFrame) -> DataFrame:

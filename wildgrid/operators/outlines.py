@@ -6,54 +6,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wildgrid.functions.geometry import line_segments, side_of, vertex_bounds
+from wildgrid.functions.sql import assign
 from wildgrid.functions.units import acres
 
 MIN_RING_VERTICES = 4
 SIMPLIFIED_RINGS = "array<array<struct<vertex_index:int,x:double,y:double>>>"
 
 
-def ring_moments(ring: Column) -> Column:
-    """A ring's ``area``, positive if it runs anticlockwise, and its first moments ``x`` and ``y``.
+def with_measures(polygons: DataFrame) -> DataFrame:
+    """Add the area, acres, centroid and bounds of each row's ``rings``, holes left out.
 
-    The ring is summed as a fan of triangles from its first vertex, which keeps small polygons
+    A ring is summed as a fan of triangles from its first vertex, which keeps small polygons
     accurate far from the map's origin.
     """
-    hub_x, hub_y = ring[0]["x"], ring[0]["y"]
-
-    def moments(area: Column, x: Column, y: Column) -> Column:
-        return F.struct(area.alias("area"), x.alias("x"), y.alias("y"))
-
-    def add_triangle(total: Column, edge: Column) -> Column:
-        area = side_of(hub_x, hub_y, edge) / 2
-        return moments(
-            total["area"] + area,
-            total["x"] + area * (hub_x + edge["x1"] + edge["x2"]) / 3,
-            total["y"] + area * (hub_y + edge["y1"] + edge["y2"]) / 3,
-        )
-
-    return F.aggregate(line_segments(ring), moments(*[F.lit(0.0)] * 3), add_triangle)
-
-
-def with_measures(polygons: DataFrame) -> DataFrame:
-    """Add the area, acres, centroid and bounds of each row's ``rings``, holes left out."""
+    triangle = f"""named_struct(
+        'area', {side_of("ring[0].x", "ring[0].y", "edge")} / 2,
+        'x', (ring[0].x + edge.x1 + edge.x2) / 3,
+        'y', (ring[0].y + edge.y1 + edge.y2) / 3)"""
+    moments = f"""aggregate(
+        transform({line_segments("ring")}, edge -> {triangle}),
+        named_struct('area', 0D, 'x', 0D, 'y', 0D),
+        (so_far, t) -> named_struct(
+            'area', so_far.area + t.area, 'x', so_far.x + t.area * t.x, 'y', so_far.y + t.area * t.y))"""
 
     def net(moment: str) -> Column:
-        signed = F.transform(
-            "moments",
-            lambda ring, index: ring[moment]
-            * F.signum(ring["area"])
-            * F.when(index == 0, 1).otherwise(-1),
-        )
-        return F.aggregate(signed, F.lit(0.0), lambda total, part: total + part)
+        signed = f"transform(moments, (m, i) -> m.{moment} * signum(m.area) * if(i = 0, 1, -1))"
+        return F.expr(f"aggregate({signed}, 0D, (so_far, part) -> so_far + part)")
 
-    return polygons.withColumn("moments", F.transform("rings", ring_moments)).select(
+    measured = assign(polygons, moments=f"transform(rings, ring -> {moments})").select(
         *polygons.columns,
         net("area").alias("area_m2"),
         acres(net("area")).alias("acres"),
         F.try_divide(net("x"), net("area")).alias("centroid_x"),
         F.try_divide(net("y"), net("area")).alias("centroid_y"),
-        *vertex_bounds(F.flatten("rings")),
     )
+    return assign(measured, **vertex_bounds("flatten(rings)"))
 
 
 def simplify_rings(rings: Column, tolerance: float) -> Column:

@@ -5,23 +5,26 @@ keeps the few edges near it, plus stand-ins for all edges further east, so that
 cell gives exactly the answer of ray casting against the whole polygon.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildgrid.functions.geometry import SEGMENT_ENDS, Lattice, is_enclosed, segment_between
-from wildgrid.functions.pixels import BLOCK_PIXELS, BLOCK_SIDE, Frame
-from wildgrid.operators.balance import spread
-from wildgrid.operators.segments import cells_along, segments_of
+from wildgrid.functions.geometry import CELL, Lattice
+from wildgrid.functions.pixels import BLOCK_KEY, BLOCK_SIDE, Frame, mask_arrays, pixel_at
+from wildgrid.functions.sql import assign
 from wildgrid.sources.scratch import materialise
 
-CELL = ["cell_x", "cell_y"]
 POINT_LATTICE = Lattice(4000.0)
 BLOCKS_PER_CELL = 8
 # Far above the rounding error of map coordinates, so no edge misses a cell that it touches.
 EDGE_MARGIN_M = 0.001
+# An edge is packed as four doubles.
+EDGE_BYTES = 32
+TESTS_PER_STEP = 1 << 18
 
 
 def block_lattice(frame: Frame) -> Lattice:
@@ -33,122 +36,182 @@ def block_lattice(frame: Frame) -> Lattice:
 class ZoneIndex:
     """Zones cut into lattice cells. A zone is the union of the polygons that share its keys.
 
-    A polygon contains what lies on one of its rings or inside an odd number of them. Each row of
-    ``cells`` has a cell, a zone's keys, and either ``whole`` or the edges of each of its ``pieces``.
+    A polygon contains what lies on one of its rings or inside an odd number of them. For each
+    polygon that reaches a cell, the cell's row has an element of ``zones`` with its keys and one of
+    ``pieces`` with its packed edges there, which are none if it covers the cell.
     """
 
     cells: DataFrame
     lattice: Lattice
 
-    def tag(self, points: DataFrame, x: Column, y: Column, how: str = "left") -> DataFrame:
-        """Join each point to the keys of every zone that contains it."""
-        contains = F.col("whole") | _in_any_piece(x, y, F.col("pieces"))
-        return self._join(points, x, y, contains, how).drop("whole", "pieces")
-
-    def mask(self, blocks: DataFrame, frame: Frame, how: str = "left") -> DataFrame:
-        """Join each block to the zones near it; ``inside`` flags the pixel centres they contain."""
-        if self.lattice != block_lattice(frame):
-            raise ValueError("The zones were not indexed on this raster's block lattice.")
-        first_col, first_row = F.col("block_col") * BLOCK_SIDE, F.col("block_row") * BLOCK_SIDE
-        cols = F.sequence(first_col, first_col + (BLOCK_SIDE - 1))
-        rows = F.sequence(first_row, first_row + (BLOCK_SIDE - 1))
-
-        def scanline(y: Column) -> Column:
-            level_edges = F.transform(
-                "pieces", lambda edges: F.filter(edges, lambda e: (e["y1"] - y) * (e["y2"] - y) <= 0)
-            )
-            return F.struct(y.alias("y"), level_edges.alias("pieces"))
-
-        def flags(line: Column) -> Column:
-            return F.transform(
-                cols, lambda col: _in_any_piece(frame.centre_x(col), line["y"], line["pieces"])
-            )
-
-        scanlines = F.transform(F.transform(rows, frame.centre_y), scanline)
-        inside = F.when(~F.col("whole"), F.flatten(F.transform(scanlines, flags))).otherwise(
-            F.array_repeat(F.col("whole").isNotNull(), BLOCK_PIXELS)
+    def tag(self, points: DataFrame, x: str, y: str) -> DataFrame:
+        """Each point with the keys of every zone that contains it, or once with nulls."""
+        test = F.arrow_udf(_test_points, "array<boolean>")
+        found = "array_distinct(filter(arrays_zip(zones, hits), piece -> piece.hits).zones)"
+        return (
+            self._join(points, x, y, "left")
+            .withColumn("hits", test("pieces", x, y))
+            .selectExpr(*points.columns, f"inline_outer({found})")
         )
-        corner = frame.centre_x(first_col), frame.centre_y(first_row)
-        joined = self._join(blocks, *corner, F.lit(True), how)
-        return joined.withColumn("inside", inside).drop("whole", "pieces")
-
-    def merged(self) -> "ZoneIndex":
-        """The union of all zones, as a single zone without keys."""
-        pieces = self.cells.select(*CELL, F.explode_outer("pieces").alias("edges"))
-        return ZoneIndex(_gather_pieces(pieces, []), self.lattice)
-
-    def _join(self, rows: DataFrame, x: Column, y: Column, test: Column, how: str) -> DataFrame:
-        same_column = F.col("cell_x") == self.lattice.cell_x(x)
-        same_row = F.col("cell_y") == self.lattice.cell_y(y)
-        return rows.join(self.cells, same_column & same_row & test, how).drop(*CELL)
 
+    def mask_each(self, blocks: DataFrame, frame: Frame) -> DataFrame:
+        """Each block with the keys of every zone near it, and the ``mask`` of its pixels inside."""
+        own = "filter(arrays_zip(zones, pieces), piece -> piece.zones = zone).pieces"
+        near = assign(self._join_blocks(blocks, frame, "inner"), zone="explode(array_distinct(zones))")
+        masked = _with_mask(assign(near, pieces=own), frame)
+        return masked.select(*blocks.columns, "zone.*", "mask")
 
-def _in_any_piece(x: Column, y: Column, pieces: Column) -> Column:
-    return F.exists(pieces, lambda edges: is_enclosed(x, y, edges))
+    def mask_any(self, blocks: DataFrame, frame: Frame) -> DataFrame:
+        """Each block once, with the ``mask`` of its pixels that are centred in any zone."""
+        masked = _with_mask(self._join_blocks(blocks, frame, "left"), frame)
+        return masked.select(*blocks.columns, "mask")
 
+    def _join_blocks(self, blocks: DataFrame, frame: Frame, how: str) -> DataFrame:
+        if self.lattice != block_lattice(frame):
+            raise ValueError("The zones were not indexed on this raster's block lattice.")
+        col, row = pixel_at("0")
+        return self._join(blocks, frame.centre_x(col), frame.centre_y(row), how)
 
-def polygon_edges(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per edge of each ring of a table with the column ``rings``."""
-    return segments_of(polygons.withColumn("ring", F.explode("rings")), F.col("ring"), keys)
+    def _join(self, rows: DataFrame, x: str, y: str, how: str) -> DataFrame:
+        keyed = assign(rows, cell_x=self.lattice.cell_x(x), cell_y=self.lattice.cell_y(y))
+        return keyed.join(self.cells, CELL, how)
 
 
 def index_zones(
     polygons: DataFrame, keys: Sequence[str], lattice: Lattice = POINT_LATTICE
 ) -> ZoneIndex:
-    """Index a table of ``(polygon_id, rings)`` rows, merging polygons that share the keys."""
-    polygon = list(dict.fromkeys(["polygon_id", *keys]))
-    near = cells_along(polygon_edges(polygons, polygon), lattice, EDGE_MARGIN_M)
-    pieces = _cell_pieces(spread(near, *polygon, "cell_y"), polygon, lattice)
-    return ZoneIndex(_gather_pieces(pieces, keys), lattice)
+    """Index a table with the column ``rings``, merging the polygons that share the keys."""
+
+    def cut_polygons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for zone, rings in zip(batch["zone"], batch["rings"]):
+                if len(edges := _ring_edges(rings.values)):
+                    cells = _cut_into_cells(edges, lattice)
+                    yield pa.record_batch({"zone": pa.repeat(zone, len(cells["piece"])), **cells})
+
+    zoned = polygons.select(F.struct(*keys).alias("zone"), "rings")
+    schema = f"{zoned.schema[:1].toDDL()}, cell_x bigint, cell_y bigint, piece binary"
+    cells = (
+        zoned.mapInArrow(cut_polygons, schema)
+        .groupBy(*CELL)
+        .agg(F.collect_list(F.struct("zone", "piece")).alias("found"))
+        .selectExpr(*CELL, "found.zone AS zones", "found.piece AS pieces")
+    )
+    return ZoneIndex(materialise(cells), lattice)
+
+
+def _ring_edges(rings: pa.ListArray) -> np.ndarray:
+    """A row ``(x1, y1, x2, y2)`` for each edge of some closed rings."""
+    vertices = np.column_stack([rings.flatten().field(axis) for axis in "xy"])
+    ring_of = np.repeat(np.arange(len(rings)), rings.value_lengths())
+    return np.hstack([vertices[:-1], vertices[1:]])[ring_of[:-1] == ring_of[1:]]
 
 
-def _cell_pieces(near: DataFrame, polygon: Sequence[str], lattice: Lattice) -> DataFrame:
-    """Each polygon's ``edges`` in every cell it reaches; null in the cells wholly inside it.
+def _each_between(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every number of every inclusive range: which range it is in, and the number."""
+    sizes = last - first + 1
+    which = np.repeat(np.arange(len(sizes)), sizes)
+    return which, np.arange(len(which)) + (last + 1 - sizes.cumsum())[which]
+
+
+def _cut_into_cells(edges: np.ndarray, lattice: Lattice) -> dict[str, pa.Array]:
+    """The cells that one polygon reaches, each with the ``piece`` that decides its points.
 
     A ray crosses an edge east of the cell if exactly one end of it is above the ray. Along a chain
     of such edges the inner ends cancel out. What remains is the parity of the ends above the row
     of cells, which is the same for the whole cell, and the ends at which a chain meets an edge of
     the cell. Each becomes a vertical stand-in edge east of the cell.
     """
-    cell_x, cell_y = F.col("cell_x"), F.col("cell_y")
-
-    def stand_in(top: Column) -> Column:
-        east = lattice.left(cell_x + 2)
-        return segment_between(east, lattice.bottom(cell_y - 1), east, top)
-
-    def stand_in_for_end(x: Column, y: Column) -> Column:
-        return F.when((lattice.cell_y(y) == cell_y) & (lattice.cell_x(x) > cell_x), stand_in(y))
-
-    x1, y1, x2, y2 = (F.col(name) for name in SEGMENT_ENDS)
-    leaves_upward = (lattice.cell_y(y1) > cell_y) != (lattice.cell_y(y2) > cell_y)
-    outline = near.groupBy(*polygon, *CELL).agg(
-        F.concat(
-            F.collect_list(F.struct(*SEGMENT_ENDS)),
-            F.collect_list(stand_in_for_end(x1, y1)),
-            F.collect_list(stand_in_for_end(x2, y2)),
-        ).alias("edges"),
-        F.count_if(leaves_upward & (cell_x == F.col("first_cell_x"))).alias("exits"),
-    )
-
-    westward = Window.partitionBy(*polygon, "cell_y").orderBy(F.desc("cell_x"))
-    exits_east = F.sum("exits").over(westward) - F.col("exits")
-    outline = outline.withColumns(
-        {"odd": exits_east % 2 == 1, "next_cell_x": F.lag("cell_x").over(westward)}
-    )
-    wall = stand_in(lattice.bottom(cell_y + 2))
-    edges = F.when(F.col("odd"), F.array_append("edges", wall)).otherwise(F.col("edges"))
-    inner_cells = F.when(F.col("odd"), F.col("next_cell_x") - cell_x - 1).otherwise(0)
-    return outline.withColumn("step", F.explode(F.sequence(F.lit(0), inner_cells))).select(
-        *polygon,
-        (cell_x + F.col("step")).alias("cell_x"),
-        cell_y,
-        F.when(F.col("step") == 0, edges).alias("edges"),
-    )
 
+    def col(x: np.ndarray) -> np.ndarray:
+        return np.floor((x - lattice.x0) / lattice.size).astype(np.int64)
+
+    def row(y: np.ndarray) -> np.ndarray:
+        return np.floor((y - lattice.y0) / lattice.size).astype(np.int64)
+
+    ys = edges[:, 1::2]
+    edge, rows = _each_between(row(ys.min(1) - EDGE_MARGIN_M), row(ys.max(1) + EDGE_MARGIN_M))
+    xs, ys = edges[edge, 0::2], edges[edge, 1::2]
+    south = lattice.y0 + rows[:, None] * lattice.size
+    slope = np.diff(xs) / np.where(np.diff(ys) == 0, np.inf, np.diff(ys))
+    in_row = xs + (ys.clip(south - EDGE_MARGIN_M, south + lattice.size + EDGE_MARGIN_M) - ys) * slope
+    first, last = col(in_row.min(1) - EDGE_MARGIN_M), col(in_row.max(1) + EDGE_MARGIN_M)
+
+    # Cells are numbered row by row within the polygon's bounding box.
+    west_col, south_row, width = first.min(), rows.min(), last.max() - first.min() + 1
+    row_start = (rows - south_row) * width - west_col
+    leaves_upward = np.not_equal(*(row(ys).T > rows))
+    odd = np.flatnonzero(np.bincount((row_start + first)[leaves_upward]).cumsum() % 2)
+
+    near, cols = _each_between(first, last)
+    on_outline = row_start[near] + cols
+    chained, end = np.nonzero((row(ys[near]) == rows[near, None]) & (col(xs[near]) > cols[:, None]))
+    walled = np.intersect1d(on_outline, odd)
+    stand_in_cells = np.concatenate([on_outline[chained], walled])
+    east = lattice.x0 + (stand_in_cells % width + west_col + 2) * lattice.size
+    foot = lattice.y0 + (stand_in_cells // width + south_row - 1) * lattice.size
+    top = np.concatenate([ys[near[chained], end], foot[len(chained) :] + 3 * lattice.size])
+
+    cell_of_edge = np.concatenate([on_outline, stand_in_cells])
+    order = cell_of_edge.argsort(kind="stable")
+    packed = np.vstack([edges[edge[near]], np.column_stack([east, foot, east, top])])[order].tobytes()
+    cells = np.union1d(on_outline, odd)
+    cuts = [0, *(np.searchsorted(cell_of_edge[order], cells, "right") * EDGE_BYTES).tolist()]
+    return {
+        "cell_x": pa.array(cells % width + west_col),
+        "cell_y": pa.array(cells // width + south_row),
+        "piece": pa.array([packed[start:stop] for start, stop in zip(cuts, cuts[1:])]),
+    }
+
+
+def _encloses(pieces: pa.ListArray, xs: np.ndarray, ys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Test each row's grid of points, ``xs`` by ``ys``, against each of that row's pieces.
+
+    Returns the row of each piece and its grid of answers.
+    """
+    row_of = np.repeat(np.arange(len(pieces)), pieces.value_lengths().fill_null(0))
+    packed = pieces.flatten().to_numpy(zero_copy_only=False)
+    sizes = np.fromiter(map(len, packed), int) // EDGE_BYTES
+    edges = np.frombuffer(b"".join(packed)).reshape(-1, 4)
+    low, high = (np.repeat(bound[row_of], sizes) for bound in (ys.min(axis=1), ys.max(axis=1)))
+    y1, y2 = edges[:, 1], edges[:, 3]
+    level = np.flatnonzero((np.minimum(y1, y2) <= high) & (np.maximum(y1, y2) >= low))
+    piece_of = np.searchsorted(sizes.cumsum(), level, "right")
+
+    odd = np.zeros((len(packed), ys.shape[1], xs.shape[1]), bool)
+    certain = odd | (sizes == 0)[:, None, None]
+    step = TESTS_PER_STEP // (ys.shape[1] * xs.shape[1])
+    for start in range(0, len(level), step):
+        owners = piece_of[start : start + step]
+        x, y = xs[row_of[owners], None, :], ys[row_of[owners], :, None]
+        x1, y1, x2, y2 = edges[level[start : start + step]].T[:, :, None, None]
+        side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+        on_edge = (side == 0) & ((x1 - x) * (x2 - x) <= 0) & ((y1 - y) * (y2 - y) <= 0)
+        crossed = ((y1 > y) != (y2 > y)) & ((side > 0) == (y2 > y1))
+        tested, firsts = np.unique(owners, return_index=True)
+        certain[tested] |= np.logical_or.reduceat(on_edge, firsts)
+        odd[tested] ^= np.logical_xor.reduceat(crossed, firsts)
+    return row_of, certain | odd
+
+
+def _test_points(pieces: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
+    xs, ys = (axis.to_numpy(zero_copy_only=False)[:, None] for axis in (x, y))
+    row_of, inside = _encloses(pieces, xs, ys)
+    offsets = np.searchsorted(row_of, np.arange(len(pieces) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, inside.ravel())
+
+
+def _with_mask(blocks: DataFrame, frame: Frame) -> DataFrame:
+    @F.arrow_udf("array<bigint>")
+    def test_blocks(pieces: pa.Array, block_col: pa.Array, block_row: pa.Array) -> pa.Array:
+        cols, rows = (
+            key.to_numpy()[:, None] * BLOCK_SIDE + np.arange(BLOCK_SIDE) + 0.5
+            for key in (block_col, block_row)
+        )
+        row_of, inside = _encloses(pieces, frame.x0 + cols * frame.res, frame.y0 - rows * frame.res)
+        in_any = np.zeros((len(pieces), BLOCK_SIDE, BLOCK_SIDE), bool)
+        reached, firsts = np.unique(row_of, return_index=True)
+        in_any[reached] = np.logical_or.reduceat(inside, firsts)
+        return mask_arrays(in_any)
 
-def _gather_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    whole = F.bool_or(F.isnull("edges"))
-    cells = pieces.groupBy(*CELL, *keys).agg(
-        whole.alias("whole"), F.when(~whole, F.collect_set("edges")).alias("pieces")
-    )
-    return materialise(cells)
+    return blocks.withColumn("mask", test_blocks("pieces", *BLOCK_KEY))

@@ -1,22 +1,29 @@
 """Unpacking, stacking, sampling, clipping and summarising rasters stored as blocks."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import (
     BLOCK_KEY,
     BLOCK_PIXELS,
+    BLOCK_SIDE,
+    EVERY_SLOT,
+    MASK_WORDS,
+    NODATA,
     Frame,
     block_of,
+    is_masked_in,
     is_valid,
     or_nodata,
     pixel_at,
     slot_of,
 )
-from wildgrid.operators.polygons import ZoneIndex, block_lattice, index_zones
+from wildgrid.functions.sql import assign, double
+from wildgrid.operators.polygons import ZoneIndex
 
 PIXEL_KEY = ["pixel_col", "pixel_row"]
 
@@ -36,25 +43,24 @@ def require_aligned(frames: Mapping[str, Frame]) -> None:
             raise MisalignedLayersError(f"{layer} has {frame}, but {first} has {expected}.")
 
 
-def unpack(
-    blocks: DataFrame, arrays: Sequence[str] = ("pixels",), keys: Sequence[str] = ()
-) -> DataFrame:
+def _at_slot(blocks: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
+    col, row = pixel_at("slot")
+    return blocks.selectExpr(*keys, f"{col} AS pixel_col", f"{row} AS pixel_row", *values)
+
+
+def unpack(blocks: DataFrame, arrays: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One row per pixel in the extent of the first array, with each array's element there."""
     first, *others = arrays
-    slot = F.col("slot")
-    col, row = pixel_at(slot)
     # An inner explode would add a filter for empty arrays that computes the array a second time.
-    return (
-        blocks.select(*keys, *BLOCK_KEY, *others, F.posexplode_outer(first).alias("slot", first))
-        .where(F.col(first).isNotNull())
-        .select(
-            *keys,
-            col.alias("pixel_col"),
-            row.alias("pixel_row"),
-            first,
-            *(F.col(name)[slot].alias(name) for name in others),
-        )
-    )
+    elements = f"posexplode_outer({first}) AS (slot, {first})"
+    pixels = blocks.selectExpr(*keys, *BLOCK_KEY, *others, elements).where(f"{first} IS NOT NULL")
+    return _at_slot(pixels, keys, first, *(f"{name}[slot] AS {name}" for name in others))
+
+
+def unpack_masked(blocks: DataFrame, arrays: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """One row per pixel that its block's ``mask`` selects, with each array's element there."""
+    pixels = assign(blocks, slot=f"explode({EVERY_SLOT})").where(is_masked_in("slot"))
+    return _at_slot(pixels, keys, *(f"{name}[slot] AS {name}" for name in arrays))
 
 
 def pixel_rows(blocks: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -64,20 +70,16 @@ def pixel_rows(blocks: DataFrame, value: str, keys: Sequence[str] = ()) -> DataF
 
 def pack(pixels: DataFrame, values: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The reverse of ``unpack``: one array per value and block, null where a pixel has no row."""
-    col, row = (F.col(name) for name in PIXEL_KEY)
-    entry = F.struct(slot_of(col, row).alias("slot"), F.struct(*values).alias("values"))
-    entries = F.col("entries")
-    every_slot = F.map_from_arrays(*[F.sequence(F.lit(0), F.lit(BLOCK_PIXELS - 1))] * 2)
-    padded = F.map_zip_with(every_slot, F.map_from_entries(entries), lambda _, __, found: found)
-    dense = F.when(F.size(entries) == BLOCK_PIXELS, entries["values"]).otherwise(
-        F.map_values(padded)
-    )
-    return (
-        pixels.groupBy(*keys, block_of(col).alias("block_col"), block_of(row).alias("block_row"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .withColumn("dense", dense)
-        .select(*keys, *BLOCK_KEY, *(F.col("dense")[name].alias(name) for name in values))
+    entry = f"struct({slot_of(*PIXEL_KEY)} AS slot, struct({', '.join(values)}) AS pixel)"
+    slots = f"map_from_arrays({EVERY_SLOT}, {EVERY_SLOT})"
+    padded = f"map_values(map_zip_with({slots}, map_from_entries(entries), (k, s, pixel) -> pixel))"
+    blocks = (
+        assign(pixels, block_col=block_of("pixel_col"), block_row=block_of("pixel_row"))
+        .groupBy(*keys, *BLOCK_KEY)
+        .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
     )
+    dense = assign(blocks, dense=f"if(size(entries) = {BLOCK_PIXELS}, entries.pixel, {padded})")
+    return dense.select(*keys, *BLOCK_KEY, *(f"dense.{name}" for name in values))
 
 
 def as_layer(blocks: DataFrame, layer: str) -> DataFrame:
@@ -86,78 +88,75 @@ def as_layer(blocks: DataFrame, layer: str) -> DataFrame:
 
 
 def stack(layers: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """One row per block with an array column for each named layer, null where it lacks the block."""
-    by_layer = F.map_from_entries(F.collect_list(F.struct("layer", "pixels")))
+    """One row per block with an array column per named layer, null where that lacks the block."""
     return (
         layers.where(F.col("layer").isin(*columns))
         .repartition(*BLOCK_KEY)
         .groupBy(*BLOCK_KEY)
-        .agg(by_layer.alias("by_layer"))
-        .select(*BLOCK_KEY, *(F.col("by_layer")[key].alias(name) for key, name in columns.items()))
+        .agg(F.expr("map_from_entries(collect_list(struct(layer, pixels))) AS by_layer"))
+        .selectExpr(*BLOCK_KEY, *(f"by_layer['{key}'] AS {name}" for key, name in columns.items()))
     )
 
 
-def sample(points: DataFrame, x: Column, y: Column, blocks: DataFrame, frame: Frame) -> DataFrame:
+def sample(points: DataFrame, x: str, y: str, blocks: DataFrame, frame: Frame) -> DataFrame:
     """Add each array column's value at the pixel in which a point lies, or -9999."""
     col, row = frame.col_at(x), frame.row_at(y)
-    in_block = (F.col("block_col") == block_of(col)) & (F.col("block_row") == block_of(row))
-    slot = slot_of(col, row)
-    values = {name: or_nodata(F.col(name)[slot]) for name in blocks.columns if name not in BLOCK_KEY}
-    return points.join(blocks, in_block, "left").withColumns(values).drop(*BLOCK_KEY)
+    arrays = (name for name in blocks.columns if name not in BLOCK_KEY)
+    return (
+        assign(points, block_col=block_of(col), block_row=block_of(row), slot=slot_of(col, row))
+        .join(blocks, BLOCK_KEY, "left")
+        .selectExpr(*points.columns, *(f"{or_nodata(f'{name}[slot]')} AS {name}" for name in arrays))
+    )
 
 
-def bounding_box(polygons: DataFrame, east_axis: str = "x", north_axis: str = "y") -> Box:
+def bounding_box(polygons: DataFrame, x: str = "x", y: str = "y") -> Box:
     """The extremes of all vertices of a table with the column ``rings``."""
-    vertices = polygons.select(F.inline(F.flatten("rings")))
-    box = vertices.agg(F.min(east_axis), F.min(north_axis), F.max(east_axis), F.max(north_axis))
-    west, south, east, north = box.first()
-    if west is None:
+    vertices = polygons.selectExpr("inline(flatten(rings))")
+    box = vertices.selectExpr(f"min({x})", f"min({y})", f"max({x})", f"max({y})").first()
+    if None in tuple(box):
         raise ValueError("The region has no polygons.")
-    return west, south, east, north
+    return tuple(box)
 
 
 @dataclass(frozen=True)
 class Cutline:
-    """A region prepared for clipping rasters of one frame."""
+    """A region, as its indexed polygons and their bounding box, for clipping rasters of a frame."""
 
     frame: Frame
-    zone: ZoneIndex
+    zones: ZoneIndex
     box: Box
 
-    @classmethod
-    def around(cls, polygons: DataFrame, frame: Frame) -> "Cutline":
-        """The union of ``(polygon_id, rings)`` rows, borders included."""
-        return cls(frame, index_zones(polygons, [], block_lattice(frame)), bounding_box(polygons))
-
     def clip(self, blocks: DataFrame) -> DataFrame:
         """Crop blocks to the region's bounding box, with -9999 for gaps and outside the region."""
         west, south, east, north = self.box
-
-        def centre(slot: Column) -> tuple[Column, Column]:
-            col, row = pixel_at(slot)
-            return self.frame.centre_x(col), self.frame.centre_y(row)
-
-        def crop(value: Column, slot: Column) -> Column:
-            x, y = centre(slot)
-            return F.when(x.between(west, east) & y.between(south, north), value)
-
-        (left, top), (right, bottom) = centre(F.lit(0)), centre(F.lit(BLOCK_PIXELS - 1))
-        meets_box = (right >= west) & (left <= east) & (top >= south) & (bottom <= north)
-        within_box = (left >= west) & (right <= east) & (bottom >= south) & (top <= north)
-        masked = F.zip_with("pixels", "inside", lambda value, keep: or_nodata(F.when(keep, value)))
-        return (
-            self.zone.mask(blocks.where(meets_box), self.frame)
-            .withColumn("pixels", F.when(within_box, masked).otherwise(F.transform(masked, crop)))
-            .drop("inside")
-        )
+        x0, y0, res = self.frame.x0, self.frame.y0, self.frame.res
+        cols = math.ceil((west - x0) / res - 0.5), math.floor((east - x0) / res - 0.5)
+        rows = math.ceil((y0 - north) / res - 0.5), math.floor((y0 - south) / res - 0.5)
+
+        def in_box(col: str, row: str, unit: int) -> str:
+            return " AND ".join(
+                f"{axis} >= {first // unit} AND {axis} <= {last // unit}"
+                for axis, (first, last) in ((col, cols), (row, rows))
+            )
+
+        clipped = f"""
+            if(mask = array_repeat(-1L, {MASK_WORDS}),
+               transform(pixels, value -> {or_nodata("value")}),
+               transform(pixels, (value, slot) -> CASE
+                   WHEN {is_masked_in("slot")} THEN {or_nodata("value")}
+                   WHEN {in_box(*pixel_at("slot"), 1)} THEN {double(NODATA)}
+               END))"""
+        masked = self.zones.mask_any(blocks.where(in_box(*BLOCK_KEY, BLOCK_SIDE)), self.frame)
+        return assign(masked, pixels=clipped).drop("mask")
 
 
 def value_statistics(layers: DataFrame) -> DataFrame:
     """Per source layer: pixel counts, and the range, mean and pixel extent of the valid values."""
-    valid = is_valid(F.col("value"))
-    value, col, row = (F.when(valid, part) for part in (F.col("value"), *pixel_at(F.col("slot"))))
+    value, col, row = (
+        F.expr(f"if({is_valid('value')}, {part}, NULL)") for part in ("value", *pixel_at("slot"))
+    )
     return (
-        layers.select("layer", *BLOCK_KEY, F.posexplode_outer("pixels").alias("slot", "value"))
+        layers.selectExpr("layer", *BLOCK_KEY, "posexplode_outer(pixels) AS (slot, value)")
         .groupBy("layer")
         .agg(
             F.count("*").alias("pixel_count"),

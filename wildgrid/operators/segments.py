@@ -1,43 +1,41 @@
-"""Keying line segments by the lattice cells they pass, which turns spatial joins into equi-joins."""
+"""Keying line segments by the lattice cells they pass, which makes spatial joins equi-joins."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wildgrid.functions.geometry import SEGMENT_ENDS, Lattice, clamp, line_segments
+from wildgrid.functions.geometry import Lattice, clamp, line_segments
+from wildgrid.functions.sql import double
 from wildgrid.operators.balance import spread
 
 
-def segments_of(lines: DataFrame, line: Column, keys: Sequence[str]) -> DataFrame:
+def segments_of(
+    lines: DataFrame, line: str, keys: Sequence[str], x: str = "x", y: str = "y"
+) -> DataFrame:
     """One row per segment, spread so that a very long line is shared by many tasks.
 
     Null and empty lines give no rows.
     """
-    drawn = lines.select(*keys, F.explode(F.array(line)).alias("line"))
-    return spread(drawn.select(*keys, F.inline(line_segments(F.col("line")))), *keys, *SEGMENT_ENDS)
+    return spread(lines.selectExpr(*keys, f"inline({line_segments(line, x, y)})"))
 
 
-def cells_along(segments: DataFrame, lattice: Lattice, margin: float) -> DataFrame:
-    """Repeat each segment for every cell that, widened by ``margin``, it touches.
+def cells_along(segments: DataFrame, lattice: Lattice, margin_m: float) -> DataFrame:
+    """Repeat each segment for every cell that, widened by a margin, it touches.
 
     The segment is walked one row of cells at a time, so the output grows with its length and not
-    with its bounding box. ``first_cell_x`` is its westernmost cell in the same row.
+    with its bounding box.
     """
-    x1, y1, x2, y2 = (F.col(name) for name in SEGMENT_ENDS)
-    rows = F.sequence(
-        lattice.cell_y(F.least(y1, y2) - margin), lattice.cell_y(F.greatest(y1, y2) + margin)
-    )
-    south = lattice.bottom(F.col("cell_y")) - margin
-    north = lattice.bottom(F.col("cell_y") + 1) + margin
-
-    def x_within_row(x: Column, y: Column) -> Column:
-        return F.coalesce(x1 + F.try_divide(clamp(y, south, north) - y1, y2 - y1) * (x2 - x1), x)
-
-    ends = x_within_row(x1, y1), x_within_row(x2, y2)
-    last_cell_x = lattice.cell_x(F.greatest(*ends) + margin)
-    return (
-        segments.withColumn("cell_y", F.explode(rows))
-        .withColumn("first_cell_x", lattice.cell_x(F.least(*ends) - margin))
-        .withColumn("cell_x", F.explode(F.sequence("first_cell_x", last_cell_x)))
+    margin = double(margin_m)
+    south = f"{lattice.bottom('cell_y')} - {margin}"
+    north = f"{lattice.bottom('cell_y + 1')} + {margin}"
+    slope = "coalesce(try_divide(x2 - x1, y2 - y1), 0D)"
+    ends_in_row = ", ".join(
+        f"x{end} + ({clamp(f'y{end}', south, north)} - y{end}) * {slope}" for end in (1, 2)
     )
+
+    def span(cell_of, ends: str) -> str:
+        first, last = cell_of(f"least({ends}) - {margin}"), cell_of(f"greatest({ends}) + {margin}")
+        return f"explode(sequence({first}, {last}))"
+
+    rows = segments.selectExpr("*", f"{span(lattice.cell_y, 'y1, y2')} AS cell_y")
+    return rows.selectExpr("*", f"{span(lattice.cell_x, ends_in_row)} AS cell_x")

@@ -1,12 +1,14 @@
 """Circular 30 m maps around requested sites, and their acreage by risk band."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wildgrid.functions.geometry import vertex
 from wildgrid.functions.pixels import BLOCK_KEY, BLOCK_SIDE, Frame, block_of, or_nodata, slot_of
-from wildgrid.functions.projection import CRS, is_on_globe, to_degrees, to_meters
+from wildgrid.functions.projection import CRS, is_on_globe, to_meters, unproject_vertices
+from wildgrid.functions.sql import assign, double
 from wildgrid.functions.units import whole_site_acres
 from wildgrid.operators.balance import spread
 
@@ -19,65 +21,60 @@ HIGH_RISK = 0.70
 LOW_RISK = 0.30
 
 CIRCLE = ["latitude", "longitude", "radius_km"]
+MAP_CORNERS = ["lon_min", "lat_min", "lon_max", "lat_max"]
 ACRE_BANDS = ("total", "high", "moderate", "low")
 
 
 def usable_requests(requests: DataFrame) -> DataFrame:
     """Each request for a real place and an offered radius, once."""
-    on_globe = is_on_globe(F.col("longitude"), F.col("latitude"))
-    usable = requests.where(on_globe & F.col("radius_km").between(*RADIUS_RANGE_KM))
+    placed = requests.where(is_on_globe("longitude", "latitude"))
+    usable = placed.where(F.col("radius_km").between(*RADIUS_RANGE_KM))
     return usable.select("request_id", *CIRCLE).dropDuplicates(["request_id"])
 
 
-def with_map_frame(circles: DataFrame) -> DataFrame:
+def _with_map_frame(circles: DataFrame) -> DataFrame:
     """Add each circle's projected centre, its radius in metres and its map's ``side`` in pixels."""
-    x, y = to_meters(F.col("longitude"), F.col("latitude"))
-    radius = F.col("radius_km") * 1000
-    side = F.floor(2 * radius / MAP_PIXEL_M).cast("int")
-    return circles.withColumns({"centre_x": x, "centre_y": y, "radius_m": radius, "side": side})
+    x, y = to_meters("longitude", "latitude")
+    measured = assign(circles, centre_x=x, centre_y=y, radius_m="radius_km * 1000")
+    return assign(measured, side=f"int(floor(2 * radius_m / {MAP_PIXEL_M}))")
 
 
-def _east(pixel_col: Column) -> Column:
-    return MAP_PIXEL_M * pixel_col - F.col("radius_m")
+def _east(pixel_col: str) -> str:
+    return f"({MAP_PIXEL_M} * ({pixel_col}) - radius_m)"
 
 
-def _north(pixel_row: Column) -> Column:
-    return F.col("radius_m") - MAP_PIXEL_M * pixel_row
+def _north(pixel_row: str) -> str:
+    return f"(radius_m - {MAP_PIXEL_M} * ({pixel_row}))"
 
 
-def _x(pixel_col: Column) -> Column:
-    return F.col("centre_x") + _east(pixel_col)
+def _x(pixel_col: str) -> str:
+    return f"(centre_x + {_east(pixel_col)})"
 
 
-def _y(pixel_row: Column) -> Column:
-    return F.col("centre_y") + _north(pixel_row)
+def _y(pixel_row: str) -> str:
+    return f"(centre_y + {_north(pixel_row)})"
 
 
 def map_headers(requests: DataFrame) -> DataFrame:
     """The raster header of each usable request's map."""
-    return with_map_frame(requests).select(
+    return _with_map_frame(requests).selectExpr(
         "request_id",
-        F.lit(CRS).alias("crs"),
-        _x(F.lit(0)).alias("x0"),
-        _y(F.lit(0)).alias("y0"),
-        F.lit(float(MAP_PIXEL_M)).alias("res"),
-        F.col("side").alias("width"),
-        F.col("side").alias("height"),
-        F.lit(float("nan")).alias("nodata"),
+        f"'{CRS}' AS crs",
+        f"{_x('0')} AS x0",
+        f"{_y('0')} AS y0",
+        f"{double(MAP_PIXEL_M)} AS res",
+        "side AS width",
+        "side AS height",
+        "double('NaN') AS nodata",
     )
 
 
 def with_map_corners(circles: DataFrame) -> DataFrame:
     """Add the lower-left and upper-right corners of each circle's map, in degrees."""
-    first, last = F.lit(0), F.col("side")
-    bounds = {"west": _x(first), "south": _y(last), "east": _x(last), "north": _y(first)}
-    west, south, east, north = (F.col(name) for name in bounds)
-    corners = (*to_degrees(west, south), *to_degrees(east, north))
-    names = ("lon_min", "lat_min", "lon_max", "lat_max")
-    return (
-        with_map_frame(circles)
-        .withColumns(bounds)
-        .select(*circles.columns, *(corner.alias(name) for corner, name in zip(corners, names)))
+    corners = f"array({vertex(_x('0'), _y('side'))}, {vertex(_x('side'), _y('0'))})"
+    framed = assign(_with_map_frame(circles), degrees=f"flatten({unproject_vertices(corners)})")
+    return framed.selectExpr(
+        *circles.columns, *(f"degrees[{i}] AS {name}" for i, name in enumerate(MAP_CORNERS))
     )
 
 
@@ -86,53 +83,55 @@ def sample_maps(circles: DataFrame, blocks: DataFrame, frame: Frame) -> DataFram
 
     The maps are joined to the raster block by block and unfold into pixels only after the join.
     """
-    first, last = F.lit(0), F.col("side") - 1
-    block_m = BLOCK_SIDE * frame.res
+    block_m = double(BLOCK_SIDE * frame.res)
 
-    def block_col(pixel_col: Column) -> Column:
+    def block_col(pixel_col: str) -> str:
         return block_of(frame.col_at(_x(pixel_col)))
 
-    def block_row(pixel_row: Column) -> Column:
+    def block_row(pixel_row: str) -> str:
         return block_of(frame.row_at(_y(pixel_row)))
 
-    def pixels_near(block_offset_m: Column) -> Column:
-        start = F.floor(block_offset_m / MAP_PIXEL_M).cast("int")
-        end = F.ceil((block_offset_m + block_m) / MAP_PIXEL_M).cast("int")
-        return F.explode(F.sequence(F.greatest(start, first), F.least(end, last)))
+    def blocks_under(block_at: Callable[[str], str]) -> str:
+        return f"explode(sequence({block_at('0')}, {block_at('side - 1')}))"
+
+    def pixels_near(block_offset_m: str) -> str:
+        first = f"greatest(int(floor(({block_offset_m}) / {MAP_PIXEL_M})), 0)"
+        last = f"least(int(ceil(({block_offset_m} + {block_m}) / {MAP_PIXEL_M})), side - 1)"
+        return f"explode(sequence({first}, {last}))"
 
     covered = (
-        with_map_frame(circles)
-        .withColumn("block_col", F.explode(F.sequence(block_col(first), block_col(last))))
-        .withColumn("block_row", F.explode(F.sequence(block_row(first), block_row(last))))
+        _with_map_frame(circles)
+        .selectExpr("*", f"{blocks_under(block_col)} AS block_col")
+        .selectExpr("*", f"{blocks_under(block_row)} AS block_row")
     )
-    col, row = F.col("pixel_col"), F.col("pixel_row")
-    east, north, radius = _east(col), _north(row), F.col("radius_m")
-    slot = slot_of(frame.col_at(_x(col)), frame.row_at(_y(row)))
-    arrays = [name for name in blocks.columns if name not in BLOCK_KEY]
+    rows = pixels_near(f"{_y('0')} - {double(frame.y0)} + block_row * {block_m}")
+    cols = pixels_near(f"{double(frame.x0)} - {_x('0')} + block_col * {block_m}")
+    east, north = _east("pixel_col"), _north("pixel_row")
+    slot = slot_of(frame.col_at(_x("pixel_col")), frame.row_at(_y("pixel_row")))
+    arrays = (name for name in blocks.columns if name not in BLOCK_KEY)
     return (
-        spread(covered, *circles.columns, *BLOCK_KEY)
+        spread(covered)
         .join(blocks, BLOCK_KEY, "left")
-        .withColumn("pixel_row", pixels_near(_y(first) - frame.y0 + F.col("block_row") * block_m))
-        .where(block_row(row) == F.col("block_row"))
-        .withColumn("pixel_col", pixels_near(frame.x0 - _x(first) + F.col("block_col") * block_m))
-        .where(block_col(col) == F.col("block_col"))
-        .select(
+        .selectExpr("*", f"{rows} AS pixel_row")
+        .where(f"{block_row('pixel_row')} = block_row")
+        .selectExpr("*", f"{cols} AS pixel_col")
+        .where(f"{block_col('pixel_col')} = block_col")
+        .selectExpr(
             *circles.columns,
-            col,
-            row,
-            _x(col).alias("x_meters"),
-            _y(row).alias("y_meters"),
-            (east * east + north * north <= radius * radius).alias("in_radius"),
-            *(or_nodata(F.col(name)[slot]).alias(name) for name in arrays),
+            "pixel_col",
+            "pixel_row",
+            f"{_x('pixel_col')} AS x_meters",
+            f"{_y('pixel_row')} AS y_meters",
+            f"{east} * {east} + {north} * {north} <= radius_m * radius_m AS in_radius",
+            *(f"{or_nodata(f'{name}[{slot}]')} AS {name}" for name in arrays),
         )
     )
 
 
 def terrain_maps(circles: DataFrame, terrain: DataFrame, frame: Frame) -> DataFrame:
     """``sample_maps`` of the stacked terrain, in which an unknown aspect counts as flat ground."""
-    aspect = F.col("aspect_deg")
     pixels = sample_maps(circles, terrain, frame)
-    return pixels.withColumn("aspect_deg", F.when(aspect < 0, FLAT_ASPECT).otherwise(aspect))
+    return assign(pixels, aspect_deg=f"if(aspect_deg < 0, {double(FLAT_ASPECT)}, aspect_deg)")
 
 
 def band_acreage(pixels: DataFrame, score: Column, keys: Sequence[str] = CIRCLE) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import (
+    BLANK_BLOCK,
     BLOCK_KEY,
     BLOCK_PIXELS,
     BLOCK_SCHEMA,
@@ -13,7 +14,6 @@ from wildgrid.functions.pixels import (
     NODATA,
     TILE_KEY,
     Frame,
-    blank_block,
     block_tile,
     is_valid,
     or_nodata,
@@ -23,6 +23,7 @@ from wildgrid.functions.pixels import (
     tile_of,
 )
 from wildgrid.functions.projection import is_within_degrees
+from wildgrid.functions.sql import assign, double
 from wildgrid.operators import ranks
 from wildgrid.operators.balance import split_crowded, spread
 from wildgrid.operators.rasters import PIXEL_KEY, Box, pack, pixel_rows
@@ -36,44 +37,43 @@ REFLECTANCE_OFFSET = -0.2
 # The monsoon season, from the first instant up to but excluding the second.
 MONSOON_SEASON = ("2025-07-15T00:00:00Z", "2025-09-30T00:00:00Z")
 
-BANDS = ["qa_pixel", "sr_b4", "sr_b5"]
+BANDS_BY_PIXEL = "arrays_zip(qa_pixel, sr_b4, sr_b5)"
 
 # The most overlapping blocks gathered in one row; deeper piles are worked pixel by pixel.
 MAX_PILE = 256
 
 
-def has_flag(qa_pixel: Column, bit: int) -> Column:
-    """Whether a quality bit is set."""
-    return qa_pixel.bitwiseAND(1 << bit) != 0
+def _has_flag(pixel: str, *bits: int) -> str:
+    return f"(({pixel}.qa_pixel & {sum(1 << bit for bit in bits)}) != 0)"
 
 
-def clear_ndvi(observation: Column) -> Column:
-    """The index of a struct of ``BANDS``; null under cloud or shadow and for bad reflectance."""
+def clear_ndvi(pixel: str) -> str:
+    """The index of one of ``BANDS_BY_PIXEL``; null under cloud or shadow and for bad values."""
     red, nir = (
-        observation[band] * REFLECTANCE_GAIN + REFLECTANCE_OFFSET for band in ("sr_b4", "sr_b5")
+        f"({pixel}.{band} * {double(REFLECTANCE_GAIN)} + {double(REFLECTANCE_OFFSET)})"
+        for band in ("sr_b4", "sr_b5")
     )
-    clear = observation["qa_pixel"].bitwiseAND(1 << CLOUD_BIT | 1 << SHADOW_BIT) == 0
-    return F.when(clear & (red >= 0) & (nir >= 0), (nir - red) / (nir + red))
+    usable = f"NOT {_has_flag(pixel, CLOUD_BIT, SHADOW_BIT)} AND {red} >= 0 AND {nir} >= 0"
+    return f"if({usable}, ({nir} - {red}) / ({nir} + {red}), NULL)"
 
 
 def cloud_summary(scenes: DataFrame) -> DataFrame:
     """Per scene: its pixels, and how many are cloudy, shaded and usable."""
-    pixel = F.col("pixel")
     counts = {
-        "pixel_count": F.lit(True),
-        "cloud_count": has_flag(pixel["qa_pixel"], CLOUD_BIT),
-        "shadow_count": has_flag(pixel["qa_pixel"], SHADOW_BIT),
-        "usable_count": clear_ndvi(pixel).isNotNull(),
+        "pixel_count": "true",
+        "cloud_count": _has_flag("pixel", CLOUD_BIT),
+        "shadow_count": _has_flag("pixel", SHADOW_BIT),
+        "usable_count": f"{clear_ndvi('pixel')} IS NOT NULL",
     }
     # Counting first and dividing by the number of copies keeps the pixels out of the shuffle.
-    copies = F.col("pixel_count") / BLOCK_PIXELS
+    copies = f"(pixel_count DIV {BLOCK_PIXELS})"
     return (
-        scenes.select("scene_id", *BLOCK_KEY, F.explode(F.arrays_zip(*BANDS)).alias("pixel"))
+        assign(scenes, pixel=f"explode({BANDS_BY_PIXEL})")
         .groupBy("scene_id", *BLOCK_KEY)
-        .agg(*(F.count_if(test).alias(name) for name, test in counts.items()))
+        .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()))
         .groupBy("scene_id")
-        .agg(*(F.sum((F.col(name) / copies).cast("bigint")).alias(name) for name in counts))
-        .withColumn("usable_share", F.col("usable_count") / F.col("pixel_count"))
+        .agg(*(F.expr(f"sum({name} DIV {copies}) AS {name}") for name in counts))
+        .selectExpr("*", "usable_count / pixel_count AS usable_share")
     )
 
 
@@ -81,11 +81,8 @@ def observations(scenes: DataFrame, season: tuple[str, str] = MONSOON_SEASON) ->
     """Each scene block's clear NDVI as ``pixels``; null for a block from outside the season."""
     start, end = (F.lit(instant).cast("timestamp") for instant in season)
     in_season = (F.col("acquired_at") >= start) & (F.col("acquired_at") < end)
-    return scenes.select(
-        F.when(in_season, F.col("scene_id")).alias("scene_id"),
-        *BLOCK_KEY,
-        F.when(in_season, F.transform(F.arrays_zip(*BANDS), clear_ndvi)).alias("pixels"),
-    )
+    ndvi = F.expr(f"transform({BANDS_BY_PIXEL}, pixel -> {clear_ndvi('pixel')})")
+    return scenes.select("scene_id", *BLOCK_KEY, F.when(in_season, ndvi).alias("pixels"))
 
 
 def composite(observed: DataFrame, frame: Frame, degrees: Box, max_pile: int = MAX_PILE) -> DataFrame:
@@ -94,18 +91,20 @@ def composite(observed: DataFrame, frame: Frame, degrees: Box, max_pile: int = M
     A repeated scene block counts once.
     """
     shallow, deep = split_crowded(observed, BLOCK_KEY, max_pile)
-    scene = F.when(F.col("pixels").isNotNull(), F.struct("scene_id", "pixels"))
-    piles = shallow.groupBy(*BLOCK_KEY).agg(F.collect_set(scene)["pixels"].alias("pile"))
+    pile = "collect_set(nvl2(pixels, struct(scene_id, pixels), NULL)).pixels AS pile"
+    piles = shallow.groupBy(*BLOCK_KEY).agg(F.expr(pile))
     pile_medians = F.arrow_udf(_pile_medians, "pixels array<double>, clear_count array<int>")
     medians = piles.select(*BLOCK_KEY, pile_medians("pile").alias("m")).select(*BLOCK_KEY, "m.*")
     if deep is not None:
         medians = medians.unionByName(_pixel_medians(deep))
 
-    def crop(value: Column, slot: Column) -> Column:
+    def in_box(slot: str, margin_m: float = 0.0) -> str:
         col, row = pixel_at(slot)
-        return F.when(is_within_degrees(frame.centre_x(col), frame.centre_y(row), *degrees), value)
+        return is_within_degrees(frame.centre_x(col), frame.centre_y(row), *degrees, margin_m)
 
-    return medians.withColumn("pixels", F.transform("pixels", crop))
+    well_inside = in_box("0", margin_m=2 * BLOCK_SIDE * frame.res)
+    cropped = f"transform(pixels, (value, slot) -> if({in_box('slot')}, value, NULL))"
+    return assign(medians, pixels=f"if({well_inside}, pixels, {cropped})")
 
 
 def _pile_medians(piles: pa.Array) -> pa.Array:
@@ -124,7 +123,7 @@ def _pile_medians(piles: pa.Array) -> pa.Array:
 def _pixel_medians(observed: DataFrame) -> DataFrame:
     values = pixel_rows(observed.dropDuplicates(["scene_id", *BLOCK_KEY]), "ndvi")
     medians = ranks.describe(values, PIXEL_KEY, "ndvi", F.lit(1), {"pixels": 0.5})
-    extent = observed.select(*BLOCK_KEY).distinct().withColumn("pixels", blank_block())
+    extent = assign(observed.select(*BLOCK_KEY).distinct(), pixels=BLANK_BLOCK)
     filled = (
         pixel_rows(extent, "blank")
         .join(medians.withColumnRenamed("value_count", "clear_count"), PIXEL_KEY, "left")
@@ -136,27 +135,20 @@ def _pixel_medians(observed: DataFrame) -> DataFrame:
 
 def mosaic(tiles: DataFrame, max_pile: int = MAX_PILE) -> DataFrame:
     """Paint overlapping tiles in the order of their names; a gap never covers a value."""
-
-    def paint(canvas: Column, tile: Column) -> Column:
-        return F.zip_with(
-            canvas, tile["pixels"], lambda old, new: F.when(is_valid(new), new).otherwise(old)
-        )
-
     shallow, deep = split_crowded(tiles, BLOCK_KEY, max_pile)
-    pile = F.sort_array(F.collect_list(F.struct("tile_name", "pixels")))
+    paint = f"zip_with(canvas, tile.pixels, (old, new) -> if({is_valid('new')}, new, old))"
+    pile = "sort_array(collect_list(struct(tile_name, pixels)))"
     painted = (
         spread(shallow, *BLOCK_KEY)
         .groupBy(*BLOCK_KEY)
-        .agg(F.aggregate(pile, blank_block(), paint).alias("pixels"))
+        .agg(F.expr(f"aggregate({pile}, {BLANK_BLOCK}, (canvas, tile) -> {paint}) AS pixels"))
     )
     if deep is None:
         return painted
-    pixels = pixel_rows(
-        deep.withColumn("pixels", F.transform("pixels", or_nodata)), "ndvi", ["tile_name"]
-    )
-    topmost = F.max_by("ndvi", F.when(is_valid(F.col("ndvi")), F.col("tile_name")))
-    winners = pixels.groupBy(*PIXEL_KEY).agg(or_nodata(topmost).alias("pixels"))
-    return painted.unionByName(pack(winners, ["pixels"]))
+    filled = assign(deep, pixels=f"transform(pixels, value -> {or_nodata('value')})")
+    topmost = or_nodata(f"max_by(ndvi, if({is_valid('ndvi')}, tile_name, NULL))")
+    pixels = pixel_rows(filled, "ndvi", ["tile_name"]).groupBy(*PIXEL_KEY)
+    return painted.unionByName(pack(pixels.agg(F.expr(f"{topmost} AS pixels")), ["pixels"]))
 
 
 def resample(blocks: DataFrame, source: Frame, wanted: DataFrame, target: Frame) -> DataFrame:
@@ -167,14 +159,12 @@ def resample(blocks: DataFrame, source: Frame, wanted: DataFrame, target: Frame)
     """
     if source.crs != target.crs:
         raise ValueError(f"Cannot resample from {source.crs} to {target.crs}.")
-    first_col, first_row = F.col("block_col") * BLOCK_SIDE, F.col("block_row") * BLOCK_SIDE
-    reach = (-1, BLOCK_SIDE)
-    tile_cols = (tile_of(target.col_at(source.centre_x(first_col + step))) for step in reach)
-    tile_rows = (tile_of(target.row_at(source.centre_y(first_row + step))) for step in reach)
-    offered = blocks.withColumn("tile_col", F.explode(F.sequence(*tile_cols))).withColumn(
-        "tile_row", F.explode(F.sequence(*tile_rows))
-    )
-    asked = wanted.select(*BLOCK_KEY, *block_tile())
+    (col, row), reach = pixel_at("0"), ("- 1", f"+ {BLOCK_SIDE}")
+    west, east = (tile_of(target.col_at(source.centre_x(f"{col} {step}"))) for step in reach)
+    north, south = (tile_of(target.row_at(source.centre_y(f"{row} {step}"))) for step in reach)
+    offered = assign(blocks, tile_col=f"explode(sequence({west}, {east}))")
+    offered = assign(offered, tile_row=f"explode(sequence({north}, {south}))")
+    asked = assign(wanted.select(*BLOCK_KEY), **block_tile())
 
     def interpolate_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
         values = _bilinear(asked, target, offered, source)

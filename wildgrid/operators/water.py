@@ -9,10 +9,9 @@ line as a lower envelope of parabolas (Felzenszwalb and Huttenlocher, 2012).
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildgrid.functions.geometry import vertex
 from wildgrid.functions.pixels import (
     BLOCK_KEY,
     BLOCK_PIXELS,
@@ -26,7 +25,8 @@ from wildgrid.functions.pixels import (
     pixel_arrays,
     tile_of,
 )
-from wildgrid.functions.projection import project_vertices
+from wildgrid.functions.projection import to_meters
+from wildgrid.functions.sql import assign
 from wildgrid.operators.balance import spread
 from wildgrid.operators.rasters import PIXEL_KEY
 from wildgrid.operators.segments import segments_of
@@ -35,8 +35,13 @@ BORDER_LINE = ["transposed", "line"]
 ENVELOPE_SCHEMA = "transposed boolean, line int, along int, across int, first int, last int"
 
 
-def _swapped(condition: Column, first: Column, second: Column) -> tuple[Column, Column]:
-    return F.when(condition, second).otherwise(first), F.when(condition, first).otherwise(second)
+def _unless_transposed(**sources: str) -> list[str]:
+    """Two named columns, which trade their sources in transposed rows."""
+    (first, straight), (second, crossed) = sources.items()
+    return [
+        f"if(transposed, {crossed}, {straight}) AS {first}",
+        f"if(transposed, {straight}, {crossed}) AS {second}",
+    ]
 
 
 def burn_lines(flowlines: DataFrame, frame: Frame) -> DataFrame:
@@ -45,28 +50,25 @@ def burn_lines(flowlines: DataFrame, frame: Frame) -> DataFrame:
     Between two vertices' pixels, each step along the longer axis marks the pixel nearest to the
     straight line, a tie going toward the earlier vertex.
     """
-    path = F.transform(
-        project_vertices(F.col("vertices")),
-        lambda point: vertex(frame.col_at(point["x"]), frame.row_at(point["y"])),
+    (x1, y1), (x2, y2) = to_meters("x1", "y1"), to_meters("x2", "y2")
+    ends = ", ".join([frame.col_at(x1), frame.row_at(y1), frame.col_at(x2), frame.row_at(y2)])
+    segments = (
+        segments_of(flowlines, "vertices", ["comid"], "lon", "lat")
+        .selectExpr("comid", f"stack(1, {ends}) AS (col1, row1, col2, row2)")
+        .where(f"greatest(col1, col2) >= 0 AND least(col1, col2) < {frame.width}")
+        .where(f"greatest(row1, row2) >= 0 AND least(row1, row2) < {frame.height}")
+        .selectExpr("*", "greatest(abs(col2 - col1), abs(row2 - row1), 1) AS steps")
     )
-    segments = segments_of(flowlines.select("comid", "vertices").distinct(), path, ["comid"])
 
-    run, rise = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
-    steps = F.greatest(F.abs(run), F.abs(rise), F.lit(1))
+    def advance(start: str, end: str) -> str:
+        nearest = f"(2 * step * abs({end} - {start}) + steps - 1) DIV (2 * steps)"
+        return f"int({start} + if({end} < {start}, -1, 1) * ({nearest}))"
 
-    def advance(start: str, span: Column) -> Column:
-        nearest = F.call_function("div", 2 * F.col("step") * F.abs(span) + steps - 1, 2 * steps)
-        return F.col(start) + F.when(span < 0, -nearest).otherwise(nearest)
-
-    def meets(first: str, second: str, size: int) -> Column:
-        return (F.greatest(first, second) >= 0) & (F.least(first, second) < size)
-
-    col, row = advance("x1", run), advance("y1", rise)
+    col, row = advance("col1", "col2"), advance("row1", "row2")
     return (
-        segments.where(meets("x1", "x2", frame.width) & meets("y1", "y2", frame.height))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), steps)))
-        .where(frame.has_pixel(col, row))
-        .select("comid", col.cast("int").alias("pixel_col"), row.cast("int").alias("pixel_row"))
+        assign(segments, step="explode(sequence(0, steps))")
+        .selectExpr("comid", f"{col} AS pixel_col", f"{row} AS pixel_row")
+        .where(frame.has_pixel(*PIXEL_KEY))
     )
 
 
@@ -75,10 +77,10 @@ def distance_raster(marked: DataFrame, wanted: DataFrame, frame: Frame) -> DataF
 
     Every value is -9999 if no pixel is marked.
     """
-    water = marked.select(*PIXEL_KEY).distinct()
-    own = water.withColumns({tile: tile_of(F.col(key)) for tile, key in zip(TILE_KEY, PIXEL_KEY)})
+    water = marked.select(*PIXEL_KEY)
+    own = assign(water.distinct(), tile_col=tile_of("pixel_col"), tile_row=tile_of("pixel_row"))
     sites = own.unionByName(_border_sites(water, frame))
-    asked = wanted.select(*BLOCK_KEY, *block_tile())
+    asked = assign(wanted.select(*BLOCK_KEY), **block_tile())
 
     def measure_tile(asked: pa.Table, sites: pa.Table) -> pa.Table:
         values = np.full((len(asked), BLOCK_PIXELS), NODATA)
@@ -103,35 +105,38 @@ def _border_sites(water: DataFrame, frame: Frame) -> DataFrame:
     at most the nearest pixel from either side in each lane that crosses it.
     """
     last_line = max(frame.width, frame.height) // TILE_SIDE + 1
-    transposed, across = F.col("transposed"), F.col("across")
-    lane, position = _swapped(transposed, F.col("pixel_col"), F.col("pixel_row"))
     outermost = (
-        water.withColumn("transposed", F.explode(F.lit([False, True])))
-        .select("transposed", lane.alias("along"), position.alias("across"))
-        .groupBy("transposed", "along", tile_of(across))
-        .agg(F.array_distinct(F.array(F.min(across), F.max(across))).alias("ends"))
-        .select("transposed", "along", F.explode_outer("ends").alias("across"))
+        assign(water, transposed="explode(array(false, true))")
+        .selectExpr("transposed", *_unless_transposed(along="pixel_col", across="pixel_row"))
+        .groupBy("transposed", "along", F.expr(tile_of("across")))
+        .agg(F.expr("array_distinct(array(min(across), max(across))) AS ends"))
+        .selectExpr("transposed", "along", "explode_outer(ends) AS across")
     )
 
-    in_lane = Window.partitionBy("transposed", "along").orderBy(across)
-    first = F.ceil((F.lag(across).over(in_lane) + across) / (2 * TILE_SIDE))
-    last = F.floor((F.lead(across).over(in_lane) + across) / (2 * TILE_SIDE))
+    def halfway_to(neighbour: str) -> str:
+        in_lane = "OVER (PARTITION BY transposed, along ORDER BY across)"
+        return f"({neighbour}(across) {in_lane} + across) / {2 * TILE_SIDE}"
+
     candidates = (
-        outermost.withColumns({"first": first.cast("int"), "last": last.cast("int")})
-        .fillna({"first": 0, "last": last_line})
-        .where(F.col("first") <= F.col("last"))
-        .select("transposed", F.explode(F.sequence("first", "last")).alias("line"), "along", across)
+        assign(
+            outermost,
+            first=f"coalesce(int(ceil({halfway_to('lag')})), 0)",
+            last=f"coalesce(int(floor({halfway_to('lead')})), {last_line})",
+        )
+        .where("first <= last")
+        .selectExpr("transposed", "explode(sequence(first, last)) AS line", "along", "across")
     )
-    nearest = (
+    return (
         spread(candidates, *BORDER_LINE)
         .groupBy(*BORDER_LINE)
         .applyInArrow(lambda sites: _lower_envelope(sites, last_line), ENVELOPE_SCHEMA)
-        .withColumn("tile_along", F.explode(F.sequence("first", "last")))
-        .withColumn("tile_across", F.explode(F.array(F.col("line") - 1, "line")))
+        .selectExpr("*", "explode(sequence(first, last)) AS tile_along")
+        .selectExpr("*", "explode(array(line - 1, line)) AS tile_across")
+        .selectExpr(
+            *_unless_transposed(pixel_col="along", pixel_row="across"),
+            *_unless_transposed(tile_col="tile_along", tile_row="tile_across"),
+        )
     )
-    pixel = _swapped(transposed, F.col("along"), across)
-    tile = _swapped(transposed, F.col("tile_along"), F.col("tile_across"))
-    return nearest.select(*pixel, *tile).toDF(*PIXEL_KEY, *TILE_KEY)
 
 
 def _lower_envelope(sites: pa.Table, last_tile: int) -> pa.Table:

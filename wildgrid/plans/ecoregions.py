@@ -42,7 +42,7 @@ def named_polygons(study: Study) -> DataFrame:
 
 def with_ecoregion(study: Study, points: DataFrame) -> DataFrame:
     """Each point once for every simplified polygon that contains it, or once with null."""
-    return study.once(simplified_polygons).tag(points, *map(F.col, PLACE)).drop("polygon_id")
+    return study.once(simplified_polygons).tag(points, *PLACE).drop("polygon_id")
 
 
 @stage("occurrences/tagged_points")
@@ -86,7 +86,7 @@ def ecoregion_species_summary(
     study = Study(spark, data_dir, work_dir)
     places = occurrences.count_records(study.rows(projected), *PLACE, "scientific_name")
     zones = polygons.index_zones(named_polygons(study), ["ecoregion"])
-    placed = zones.tag(places, *map(F.col, PLACE))
+    placed = zones.tag(places, *PLACE)
     return occurrences.add_up_counts(placed, "ecoregion", "scientific_name")
 
 
@@ -95,11 +95,11 @@ def ecoregion_zonal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     frame, ecoregions = terrain_frame(study), study.table("ecoregions")
     zones = polygons.index_zones(ecoregions, ["polygon_id"], polygons.block_lattice(frame))
-    masked = zones.mask(study.table("terrain_blocks"), frame, "inner")
+    masked = zones.mask_each(study.table("terrain_blocks"), frame)
     keys, value = ["polygon_id", "layer"], F.col("pixels")
     statistics = (
-        rasters.unpack(masked, ["inside", "pixels"], keys)
-        .where(F.col("inside") & is_valid(value))
+        rasters.unpack_masked(masked, ["pixels"], keys)
+        .where(is_valid("pixels"))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("pixel_count"),

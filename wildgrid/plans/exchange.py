@@ -66,7 +66,8 @@ def dissolve_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     ecoregions = named_polygons(study).select(
         F.lit("ecoregion").alias("kind"), F.col("ecoregion").alias("name"), "polygon_id", "rings"
     )
-    states = region_polygons(study).select(F.lit("region"), F.lit(REGION_NAME), "polygon_id", "rings")
+    pieces = region_polygons(study).distinct()
+    states = pieces.select(F.lit("region"), F.lit(REGION_NAME), "polygon_id", "rings")
     merged = dissolve(ecoregions.union(states), ["kind", "name"])
     return outlines.with_measures(merged).select(
         "kind", "name", "outline_id", "polygon_count", "area_m2", "acres", "rings"

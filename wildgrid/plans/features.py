@@ -40,19 +40,18 @@ LABEL_COLUMNS = {"is_hummingbird": HUMMINGBIRD, "is_hawk": HAWK, "is_jay": JAY}
 
 def _with_terrain(study: Study, points: DataFrame) -> DataFrame:
     blocks = rasters.stack(study.once(clipped_terrain.rows), TERRAIN)
-    return rasters.sample(points, *map(F.col, PLACE), blocks, study.frame(clipped_terrain))
+    return rasters.sample(points, *PLACE, blocks, study.frame(clipped_terrain))
 
 
 def _with_predictors(study: Study, points: DataFrame) -> DataFrame:
     """Vegetation is read from the mosaic on its own grid, which spares it a resampling."""
     clipped, ndvi = study.prepare(clipped_layers, mosaic.rows)
     terrain_grid = {layer: name for layer, name in PREDICTOR_LAYERS.items() if layer != "ndvi"}
-    x, y = map(F.col, PLACE)
     sampled = rasters.sample(
-        points, x, y, rasters.stack(clipped, terrain_grid), study.frame(clipped_terrain)
+        points, *PLACE, rasters.stack(clipped, terrain_grid), study.frame(clipped_terrain)
     )
     sampled = rasters.sample(
-        sampled, x, y, ndvi.withColumnRenamed("pixels", "ndvi"), study.frame(mosaic)
+        sampled, *PLACE, ndvi.withColumnRenamed("pixels", "ndvi"), study.frame(mosaic)
     )
     return sampled.select(*points.columns, *PREDICTORS)
 

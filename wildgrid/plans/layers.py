@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildgrid.functions.pixels import BLOCK_KEY, NODATA, blank_block, is_valid
+from wildgrid.functions.pixels import BLANK_BLOCK, BLOCK_KEY, NODATA, is_valid
+from wildgrid.functions.sql import double
 from wildgrid.operators import rasters, water
 from wildgrid.operators.rasters import PIXEL_KEY
 from wildgrid.plans.region import TERRAIN, cutline, elevation_extent, region_polygons
@@ -52,7 +53,7 @@ def water_distance(study: Study) -> DataFrame:
 def clipped_layers(study: Study) -> DataFrame:
     """The blocks of the terrain layers and of the distance to water, cut to the study region."""
     rasters.require_aligned({s.folder: study.frame(s) for s in (clipped_terrain, water_distance)})
-    region, terrain, distance = study.prepare(cutline, clipped_terrain.rows, water_distance.rows)
+    region, terrain, distance = study.prepare(cutline, clipped_terrain.rows, water_distance)
     return terrain.unionByName(region.clip(rasters.as_layer(distance, WATER_LAYER)))
 
 
@@ -63,13 +64,13 @@ def predictor_blocks(study: Study) -> DataFrame:
     return (
         rasters.stack(clipped.unionByName(rasters.as_layer(ndvi, "ndvi")), PREDICTOR_LAYERS)
         .where(F.col("elevation_m").isNotNull())
-        .withColumns({name: F.coalesce(name, blank_block()) for name in PREDICTORS})
+        .withColumns({name: F.expr(f"coalesce({name}, {BLANK_BLOCK})") for name in PREDICTORS})
     )
 
 
 def has_all_predictors() -> Column:
     """Whether none of the current row's five predictors is missing."""
-    return ~F.array_contains(F.array(*PREDICTORS), NODATA)
+    return F.expr(" AND ".join(f"{name} != {double(NODATA)}" for name in PREDICTORS))
 
 
 def predictor_pixels(study: Study) -> DataFrame:
@@ -87,7 +88,7 @@ def source_layers(study: Study) -> DataFrame:
 def write_region(study: Study) -> None:
     """Store the study region as a boundary layer for GIS tools."""
     pieces = region_polygons(study)
-    write_map_layer(pieces, F.array("rings"), ["statefp"], study.path("maps/study_region"))
+    write_map_layer(pieces, "array(rings)", ["statefp"], study.path("maps/study_region"))
 
 
 def clip_raster_stack(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -186,7 +187,7 @@ def approx_layer_quantiles(
     by_percent = F.map_from_arrays(F.lit(list(QUANTILE_PERCENTS)), estimates)
     return (
         rasters.pixel_rows(source_layers(Study(spark, data_dir, work_dir)), "value", ["layer"])
-        .where(is_valid(F.col("value")))
+        .where(is_valid("value"))
         .groupBy("layer")
         .agg(F.count("*").alias("valid_count"), by_percent.alias("by_percent"))
         .select("*", F.explode("by_percent").alias("pct", "quantile_value"))

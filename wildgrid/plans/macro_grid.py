@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildgrid.functions.geometry import BOUNDS, box_ring
+from wildgrid.functions.geometry import BOUNDS, box_polygons
 from wildgrid.functions.units import acres
 from wildgrid.models import validation
 from wildgrid.operators import components, rasters
@@ -47,7 +47,7 @@ def _cell_records(study: Study) -> DataFrame:
     named = study.rows(projected).where(F.col("scientific_name").isNotNull())
     return (
         fishnet(study)
-        .touching(named, *map(F.col, PLACE))
+        .touching(named, *PLACE)
         .groupBy("grid_id", "scientific_name")
         .agg(F.count("*").alias("record_count"))
     )
@@ -102,14 +102,14 @@ def write_cell_map(study: Study) -> None:
     """Store the outlines of the modelled cells with their presence, for GIS tools."""
     cells = fishnet(study).with_geometry(study.stored(cell_features))
     properties = ["grid_id", "target_presence"]
-    write_map_layer(cells, F.array(F.array(box_ring())), properties, study.path("maps/cells"))
+    write_map_layer(cells, box_polygons(), properties, study.path("maps/cells"))
 
 
 def write_suitability_map(study: Study) -> None:
     """Store the outlines of the modelled cells with their probability, for GIS tools."""
     properties = ["grid_id", "target_presence", "hsi_probability"]
     path = study.path("maps/cell_suitability")
-    write_map_layer(study.stored(scored_cells), F.array(F.array(box_ring())), properties, path)
+    write_map_layer(study.stored(scored_cells), box_polygons(), properties, path)
 
 
 def fishnet_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,21 +63,13 @@ def grid_summary_150m(spark: SparkSession, data_dir: str, work_dir: str | None =
 def grid_cells_lonlat(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """List the occupied 150 m cells of the terrain frame in degrees, for web maps."""
     study = Study(spark, data_dir, work_dir)
-    x, y = (F.col(name) for name in SUMMARY_CELL)
-    longitude, latitude = to_degrees(x, y)
-    in_frame = study.frame("elevation").has_point(x, y)
-    return (
-        study.rows(projected)
-        .groupBy(*occurrences.summary_cell())
-        .count()
-        .where(in_frame)
-        .select(
-            x,
-            y,
-            longitude.alias("longitude"),
-            latitude.alias("latitude"),
-            F.col("count").alias("total_checklists"),
-        )
+    longitude, latitude = to_degrees(*SUMMARY_CELL)
+    cells = study.rows(projected).groupBy(*occurrences.summary_cell()).count()
+    return cells.where(study.frame("elevation").has_point(*SUMMARY_CELL)).selectExpr(
+        *SUMMARY_CELL,
+        f"{longitude} AS longitude",
+        f"{latitude} AS latitude",
+        "count AS total_checklists",
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import BLOCK_KEY, Frame
 from wildgrid.functions.projection import project_vertices
-from wildgrid.operators import rasters
+from wildgrid.operators import polygons, rasters
 from wildgrid.plans.study import Study
 
 # The FIPS codes of Arizona and New Mexico.
@@ -21,15 +21,10 @@ def _state_pieces(study: Study) -> DataFrame:
 
 def region_polygons(study: Study) -> DataFrame:
     """The pieces of the study states as ``(polygon_id, statefp, rings)`` in metres."""
-    return (
-        _state_pieces(study)
-        .select("statefp", "rings")
-        .distinct()
-        .select(
-            F.xxhash64("statefp", "rings").alias("polygon_id"),
-            "statefp",
-            F.transform("rings", project_vertices).alias("rings"),
-        )
+    return _state_pieces(study).selectExpr(
+        "xxhash64(statefp, rings) AS polygon_id",
+        "statefp",
+        f"transform(rings, ring -> {project_vertices('ring')}) AS rings",
     )
 
 
@@ -46,7 +41,12 @@ def terrain_frame(study: Study) -> Frame:
 
 def cutline(study: Study) -> rasters.Cutline:
     """The study region, prepared for clipping layers on the terrain grid."""
-    return rasters.Cutline.around(region_polygons(study), terrain_frame(study))
+    pieces, frame = region_polygons(study), terrain_frame(study)
+    zones, box = study.prepare(
+        lambda _: polygons.index_zones(pieces, ["statefp"], polygons.block_lattice(frame)),
+        lambda _: rasters.bounding_box(pieces),
+    )
+    return rasters.Cutline(frame, zones, box)
 
 
 def elevation_extent(study: Study) -> DataFrame:

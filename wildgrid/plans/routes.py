@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import NODATA, valid_or_null
+from wildgrid.functions.sql import assign
 from wildgrid.functions.units import PIXEL_AREA_M2, acres, pixel_acres
-from wildgrid.operators import corridors, occurrences, ranks
+from wildgrid.operators import corridors, occurrences, ranks, rasters
 from wildgrid.operators.fishnet import Fishnet
 from wildgrid.operators.occurrences import PLACE
 from wildgrid.plans.layers import (
@@ -60,17 +61,16 @@ def impact_report(study: Study) -> DataFrame:
 
 
 def _overlay(lines: DataFrame, net: Fishnet) -> DataFrame:
-    grid_id = net.grid_id(F.col("cell_x"), F.col("cell_y")).alias("grid_id")
-    overlaps = corridors.cell_areas(lines, net.lattice).select("route_id", grid_id, "area_m2")
-    return overlaps.where(F.col("grid_id").isNotNull())
+    overlaps = net.with_grid_id(corridors.cell_areas(lines, net.lattice))
+    return overlaps.select("route_id", "grid_id", "area_m2")
 
 
 def _impacts(study: Study, lines: DataFrame) -> DataFrame:
     """Four rows per route: the stored habitat of each target species inside its corridor."""
     frame, hsi = study.frame(suitability), F.col("hsi")
-    pixels = corridors.pixels_in_corridors(lines, study.stored(suitability), frame).select(
-        "route_id", "scientific_name", F.col("pixels").alias("hsi"), F.lit(PIXEL_AREA_M2).alias("area")
-    )
+    pixels = corridors.pixels_in_corridors(
+        lines, study.stored(suitability), frame, ["pixels"], ["scientific_name"]
+    ).selectExpr("route_id", "scientific_name", "pixels AS hsi", f"{PIXEL_AREA_M2} AS area")
     cells = (
         _overlay(lines, Fishnet.over(frame))
         .join(study.stored(scored_cells), "grid_id")
@@ -101,7 +101,7 @@ def write_corridor_map(study: Study) -> None:
     """Store the corridors' footprints with their attributes, for GIS tools."""
     properties = ["route_id", "project_name", "voltage_kv", "length_m", "area_m2"]
     path = study.path("maps/corridors")
-    write_map_layer(study.stored(corridor_layer), F.col("footprint"), properties, path)
+    write_map_layer(study.stored(corridor_layer), "footprint", properties, path)
 
 
 def route_corridors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -116,9 +116,8 @@ def corridor_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the terrain-grid pixels that are centred in each route's corridor."""
     study = Study(spark, data_dir)
     frame = study.frame("elevation")
-    centre = frame.centre_x(F.col("pixel_col")), frame.centre_y(F.col("pixel_row"))
-    pixels = corridors.masked_pixels(corridors.block_masks(_lines(study), frame))
-    return pixels.withColumns(dict(zip(PLACE, centre)))
+    pixels = rasters.unpack_masked(corridors.block_masks(_lines(study), frame), [], ["route_id"])
+    return assign(pixels, x_meters=frame.centre_x("pixel_col"), y_meters=frame.centre_y("pixel_row"))
 
 
 def corridor_threshold_acres(
@@ -128,7 +127,7 @@ def corridor_threshold_acres(
     study = Study(spark, data_dir, work_dir)
     lines, ndvi = _lines(study), F.col("pixels")
     counts = (
-        corridors.pixels_in_corridors(lines, study.rows(mosaic), study.frame(mosaic))
+        corridors.pixels_in_corridors(lines, study.rows(mosaic), study.frame(mosaic), ["pixels"])
         .where(ndvi != NODATA)
         .groupBy("route_id")
         .agg(F.count("*").alias("assessed_pixels"), F.count_if(ndvi > DENSE_NDVI).alias("high_pixels"))
@@ -154,7 +153,7 @@ def corridor_sightings(
     study = Study(spark, data_dir, work_dir)
     named = study.rows(projected).where(F.col("scientific_name").isNotNull())
     places = occurrences.count_records(named, *PLACE, "scientific_name")
-    inside = corridors.points_in_corridors(_lines(study), places, *map(F.col, PLACE))
+    inside = corridors.points_in_corridors(_lines(study), places, *PLACE)
     return occurrences.add_up_counts(inside, "route_id", "scientific_name")
 
 
@@ -164,7 +163,7 @@ def corridor_landscape_summary(
     """Summarise terrain, vegetation and nearness to water in each route's corridor."""
     study = Study(spark, data_dir, work_dir)
     lines, frame = _lines(study), study.frame("elevation")
-    elevation, slope, aspect, ndvi, water = (valid_or_null(F.col(name)) for name in PREDICTORS)
+    elevation, slope, aspect, ndvi, water = (F.expr(valid_or_null(name)) for name in PREDICTORS)
     summary = (
         corridors.pixels_in_corridors(lines, predictor_blocks(study), frame, PREDICTORS)
         .groupBy("route_id")

@@ -83,7 +83,7 @@ def _scored_places(study: Study, layers: list[str], scores: Mapping[str, Column]
     terrain = rasters.stack(study.table("terrain_blocks"), dict(zip(layers, layers)))
     by_species = F.arrays_zip(F.lit(list(TARGET_SPECIES)), "counts")
     return (
-        rasters.sample(places, *map(F.col, PLACE), terrain, terrain_frame(study))
+        rasters.sample(places, *PLACE, terrain, terrain_frame(study))
         .withColumns(scores)
         .unpivot(["records", "counts"], list(scores), "predictor", "score")
         .where(F.col("score").isNotNull())
@@ -93,7 +93,7 @@ def _scored_places(study: Study, layers: list[str], scores: Mapping[str, Column]
 
 
 def _predictor_quality(study: Study) -> DataFrame:
-    scores = {axis: F.col(axis) for axis in PLACE} | {n: valid_or_null(F.col(n)) for n in TERRAIN}
+    scores = {axis: F.col(axis) for axis in PLACE} | {n: F.expr(valid_or_null(n)) for n in TERRAIN}
     keys = ["scientific_name", "predictor"]
     quality = metrics.ranking_quality(_scored_places(study, list(TERRAIN), scores), keys)
     expected = labels(study.spark, scientific_name=TARGET_SPECIES, predictor=scores)
@@ -120,7 +120,7 @@ def envelope_classification_report(
 ) -> DataFrame:
     """Rate the simplest habitat model: a species is present within its usual elevation range."""
     keys = ["scientific_name"]
-    scores = {"elevation": valid_or_null(F.col("elevation"))}
+    scores = {"elevation": F.expr(valid_or_null("elevation"))}
     tally = (
         _scored_places(Study(spark, data_dir, work_dir), list(scores), scores)
         .groupBy(*keys, "score")

@@ -78,7 +78,7 @@ def site_band_acres(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
     def answer(circles: DataFrame) -> DataFrame:
         pixels = sites.sample_maps(circles, study.rows(mosaic), study.frame(mosaic))
-        return sites.band_acreage(pixels, valid_or_null(F.col("pixels")))
+        return sites.band_acreage(pixels, F.expr(valid_or_null("pixels")))
 
     return _per_circle(_requests(study), answer)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import BLOCK_KEY, NODATA
+from wildgrid.functions.sql import assign
 from wildgrid.functions.units import pixel_acres
 from wildgrid.operators import polygons, rasters
 from wildgrid.operators.rasters import PIXEL_KEY
@@ -47,13 +48,13 @@ def suitable_acres_by_ecoregion(
     blocks, zones = study.prepare(
         suitability, lambda _: polygons.index_zones(named_polygons(study), ["ecoregion"], lattice)
     )
-    in_none = zones.merged().mask(blocks, frame).withColumn("inside", F.transform("inside", lambda f: ~f))
-    masked = zones.mask(blocks, frame, "inner").unionByName(in_none, allowMissingColumns=True)
+    in_none = assign(zones.mask_any(blocks, frame), mask="transform(mask, word -> ~word)")
+    masked = zones.mask_each(blocks, frame).unionByName(in_none, allowMissingColumns=True)
     keys, hsi = ["scientific_name", "ecoregion"], F.col("pixels")
     high = F.count_if(hsi > HIGH_SUITABILITY)
     return (
-        rasters.unpack(masked, ["inside", "pixels"], keys)
-        .where(F.col("inside") & (hsi != NODATA))
+        rasters.unpack_masked(masked, ["pixels"], keys)
+        .where(hsi != NODATA)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("scored_pixels"),

@@ -25,6 +25,7 @@ from wildgrid.functions.pixels import (
     pixel_arrays,
     pixel_matrix,
 )
+from wildgrid.functions.sql import assign
 from wildgrid.operators.balance import spread
 from wildgrid.sources import files
 
@@ -61,9 +62,9 @@ def write_geotiffs(layers: DataFrame, headers: DataFrame, folder: str) -> DataFr
         line = {"layer": header["layer"], "file": name, "blocks": len(blocks), "bytes": len(content)}
         return pa.Table.from_pylist([line])
 
-    tiled = layers.join(headers, "layer").select(*HEADER_COLUMNS, *BLOCK_KEY, "pixels", *block_tile())
+    described = layers.join(headers.select(*HEADER_COLUMNS), "layer")
     return (
-        spread(tiled, "layer", *TILE_KEY)
+        spread(assign(described, **block_tile()), "layer", *TILE_KEY)
         .groupBy("layer", *TILE_KEY)
         .applyInArrow(write_tile, "layer string, file string, blocks bigint, bytes bigint")
     )

@@ -2,24 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildgrid.functions.projection import to_degrees
+from wildgrid.functions.projection import unproject_vertices
 
 
 def write_map_layer(
-    features: DataFrame, polygons: Column, properties: Sequence[str], path: str
+    features: DataFrame, polygons: str, properties: Sequence[str], path: str
 ) -> None:
     """Replace a map layer with one multi-polygon feature per row.
 
-    ``polygons`` is an array of polygons, each an array of closed rings in map metres.
+    ``polygons`` is the formula of an array of polygons, each an array of closed rings in map metres.
     """
-
-    def ring_in_degrees(ring: Column) -> Column:
-        return F.transform(ring, lambda point: F.array(*to_degrees(point["x"], point["y"])))
-
-    coordinates = F.transform(polygons, lambda rings: F.transform(rings, ring_in_degrees))
+    ring = unproject_vertices("ring")
+    coordinates = F.expr(f"transform({polygons}, polygon -> transform(polygon, ring -> {ring}))")
     geometry = F.struct(F.lit("MultiPolygon").alias("type"), coordinates.alias("coordinates"))
     features.select(
         F.lit("Feature").alias("type"),

@@ -25,7 +25,7 @@ ANSWER_SCHEMA = """
 def composite_blocks(spark: SparkSession, output_dir: str) -> SnapshotTable:
     """The current composite, bucketed by map tile."""
     schema = f"{BLOCK_SCHEMA}, clear_count array<int>"
-    return SnapshotTable(spark, f"{output_dir}/table", schema, block_tile())
+    return SnapshotTable(spark, f"{output_dir}/table", schema, [*map(F.expr, block_tile().values())])
 
 
 def _replace_blocks(stored: DataFrame, refreshed: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ class Boosting:
         }
 
 
-PRESENCE_BOOSTING = Boosting(trees=12, depth=4, learning_rate=0.3, bins=64)
+# Spark ML's first tree is a full fit, and on five predictors held-out quality levels off soon after.
+PRESENCE_BOOSTING = Boosting(trees=8, depth=4, learning_rate=0.3, bins=64)
 
 
 @dataclass(frozen=True)

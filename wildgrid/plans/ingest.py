@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wildgrid.functions.text import binomial, blank_to_null
 from wildgrid.operators import occurrences, profiling, ranks
-from wildgrid.plans.study import Study, stage
+from wildgrid.plans.study import Stage, Study, stage
 from wildgrid.sources.feeds import feed_pattern, read_feed
 from wildgrid.sources.tables import labels, read_folder, read_table, write_folder
 from wildgrid.species import TARGET_SPECIES
@@ -112,18 +112,27 @@ def occurrence_reject_audit(
     return judged.groupBy("outcome", name).agg(F.count("*").alias("row_count"))
 
 
+def _under_check(spark: SparkSession, data_dir: str, work_dir: str | None, step: Stage) -> DataFrame:
+    """A study's stored table. If it is missing, that is the finding, and it is not built instead.
+
+    Without a study to check, the table is written to a scratch folder first.
+    """
+    study = Study(spark, data_dir, work_dir)
+    return read_folder(spark, study.path(step.folder)) if work_dir else study.stored(step)
+
+
 def validate_occurrence_interim(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Report the type and the missing values of each column of the stored occurrence reports."""
-    return profiling.column_profile(Study(spark, data_dir, work_dir).stored(cleaned_reports))
+    return profiling.column_profile(_under_check(spark, data_dir, work_dir, cleaned_reports))
 
 
 def validate_zero_fill(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Report the size, missing values and most frequent counts of the stored checklist table."""
-    rows = Study(spark, data_dir, work_dir).stored(zero_filled)
+    rows = _under_check(spark, data_dir, work_dir, zero_filled)
     nulls = {name: F.isnull(name) for name in rows.columns}
     top_counts = profiling.most_frequent(rows, "observation_count", TOP_COUNTS)
     return profiling.count_report(rows, {"nulls": nulls}).unionByName(
@@ -136,8 +145,7 @@ def validate_merged_occurrences(
 ) -> DataFrame:
     """Report the rows and the distribution of bird counts in the combined table, by source."""
     tally = (
-        Study(spark, data_dir, work_dir)
-        .stored(combined)
+        _under_check(spark, data_dir, work_dir, combined)
         .groupBy("source", "observation_count")
         .count()
         .withColumn("source", F.explode(F.array("source", F.lit(ALL_SOURCES))))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wildgrid.functions.geometry import BOUNDS, box_polygons
 from wildgrid.functions.units import acres
 from wildgrid.models import validation
+from wildgrid.models.boosting import PRESENCE_BOOSTING
 from wildgrid.operators import components, rasters
 from wildgrid.operators.fishnet import CELL_SIDE_M, Fishnet
 from wildgrid.operators.occurrences import PLACE
@@ -157,10 +158,14 @@ def rate_cell_model(trials: validation.Trials) -> DataFrame:
 
 
 def train_macro_grid_model(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    trees: int = PRESENCE_BOOSTING.trees,
+    depth: int = PRESENCE_BOOSTING.depth,
 ) -> DataFrame:
     """Fit, save and rate the cuckoo's presence classifier for 5 km cells."""
-    return rate_cell_model(CELL_MODEL.train(Study(spark, data_dir, work_dir)))
+    return rate_cell_model(CELL_MODEL.train(Study(spark, data_dir, work_dir), trees, depth))
 
 
 def macro_grid_suitability(

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildgrid.models.boosting import PresenceModel, fit_presence_model
+from wildgrid.models.boosting import PRESENCE_BOOSTING, Boosting, PresenceModel, fit_presence_model
 from wildgrid.models.validation import Trial, Trials
 from wildgrid.plans.study import Stage, Study
 from wildgrid.session import concurrently
@@ -37,17 +37,17 @@ class ModelFamily:
         """The split examples of one species."""
         return study.stored(self.examples).where(F.col("target_name") == species)
 
-    def train(self, study: Study) -> Trials:
-        """Split the current features anew, and fit and save every model."""
+    def train(self, study: Study, trees: int, depth: int) -> Trials:
+        """Split the current features anew, and fit and save every model at the given size."""
         study.replace(self.examples)
-        self._fit(study, self.species)
+        self._fit(study, self.species, replace(PRESENCE_BOOSTING, trees=trees, depth=depth))
         return self.trials(study)
 
     def models(self, study: Study) -> dict[str, PresenceModel]:
         """The saved models by species; only those never saved completely are fitted."""
         saved = {name: PresenceModel.load(study.spark, self.path(study, name)) for name in self.species}
         if missing := [name for name, model in saved.items() if model is None]:
-            self._fit(study, missing)
+            self._fit(study, missing, PRESENCE_BOOSTING)
             return self.models(study)
         return saved
 
@@ -56,9 +56,9 @@ class ModelFamily:
         models = self.models(study)
         return {(name,): Trial(self.examples_of(study, name), models[name]) for name in models}
 
-    def _fit(self, study: Study, species: Sequence[str]) -> None:
+    def _fit(self, study: Study, species: Sequence[str], size: Boosting) -> None:
         def fit(name: str) -> None:
-            model = fit_presence_model(self.examples_of(study, name), self.predictors)
+            model = fit_presence_model(self.examples_of(study, name), self.predictors, size)
             model.save(study.spark, self.path(study, name))
             ranking = sorted(model.importances.items(), key=lambda item: -item[1])
             log.info(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.models import boosting, explain, validation
+from wildgrid.models.boosting import PRESENCE_BOOSTING
 from wildgrid.operators import metrics, rasters, sampling
 from wildgrid.operators.occurrences import PLACE
 from wildgrid.operators.rasters import PIXEL_KEY
@@ -62,24 +63,38 @@ TERRAIN_ONLY = ModelFamily("terrain", terrain_examples, (*TERRAIN.values(), "eco
 
 
 def train_continuous_models(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    trees: int = PRESENCE_BOOSTING.trees,
+    depth: int = PRESENCE_BOOSTING.depth,
 ) -> DataFrame:
     """Fit, save and rate one habitat classifier per species on the five numeric predictors."""
-    return validation.rate(CONTINUOUS.train(Study(spark, data_dir, work_dir)), BY_SPECIES)
+    trials = CONTINUOUS.train(Study(spark, data_dir, work_dir), trees, depth)
+    return validation.rate(trials, BY_SPECIES)
 
 
 def train_multispecies_models(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    trees: int = PRESENCE_BOOSTING.trees,
+    depth: int = PRESENCE_BOOSTING.depth,
 ) -> DataFrame:
     """Fit and save classifiers that also know the ecoregion, and report how they classify."""
-    return validation.classify(WITH_ECOREGION.train(Study(spark, data_dir, work_dir)), BY_SPECIES)
+    trials = WITH_ECOREGION.train(Study(spark, data_dir, work_dir), trees, depth)
+    return validation.classify(trials, BY_SPECIES)
 
 
 def train_terrain_model(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    trees: int = PRESENCE_BOOSTING.trees,
+    depth: int = PRESENCE_BOOSTING.depth,
 ) -> DataFrame:
     """Fit and save the hummingbird model behind site risk maps, and report how it classifies."""
-    trials = TERRAIN_ONLY.train(Study(spark, data_dir, work_dir))
+    trials = TERRAIN_ONLY.train(Study(spark, data_dir, work_dir), trees, depth)
     return validation.classify(trials, BY_SPECIES).drop(*BY_SPECIES)
 
 

@@ -15,6 +15,8 @@ CONCURRENT_JOBS = 8
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording where each column expression was built slows down building large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Joins rely on adaptive execution to split the partitions of crowded keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

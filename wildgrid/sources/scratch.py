@@ -16,7 +16,8 @@ _roots: WeakKeyDictionary[SparkContext, dict[str | None, str]] = WeakKeyDictiona
 _roots_lock = threading.Lock()
 
 
-def _fallback_folder(context: SparkContext) -> str:
+def fallback_folder(context: SparkContext) -> str:
+    """Where scratch data goes if the setting is absent; a cluster never gets a local folder."""
     if folder := context.getCheckpointDir():
         return folder
     if context.master == "local" or context.master.startswith(("local[", "local-cluster[")):
@@ -34,7 +35,7 @@ def scratch_root(spark: SparkSession) -> str:
     with _roots_lock:
         roots = _roots.setdefault(context, {})
         if shared not in roots:
-            roots[shared] = files.make_transient_folder(spark, shared or _fallback_folder(context))
+            roots[shared] = files.make_transient_folder(spark, shared or fallback_folder(context))
         return roots[shared]
 
 

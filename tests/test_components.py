@@ -22,6 +22,17 @@ def test_patches_that_wind_through_many_tiles(spark, diagonal, density):
     )
 
 
+def test_a_chain_longer_than_any_batch_of_links(spark):
+    chain = np.random.default_rng(9).permutation(24).tolist()
+    links = small_table(spark, zip(chain, chain[1:]), "node bigint, other bigint")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        roots = components.connected_components(links, [])
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(roots.collect()) == [(node, 0) for node in range(1, 24)]
+
+
 def test_links_of_different_keys_stay_apart(spark):
     links = [("a", 3, 2), ("a", 1, 2), ("a", 9, 9), ("b", 3, 2), ("b", 3, 4), ("b", 7, 8)]
     table = small_table(spark, links, "name string, node bigint, other bigint")

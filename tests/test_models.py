@@ -7,11 +7,12 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.helpers import to_frame
-from wildgrid.models import boosting, explain, validation
+from wildgrid.models import explain, validation
 from wildgrid.models.boosting import Boosting, PresenceModel, fit_presence_model
 from wildgrid.models.trees import export_trees
 from wildgrid.plans import training
@@ -56,9 +57,9 @@ def test_neither_held_out_rows_nor_row_order_touch_the_fit(examples, model):
 def test_batch_scoring_equals_spark_ml(examples):
     shell = PresenceModel(PREDICTORS, REGIONS, 1, 1, {}, [])
     encoded = examples.select(*shell.features(), "presence", F.col("ecoregion").alias("name"))
-    vectors = boosting.with_feature_vector(encoded, PREDICTORS)
+    vectors = VectorAssembler(inputCols=PREDICTORS, outputCol="features").transform(encoded)
     fitted = GBTClassifier(labelCol="presence", maxIter=3, maxDepth=6).fit(vectors)
-    exported = PresenceModel(PREDICTORS, REGIONS, 1, 1, {}, export_trees(fitted))
+    exported = PresenceModel(PREDICTORS, REGIONS, 1, 1, {}, export_trees(fitted, [3]))
     scored = fitted.transform(vectors).withColumn("ecoregion", F.col("name"))
     pairs = np.array(scored.select(vector_to_array("probability")[1], exported.probability()).collect())
     np.testing.assert_allclose(pairs[:, 0], pairs[:, 1], atol=1e-12)

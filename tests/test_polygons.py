@@ -25,8 +25,8 @@ def jagged_ring(rng, centre, radii, count):
     return ring(*(centre + reach).round())
 
 
-@pytest.mark.parametrize("cell_size", [3.0, 10.0, 1000.0])
-def test_tagging_equals_ray_casting_with_points_on_edges_and_cell_borders(spark, cell_size):
+@pytest.mark.parametrize("cell_size, max_bytes", [(3.0, 10**7), (10.0, 100), (1000.0, 10**7)])
+def test_tagging_equals_ray_casting_also_on_edges_and_cell_borders(spark, cell_size, max_bytes):
     rng = np.random.default_rng(4)
     shapes = [
         ("a", [box(-30, -30, 30, 30), box(-10, -10, 10, 20)]),
@@ -37,6 +37,8 @@ def test_tagging_equals_ray_casting_with_points_on_edges_and_cell_borders(spark,
     x, y = (axis.ravel() for axis in np.mgrid[-50:51, -50:51].astype(float))
     points = small_table(spark, [*zip(x, y), (None, None)], "x double, y double")
     index = polygons.index_zones(polygon_table(spark, shapes), ["name"], Lattice(cell_size))
+    index = index.broadcast_if_small(max_bytes)
+    assert (index.worker_copy is None) == (max_bytes == 100)
 
     hits = {(*p, name) for name, rings in shapes for p in np.c_[x, y][contains(rings, x, y)].tolist()}
     misses = {(*p, None) for p in {*zip(x, y), (None, None)} - {hit[:2] for hit in hits}}

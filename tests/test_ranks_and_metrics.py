@@ -41,10 +41,10 @@ def test_ranking_quality_with_ties_and_missing_classes(spark):
     rng = np.random.default_rng(3)
     labels = rng.integers(0, 2, 400)
     scores = rng.integers(-5, 6, 400) + 2.0 * labels
-    rows = [("mixed", s, y, 1 - y) for s, y in zip(scores.tolist(), labels.tolist())]
-    rows += [("all absent", 0.3, 0, 4), ("all present", 0.3, 2, 0)]
-    scored = small_table(spark, rows, "name string, score double, presences int, absences int")
-    found = {row[0]: row[3:] for row in metrics.ranking_quality(scored, ["name"]).collect()}
+    rows = [("mixed", s, y, 1) for s, y in zip(scores.tolist(), labels.tolist())]
+    rows += [("all absent", 0.3, 0, 4), ("all present", 0.3, 2, 2)]
+    scored = small_table(spark, rows, "name string, score double, presences int, records int")
+    found = {row[0]: row[-2:] for row in metrics.ranking_quality(scored, ["name"]).collect()}
     assert found == {
         "mixed": pytest.approx((pairwise_auc(scores, labels), average_precision(scores, labels))),
         "all absent": (None, None),

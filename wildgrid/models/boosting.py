@@ -2,18 +2,20 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import NODATA, or_nodata, pixel_arrays, pixel_matrix
+from wildgrid.functions.sql import double
 from wildgrid.models.trees import MAX_DEPTH, LeafTable, Node, export_trees
 from wildgrid.operators.balance import task_count
 from wildgrid.operators.sampling import SEED
@@ -109,19 +111,28 @@ class PresenceModel:
 
         return probability(*self.features())
 
-    def block_probabilities(self) -> Column:
-        """The probabilities of a block whose predictors are pixel arrays.
+    def probability_of(self, values: Mapping[str, float]) -> float:
+        """The probability of presence for one set of encoded predictor values."""
+        return float(self._scorer()([np.array([values[name]]) for name in self.predictors])[0])
 
-        A pixel is -9999 if any predictor is, and null where the first predictor has no extent.
+    def category_code(self, name: str) -> float:
+        """How the trees know an ecoregion."""
+        return self.categories.index(name) + 1.0 if name in self.categories else 0.0
+
+    def block_probabilities(self, score_gaps: bool = False) -> Column:
+        """The probabilities of a block whose encoded predictors are pixel arrays.
+
+        A pixel is null where the first predictor has no extent. Unless gaps are scored like any
+        other value, it is -9999 if any predictor is.
         """
         score = self._scorer()
 
-        @F.arrow_udf("array<float>")
+        @F.arrow_udf("array<double>")
         def block_probabilities(*layers: pa.Array) -> pa.Array:
             features = [pixel_matrix(layer).ravel() for layer in layers]
-            valid = np.logical_and.reduce([(f != NODATA) & ~np.isnan(f) for f in features])
-            scores = np.full(len(valid), NODATA, np.float32)
-            scores[valid] = score([feature[valid] for feature in features])
+            usable = np.all([~np.isnan(f) & (score_gaps | (f != NODATA)) for f in features], axis=0)
+            scores = np.full(len(usable), NODATA)
+            scores[usable] = score([feature[usable] for feature in features])
             return pixel_arrays(scores, missing=np.isnan(features[0]))
 
         return block_probabilities(*self.predictors)
@@ -139,9 +150,8 @@ def _encoded(predictors: Sequence[str], categories: Sequence[str]) -> list[Colum
     ]
 
 
-def with_feature_vector(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
-    """Add the column ``features`` that Spark ML reads."""
-    return VectorAssembler(inputCols=list(predictors), outputCol="features").transform(rows)
+def _assembler(predictors: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(predictors), outputCol="features")
 
 
 def _training_set(rows: DataFrame, predictors: Sequence[str], row_count: int) -> DataFrame:
@@ -151,7 +161,7 @@ def _training_set(rows: DataFrame, predictors: Sequence[str], row_count: int) ->
     busy = min(task_count(spark), math.ceil(row_count / MIN_ROWS_PER_TASK))
     tasks = max(busy, math.ceil(row_count / MAX_ROWS_PER_TASK))
     ordered = rows.repartition(tasks, *predictors).sortWithinPartitions(*rows.columns)
-    return with_feature_vector(ordered, predictors)
+    return _assembler(predictors).transform(ordered).drop(*predictors).checkpoint()
 
 
 def fit_presence_model(
@@ -163,38 +173,58 @@ def fit_presence_model(
     """
     if boosting.depth > MAX_DEPTH:
         raise ValueError(f"Presence models may be at most {MAX_DEPTH} levels deep.")
-    copies, label = F.col("train_copies"), F.col("presence")
-    training = examples.where(copies > 0)
-    row_count, presences, absences = training.agg(
-        F.count("*"), F.zeroifnull(F.sum(copies * label)), F.zeroifnull(F.sum(copies * (1 - label)))
+    training = (
+        examples.where("train_copies > 0")
+        .groupBy(*predictors, "presence")
+        .agg(F.sum("train_copies").alias("copies"))
+    )
+    row_count, presences, absences = training.selectExpr(
+        "count(*)", "zeroifnull(sum(copies * presence))", "zeroifnull(sum(copies * (1 - presence)))"
     ).first()
-    categories = _frequent_categories(training) if CATEGORY in predictors else []
+    categorical = [index for index, name in enumerate(predictors) if name == CATEGORY]
+    categories = _frequent_categories(examples) if categorical else []
     importances, trees = [0.0] * len(predictors), []
     if presences and absences:
-        weight = copies * F.when(label == 1, absences / presences).otherwise(1.0)
-        rows = training.select(*_encoded(predictors, categories), label, weight.alias("weight"))
+        weight = F.expr(f"copies * if(presence = 1, {double(absences / presences)}, 1D) AS weight")
+        rows = training.select(*_encoded(predictors, categories), "presence", weight)
         learner = GBTClassifier(labelCol="presence", weightCol="weight", **boosting.parameters())
         learner.setMaxBins(max(boosting.bins, len(categories) + 1))
         fitted = learner.fit(_training_set(rows, predictors, row_count))
-        importances, trees = fitted.featureImportances.toArray().tolist(), export_trees(fitted)
+        importances = fitted.featureImportances.toArray().tolist()
+        trees = export_trees(fitted, categorical)
     return PresenceModel(
         list(predictors), categories, presences, absences, dict(zip(predictors, importances)), trees
     )
 
 
-def _frequent_categories(training: DataFrame) -> list[str]:
-    named = training.where(F.col(CATEGORY).isNotNull())
+def _frequent_categories(examples: DataFrame) -> list[str]:
+    named = examples.where(f"train_copies > 0 AND {CATEGORY} IS NOT NULL")
     sizes = named.groupBy(CATEGORY).agg(F.sum("train_copies").alias("size"))
     return [row[CATEGORY] for row in sizes.orderBy(F.desc("size"), CATEGORY).take(MAX_CATEGORIES)]
 
 
 def fit_regressor(
     rows: DataFrame, predictors: Sequence[str], target: str, boosting: Boosting
-) -> GBTRegressionModel | None:
-    """Fit boosted regression trees under squared error; None without rows."""
-    row_count = rows.count()
-    if row_count == 0:
+) -> PipelineModel | None:
+    """Fit boosted regression trees under squared error; None without rows.
+
+    Trees split on quantile bins only, so rows that share all their bins are fitted as one weighted
+    mean. The hundreds of passes then run over a table that stops growing with the data.
+    """
+    if rows.isEmpty():
         return None
+    bins = [f"{name}_bin" for name in predictors]
+    binning = QuantileDiscretizer(
+        numBuckets=boosting.bins, inputCols=list(predictors), outputCols=bins
+    ).fit(rows)
+    cells = (
+        binning.transform(rows)
+        .groupBy(*bins)
+        .agg(F.avg(target).alias(target), F.count("*").alias("weight"))
+    )
     # Every task ships the trees grown since the last checkpoint, and deep trees are bulky.
-    learner = GBTRegressor(labelCol=target, checkpointInterval=3, **boosting.parameters())
-    return learner.fit(_training_set(rows.select(*predictors, target), predictors, row_count))
+    learner = GBTRegressor(
+        labelCol=target, weightCol="weight", checkpointInterval=3, **boosting.parameters()
+    )
+    trees = learner.fit(_training_set(cells, bins, cells.count()))
+    return PipelineModel([binning, _assembler(bins), trees])

@@ -5,7 +5,7 @@ by the value ranges that it admits, so a batch of pixels is scored with a few ta
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel
@@ -19,20 +19,20 @@ ROWS_PER_STEP = 4096
 Node = dict
 
 
-def export_trees(model: GBTClassificationModel) -> list[Node]:
+def export_trees(model: GBTClassificationModel, categorical: Collection[int] = ()) -> list[Node]:
     """A fitted classifier's trees as plain nested dictionaries, with leaves in log odds."""
 
     def export(node, scale: float) -> Node:
-        weight = node.impurityStats().count()
         if node.numDescendants() == 0:
-            return {"weight": weight, "log_odds": scale * node.prediction()}
+            return {"weight": node.impurityStats().count(), "log_odds": scale * node.prediction()}
         split = node.split()
-        if split.getClass().getSimpleName() == "CategoricalSplit":
-            test = {"categories": [int(code) for code in split.leftCategories()]}
+        test = {"feature": split.featureIndex()}
+        if test["feature"] in categorical:
+            test["categories"] = [int(code) for code in split.leftCategories()]
         else:
-            test = {"threshold": split.threshold()}
+            test["threshold"] = split.threshold()
         left, right = export(node.leftChild(), scale), export(node.rightChild(), scale)
-        return {"weight": weight, "feature": split.featureIndex(), **test, "left": left, "right": right}
+        return {"weight": left["weight"] + right["weight"], **test, "left": left, "right": right}
 
     # Spark ML's margin is half the log odds.
     return [

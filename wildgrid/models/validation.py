@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wildgrid.functions.sql import assign
 from wildgrid.models.boosting import PresenceModel, fit_presence_model
 from wildgrid.operators import metrics, ranks, sampling
 from wildgrid.operators.occurrences import PLACE, is_species
@@ -94,17 +95,15 @@ def fit_all(experiments: Mapping[tuple[str, ...], Experiment]) -> Trials:
 
 
 def held_out_scores(trials: Trials, keys: Sequence[str]) -> DataFrame:
-    """The held-out rows of all trials with their keys, ``score``, ``presences`` and ``absences``."""
+    """The held-out rows of all trials with their keys, ``score``, ``records`` and ``presences``."""
     scored = (
         examples.where(F.col("test_copies") > 0).withColumns(
             {"score": model.probability(), **{key: F.lit(v) for key, v in zip(keys, values)}}
         )
         for values, (examples, model) in trials.items()
     )
-    presences = F.col("test_copies") * F.col("presence")
-    return reduce(DataFrame.unionByName, scored).withColumns(
-        {"presences": presences, "absences": F.col("test_copies") - presences}
-    )
+    rows = reduce(DataFrame.unionByName, scored)
+    return assign(rows, records="test_copies", presences="test_copies * presence")
 
 
 def _training_facts(trials: Trials, keys: Sequence[str]) -> DataFrame:
@@ -147,11 +146,11 @@ def rate_guessing(examples: DataFrame) -> DataFrame:
     """One row: how well an independent uniform score for every held-out record ranks them."""
     identity = ["presence", *PLACE]
     held_out = examples.select(*identity, F.col("test_copies").alias("copies"))
-    guesses = sampling.ticket_every_copy(held_out, identity, F.col("presence")).select(
+    guesses = sampling.ticket_every_copy(sampling.into_lots(held_out, identity)).select(
         F.lit("random").alias("model"),
         (F.col("ticket") / 2.0**sampling.TICKET_BITS).alias("score"),
         F.col("presence").alias("presences"),
-        (1 - F.col("presence")).alias("absences"),
+        F.lit(1).alias("records"),
     )
     quality = metrics.ranking_quality(guesses, ["model"])
     only_row = quality.agg(*(F.max(c).alias(c) for c in ("presences", "absences", "roc_auc")))

@@ -4,7 +4,7 @@ Cells are first joined into pieces within each tile. Only the pieces that meet a
 enter the iterative graph step, so that step sees a small fraction of the data.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -82,15 +82,19 @@ def _label_tile(tile: pa.Table, neighbours: Sequence[tuple[int, int]]) -> pa.Tab
     found = np.searchsorted(cells, sought).clip(max=len(cells) - 1)
     adjoining = cells[found] == sought
     links = np.array([np.nonzero(adjoining)[0], found[adjoining]])
+    return tile.append_column("node", pa.array(cells[_roots(len(cells), links)][position]))
 
-    root = np.arange(len(cells))
+
+def _roots(node_count: int, links: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and two rows of linked nodes: each one's smallest relative."""
+    root = np.arange(node_count)
     while links.size:
         np.minimum.at(root, links.max(axis=0), links.min(axis=0))
         while not np.array_equal(root[root], root):
             root = root[root]
         links = root[links]
         links = links[:, links[0] != links[1]]
-    return tile.append_column("node", pa.array(cells[root][position]))
+    return root
 
 
 def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,7 +104,7 @@ def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     steps of Kiveris et al. (2014), which need a logarithmic number of passes however long the
     chains are and never gather a node's neighbours in one place.
     """
-    links = materialise(_downward(links, keys))
+    links = materialise(_contracted(links, keys))
     while not _are_stars(links, keys):
         both_ways = links.union(links.select(*keys, "other", "node"))
         upward = both_ways.where(F.col("other") > F.col("node"))
@@ -110,14 +114,27 @@ def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
         small = large.join(_smallest_neighbours(large, keys), [*keys, "node"])
         members = F.explode(F.array("node", "other")).alias("node")
         small = small.select(*keys, members, F.col("smallest").alias("other"))
-        links = materialise(_downward(small, keys))
+        links = materialise(_contracted(small, keys))
     return links
 
 
-def _downward(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each link once, from its larger to its smaller end."""
+def _contracted(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same components, with each batch of different links already reduced to stars."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = np.tile(batch["group"].dictionary_encode().indices, 2)
+            ends = np.column_stack([groups, np.concatenate([batch["node"], batch["other"]])])
+            nodes, first_seen, numbers = np.unique(ends, return_index=True, return_inverse=True, axis=0)
+            root = _roots(len(nodes), numbers.reshape(2, -1))
+            leaves = np.flatnonzero(root != np.arange(len(nodes)))
+            stars = {key: batch[key].take(first_seen[leaves] % len(batch)) for key in keys}
+            yield pa.record_batch(stars | {"node": nodes[leaves, 1], "other": nodes[root[leaves], 1]})
+
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    return links.where(F.col("node") != F.col("other")).select(*keys, *ends).distinct()
+    different = links.where("node != other").select(*keys, *ends).distinct()
+    grouped = different.withColumn("group", F.to_json(F.struct(*keys)))
+    return grouped.mapInArrow(contract, different.schema)
 
 
 def _smallest_neighbours(links: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -46,7 +46,7 @@ def dissolve(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each outline has the smallest id of its members as ``outline_id``, their ``polygon_count``, and
     ``rings``: the anticlockwise outer ring, then the clockwise holes. The keys must not be null.
     """
-    zones = index_zones(polygons, ["polygon_id", *keys])
+    zones = index_zones(polygons, ["polygon_id", *keys]).broadcast_if_small()
     pieces = materialise(_with_neighbours(_cut_edges(polygons, keys), zones, keys))
 
     beside = F.explode(F.concat("on_left", "on_right")).alias("other")
@@ -89,8 +89,7 @@ def _cut_edges(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
     placed = cells_along(edges, MEETING_LATTICE, EDGE_MARGIN_M)
     others = placed.selectExpr(*keys, *CELL, "edge AS other", "owner AS other_owner")
     cuts = (
-        spread(placed, *keys, *CELL)
-        .join(others.hint("shuffle_hash"), [*keys, *CELL])
+        placed.join(others, [*keys, *CELL])
         .where("owner != other_owner")
         .selectExpr(*keys, "edge", f"explode({_meeting_points()}) AS point")
         .groupBy(*keys, "edge")
@@ -135,24 +134,14 @@ def _meeting_points() -> str:
 
 def _with_neighbours(pieces: DataFrame, zones: ZoneIndex, keys: Sequence[str]) -> DataFrame:
     """Add the ids of the group's polygons just ``on_left`` and ``on_right`` of a piece's middle."""
-    group = f"struct({', '.join(keys)})"
-    step = f"side * {double(TOLERANCE_M)} / hypot(x2 - x1, y2 - y1)"
-    sides = spread(pieces, *SEGMENT_ENDS).selectExpr(
-        f"{group} AS own_group", "owner", *SEGMENT_ENDS, "explode(array(1, -1)) AS side"
-    )
-    probes = assign(
-        sides, x=f"(x1 + x2) / 2 - {step} * (y2 - y1)", y=f"(y1 + y2) / 2 + {step} * (x2 - x1)"
-    )
-    beside = (
-        F.expr(f"collect_set(if(side = {side} AND {group} = own_group, polygon_id, NULL)) AS {name}")
-        for name, side in (("on_left", 1), ("on_right", -1))
-    )
-    return (
-        zones.tag(probes, "x", "y")
-        .groupBy("own_group", "owner", *SEGMENT_ENDS)
-        .agg(*beside)
-        .select("own_group.*", "owner", *SEGMENT_ENDS, "on_left", "on_right")
-    )
+    own_group = " AND ".join(f"zone.{key} = {key}" for key in keys)
+    probed = spread(pieces)
+    for name, offset in (("on_left", TOLERANCE_M), ("on_right", -TOLERANCE_M)):
+        step = f"{double(offset)} / hypot(x2 - x1, y2 - y1)"
+        x, y = f"(x1 + x2) / 2 - {step} * (y2 - y1)", f"(y1 + y2) / 2 + {step} * (x2 - x1)"
+        neighbours = F.expr(f"filter({name}, zone -> {own_group}).polygon_id")
+        probed = zones.locate(probed, x, y, name).withColumn(name, neighbours)
+    return probed
 
 
 def _trace_outlines(outlines: pa.Array) -> pa.Array:

@@ -5,47 +5,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wildgrid.functions.sql import assign
 from wildgrid.operators.ranks import running_totals
 
 CONFUSION = ["true_present", "false_present", "false_absent", "true_absent"]
 
 
-def ranking_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``roc_auc`` and ``average_precision`` of each group, with its class sizes.
+def ranking_quality(
+    scored: DataFrame, keys: Sequence[str], labels: Sequence[str] = ("presences",)
+) -> DataFrame:
+    """``roc_auc``, ``average_precision`` and the class sizes of each group and ``label``.
 
-    Each row has a ``score`` and stands for ``presences`` and ``absences`` records. Tied scores
-    count half in the first measure and enter together in the second. A measure is null if a class
-    that it needs is empty.
+    Each row has a ``score`` and stands for ``records`` records, of which each label's column counts
+    the presences; all labels share one ranking. Tied scores count half in the first measure and
+    enter together in the second. A measure is null if a class that it needs is empty.
     """
-    present, absent = F.col("presences"), F.col("absences")
-    tally = scored.groupBy(*keys, (-F.col("score")).alias("best_first")).agg(
-        F.sum(present).alias("presences"), F.sum(absent).alias("absences")
+    weights = ["records", *labels]
+    tally = scored.groupBy(*keys, F.expr("-score AS best_first")).agg(
+        *(F.sum(weight).alias(weight) for weight in weights)
     )
-    beaten = F.col("absences_total") - F.col("absences_through") + absent / 2
-    hits = F.col("presences_through")
-    precision = F.try_divide(hits, hits + F.col("absences_through"))
-    pairs = F.sum(present).cast("double") * F.sum(absent)
+
+    def measures(present: str) -> str:
+        absent = f"(records - {present})"
+        beaten = f"records_total - records_through - {present}_total + {present}_through"
+        wins = f"sum({present} * ({beaten} + {absent} / 2))"
+        precisions = f"sum({present} * ({present}_through / records_through))"
+        return f"""struct(
+            '{present}' AS label,
+            sum({present}) AS presences,
+            sum({absent}) AS absences,
+            try_divide({wins}, double(sum({present})) * sum({absent})) AS roc_auc,
+            try_divide({precisions}, sum({present})) AS average_precision)"""
+
     return (
-        running_totals(tally, keys, ["best_first"], ["presences", "absences"])
+        running_totals(tally, keys, ["best_first"], weights)
         .groupBy(*keys)
-        .agg(
-            F.sum(present).alias("presences"),
-            F.sum(absent).alias("absences"),
-            F.try_divide(F.sum(present * beaten), pairs).alias("roc_auc"),
-            F.try_divide(F.sum(present * precision), F.sum(present)).alias("average_precision"),
-        )
+        .agg(F.expr(f"array({', '.join(map(measures, labels))}) AS by_label"))
+        .selectExpr(*keys, "inline_outer(by_label)")
     )
 
 
 def confusion_counts(rows: DataFrame, keys: Sequence[str], predicted: Column) -> DataFrame:
-    """The ``CONFUSION`` counts of rows that stand for ``presences`` and ``absences`` records."""
-    cells = [
-        F.when(predicted, F.col("presences")),
-        F.when(predicted, F.col("absences")),
-        F.when(~predicted, F.col("presences")),
-        F.when(~predicted, F.col("absences")),
-    ]
-    return rows.groupBy(*keys).agg(*(F.sum(c).alias(name) for c, name in zip(cells, CONFUSION)))
+    """The ``CONFUSION`` counts of rows that stand for ``records``, some of them ``presences``."""
+    present, absent = F.col("presences"), F.expr("records - presences")
+    cells = (F.sum(F.when(said, truth)) for said in (predicted, ~predicted) for truth in (present, absent))
+    return rows.groupBy(*keys).agg(*(cell.alias(name) for cell, name in zip(cells, CONFUSION)))
 
 
 def classification_report(confusion: DataFrame) -> DataFrame:
@@ -53,46 +57,42 @@ def classification_report(confusion: DataFrame) -> DataFrame:
 
     Missing counts are 0, and so is a ratio whose divisor is 0.
     """
-    true_present, false_present, false_absent, true_absent = (F.zeroifnull(c) for c in CONFUSION)
-
-    def ratio(part: Column, whole: Column) -> Column:
-        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
-    def class_scores(hits: Column, false_alarms: Column, misses: Column) -> Column:
-        return F.struct(
-            ratio(hits, hits + false_alarms).alias("precision_score"),
-            ratio(hits, hits + misses).alias("recall_score"),
-            ratio(2 * hits, 2 * hits + false_alarms + misses).alias("f1_score"),
-            (hits + misses).alias("support"),
-        )
+    def ratio(part: str, whole: str) -> str:
+        return f"coalesce(try_divide({part}, {whole}), 0D)"
 
-    absent, present = F.col("absent"), F.col("present")
-    total = absent["support"] + present["support"]
+    def class_line(label: str, other: str) -> str:
+        hits, false_alarms, misses = f"true_{label}", f"false_{label}", f"false_{other}"
+        return f"""struct(
+            '{label}' AS label,
+            {ratio(hits, f"{hits} + {false_alarms}")} AS precision_score,
+            {ratio(hits, f"{hits} + {misses}")} AS recall_score,
+            {ratio(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}")} AS f1_score,
+            {hits} + {misses} AS support)"""
 
-    def mean(absent_weight: Column, present_weight: Column) -> Column:
+    def mean_line(label: str, absent_weight: str, present_weight: str) -> str:
         scores = (
             ratio(
-                absent[name] * absent_weight + present[name] * present_weight,
-                absent_weight + present_weight,
-            ).alias(name)
-            for name in ("precision_score", "recall_score", "f1_score")
+                f"absent.{score} * {absent_weight} + present.{score} * {present_weight}",
+                f"{absent_weight} + {present_weight}",
+            )
+            + f" AS {score}"
+            for score in ("precision_score", "recall_score", "f1_score")
         )
-        return F.struct(*scores, total.alias("support"))
-
-    lines = {
-        "absent": absent,
-        "present": present,
-        "macro avg": mean(F.lit(1), F.lit(1)),
-        "weighted avg": mean(absent["support"], present["support"]),
-    }
-    keys = [name for name in confusion.columns if name not in CONFUSION]
-    report = F.map_from_arrays(F.lit(list(lines)), F.array(*lines.values()))
-    return (
-        confusion.withColumn("absent", class_scores(true_absent, false_absent, false_present))
-        .withColumn("present", class_scores(true_present, false_present, false_absent))
-        .withColumn("accuracy", ratio(true_present + true_absent, total))
-        .select(*keys, F.explode(report).alias("label", "scores"), "accuracy")
-        .select(*keys, "label", "scores.*", "accuracy")
+        return f"struct('{label}' AS label, {', '.join(scores)}, total AS support)"
+
+    classes = assign(
+        confusion.fillna(0, CONFUSION),
+        absent=class_line("absent", "present"),
+        present=class_line("present", "absent"),
+        total=" + ".join(CONFUSION),
+    )
+    plain = mean_line("macro avg", "1", "1")
+    weighted = mean_line("weighted avg", "absent.support", "present.support")
+    return classes.selectExpr(
+        *(name for name in confusion.columns if name not in CONFUSION),
+        f"inline(array(absent, present, {plain}, {weighted}))",
+        f"{ratio('true_present + true_absent', 'total')} AS accuracy",
     )
 
 

@@ -32,6 +32,7 @@ CHECKLIST_ID = "sampling_event_identifier"
 CHECKLIST_FIELDS = ["latitude", "longitude", "observation_date"]
 REPORT_NUMBERS = ["decimal_latitude", "decimal_longitude", "coordinate_uncertainty_m"]
 REPORT_COLUMNS = ["event_date", *REPORT_NUMBERS, "scientific_name"]
+DEGREES = ["latitude", "longitude"]
 PLACE = ["x_meters", "y_meters"]
 POINT_COLUMNS = ["source", "date", "scientific_name", "observation_count", *PLACE]
 SUMMARY_CELL = ["grid_x_5070", "grid_y_5070"]
@@ -116,7 +117,7 @@ def detections(checklists: DataFrame, sightings: DataFrame, species: Sequence[st
 
 
 def _with_parsed_place(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: parse_decimal(F.col(name)) for name in ("latitude", "longitude")})
+    return rows.withColumns({name: parse_decimal(F.col(name)) for name in DEGREES})
 
 
 def _sighting_records(rows: DataFrame, place: Sequence[str]) -> DataFrame:
@@ -144,7 +145,7 @@ def report_records(cleaned: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def merge_feeds(zero_filled: DataFrame, cleaned: DataFrame) -> DataFrame:
     """The named sightings and the cleaned reports as one table, repeats kept."""
-    sighted = _sighting_records(_with_parsed_place(zero_filled), ["latitude", "longitude"])
+    sighted = _sighting_records(_with_parsed_place(zero_filled), DEGREES)
     return sighted.unionByName(report_records(cleaned))
 
 
@@ -160,11 +161,21 @@ def with_meters(rows: DataFrame) -> DataFrame:
     )
 
 
+def _join_feeds(outings: DataFrame, sightings: DataFrame, place: Sequence[str]) -> DataFrame:
+    return _sighting_records(sighting_fields(sightings).join(outings, CHECKLIST_ID), place)
+
+
+def records_of_feeds(checklists: DataFrame, sightings: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """The rows of ``merge_feeds`` without an interim table, parsing a place once per outing."""
+    outings = _with_parsed_place(checklist_fields(checklists))
+    return _join_feeds(outings, sightings, DEGREES).unionByName(report_records(cleaned))
+
+
 def points_of_feeds(checklists: DataFrame, sightings: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """The rows of ``with_meters(merge_feeds(...))``, projecting each outing once, not each bird."""
+    """``records_of_feeds`` in metres, projecting a place once per outing instead of per bird."""
     outings = with_meters(_with_parsed_place(checklist_fields(checklists)))
-    sighted = _sighting_records(sighting_fields(sightings).join(outings, CHECKLIST_ID), PLACE)
-    return sighted.unionByName(with_meters(report_records(cleaned))).select(*POINT_COLUMNS)
+    reported = with_meters(report_records(cleaned))
+    return _join_feeds(outings, sightings, PLACE).unionByName(reported).select(*POINT_COLUMNS)
 
 
 def common_name(scientific_name: Column) -> Column:

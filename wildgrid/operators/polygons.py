@@ -6,10 +6,11 @@ cell gives exactly the answer of ray casting against the whole polygon.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ EDGE_MARGIN_M = 0.001
 # An edge is packed as four doubles.
 EDGE_BYTES = 32
 TESTS_PER_STEP = 1 << 18
+# An index up to this size is sent to every Python worker; a larger one is joined to the points.
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def block_lattice(frame: Frame) -> Lattice:
@@ -43,16 +46,34 @@ class ZoneIndex:
 
     cells: DataFrame
     lattice: Lattice
+    worker_copy: Broadcast | None = None
+
+    def broadcast_if_small(self, max_bytes: int = MAX_BROADCAST_BYTES) -> "ZoneIndex":
+        """The index with a copy in every worker, which spares each point from carrying edges."""
+        size = "sum(64 + length(to_json(zones)) + aggregate(pieces, 0L, (n, p) -> n + length(p)))"
+        if not 0 < (self.cells.selectExpr(size).first()[0] or 0) <= max_bytes:
+            return self
+        cells = self.cells.toArrow().sort_by([(axis, "ascending") for axis in CELL])
+        numbers = _cell_numbers(*(cells[axis].to_numpy() for axis in CELL))
+        copy = numbers, cells["zones"].combine_chunks(), cells["pieces"].combine_chunks()
+        return replace(self, worker_copy=self.cells.sparkSession.sparkContext.broadcast(copy))
 
     def tag(self, points: DataFrame, x: str, y: str) -> DataFrame:
         """Each point with the keys of every zone that contains it, or once with nulls."""
-        test = F.arrow_udf(_test_points, "array<boolean>")
-        found = "array_distinct(filter(arrays_zip(zones, hits), piece -> piece.hits).zones)"
-        return (
-            self._join(points, x, y, "left")
-            .withColumn("hits", test("pieces", x, y))
-            .selectExpr(*points.columns, f"inline_outer({found})")
-        )
+        located = self.locate(points, x, y, "found")
+        return located.selectExpr(*points.columns, "inline_outer(array_distinct(found))")
+
+    def locate(self, points: DataFrame, x: str, y: str, output: str) -> DataFrame:
+        """Add an array column with the zone keys of each polygon that contains the point."""
+        zones_type, copy, lattice = self.cells.schema["zones"].dataType, self.worker_copy, self.lattice
+
+        def look_up(x: pa.Array, y: pa.Array) -> pa.Array:
+            return _look_up_zones(x, y, lattice, *copy.value)
+
+        if copy is not None:
+            return points.withColumn(output, F.arrow_udf(look_up, zones_type)(F.expr(x), F.expr(y)))
+        test = F.arrow_udf(_containing_zones, zones_type)(F.expr(x), F.expr(y), "zones", "pieces")
+        return self._join(points, x, y, "left").select(*points.columns, test.alias(output))
 
     def mask_each(self, blocks: DataFrame, frame: Frame) -> DataFrame:
         """Each block with the keys of every zone near it, and the ``mask`` of its pixels inside."""
@@ -170,12 +191,14 @@ def _encloses(pieces: pa.ListArray, xs: np.ndarray, ys: np.ndarray) -> tuple[np.
     Returns the row of each piece and its grid of answers.
     """
     row_of = np.repeat(np.arange(len(pieces)), pieces.value_lengths().fill_null(0))
-    packed = pieces.flatten().to_numpy(zero_copy_only=False)
-    sizes = np.fromiter(map(len, packed), int) // EDGE_BYTES
-    edges = np.frombuffer(b"".join(packed)).reshape(-1, 4)
+    packed = pieces.flatten().cast(pa.large_binary())
+    _, offset_buffer, data_buffer = packed.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64)[packed.offset :][: len(packed) + 1]
+    sizes = np.diff(offsets) // EDGE_BYTES
+    edges = np.frombuffer(data_buffer or b"", count=4 * sizes.sum(), offset=offsets[0]).reshape(-1, 4)
     low, high = (np.repeat(bound[row_of], sizes) for bound in (ys.min(axis=1), ys.max(axis=1)))
     y1, y2 = edges[:, 1], edges[:, 3]
-    level = np.flatnonzero((np.minimum(y1, y2) <= high) & (np.maximum(y1, y2) >= low))
+    level = np.flatnonzero(((y1 <= high) | (y2 <= high)) & ((y1 >= low) | (y2 >= low)))
     piece_of = np.searchsorted(sizes.cumsum(), level, "right")
 
     odd = np.zeros((len(packed), ys.shape[1], xs.shape[1]), bool)
@@ -194,11 +217,32 @@ def _encloses(pieces: pa.ListArray, xs: np.ndarray, ys: np.ndarray) -> tuple[np.
     return row_of, certain | odd
 
 
-def _test_points(pieces: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
+def _containing_zones(x: pa.Array, y: pa.Array, zones: pa.Array, pieces: pa.Array) -> pa.Array:
+    """Of the zones that reach each point's cell, those whose piece contains the point."""
     xs, ys = (axis.to_numpy(zero_copy_only=False)[:, None] for axis in (x, y))
     row_of, inside = _encloses(pieces, xs, ys)
-    offsets = np.searchsorted(row_of, np.arange(len(pieces) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, inside.ravel())
+    offsets = np.searchsorted(row_of[inside.ravel()], np.arange(len(x) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, zones.flatten().filter(inside.ravel()))
+
+
+def _cell_numbers(cell_x: np.ndarray, cell_y: np.ndarray) -> np.ndarray:
+    return cell_x * 2.0**26 + cell_y
+
+
+def _look_up_zones(
+    x: pa.Array, y: pa.Array, lattice: Lattice, cells: np.ndarray, zones: pa.Array, pieces: pa.Array
+) -> pa.Array:
+    """``_containing_zones`` from a worker's copy of the index, testing each different place once."""
+    east, north = (axis.to_numpy(zero_copy_only=False) for axis in (x, y))
+    _, firsts, place_of = np.unique(east + 1j * north, return_index=True, return_inverse=True)
+    wanted = _cell_numbers(
+        np.floor((east[firsts] - lattice.x0) / lattice.size),
+        np.floor((north[firsts] - lattice.y0) / lattice.size),
+    )
+    nearest = np.searchsorted(cells, wanted).clip(max=len(cells) - 1)
+    rows = pa.array(nearest, mask=cells[nearest] != wanted)
+    found = _containing_zones(x.take(firsts), y.take(firsts), zones.take(rows), pieces.take(rows))
+    return found.take(place_of)
 
 
 def _with_mask(blocks: DataFrame, frame: Frame) -> DataFrame:

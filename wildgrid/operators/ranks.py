@@ -3,12 +3,13 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wildgrid.functions.sql import assign, double
 from wildgrid.sources.scratch import materialise
 
-ROWS_PER_RANGE = 250_000
+ROWS_PER_RANGE = 500_000
 MAX_RANGES = 20_000
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -24,44 +25,37 @@ def running_totals(
     """Add ``<weight>_through`` and ``<weight>_total`` to every row, for each weight.
 
     The first sums the weight over the group's rows up to this one, the second over the whole
-    group. The ``order`` columns are unique within a group. A table of more than ``rows_per_range``
-    rows is cut into ranges that are summed on their own and then offset by the ranges before them.
+    group. The ``order`` columns are unique within a group. If any group has more than
+    ``rows_per_range`` rows, the table is cut into ranges that are summed on their own and then
+    offset by the ranges before them.
     """
     tally = materialise(tally)
-    range_count = min(math.ceil(tally.count() / rows_per_range), MAX_RANGES)
-    if range_count <= 1:
-        return tally.withColumns(_sums_through(keys, order, weights) | _totals(keys, weights))
+    sizes = tally.groupBy(*keys).count()
+    largest, row_count = sizes.selectExpr("max(count)", "sum(count)").first()
+    if (largest or 0) <= rows_per_range:
+        through, total = (_sums(keys, order, weights, reach) for reach in ("through", "total"))
+        return assign(tally, **through, **total)
 
     # The cuts come from a sample, so the ranges are written down before anything relies on them.
+    range_count = min(math.ceil(row_count / rows_per_range), MAX_RANGES)
     ranges = tally.repartitionByRange(range_count, *keys, *order)
     ranged = materialise(ranges.withColumn("range", F.spark_partition_id()))
-    earlier = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(*keys, "range")
-        .agg(*(F.sum(weight).alias(weight) for weight in weights))
-        .select(
-            F.struct(*keys, "range").alias("group_range"),
-            *(F.zeroifnull(F.sum(w).over(earlier)).alias(f"{w}_before") for w in weights),
-            *(total.alias(name) for name, total in _totals(keys, weights).items()),
-        )
-    )
-    return (
-        ranged.withColumns(_sums_through([*keys, "range"], order, weights))
-        .join(offsets, F.struct(*keys, "range") == F.col("group_range"))
-        .withColumns({f"{w}_through": F.col(f"{w}_through") + F.col(f"{w}_before") for w in weights})
-        .drop("range", "group_range", *(f"{weight}_before" for weight in weights))
-    )
-
+    ranged = ranged.withColumn("stretch", F.struct(*keys, "range"))
+    subtotals = ranged.groupBy(*keys, "range", "stretch").agg(*(F.sum(w).alias(w) for w in weights))
+    before, total = (_sums(keys, ["range"], weights, reach) for reach in ("before", "total"))
+    offsets = assign(subtotals, **before, **total).select("stretch", *before, *total)
+    within = _sums(["stretch"], order, weights, "through")
+    through = {name: f"{within[name]} + zeroifnull({start})" for name, start in zip(within, before)}
+    return assign(ranged.join(offsets, "stretch"), **through).select(*tally.columns, *through, *total)
 
-def _sums_through(
-    keys: Sequence[str], order: Sequence[str], weights: Sequence[str]
-) -> dict[str, Column]:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return {f"{weight}_through": F.sum(weight).over(so_far) for weight in weights}
 
-
-def _totals(keys: Sequence[str], weights: Sequence[str]) -> dict[str, Column]:
-    return {f"{weight}_total": F.sum(weight).over(Window.partitionBy(*keys)) for weight in weights}
+def _sums(
+    keys: Sequence[str], order: Sequence[str], weights: Sequence[str], reach: str
+) -> dict[str, str]:
+    last = {"before": "1 PRECEDING", "through": "CURRENT ROW", "total": "UNBOUNDED FOLLOWING"}[reach]
+    window = f"""PARTITION BY {", ".join(keys)} ORDER BY {", ".join(order)}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND {last}"""
+    return {f"{weight}_{reach}": f"sum({weight}) OVER ({window})" for weight in weights}
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, copies: Column) -> DataFrame:
@@ -75,17 +69,14 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, copies: Colu
     return running_totals(tally, keys, ["value"], ["copies", "amount"])
 
 
-def value_at_rank(rank: Column) -> Column:
-    """Aggregate over ``ranked_values``: the value at a rank counted from 1."""
-    return F.min(F.when(F.col("copies_through") >= rank, F.col("value")))
-
-
 def quantile(share: float) -> Column:
     """Aggregate over ``ranked_values``: the exact quantile, interpolated linearly."""
-    position = (F.col("copies_total") - 1) * share
-    below = value_at_rank(F.floor(position) + 1).cast("double")
-    above = value_at_rank(F.ceil(position) + 1).cast("double")
-    return below + (above - below) * F.max(position - F.floor(position))
+    position = f"((copies_total - 1) * {double(share)})"
+    below, above = (
+        f"min(if(copies_through > {snap}({position}), double(value), NULL))"
+        for snap in ("floor", "ceil")
+    )
+    return F.expr(f"{below} + ({above} - {below}) * max({position} - floor({position}))")
 
 
 def describe(

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wildgrid.functions.sql import assign
 from wildgrid.operators.balance import spread
 from wildgrid.sources.scratch import materialise
 
@@ -52,15 +53,18 @@ def keeping_shares(sample_size: Callable[[int], int]) -> Quotas:
 A_FIFTH_OF_EACH = each_stratum(lambda size: nearest(size, 5))
 
 
-def ticket(identity: Sequence[str], seed: int = SEED) -> Column:
-    """A uniform 63-bit number decided by the seed and the named columns."""
+def ticket(identity: Sequence[str], seed: int = SEED) -> str:
+    """The formula of a uniform 63-bit number decided by the seed and the named columns."""
     # The hash skips nulls, so without the flags a value could move between columns unnoticed.
-    null_flags = [F.isnull(name) for name in identity]
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity, *null_flags), 1)
+    parts = ", ".join(f"{name}, isnull({name})" for name in identity)
+    return f"shiftrightunsigned(xxhash64({seed}, {parts}), 1)"
 
 
-def winning_tickets(tickets: DataFrame, quotas: Quotas) -> Column:
-    """The condition that holds for exactly each stratum's quota of its lowest tickets.
+COPY_TICKET = ticket(["lot", "copy"])
+
+
+def last_winner(tickets: DataFrame, quotas: Quotas) -> str:
+    """The formula of the highest ticket within the quota of the current row's stratum, or -1.
 
     ``tickets`` has the columns ``ticket`` and ``stratum``, an integer with few different values.
     """
@@ -69,16 +73,17 @@ def winning_tickets(tickets: DataFrame, quotas: Quotas) -> Column:
     wanted = quotas({stratum: sum(bins.values()) for stratum, bins in histograms.items()})
     ranks = {stratum: quota for stratum, quota in wanted.items() if quota > 0}
     if not ranks:
-        return F.lit(False)
+        return "-1"
     while True:
         prefixes = {}
         for stratum, rank in ranks.items():
             prefixes[stratum], ranks[stratum] = _bin_of_rank(histograms[stratum], rank)
-        prefix = F.coalesce(*(F.when(F.col("stratum") == s, p) for s, p in prefixes.items()))
+        cases = " ".join(f"WHEN {stratum} THEN {prefix}L" for stratum, prefix in prefixes.items())
+        own_prefix = f"CASE stratum {cases} ELSE -1 END"
         if shift == 0:
-            return F.col("ticket") <= F.coalesce(prefix, F.lit(-1))
-        undecided = tickets.where(F.shiftright("ticket", shift) == prefix)
-        fullest = max(histograms[stratum][bin_] for stratum, bin_ in prefixes.items())
+            return own_prefix
+        undecided = tickets.where(f"shiftright(ticket, {shift}) = {own_prefix}")
+        fullest = max(histograms[stratum][prefix] for stratum, prefix in prefixes.items())
         shift = 0 if fullest <= LISTED_TICKETS else max(shift - HISTOGRAM_BITS, 0)
         histograms = _histograms(undecided, shift)
 
@@ -100,33 +105,33 @@ def _bin_of_rank(histogram: Mapping[int, int], rank: int) -> tuple[int, int]:
     raise ValueError("A quota exceeds the size of its stratum.")
 
 
-def ticket_every_copy(
-    tally: DataFrame, identity: Sequence[str], stratum: Column, seed: int = SEED
-) -> DataFrame:
-    """One row, with a ticket of its own, for each of the ``copies`` that a row stands for.
+def into_lots(tally: DataFrame, identity: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Add up the ``copies`` of equal rows and cut them into stored lots of bounded size.
 
-    Equal rows are added up and cut into lots of bounded size, so that a heavily repeated record is
-    shared by many tasks. Only the lots are stored; their copies are never shuffled.
+    A heavily repeated record is thus shared by many tasks. Rows that agree in ``identity`` must
+    agree in every other column too.
     """
     columns = [name for name in tally.columns if name != "copies"]
-    starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_LOT))
-    lots = (
+    lots = materialise(
         tally.groupBy(*columns)
         .agg(F.sum("copies").alias("copies"))
-        .where(F.col("copies") > 0)
-        .withColumn("start", F.explode(starts))
-        .select(
+        .where("copies > 0")
+        .selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_LOT})) AS start")
+        .selectExpr(
             *columns,
-            F.least(F.col("copies") - F.col("start"), F.lit(COPIES_PER_LOT)).alias("copies"),
-            ticket([*identity, "start"], seed).alias("lot"),
-            stratum.alias("stratum"),
+            f"least(copies - start, {COPIES_PER_LOT}) AS copies",
+            f"{ticket([*identity, 'start'], seed)} AS lot",
         )
     )
-    return (
-        materialise(spread(lots, "lot"))
-        .withColumn("copy", F.explode_outer(F.sequence(F.lit(1), "copies")))
-        .withColumn("ticket", ticket(["lot", "copy"], seed))
-    )
+    full = F.col("copies") == COPIES_PER_LOT
+    if lots.where(full).isEmpty():
+        return lots
+    return lots.where(~full).union(spread(lots.where(full), "lot"))
+
+
+def ticket_every_copy(lots: DataFrame) -> DataFrame:
+    """One row for each copy in each lot, with a ``ticket`` of its own."""
+    return assign(assign(lots, copy="explode_outer(sequence(1, copies))"), ticket=COPY_TICKET)
 
 
 def draw_copies(
@@ -134,27 +139,28 @@ def draw_copies(
 ) -> DataFrame:
     """Draw from rows that stand for ``copies`` records each; ``drawn`` says how many were taken.
 
-    Rows that agree in ``identity`` must agree in every other column too. A record with very many
-    copies comes back as several rows that share them.
+    The rows come back as ``into_lots`` arranges them.
     """
-    tickets = ticket_every_copy(tally, identity, stratum, seed)
-    drawn = F.count_if(winning_tickets(tickets, quotas))
-    return tickets.groupBy(*tally.columns, "lot").agg(drawn.alias("drawn")).drop("lot")
+    lots = into_lots(tally, identity, seed).withColumn("stratum", stratum)
+    wins = f"{COPY_TICKET} <= {last_winner(ticket_every_copy(lots), quotas)}"
+    drawn = f"bigint(size(filter(sequence(1, copies), copy -> {wins}))) AS drawn"
+    return lots.selectExpr(*tally.columns, drawn)
 
 
 def draw_rows(rows: DataFrame, stratum: Column, quotas: Quotas, seed: int = SEED) -> DataFrame:
     """All rows with a flag ``drawn``; equal rows are separate records with separate chances."""
-    tickets = ticket_every_copy(rows.withColumn("copies", F.lit(1)), rows.columns, stratum, seed)
-    return tickets.select(*rows.columns, winning_tickets(tickets, quotas).alias("drawn"))
+    lots = into_lots(assign(rows, copies="1"), rows.columns, seed)
+    tickets = ticket_every_copy(lots.withColumn("stratum", stratum))
+    return tickets.selectExpr(*rows.columns, f"ticket <= {last_winner(tickets, quotas)} AS drawn")
 
 
 def draw_keyed(
     rows: DataFrame, key: Sequence[str], quota: Callable[[int], int], seed: int = SEED
 ) -> DataFrame:
     """All rows of a table with a unique key, with a flag ``drawn``; no row is shuffled."""
-    tickets = rows.withColumns({"ticket": ticket(key, seed), "stratum": F.lit(0)})
-    drawn = winning_tickets(tickets, each_stratum(quota))
-    return tickets.select(*rows.columns, drawn.alias("drawn"))
+    tickets = assign(rows, ticket=ticket(key, seed), stratum="0")
+    cutoff = last_winner(tickets, each_stratum(quota))
+    return tickets.selectExpr(*rows.columns, f"ticket <= {cutoff} AS drawn")
 
 
 def as_split(rows: DataFrame) -> DataFrame:

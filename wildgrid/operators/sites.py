@@ -78,6 +78,28 @@ def with_map_corners(circles: DataFrame) -> DataFrame:
     )
 
 
+def _block_col(pixel_col: str, frame: Frame) -> str:
+    return block_of(frame.col_at(_x(pixel_col)))
+
+
+def _block_row(pixel_row: str, frame: Frame) -> str:
+    return block_of(frame.row_at(_y(pixel_row)))
+
+
+def _covered_blocks(circles: DataFrame, frame: Frame) -> DataFrame:
+    """Each circle with its map frame, once for every block position under its map."""
+    cols, rows = (
+        f"explode(sequence({block_at('0', frame)}, {block_at('side - 1', frame)}))"
+        for block_at in (_block_col, _block_row)
+    )
+    return assign(assign(_with_map_frame(circles), block_col=cols), block_row=rows)
+
+
+def under_maps(blocks: DataFrame, circles: DataFrame, frame: Frame) -> DataFrame:
+    """The blocks that lie under some circle's map, so that no work is spent on the others."""
+    return blocks.join(_covered_blocks(circles, frame).select(*BLOCK_KEY).distinct(), BLOCK_KEY, "semi")
+
+
 def sample_maps(circles: DataFrame, blocks: DataFrame, frame: Frame) -> DataFrame:
     """Every pixel of each circle's square map, with each array's value at its upper-left corner.
 
@@ -85,37 +107,23 @@ def sample_maps(circles: DataFrame, blocks: DataFrame, frame: Frame) -> DataFram
     """
     block_m = double(BLOCK_SIDE * frame.res)
 
-    def block_col(pixel_col: str) -> str:
-        return block_of(frame.col_at(_x(pixel_col)))
-
-    def block_row(pixel_row: str) -> str:
-        return block_of(frame.row_at(_y(pixel_row)))
-
-    def blocks_under(block_at: Callable[[str], str]) -> str:
-        return f"explode(sequence({block_at('0')}, {block_at('side - 1')}))"
-
     def pixels_near(block_offset_m: str) -> str:
         first = f"greatest(int(floor(({block_offset_m}) / {MAP_PIXEL_M})), 0)"
         last = f"least(int(ceil(({block_offset_m} + {block_m}) / {MAP_PIXEL_M})), side - 1)"
         return f"explode(sequence({first}, {last}))"
 
-    covered = (
-        _with_map_frame(circles)
-        .selectExpr("*", f"{blocks_under(block_col)} AS block_col")
-        .selectExpr("*", f"{blocks_under(block_row)} AS block_row")
-    )
     rows = pixels_near(f"{_y('0')} - {double(frame.y0)} + block_row * {block_m}")
     cols = pixels_near(f"{double(frame.x0)} - {_x('0')} + block_col * {block_m}")
     east, north = _east("pixel_col"), _north("pixel_row")
     slot = slot_of(frame.col_at(_x("pixel_col")), frame.row_at(_y("pixel_row")))
     arrays = (name for name in blocks.columns if name not in BLOCK_KEY)
     return (
-        spread(covered)
+        spread(_covered_blocks(circles, frame))
         .join(blocks, BLOCK_KEY, "left")
         .selectExpr("*", f"{rows} AS pixel_row")
-        .where(f"{block_row('pixel_row')} = block_row")
+        .where(f"{_block_row('pixel_row', frame)} = block_row")
         .selectExpr("*", f"{cols} AS pixel_col")
-        .where(f"{block_col('pixel_col')} = block_col")
+        .where(f"{_block_col('pixel_col', frame)} = block_col")
         .selectExpr(
             *circles.columns,
             "pixel_col",
@@ -128,10 +136,9 @@ def sample_maps(circles: DataFrame, blocks: DataFrame, frame: Frame) -> DataFram
     )
 
 
-def terrain_maps(circles: DataFrame, terrain: DataFrame, frame: Frame) -> DataFrame:
-    """``sample_maps`` of the stacked terrain, in which an unknown aspect counts as flat ground."""
-    pixels = sample_maps(circles, terrain, frame)
-    return assign(pixels, aspect_deg=f"if(aspect_deg < 0, {double(FLAT_ASPECT)}, aspect_deg)")
+def flat_if_unknown(aspect: str) -> str:
+    """The formula of an aspect in which every gap and negative value counts as flat ground."""
+    return f"if({or_nodata(aspect)} < 0, {double(FLAT_ASPECT)}, {aspect})"
 
 
 def band_acreage(pixels: DataFrame, score: Column, keys: Sequence[str] = CIRCLE) -> DataFrame:

@@ -31,7 +31,7 @@ def _simplified(ecoregions: DataFrame) -> DataFrame:
 def simplified_polygons(study: Study) -> polygons.ZoneIndex:
     """The simplified outlines, each polygon a zone of its own."""
     named = _simplified(study.table("ecoregions")).withColumnRenamed("us_l3name", "ecoregion")
-    return polygons.index_zones(named, ["polygon_id", "ecoregion"])
+    return polygons.index_zones(named, ["polygon_id", "ecoregion"]).broadcast_if_small()
 
 
 def named_polygons(study: Study) -> DataFrame:
@@ -84,10 +84,9 @@ def ecoregion_species_summary(
 ) -> DataFrame:
     """Count each species' records and birds per ecoregion; those in none fall under null."""
     study = Study(spark, data_dir, work_dir)
-    places = occurrences.count_records(study.rows(projected), *PLACE, "scientific_name")
-    zones = polygons.index_zones(named_polygons(study), ["ecoregion"])
-    placed = zones.tag(places, *PLACE)
-    return occurrences.add_up_counts(placed, "ecoregion", "scientific_name")
+    zones = polygons.index_zones(named_polygons(study), ["ecoregion"]).broadcast_if_small()
+    placed = zones.tag(study.rows(projected), *PLACE)
+    return occurrences.count_records(placed, "ecoregion", "scientific_name")
 
 
 def ecoregion_zonal_stats(spark: SparkSession, data_dir: str) -> DataFrame:

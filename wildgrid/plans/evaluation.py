@@ -18,7 +18,7 @@ from wildgrid.plans.screening import SAMPLE_SIZE
 from wildgrid.plans.study import Study
 from wildgrid.plans.training import CONTINUOUS, importance_table
 from wildgrid.sources.tables import write_folder
-from wildgrid.species import CUCKOO, HAWK, HUMMINGBIRD, JAY, PIXEL_SPECIES, folder_name
+from wildgrid.species import CUCKOO, HAWK, HUMMINGBIRD, JAY, PIXEL_SPECIES, plain_name
 
 __all__ = [
     "feature_attributions",
@@ -65,7 +65,7 @@ class Explanation:
         return write_folder(rows, self._path(study, "attributions"))
 
     def _path(self, study: Study, kind: str) -> str:
-        return study.path(f"explanations/{folder_name(self.species)}/{kind}")
+        return study.path(f"explanations/{plain_name(self.species)}/{kind}")
 
 
 EXPLANATIONS = {

@@ -14,7 +14,7 @@ from wildgrid.plans.study import Study
 from wildgrid.plans.suitability import suitability
 from wildgrid.sources import geotiff
 from wildgrid.sources.tables import SCHEMAS, small_table, write_folder
-from wildgrid.species import PIXEL_SPECIES, folder_name
+from wildgrid.species import PIXEL_SPECIES, plain_name
 
 __all__ = ["dissolve_outlines", "export_site_maps", "export_suitability", "geotiff_exchange"]
 
@@ -53,7 +53,7 @@ def export_suitability(
     layer = F.translate(F.lower("scientific_name"), " ", "_").alias("layer")
     blocks = study.stored(suitability).select(layer, *BLOCK_KEY, "pixels")
     frame = vars(study.frame(suitability)).values()
-    headers = [(folder_name(species), *frame, NODATA) for species in PIXEL_SPECIES]
+    headers = [(plain_name(species), *frame, NODATA) for species in PIXEL_SPECIES]
     return _export(study, "suitability", blocks, small_table(spark, headers, SCHEMAS["raster_layers"]))
 
 

@@ -45,7 +45,10 @@ def zero_filled(study: Study) -> DataFrame:
 
 @stage("occurrences/combined")
 def combined(study: Study) -> DataFrame:
-    return occurrences.merge_feeds(study.rows(zero_filled), study.rows(cleaned_reports))
+    reports = study.rows(cleaned_reports)
+    if study.has(zero_filled):
+        return occurrences.merge_feeds(study.stored(zero_filled), reports)
+    return occurrences.records_of_feeds(study.table("checklists"), study.table("sightings"), reports)
 
 
 def occurrence_ingest(spark: SparkSession, reports_pattern: str, output_dir: str) -> DataFrame:

@@ -50,10 +50,14 @@ def water_distance(study: Study) -> DataFrame:
     return water.distance_raster(marked, elevation_extent(study), frame)
 
 
+# What both the training rows and the scored pixels are read from.
+SHARED_LAYERS = (clipped_terrain, water_distance, mosaic)
+
+
 def clipped_layers(study: Study) -> DataFrame:
     """The blocks of the terrain layers and of the distance to water, cut to the study region."""
     rasters.require_aligned({s.folder: study.frame(s) for s in (clipped_terrain, water_distance)})
-    region, terrain, distance = study.prepare(cutline, clipped_terrain.rows, water_distance)
+    region, terrain, distance = study.prepare(cutline, clipped_terrain.rows, water_distance.rows)
     return terrain.unionByName(region.clip(rasters.as_layer(distance, WATER_LAYER)))
 
 

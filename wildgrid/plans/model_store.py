@@ -11,7 +11,7 @@ from wildgrid.models.boosting import PRESENCE_BOOSTING, Boosting, PresenceModel,
 from wildgrid.models.validation import Trial, Trials
 from wildgrid.plans.study import Stage, Study
 from wildgrid.session import concurrently
-from wildgrid.species import folder_name
+from wildgrid.species import plain_name
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ class ModelFamily:
 
     def path(self, study: Study, species: str) -> str:
         """Where a species' model is saved."""
-        return study.path(f"models/{self.name}/{folder_name(species)}.json")
+        return study.path(f"models/{self.name}/{plain_name(species)}.json")
 
     def examples_of(self, study: Study, species: str) -> DataFrame:
         """The split examples of one species."""

@@ -52,8 +52,3 @@ def cutline(study: Study) -> rasters.Cutline:
 def elevation_extent(study: Study) -> DataFrame:
     """The positions of the stored elevation blocks, which derived layers have to fill."""
     return study.table("terrain_blocks").where(F.col("layer") == "elevation").select(*BLOCK_KEY)
-
-
-def raw_terrain(study: Study) -> DataFrame:
-    """The unclipped terrain with one row per block and one array per layer."""
-    return rasters.stack(study.table("terrain_blocks"), TERRAIN)

@@ -9,13 +9,7 @@ from wildgrid.functions.units import PIXEL_AREA_M2, acres, pixel_acres
 from wildgrid.operators import corridors, occurrences, ranks, rasters
 from wildgrid.operators.fishnet import Fishnet
 from wildgrid.operators.occurrences import PLACE
-from wildgrid.plans.layers import (
-    PREDICTORS,
-    clipped_terrain,
-    has_all_predictors,
-    predictor_blocks,
-    water_distance,
-)
+from wildgrid.plans.layers import PREDICTORS, SHARED_LAYERS, has_all_predictors, predictor_blocks
 from wildgrid.plans.macro_grid import fishnet, scored_cells
 from wildgrid.plans.points import projected
 from wildgrid.plans.study import Study, stage
@@ -47,16 +41,10 @@ def corridor_layer(study: Study) -> DataFrame:
     return corridors.build_corridors(_lines(study))
 
 
-def _prepare_habitat(study: Study, *others) -> None:
-    """Store the habitat maps if they are missing, after the layers that both are made from."""
-    if not (study.has(suitability) and study.has(scored_cells)):
-        study.prepare(clipped_terrain, water_distance, mosaic)
-    study.prepare(suitability, scored_cells, *others)
-
-
 @stage("routes/impact_report")
 def impact_report(study: Study) -> DataFrame:
-    _prepare_habitat(study, corridor_layer)
+    study.keep(*SHARED_LAYERS)
+    study.prepare(suitability, scored_cells, corridor_layer)
     return _impacts(study, study.stored(corridor_layer))
 
 

@@ -1,11 +1,10 @@
 """Splits, samples and single-predictor baselines: what to look at before fitting a model."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import valid_or_null
+from wildgrid.functions.sql import assign
 from wildgrid.operators import metrics, ranks, rasters, sampling
 from wildgrid.operators.occurrences import PLACE, is_species
 from wildgrid.plans.ingest import combined
@@ -13,8 +12,8 @@ from wildgrid.plans.points import projected
 from wildgrid.plans.region import TERRAIN, terrain_frame
 from wildgrid.plans.study import Study
 from wildgrid.sources.scratch import materialise
-from wildgrid.sources.tables import labels
-from wildgrid.species import HUMMINGBIRD, JAY, TARGET_SPECIES
+from wildgrid.sources.tables import small_table
+from wildgrid.species import HUMMINGBIRD, JAY, TARGET_SPECIES, plain_name
 
 __all__ = [
     "envelope_classification_report",
@@ -50,17 +49,19 @@ def stratified_sample(
 def spatial_blocks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Halve the points at their median easting and show each species' balance in both halves."""
     points = Study(spark, data_dir, work_dir).rows(projected)
-    tally = materialise(points.groupBy("scientific_name", "x_meters").count())
-    split_x = F.lit(ranks.median(tally, "x_meters", F.col("count"))).cast("double")
-    sides = {"west": F.col("x_meters") < split_x, "east": F.col("x_meters") >= split_x}
-    sizes = [F.zeroifnull(F.sum(F.when(on, F.col("count")))).alias(b) for b, on in sides.items()]
-    west_rows, east_rows = tally.agg(*sizes).first()
+    placed = materialise(points.select("scientific_name", "x_meters").dropna(subset="x_meters"))
+    split_x = F.lit(ranks.median(placed, "x_meters", F.lit(1))).cast("double")
+    is_west = F.col("x_meters") < split_x
+    counts = materialise(
+        placed.groupBy("scientific_name").agg(
+            F.count_if(is_west).alias("west"), F.count_if(~is_west).alias("east")
+        )
+    )
+    west_rows, east_rows = counts.agg(F.sum("west"), F.sum("east")).first()
     block_rows = F.when(F.col("block") == "west", west_rows).otherwise(east_rows).cast("bigint")
     return (
-        tally.dropna()
-        .groupBy("scientific_name")
-        .agg(*sizes)
-        .unpivot("scientific_name", list(sides), "block", "presences")
+        counts.dropna()
+        .unpivot("scientific_name", ["west", "east"], "block", "presences")
         .select(
             "scientific_name",
             "block",
@@ -72,37 +73,38 @@ def spatial_blocks(spark: SparkSession, data_dir: str, work_dir: str | None = No
     )
 
 
-def _scored_places(study: Study, layers: list[str], scores: Mapping[str, Column]) -> DataFrame:
-    """Per place, predictor and target species: the ``score`` and the records of both classes."""
-    counts = [F.sum(is_species(species)) for species in TARGET_SPECIES]
-    places = (
-        study.rows(projected)
-        .groupBy(*PLACE)
-        .agg(F.count("*").alias("records"), F.array(*counts).alias("counts"))
-    )
+def _places_with_terrain(study: Study, *layers: str) -> DataFrame:
+    """Each place with its ``records``, a count per target species, and the layers' valid values."""
+    counts = (F.sum(is_species(name)).alias(plain_name(name)) for name in TARGET_SPECIES)
+    places = study.rows(projected).groupBy(*PLACE).agg(F.count("*").alias("records"), *counts)
     terrain = rasters.stack(study.table("terrain_blocks"), dict(zip(layers, layers)))
-    by_species = F.arrays_zip(F.lit(list(TARGET_SPECIES)), "counts")
-    return (
-        rasters.sample(places, *PLACE, terrain, terrain_frame(study))
-        .withColumns(scores)
-        .unpivot(["records", "counts"], list(scores), "predictor", "score")
-        .where(F.col("score").isNotNull())
-        .select("*", F.inline_outer(by_species).alias("scientific_name", "presences"))
-        .withColumn("absences", F.col("records") - F.col("presences"))
-    )
+    sampled = rasters.sample(places, *PLACE, terrain, terrain_frame(study))
+    return assign(sampled, **{layer: valid_or_null(layer) for layer in layers})
+
+
+def _targets(spark: SparkSession) -> DataFrame:
+    """The target species, each with the name of its count column as ``label``."""
+    names = [(species, plain_name(species)) for species in TARGET_SPECIES]
+    return small_table(spark, names, "scientific_name string, label string")
 
 
 def _predictor_quality(study: Study) -> DataFrame:
-    scores = {axis: F.col(axis) for axis in PLACE} | {n: F.expr(valid_or_null(n)) for n in TERRAIN}
-    keys = ["scientific_name", "predictor"]
-    quality = metrics.ranking_quality(_scored_places(study, list(TERRAIN), scores), keys)
-    expected = labels(study.spark, scientific_name=TARGET_SPECIES, predictor=scores)
-    return expected.join(quality, keys, "left").fillna(0, ["presences", "absences"])
+    predictors, counts = [*PLACE, *TERRAIN], [*map(plain_name, TARGET_SPECIES)]
+    places = _places_with_terrain(study, *TERRAIN)
+    scored = places.unpivot(["records", *counts], predictors, "predictor", "score").dropna()
+    return (
+        _targets(study.spark)
+        .withColumn("predictor", F.explode(F.lit(predictors)))
+        .join(metrics.ranking_quality(scored, ["predictor"], counts), ["label", "predictor"], "left")
+        .fillna(0, ["presences", "absences"])
+    )
 
 
 def predictor_roc_auc(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rate how well each coordinate and terrain layer alone separates each target species."""
-    return _predictor_quality(Study(spark, data_dir, work_dir)).drop("average_precision")
+    return _predictor_quality(Study(spark, data_dir, work_dir)).select(
+        "scientific_name", "predictor", "presences", "absences", "roc_auc"
+    )
 
 
 def predictor_average_precision(
@@ -119,18 +121,19 @@ def envelope_classification_report(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Rate the simplest habitat model: a species is present within its usual elevation range."""
-    keys = ["scientific_name"]
-    scores = {"elevation": F.expr(valid_or_null("elevation"))}
+    counts = [*map(plain_name, TARGET_SPECIES)]
     tally = (
-        _scored_places(Study(spark, data_dir, work_dir), list(scores), scores)
-        .groupBy(*keys, "score")
-        .agg(F.sum("presences").alias("presences"), F.sum("absences").alias("absences"))
+        _places_with_terrain(Study(spark, data_dir, work_dir), "elevation")
+        .dropna(subset="elevation")
+        .groupBy("elevation")
+        .agg(*(F.sum(name).alias(name) for name in ("records", *counts)))
+        .unpivot(["elevation", "records"], counts, "label", "presences")
     )
     total, through = F.col("presences_total"), F.col("presences_through")
     lowest_rank = F.ceil(total / ENVELOPE_PARTS)
     highest_rank = F.ceil(total * (ENVELOPE_PARTS - 1) / ENVELOPE_PARTS)
     in_envelope = (through >= lowest_rank) & (through - F.col("presences") < highest_rank)
-    ranked = ranks.running_totals(tally, keys, ["score"], ["presences"])
-    confusion = metrics.confusion_counts(ranked, keys, in_envelope)
-    expected = labels(spark, scientific_name=TARGET_SPECIES)
-    return metrics.classification_report(expected.join(confusion, keys, "left"))
+    ranked = ranks.running_totals(tally, ["label"], ["elevation"], ["presences"])
+    confusion = metrics.confusion_counts(ranked, ["label"], in_envelope)
+    every_target = _targets(spark).join(confusion, "label", "left").drop("label")
+    return metrics.classification_report(every_target)

@@ -5,12 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildgrid.functions.pixels import Frame, valid_or_null
+from wildgrid.functions.pixels import (
+    BLANK_BLOCK,
+    BLOCK_KEY,
+    BLOCK_PIXELS,
+    NODATA,
+    is_valid,
+    or_nodata,
+    valid_or_null,
+)
+from wildgrid.functions.sql import assign, double
 from wildgrid.models.boosting import PresenceModel
-from wildgrid.operators import sites
+from wildgrid.operators import rasters, sites
 from wildgrid.operators.rasters import PIXEL_KEY
 from wildgrid.operators.sites import ACRE_BANDS, CIRCLE
-from wildgrid.plans.region import raw_terrain, terrain_frame
+from wildgrid.plans.region import TERRAIN, terrain_frame
 from wildgrid.plans.study import Study, stage
 from wildgrid.plans.training import TERRAIN_ONLY
 from wildgrid.plans.vegetation import mosaic
@@ -21,6 +30,7 @@ __all__ = ["site_band_acres", "site_risk_acreage", "site_risk_map", "site_terrai
 
 # Site maps score every pixel as if it lay in this ecoregion.
 SITE_ECOREGION = "Sonoran Basin and Range"
+UNKNOWN_TERRAIN = {"elevation_m": NODATA, "slope_deg": NODATA, "aspect_deg": sites.FLAT_ASPECT}
 
 
 def _requests(study: Study) -> DataFrame:
@@ -37,17 +47,40 @@ def _per_circle(requests: DataFrame, answer: Callable[[DataFrame], DataFrame]) -
     return requests.join(answer(requests.select(*CIRCLE).distinct()), CIRCLE).drop(*CIRCLE)
 
 
-def _model_inputs(circles: DataFrame, terrain: DataFrame, frame: Frame) -> DataFrame:
-    return sites.terrain_maps(circles, terrain, frame).withColumn("ecoregion", F.lit(SITE_ECOREGION))
+def _terrain_under(study: Study, circles: DataFrame) -> DataFrame:
+    blocks = sites.under_maps(study.table("terrain_blocks"), circles, terrain_frame(study))
+    return rasters.stack(blocks, TERRAIN)
 
 
-def risk_acreage(
-    requests: DataFrame, model: PresenceModel, terrain: DataFrame, frame: Frame
-) -> DataFrame:
+def _risk_pixels(study: Study, circles: DataFrame) -> DataFrame:
+    """The circles' map pixels with their ``risk``.
+
+    Risk depends on the terrain pixel alone, so the terrain is scored once and then sampled, however
+    many maps overlap on it.
+    """
+    model = study.once(site_model)
+    ecoregion = model.category_code(SITE_ECOREGION)
+
+    def filled(layer: str, fill: Callable[[str], str]) -> str:
+        return f"transform(coalesce({layer}, {BLANK_BLOCK}), value -> {fill('value')})"
+
+    scored = assign(
+        _terrain_under(study, circles),
+        elevation_m=filled("elevation_m", or_nodata),
+        slope_deg=filled("slope_deg", or_nodata),
+        aspect_deg=filled("aspect_deg", sites.flat_if_unknown),
+        ecoregion=f"array_repeat({double(ecoregion)}, {BLOCK_PIXELS})",
+    ).select(*BLOCK_KEY, model.block_probabilities(score_gaps=True).alias("risk"))
+    without_terrain = model.probability_of({**UNKNOWN_TERRAIN, "ecoregion": ecoregion})
+    pixels = sites.sample_maps(circles, scored, terrain_frame(study))
+    return assign(pixels, risk=f"if({is_valid('risk')}, risk, {double(without_terrain)})")
+
+
+def risk_acreage(study: Study, requests: DataFrame) -> DataFrame:
     """The acres by risk band and the map corners of usable requests."""
 
     def answer(circles: DataFrame) -> DataFrame:
-        bands = sites.band_acreage(_model_inputs(circles, terrain, frame), model.probability())
+        bands = sites.band_acreage(_risk_pixels(study, circles), F.col("risk"))
         return sites.with_map_corners(bands.select(*CIRCLE, *(f"{b}_acres" for b in ACRE_BANDS)))
 
     return _per_circle(requests, answer)
@@ -60,16 +93,17 @@ def map_headers(study: Study) -> DataFrame:
 
 @stage("site_maps/pixels")
 def map_pixels(study: Study) -> DataFrame:
-    probability = F.when(F.col("in_radius"), site_model(study).probability()).otherwise(float("nan"))
-    pixels = _model_inputs(_requests(study), raw_terrain(study), terrain_frame(study))
-    return pixels.select("request_id", *PIXEL_KEY, "in_radius", probability.alias("probability"))
+    return _risk_pixels(study, _requests(study)).selectExpr(
+        "request_id", *PIXEL_KEY, "in_radius", "if(in_radius, risk, double('NaN')) AS probability"
+    )
 
 
 def site_terrain_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay a 30 m grid around every requested site and read the raw terrain on it."""
     study = Study(spark, data_dir)
-    pixels = sites.terrain_maps(_requests(study), raw_terrain(study), terrain_frame(study))
-    return pixels.drop(*CIRCLE)
+    requests = _requests(study)
+    pixels = sites.sample_maps(requests, _terrain_under(study, requests), terrain_frame(study))
+    return assign(pixels, aspect_deg=sites.flat_if_unknown("aspect_deg")).drop(*CIRCLE)
 
 
 def site_band_acres(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -105,4 +139,4 @@ def site_risk_acreage(
     study = Study(spark, data_dir, work_dir)
     path = requests_path or f"{data_dir}/site_requests.parquet"
     requests = sites.usable_requests(spark.read.schema(SCHEMAS["site_requests"]).parquet(path))
-    return risk_acreage(requests, site_model(study), raw_terrain(study), terrain_frame(study))
+    return risk_acreage(study, requests)

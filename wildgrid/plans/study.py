@@ -68,6 +68,7 @@ class Study:
         self.data_dir = data_dir
         self.work_dir = work_dir or scratch_folder(spark)
         self.feeds_dir = feeds_dir
+        self._kept: set[Stage] = set()
         self._values: dict[Any, Any] = {}
         self._locks: dict[Any, threading.Lock] = {}
 
@@ -95,9 +96,13 @@ class Study:
         """Whether a stage is stored completely."""
         return tables.read_manifest(self.spark, self.path(stage.folder)) is not None
 
+    def keep(self, *stages: Stage) -> None:
+        """Store these stages when their rows are first asked for, as several steps will read them."""
+        self._kept.update(stages)
+
     def rows(self, stage: Stage) -> DataFrame:
         """A stage's stored rows, or else a lazy plan for them that stores nothing."""
-        return self.stored(stage) if self.has(stage) else stage.build(self)
+        return self.stored(stage) if stage in self._kept or self.has(stage) else stage.build(self)
 
     def stored(self, stage: Stage) -> DataFrame:
         """A stage's stored rows; a missing or half-written stage is built first."""

@@ -9,10 +9,9 @@ from wildgrid.functions.units import pixel_acres
 from wildgrid.operators import polygons, rasters
 from wildgrid.operators.rasters import PIXEL_KEY
 from wildgrid.plans.ecoregions import named_polygons
-from wildgrid.plans.layers import clipped_terrain, predictor_blocks, water_distance
+from wildgrid.plans.layers import SHARED_LAYERS, predictor_blocks
 from wildgrid.plans.study import Study, stage
 from wildgrid.plans.training import CONTINUOUS
-from wildgrid.plans.vegetation import mosaic
 
 __all__ = ["suitability_rasters", "suitable_acres_by_ecoregion"]
 
@@ -22,9 +21,12 @@ HIGH_SUITABILITY = 0.70
 
 @stage("rasters/suitability", grid="elevation", partition_by=("scientific_name",))
 def suitability(study: Study) -> DataFrame:
-    study.prepare(clipped_terrain, water_distance, mosaic)
+    study.keep(*SHARED_LAYERS)
     models, blocks = study.prepare(CONTINUOUS.models, predictor_blocks)
-    scores = (model.block_probabilities().alias(species) for species, model in models.items())
+    scores = (
+        model.block_probabilities().cast("array<float>").alias(species)
+        for species, model in models.items()
+    )
     return blocks.select(*BLOCK_KEY, *scores).unpivot(BLOCK_KEY, None, "scientific_name", "pixels")
 
 

@@ -161,8 +161,8 @@ def rate_ndvi_regressor(sample: DataFrame, size: boosting.Boosting) -> DataFrame
         shares = [0.0] * len(NDVI_PREDICTORS)
         predicted = test.withColumn("prediction", F.lit(None).cast("double"))
     else:
-        shares = model.featureImportances.toArray().tolist()
-        predicted = model.transform(boosting.with_feature_vector(test, NDVI_PREDICTORS))
+        shares = model.stages[-1].featureImportances.toArray().tolist()
+        predicted = model.transform(test)
     importances = F.map_from_arrays(F.lit(NDVI_PREDICTORS), F.lit(shares))
     return metrics.regression_quality(predicted, "ndvi", "prediction").select(
         F.explode(importances).alias("predictor", "importance"),

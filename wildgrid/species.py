@@ -18,6 +18,6 @@ TARGET_SPECIES = tuple(COMMON_NAMES)
 PIXEL_SPECIES = (HUMMINGBIRD, HAWK, JAY)
 
 
-def folder_name(scientific_name: str) -> str:
-    """A species' name as it appears in paths."""
+def plain_name(scientific_name: str) -> str:
+    """A species' name as it appears in paths and column names."""
     return scientific_name.lower().replace(" ", "_")

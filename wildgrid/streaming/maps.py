@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import BLOCK_KEY, BLOCK_SCHEMA, block_tile
 from wildgrid.operators import sites, vegetation
-from wildgrid.plans.region import raw_terrain, region_degrees, terrain_frame
+from wildgrid.plans.region import region_degrees
 from wildgrid.plans.sites import risk_acreage, site_model
 from wildgrid.plans.study import Study
 from wildgrid.plans.vegetation import composite_pixels
 from wildgrid.sources import files
-from wildgrid.sources.scratch import materialise
 from wildgrid.sources.snapshots import SnapshotTable
 from wildgrid.sources.tables import small_table
 from wildgrid.streaming.arrivals import FILES_PER_BATCH, arrivals, catch_up_with
@@ -82,14 +81,13 @@ def stream_site_risk(
     Every batch owns one folder of the answers, so a batch repeated after a stop replaces its own.
     """
     study = Study(spark, data_dir, work_dir)
-    model, terrain = study.prepare(site_model, lambda _: materialise(raw_terrain(study)))
-    frame, path = terrain_frame(study), f"{output_dir}/table"
+    study.prepare(site_model)
+    path = f"{output_dir}/table"
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         answered = _answers(spark, path).where(F.col("batch") < batch_id)
         new = sites.usable_requests(batch).join(answered, "request_id", "left_anti")
-        answers = risk_acreage(new, model, terrain, frame)
-        answers.write.parquet(f"{path}/batch={batch_id}", "overwrite")
+        risk_acreage(study, new).write.parquet(f"{path}/batch={batch_id}", "overwrite")
 
     catch_up_with(arrivals(spark, requests_dir, "site_requests", files_per_batch), answer, output_dir)
     return _answers(spark, path).drop("batch")

@@ -50,8 +50,21 @@ def work_dir(spark, data_dir, tmp_path_factory):
 
 
 @pytest.fixture
-def without_broadcasts(spark):
-    """Joins planned as they are when no side is small."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def setting(spark):
+    """Change session settings until the test ends."""
+    changed = []
+
+    def change(name, value):
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_if_large(setting):
+    """Plans as they are when no table is small: no automatic broadcasts, no merged partitions."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -22,14 +22,11 @@ def test_patches_that_wind_through_many_tiles(spark, diagonal, density):
     )
 
 
-def test_a_chain_longer_than_any_batch_of_links(spark):
+def test_a_chain_longer_than_any_batch_of_links(spark, setting):
     chain = np.random.default_rng(9).permutation(24).tolist()
     links = small_table(spark, zip(chain, chain[1:]), "node bigint, other bigint")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
-    try:
-        roots = components.connected_components(links, [])
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    roots = components.connected_components(links, [])
     assert sorted(roots.collect()) == [(node, 0) for node in range(1, 24)]
 
 

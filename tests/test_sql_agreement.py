@@ -85,5 +85,5 @@ def test_job_on_source_tables(job, spark, data_dir, duck):
 
 
 @pytest.mark.parametrize("job", FROM_STORED_STAGES)
-def test_job_in_a_finished_study(job, spark, data_dir, work_dir, duck, without_broadcasts):
+def test_job_in_a_finished_study(job, spark, data_dir, work_dir, duck, as_if_large):
     check(job, job(spark, data_dir, work_dir), duck)

@@ -93,6 +93,11 @@ def block_of(pixel: str) -> str:
     return f"int(shiftright({pixel}, {BLOCK_BITS}))"
 
 
+def block_id(block_col: str, block_row: str) -> str:
+    """A block position as one number; a missing position gets a number that no block has."""
+    return f"coalesce(shiftleft(bigint({block_col}), 32) + {block_row}, {2**62}L)"
+
+
 def tile_of(pixel: str) -> str:
     """The tile column or row that holds a pixel column or row."""
     return f"int(shiftright({pixel}, {TILE_BITS}))"

@@ -1,11 +1,16 @@
 """Keeping work evenly spread when rows multiply or keys are crowded."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.sources.scratch import materialise
+from wildgrid.sources.tables import small_table
+
+# A join key with more rows than this is shared between tasks.
+ROWS_PER_SHARE = 20_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -36,3 +41,34 @@ def split_crowded(
         return rows, None
     crowded = materialise(crowded)
     return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi")
+
+
+def crowded_keys(rows: DataFrame, key: str, rows_per_share: int = ROWS_PER_SHARE) -> dict[int, int]:
+    """The most frequent values of a bigint key, each with the number of tasks that should share it.
+
+    Only four values per task are looked at; any other holds less than a quarter of a task's rows.
+    """
+    tasks = task_count(rows.sparkSession)
+    sizes = rows.groupBy(key).count().where(F.col("count") > rows_per_share)
+    largest = sizes.orderBy(F.desc("count")).take(4 * tasks)
+    return {value: min(math.ceil(size / rows_per_share), 4 * tasks) for value, size in largest}
+
+
+def salted_left_join(
+    rows: DataFrame, lookup: DataFrame, key: str, shares: Mapping[int, int], dice: str
+) -> DataFrame:
+    """A left join that deals the rows of ``crowded_keys`` out by their column ``dice``.
+
+    Only those keys' lookup rows are repeated. Adaptive execution cannot do this when the lookup
+    side comes straight out of an aggregation.
+    """
+    if not shares:
+        return rows.join(lookup, key, "left")
+    crowded = F.broadcast(small_table(rows.sparkSession, shares.items(), f"{key} bigint, shares int"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        shared = side.join(crowded, key, "left").fillna({"shares": 1})
+        return shared.selectExpr(*side.columns, f"{salt} AS salt")
+
+    every_share = salted(lookup, "explode(sequence(0L, shares - 1))")
+    return salted(rows, f"pmod({dice}, shares)").join(every_share, [key, "salt"], "left").drop("salt")

@@ -102,7 +102,7 @@ def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The smallest node of a component has no row. This alternates the large-star and small-star
     steps of Kiveris et al. (2014), which need a logarithmic number of passes however long the
-    chains are and never gather a node's neighbours in one place.
+    chains are and never hold a node's neighbours in memory.
     """
     links = materialise(_contracted(links, keys))
     while not _are_stars(links, keys):

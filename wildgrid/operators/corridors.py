@@ -65,9 +65,9 @@ def _is_in_corridor(x: str, y: str, segment: str | None = None) -> str:
 def build_corridors(lines: DataFrame) -> DataFrame:
     """Add each route's length, bounds, area and a footprint of one polygon per segment."""
     areas = cell_areas(lines, AREA_LATTICE).groupBy("route_id").agg(F.sum("area_m2").alias("area"))
-    stays_put = "size(array_distinct(line)) = 1"
-    segments = f"array_distinct({line_segments('line')})"
-    drawn = f"if({stays_put}, {segments}, filter({segments}, s -> s.x1 != s.x2 OR s.y1 != s.y2))"
+    segments = line_segments("line")
+    moving = f"filter({segments}, s -> s.x1 != s.x2 OR s.y1 != s.y2)"
+    drawn = f"if(array_min(line) = array_max(line), slice({segments}, 1, 1), {moving})"
     return assign(
         spread(lines, "route_id").join(areas, "route_id", "left"),
         length_m=line_length("line"),

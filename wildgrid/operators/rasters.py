@@ -15,6 +15,7 @@ from wildgrid.functions.pixels import (
     MASK_WORDS,
     NODATA,
     Frame,
+    block_id,
     block_of,
     is_masked_in,
     is_valid,
@@ -23,6 +24,7 @@ from wildgrid.functions.pixels import (
     slot_of,
 )
 from wildgrid.functions.sql import assign, double
+from wildgrid.operators.balance import crowded_keys, salted_left_join
 from wildgrid.operators.polygons import ZoneIndex
 
 PIXEL_KEY = ["pixel_col", "pixel_row"]
@@ -98,15 +100,25 @@ def stack(layers: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
-def sample(points: DataFrame, x: str, y: str, blocks: DataFrame, frame: Frame) -> DataFrame:
-    """Add each array column's value at the pixel in which a point lies, or -9999."""
-    col, row = frame.col_at(x), frame.row_at(y)
-    arrays = (name for name in blocks.columns if name not in BLOCK_KEY)
-    return (
-        assign(points, block_col=block_of(col), block_row=block_of(row), slot=slot_of(col, row))
-        .join(blocks, BLOCK_KEY, "left")
-        .selectExpr(*points.columns, *(f"{or_nodata(f'{name}[slot]')} AS {name}" for name in arrays))
-    )
+def sample(points: DataFrame, x: str, y: str, *grids: tuple[DataFrame, Frame]) -> DataFrame:
+    """Add the value of each array column of each ``(blocks, frame)`` at a point's pixel, or -9999.
+
+    The points should be a stored table: they are read once more to find the crowded blocks, and a
+    retried task must meet them in the same order.
+    """
+    block_ids = [block_id(block_of(f.col_at(x)), block_of(f.row_at(y))) for _, f in grids]
+    visited = assign(points, block_id=f"explode(array({', '.join(block_ids)}))")
+    shares = crowded_keys(visited, "block_id")
+    sampled = assign(points, dice="xxhash64(monotonically_increasing_id())")
+    for (blocks, frame), own_block in zip(grids, block_ids):
+        slot = slot_of(frame.col_at(x), frame.row_at(y))
+        arrays = (name for name in blocks.columns if name not in BLOCK_KEY)
+        values = (f"{or_nodata(f'{name}[{slot}]')} AS {name}" for name in arrays)
+        sides = assign(sampled, block_id=own_block), assign(blocks, block_id=block_id(*BLOCK_KEY))
+        sampled = salted_left_join(*sides, "block_id", shares, "dice").selectExpr(
+            *sampled.columns, *values
+        )
+    return sampled.drop("dice")
 
 
 def bounding_box(polygons: DataFrame, x: str = "x", y: str = "y") -> Box:

@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wildgrid.functions.geometry import vertex
-from wildgrid.functions.pixels import BLOCK_KEY, BLOCK_SIDE, Frame, block_of, or_nodata, slot_of
+from wildgrid.functions.pixels import (
+    BLOCK_KEY,
+    BLOCK_SIDE,
+    Frame,
+    block_id,
+    block_of,
+    or_nodata,
+    slot_of,
+)
 from wildgrid.functions.projection import CRS, is_on_globe, to_meters, unproject_vertices
 from wildgrid.functions.sql import assign, double
 from wildgrid.functions.units import whole_site_acres
@@ -117,9 +125,11 @@ def sample_maps(circles: DataFrame, blocks: DataFrame, frame: Frame) -> DataFram
     east, north = _east("pixel_col"), _north("pixel_row")
     slot = slot_of(frame.col_at(_x("pixel_col")), frame.row_at(_y("pixel_row")))
     arrays = (name for name in blocks.columns if name not in BLOCK_KEY)
+    # On a new key both sides are shuffled, so adaptive execution can split a much requested block.
+    position = {"block_id": block_id(*BLOCK_KEY)}
     return (
-        spread(_covered_blocks(circles, frame))
-        .join(blocks, BLOCK_KEY, "left")
+        spread(assign(_covered_blocks(circles, frame), **position))
+        .join(assign(blocks, **position).drop(*BLOCK_KEY), "block_id", "left")
         .selectExpr("*", f"{rows} AS pixel_row")
         .where(f"{_block_row('pixel_row', frame)} = block_row")
         .selectExpr("*", f"{cols} AS pixel_col")

@@ -7,6 +7,8 @@ and the pixels that are nearest to some spot of its border, and those are found
 line as a lower envelope of parabolas (Felzenszwalb and Huttenlocher, 2012).
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +32,10 @@ from wildgrid.functions.sql import assign
 from wildgrid.operators.balance import spread
 from wildgrid.operators.rasters import PIXEL_KEY
 from wildgrid.operators.segments import segments_of
+from wildgrid.sources.scratch import materialise
+
+# Up to this many water pixels, 8 MB, are simply sent to every worker instead.
+MAX_BROADCAST_PIXELS = 1_000_000
 
 BORDER_LINE = ["transposed", "line"]
 ENVELOPE_SCHEMA = "transposed boolean, line int, along int, across int, first int, last int"
@@ -72,30 +78,36 @@ def burn_lines(flowlines: DataFrame, frame: Frame) -> DataFrame:
     )
 
 
-def distance_raster(marked: DataFrame, wanted: DataFrame, frame: Frame) -> DataFrame:
+def distance_raster(
+    marked: DataFrame, wanted: DataFrame, frame: Frame, max_broadcast: int = MAX_BROADCAST_PIXELS
+) -> DataFrame:
     """The wanted blocks, with the metres from each pixel to the nearest marked pixel.
 
     Every value is -9999 if no pixel is marked.
     """
-    water = marked.select(*PIXEL_KEY)
-    own = assign(water.distinct(), tile_col=tile_of("pixel_col"), tile_row=tile_of("pixel_row"))
-    sites = own.unionByName(_border_sites(water, frame))
-    asked = assign(wanted.select(*BLOCK_KEY), **block_tile())
-
-    def measure_tile(asked: pa.Table, sites: pa.Table) -> pa.Table:
-        values = np.full((len(asked), BLOCK_PIXELS), NODATA)
-        if len(asked) and len(sites):
-            corners = np.array([asked[key].to_numpy() for key in BLOCK_KEY], float) * BLOCK_SIDE
+    water = materialise(marked.select(*PIXEL_KEY).distinct())
+    asked = spread(assign(wanted.select(*BLOCK_KEY), **block_tile()), *TILE_KEY)
+
+    def measure(blocks: pa.Table, sites: pa.Table) -> pa.Table:
+        values = np.full((len(blocks), BLOCK_PIXELS), NODATA)
+        if len(blocks) and len(sites):
+            corners = np.array([blocks[key].to_numpy() for key in BLOCK_KEY], float) * BLOCK_SIDE
             pixels = np.array([sites[key].to_numpy() for key in PIXEL_KEY], float)
             values = np.sqrt(_squared_distances(corners, pixels)) * frame.res
-        return asked.select(BLOCK_KEY).append_column("pixels", pixel_arrays(values))
+        return blocks.select(BLOCK_KEY).append_column("pixels", pixel_arrays(values))
 
-    return (
-        spread(asked, *TILE_KEY)
-        .groupBy(*TILE_KEY)
-        .cogroup(spread(sites, *TILE_KEY).groupBy(*TILE_KEY))
-        .applyInArrow(measure_tile, BLOCK_SCHEMA)
-    )
+    if water.count() > max_broadcast:
+        own = assign(water, tile_col=tile_of("pixel_col"), tile_row=tile_of("pixel_row"))
+        sites = spread(own.unionByName(_border_sites(water, frame)), *TILE_KEY)
+        tiles = asked.groupBy(*TILE_KEY).cogroup(sites.groupBy(*TILE_KEY))
+        return tiles.applyInArrow(measure, BLOCK_SCHEMA)
+
+    all_water = water.sparkSession.sparkContext.broadcast(water.toArrow())
+
+    def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (measure(batch, all_water.value) for batch in batches)
+
+    return asked.mapInArrow(measure_batches, BLOCK_SCHEMA)
 
 
 def _border_sites(water: DataFrame, frame: Frame) -> DataFrame:

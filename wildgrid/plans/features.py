@@ -12,10 +12,10 @@ from wildgrid.plans.ecoregions import TRIAL_POINTS, simplified_polygons, tagged,
 from wildgrid.plans.layers import (
     PREDICTOR_LAYERS,
     PREDICTORS,
+    SHARED_LAYERS,
     clipped_layers,
     clipped_terrain,
     has_all_predictors,
-    water_distance,
 )
 from wildgrid.plans.points import projected
 from wildgrid.plans.region import TERRAIN
@@ -40,7 +40,7 @@ LABEL_COLUMNS = {"is_hummingbird": HUMMINGBIRD, "is_hawk": HAWK, "is_jay": JAY}
 
 def _with_terrain(study: Study, points: DataFrame) -> DataFrame:
     blocks = rasters.stack(study.once(clipped_terrain.rows), TERRAIN)
-    return rasters.sample(points, *PLACE, blocks, study.frame(clipped_terrain))
+    return rasters.sample(points, *PLACE, (blocks, study.frame(clipped_terrain)))
 
 
 def _with_predictors(study: Study, points: DataFrame) -> DataFrame:
@@ -48,17 +48,17 @@ def _with_predictors(study: Study, points: DataFrame) -> DataFrame:
     clipped, ndvi = study.prepare(clipped_layers, mosaic.rows)
     terrain_grid = {layer: name for layer, name in PREDICTOR_LAYERS.items() if layer != "ndvi"}
     sampled = rasters.sample(
-        points, *PLACE, rasters.stack(clipped, terrain_grid), study.frame(clipped_terrain)
-    )
-    sampled = rasters.sample(
-        sampled, *PLACE, ndvi.withColumnRenamed("pixels", "ndvi"), study.frame(mosaic)
+        points,
+        *PLACE,
+        (rasters.stack(clipped, terrain_grid), study.frame(clipped_terrain)),
+        (ndvi.withColumnRenamed("pixels", "ndvi"), study.frame(mosaic)),
     )
     return sampled.select(*points.columns, *PREDICTORS)
 
 
 @stage("features/matrix")
 def matrix(study: Study) -> DataFrame:
-    points, *_ = study.prepare(tagged.rows, clipped_layers, mosaic.rows)
+    points, *_ = study.prepare(tagged, *SHARED_LAYERS)
     return _with_predictors(study, points)
 
 
@@ -76,9 +76,12 @@ def tallied_matrix(study: Study, name: Column, terrain_only: bool = False) -> Da
             raise ValueError(f"The stored feature matrix lacks {missing}; run feature_matrix again.")
         return rows.groupBy(name, *needed).agg(copies)
     layers = (clipped_terrain.rows,) if terrain_only else (clipped_layers, mosaic.rows)
-    points, *_ = study.prepare(projected.rows, simplified_polygons, *layers)
-    places = with_ecoregion(study, points.groupBy(name, *PLACE).agg(copies))
-    return (_with_terrain if terrain_only else _with_predictors)(study, places)
+    places, *_ = study.prepare(
+        lambda _: materialise(study.rows(projected).groupBy(name, *PLACE).agg(copies)),
+        simplified_polygons,
+        *layers,
+    )
+    return with_ecoregion(study, (_with_terrain if terrain_only else _with_predictors)(study, places))
 
 
 def feature_matrix(
@@ -89,7 +92,7 @@ def feature_matrix(
     A trial samples only 50,000 points and stores them apart, where later jobs do not look.
     """
     study = Study(spark, data_dir, work_dir)
-    points, *_ = study.prepare(tagged, clipped_terrain, water_distance, mosaic)
+    points, *_ = study.prepare(tagged, *SHARED_LAYERS)
     if trial:
         rows = _with_predictors(study, points.limit(TRIAL_POINTS))
         return write_folder(rows, study.path(f"trial/{matrix.folder}"))

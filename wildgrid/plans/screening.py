@@ -78,7 +78,7 @@ def _places_with_terrain(study: Study, *layers: str) -> DataFrame:
     counts = (F.sum(is_species(name)).alias(plain_name(name)) for name in TARGET_SPECIES)
     places = study.rows(projected).groupBy(*PLACE).agg(F.count("*").alias("records"), *counts)
     terrain = rasters.stack(study.table("terrain_blocks"), dict(zip(layers, layers)))
-    sampled = rasters.sample(places, *PLACE, terrain, terrain_frame(study))
+    sampled = rasters.sample(materialise(places), *PLACE, (terrain, terrain_frame(study)))
     return assign(sampled, **{layer: valid_or_null(layer) for layer in layers})
 
 

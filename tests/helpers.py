@@ -85,7 +85,9 @@ def contains(rings, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     odd, on_ring = np.zeros(len(x), bool), np.zeros(len(x), bool)
     for vertices in map(coordinates, rings):
         for (x1, y1), (x2, y2) in zip(vertices, vertices[1:]):
-            in_box = (min(x1, x2) <= x) & (x <= max(x1, x2)) & (min(y1, y2) <= y) & (y <= max(y1, y2))
+            in_box = (
+                min(x1, x2) <= x
+            ) & (x <= max(x1, x2)) & (min(y1, y2) <= y) & (y <= max(y1, y2))
             on_ring |= in_box & ((x2 - x1) * (y - y1) == (y2 - y1) * (x - x1))
             if y1 != y2:
                 odd ^= ((y1 > y) != (y2 > y)) & (x < x1 + (y - y1) * (x2 - x1) / (y2 - y1))

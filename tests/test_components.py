@@ -38,10 +38,15 @@ def test_links_of_different_keys_stay_apart(spark):
 
 
 def test_vegetation_patches(spark, data_dir, duck):
-    pixels = duck.sql(f"FROM ({vegetation_sql.NDVI_MOSAIC}) WHERE ndvi > 7e-1").fetchall()
+    pixels = duck.sql(f"FROM ({vegetation_sql.NDVI_MOSAIC}) WHERE ndvi > 0.70e0").fetchall()
     dense = {(col, row): ndvi for col, row, ndvi in pixels}
     expected = [
-        (*min(p, key=lambda at: at[::-1]), len(p), len(p) * 900 * 0.000247105, max(map(dense.get, p)))
+        (
+            *min(p, key=lambda at: at[::-1]),
+            len(p),
+            len(p) * 900 * 0.000247105,
+            max(map(dense.get, p)),
+        )
         for p in flood_fill(set(dense), diagonal=True)
     ]
     assert sorted(vegetation.vegetation_patches(spark, data_dir).collect()) == sorted(expected)
@@ -58,4 +63,6 @@ def test_presence_zones(spark, data_dir, work_dir, duck):
         for zone in flood_fill(set(cells), diagonal=False):
             ids, counts = zip(*map(cells.get, zone))
             expected.append((name, min(ids), len(ids), sum(counts), len(ids) * 25e6 * 0.000247105))
-    assert sorted(macro_grid.presence_zones(spark, data_dir, work_dir).collect()) == sorted(expected)
+    assert sorted(
+        macro_grid.presence_zones(spark, data_dir, work_dir).collect()
+    ) == sorted(expected)

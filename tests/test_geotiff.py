@@ -57,7 +57,9 @@ def test_all_layers_survive_the_exchange(spark, data_dir, duck, tmp_path):
 def test_each_site_gets_one_file_with_its_own_origin(spark, data_dir, work_dir):
     listing = to_frame(exchange.export_site_maps(spark, data_dir, work_dir)).set_index("layer")
     study = Study(spark, data_dir, work_dir)
-    headers, pixels = study.stored(sites.map_headers).collect(), to_frame(study.stored(sites.map_pixels))
+    headers, pixels = study.stored(sites.map_headers).collect(), to_frame(
+        study.stored(sites.map_pixels)
+    )
     assert len(listing) == len(headers)
     for header in headers:
         layer = f"request_{header.request_id}"

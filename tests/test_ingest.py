@@ -22,7 +22,9 @@ def feeds_dir(duck, tmp_path_factory):
     for feed, headers in FEED_HEADERS.items():
         table = duck.sql(f"SELECT COLUMNS(*)::VARCHAR FROM {feed}").df()
         header = [headers.get(name, name.upper().replace("_", " ")) for name in table.columns]
-        for state, rows in table.groupby("state_code") if "state_code" in table else [("all", table)]:
+        for state, rows in table.groupby("state_code") if "state_code" in table else [
+            ("all", table)
+        ]:
             write_text_feed(folder / f"{feed}_{state}.txt.gz", [header, *rows.values])
     return str(folder)
 
@@ -75,7 +77,11 @@ def test_a_folder_without_data_files_is_reported(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [ingest.validate_occurrence_interim, ingest.validate_zero_fill, ingest.validate_merged_occurrences],
+    [
+        ingest.validate_occurrence_interim,
+        ingest.validate_zero_fill,
+        ingest.validate_merged_occurrences,
+    ],
 )
 def test_checks_do_not_make_up_for_a_study_without_the_table(job, spark, tiny_dir, tmp_path):
     with pytest.raises(MissingDataError, match="holds no data files"):
@@ -87,7 +93,9 @@ def test_checks_of_empty_tables(spark, tmp_path):
     assert [row[2:] for row in ingest.validate_occurrence_interim(spark, empty).collect()] == [
         (0, 0, 0)
     ] * 5
-    assert ingest.validate_merged_occurrences(spark, empty).collect() == [("all", 0, 0, *[None] * 7)]
+    assert ingest.validate_merged_occurrences(spark, empty).collect() == [
+        ("all", 0, 0, *[None] * 7)
+    ]
 
 
 def test_dropped_reports_are_quarantined_unchanged(spark, data_dir, duck, tmp_path):
@@ -95,7 +103,9 @@ def test_dropped_reports_are_quarantined_unchanged(spark, data_dir, duck, tmp_pa
     verdicts = f"SELECT DISTINCT record_id, modified_at, outcome FROM ({ingest_sql.JUDGED_REPORTS})"
     dropped = f"""FROM occurrence_reports JOIN ({verdicts}) USING (record_id, modified_at)
         WHERE outcome != 'kept'"""
-    assert_same_rows(read_folder(spark, f"{tmp_path}/quarantine/occurrence_reports"), duck.sql(dropped))
+    assert_same_rows(
+        read_folder(spark, f"{tmp_path}/quarantine/occurrence_reports"), duck.sql(dropped)
+    )
 
 
 def test_the_species_table_is_replaced_not_appended(spark, tiny_dir, tmp_path):

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.helpers import assert_same_rows, average_precision, pairwise_auc, to_frame
+from tests.helpers import assert_same_rows, average_precision, box, pairwise_auc, to_frame
 from wildgrid.models.boosting import PresenceModel
 from wildgrid.plans import (
     common_sql,
@@ -12,6 +12,7 @@ from wildgrid.plans import (
     evaluation,
     features,
     features_sql,
+    impacts,
     layers_sql,
     macro_grid,
     routes,
@@ -23,7 +24,7 @@ from wildgrid.plans import (
 )
 from wildgrid.plans.layers import PREDICTORS
 from wildgrid.plans.study import Study
-from wildgrid.sources.tables import MissingDataError, read_folder, write_folder
+from wildgrid.sources.tables import MissingDataError, read_folder, small_table, write_folder
 from wildgrid.species import COMMON_NAMES, CUCKOO, HUMMINGBIRD, JAY, PIXEL_SPECIES
 
 
@@ -98,7 +99,9 @@ def test_spatial_folds_split_at_the_median(run, usable):
 
 
 def test_spatial_folds_need_coordinates(spark, data_dir, study, tmp_path):
-    write_folder(study.stored(features.matrix).drop("x_meters"), f"{tmp_path}/{features.matrix.folder}")
+    write_folder(
+        study.stored(features.matrix).drop("x_meters"), f"{tmp_path}/{features.matrix.folder}"
+    )
     with pytest.raises(ValueError, match="lacks.*x_meters"):
         evaluation.spatial_cross_validation(spark, data_dir, str(tmp_path))
 
@@ -128,7 +131,9 @@ def test_response_curves_span_the_usual_values(run, usable):
     curves = run(evaluation.partial_dependence)
     assert len(curves) == 150 and curves.mean_probability.between(0, 1).all()
     for predictor, values in curves.groupby("predictor").grid_value:
-        assert [values.min(), values.max()] == pytest.approx([*usable[predictor].quantile([0.05, 0.95])])
+        assert [values.min(), values.max()] == pytest.approx(
+            [*usable[predictor].quantile([0.05, 0.95])]
+        )
 
 
 def test_species_validation_suite(spark, run, usable, work_dir):
@@ -171,8 +176,8 @@ def test_suitable_acres_by_ecoregion(run, duck):
     centred = common_sql.with_centres("FROM scored WHERE is_valid", common_sql.TERRAIN_HEADER)
     expected = f"""
         SELECT scientific_name, ecoregion, count(*) AS scored_pixels,
-               count(*) FILTER (hsi::DOUBLE > 7e-1) AS high_pixels,
-               high_pixels * 900 * 2.47105e-4 AS high_acres, avg(hsi) AS mean_hsi
+               count(*) FILTER (hsi::DOUBLE > 0.70e0) AS high_pixels,
+               high_pixels * 900 * 0.000247105e0 AS high_acres, avg(hsi) AS mean_hsi
         FROM ({centred}) LEFT JOIN ({ecoregions_sql.ecoregion_names(centred)}) USING (x, y)
         GROUP BY 1, 2"""
     assert_same_rows(run(suitability.suitable_acres_by_ecoregion), duck.sql(expected))
@@ -185,30 +190,44 @@ def test_impact_report_adds_up_the_habitat_in_each_corridor(spark, data_dir, run
     expected = f"""
         WITH met AS (
             SELECT route_id, scientific_name, hsi::DOUBLE AS hsi, 900 AS area
-            FROM ({routes_sql.CORRIDOR_PIXELS}) JOIN scored USING (pixel_col, pixel_row) WHERE is_valid
+            FROM ({routes_sql.CORRIDOR_PIXELS}) JOIN scored USING (pixel_col, pixel_row)
+            WHERE is_valid
             UNION ALL
             SELECT route_id, '{CUCKOO}', hsi_probability, area_m2
             FROM cell_overlaps JOIN scored_cells USING (grid_id))
         SELECT route_id, common_name AS species, project_name, count(hsi) AS assessed_count,
-               count(*) FILTER (hsi > 7e-1) AS high_risk_count,
-               round(sum(if(hsi > 7e-1, area, 0)) * 2.47105e-4, 2) AS high_risk_acres
+               count(*) FILTER (hsi > 0.70e0) AS high_risk_count,
+               round(sum(if(hsi > 0.70e0, area, 0)) * 0.000247105e0, 2) AS high_risk_acres
         FROM proposed_routes JOIN ({common_sql.TARGETS}) ON len(vertices) > 0
         LEFT JOIN met USING (route_id, scientific_name) GROUP BY ALL"""
-    report = run(routes.habitat_impact_report)
+    report = run(impacts.habitat_impact_report)
     assert_same_rows(report, duck.sql(expected))
     assert set(report.species[report.high_risk_acres > 0]) == set(COMMON_NAMES.values())
 
 
-def test_new_routes_are_assessed_from_the_stored_maps_alone(spark, data_dir, work_dir, run, tmp_path):
+def test_new_routes_need_only_the_stored_maps(spark, data_dir, work_dir, run, tmp_path):
     new_routes, output = f"{data_dir}/proposed_routes.parquet", str(tmp_path / "report")
-    report = routes.assess_routes(spark, new_routes, work_dir, output)
-    assert_same_rows(report, run(routes.habitat_impact_report))
-    with pytest.raises(MissingDataError, match="no habitat maps"):
-        routes.assess_routes(spark, new_routes, str(tmp_path), output)
+    report = impacts.assess_routes(spark, new_routes, work_dir, output)
+    assert_same_rows(report, run(impacts.habitat_impact_report))
+    with pytest.raises(MissingDataError, match="run full_rebuild first"):
+        impacts.assess_routes(spark, new_routes, str(tmp_path), output)
+
+
+def test_a_footprint_around_everything_takes_all_habitat(spark, work_dir, run, tmp_path):
+    rows = [(1, "everything", [box(-1.7e6, 0.9e6, -0.9e6, 1.7e6)]), (2, None, [box(0, 0, 9, 9)])]
+    small_table(spark, rows, impacts.FOOTPRINT_SCHEMA).write.parquet(f"{tmp_path}/in")
+    report = impacts.assess_footprints(spark, f"{tmp_path}/in", work_dir, f"{tmp_path}/out")
+    pixels, cells = run(suitability.suitability_rasters), run(macro_grid.macro_grid_suitability)
+    areas = (pixels.hsi > 0.7).groupby(pixels.scientific_name).sum() * 900
+    areas[CUCKOO] = (cells.hsi_probability > 0.7).sum() * 5000**2
+    expected = {(1, COMMON_NAMES[name]): area * 0.000247105 for name, area in areas.items()}
+    expected |= {(2, name): 0 for name in COMMON_NAMES.values()}
+    found = {(row.footprint_id, row.species): row.high_risk_acres for row in report.collect()}
+    assert found == pytest.approx(expected, abs=0.0051)
 
 
 def test_alternatives_are_ranked_by_acres_then_id(run):
-    report = run(routes.habitat_impact_report).dropna(subset="project_name")
+    report = run(impacts.habitat_impact_report).dropna(subset="project_name")
     totals = report.groupby(["route_id", "project_name"]).high_risk_acres.sum().round(2)
     projects = totals.groupby("project_name")
     expected = pd.DataFrame(
@@ -218,7 +237,7 @@ def test_alternatives_are_ranked_by_acres_then_id(run):
             "impact_rank": projects.rank(method="first").astype(int),
         }
     ).reset_index()
-    assert_same_rows(run(routes.route_alternative_ranking)[expected.columns], expected)
+    assert_same_rows(run(impacts.route_alternative_ranking)[expected.columns], expected)
 
 
 def test_site_maps_score_the_terrain_grid_and_give_the_acreage(run, duck, study):

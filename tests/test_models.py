@@ -45,7 +45,9 @@ def test_the_planted_rule_is_found(examples, model):
     assert rating.roc_auc > 0.95 and rating.pr_auc > 0.8
     assert (rating.train_rows, rating.test_rows) == (absences + presences, rows.test_copies.sum())
     assert rating.imbalance_ratio == absences / presences
-    assert sum(model.importances.values()) == pytest.approx(1) and model.importances["constant"] == 0
+    assert sum(
+        model.importances.values()
+    ) == pytest.approx(1) and model.importances["constant"] == 0
 
 
 def test_neither_held_out_rows_nor_row_order_touch_the_fit(examples, model):
@@ -61,14 +63,18 @@ def test_batch_scoring_equals_spark_ml(examples):
     fitted = GBTClassifier(labelCol="presence", maxIter=3, maxDepth=6).fit(vectors)
     exported = PresenceModel(PREDICTORS, REGIONS, 1, 1, {}, export_trees(fitted, [3]))
     scored = fitted.transform(vectors).withColumn("ecoregion", F.col("name"))
-    pairs = np.array(scored.select(vector_to_array("probability")[1], exported.probability()).collect())
+    pairs = np.array(
+        scored.select(vector_to_array("probability")[1], exported.probability()).collect()
+    )
     np.testing.assert_allclose(pairs[:, 0], pairs[:, 1], atol=1e-12)
 
 
 def test_missing_and_unseen_values_are_scored(spark, model):
     rows = [(None, float("nan"), 1.0, "tundra"), (-9999.0, -9999.0, 1.0, None)]
     schema = "elevation_m double, slope_deg double, constant double, ecoregion string"
-    (unseen,), (missing,) = spark.createDataFrame(rows, schema).select(model.probability()).collect()
+    (unseen,), (missing,) = spark.createDataFrame(rows, schema).select(
+        model.probability()
+    ).collect()
     assert 0 < unseen == missing < 1
 
 
@@ -121,12 +127,16 @@ def test_shapley_values_equal_the_mean_gain_over_all_orders(examples, model):
 
 def test_response_curves_equal_rescoring_the_sample(examples, model):
     sample = explain.explanation_sample(examples, PREDICTORS, lambda _: 500)
-    curve = to_frame(explain.response_curves(model, sample, ["elevation_m"])).sort_values("grid_index")
+    curve = to_frame(
+        explain.response_curves(model, sample, ["elevation_m"])
+    ).sort_values("grid_index")
     features = np.array(explain.one_row_per_copy(sample).select(*model.features()).collect()).T
     grid = np.linspace(*np.quantile(features[0], [0.05, 0.95]), 50)
     scores = [model.leaf_table().log_odds([np.full(500, at), *features[1:]]) for at in grid]
     np.testing.assert_allclose(curve.grid_value, grid)
-    np.testing.assert_allclose(curve.mean_probability, (1 / (1 + np.exp(-np.array(scores)))).mean(1))
+    np.testing.assert_allclose(
+        curve.mean_probability, (1 / (1 + np.exp(-np.array(scores)))).mean(1)
+    )
     assert set(curve.sample_rows) == {500}
 
 

@@ -9,7 +9,7 @@ from wildgrid.functions.geometry import Lattice
 from wildgrid.operators import outlines, polygons, rasters
 from wildgrid.operators.dissolve import dissolve
 from wildgrid.operators.fishnet import Fishnet
-from wildgrid.plans import exchange
+from wildgrid.plans import ecoregions, ecoregions_sql, exchange, macro_grid_sql
 from wildgrid.sources.tables import small_table
 
 POLYGONS = "polygon_id bigint, name string, rings array<array<struct<x:double,y:double>>>"
@@ -40,7 +40,9 @@ def test_tagging_equals_ray_casting_also_on_edges_and_cell_borders(spark, cell_s
     index = index.broadcast_if_small(max_bytes)
     assert (index.worker_copy is None) == (max_bytes == 100)
 
-    hits = {(*p, name) for name, rings in shapes for p in np.c_[x, y][contains(rings, x, y)].tolist()}
+    hits = {
+        (*p, name) for name, rings in shapes for p in np.c_[x, y][contains(rings, x, y)].tolist()
+    }
     misses = {(*p, None) for p in {*zip(x, y), (None, None)} - {hit[:2] for hit in hits}}
     tagged = index.tag(points, "x", "y").collect()
     assert set(tagged) == hits | misses and len(tagged) == len(hits | misses)
@@ -52,12 +54,18 @@ def test_block_masks_equal_ray_casting(spark):
     through_centres = box(FRAME.x0 + 15, FRAME.y0 - 615, FRAME.x0 + 915, FRAME.y0 - 15)
     shapes = [("a", [jagged_ring(rng, centre, (900, 3900), 300)]), ("b", [through_centres])]
     blocks = small_table(spark, np.ndindex(18, 18), "block_col int, block_row int")
-    index = polygons.index_zones(polygon_table(spark, shapes), ["name"], polygons.block_lattice(FRAME))
+    index = polygons.index_zones(
+        polygon_table(spark, shapes), ["name"], polygons.block_lattice(FRAME)
+    )
 
     col, row = (axis.ravel() for axis in np.mgrid[:288, :288])
     x, y = FRAME.x0 + (col + 0.5) * 30, FRAME.y0 - (row + 0.5) * 30
-    inside = {(n, *p) for n, rings in shapes for p in np.c_[col, row][contains(rings, x, y)].tolist()}
-    assert set(rasters.unpack_masked(index.mask_each(blocks, FRAME), [], ["name"]).collect()) == inside
+    inside = {
+        (n, *p) for n, rings in shapes for p in np.c_[col, row][contains(rings, x, y)].tolist()
+    }
+    assert set(
+        rasters.unpack_masked(index.mask_each(blocks, FRAME), [], ["name"]).collect()
+    ) == inside
     in_any = rasters.unpack_masked(index.mask_any(blocks, FRAME), [], []).collect()
     assert sorted(in_any) == sorted({pixel[1:] for pixel in inside})
 
@@ -90,6 +98,31 @@ def test_measures_ignore_the_direction_of_rings(spark):
     assert flat == (0, None, 9)
 
 
+def test_cell_areas_equal_counting_a_fine_grid_of_points(spark):
+    rng = np.random.default_rng(14)
+    rings = [jagged_ring(rng, (50, 50), (20, 49), 30)[::-1], box(40, 45, 60, 55)]
+    x, y = (axis.ravel() / 10 + 0.047 for axis in np.mgrid[:1000, :1000])
+    counted = contains(rings, x, y + 0.005).reshape(5, 200, 5, 200).sum(axis=(1, 3)) / 100
+    measured = np.zeros((5, 5))
+    overlaps = outlines.cell_areas(polygon_table(spark, [("a", rings)]), [], Lattice(20.0))
+    for row in overlaps.collect():
+        measured[row.cell_x, row.cell_y] = row.area_m2
+    np.testing.assert_allclose(measured, counted, atol=1)
+
+
+def test_an_ecoregions_overlaps_add_up_to_its_area(spark, data_dir, duck):
+    overlaps = to_frame(ecoregions.ecoregion_cell_overlay(spark, data_dir))
+    assert overlaps.area_m2.max() == pytest.approx(5000**2)
+    within_net = duck.sql(f"""
+        SELECT polygon_id, area_m2 FROM ({ecoregions_sql.POLYGON_MEASURES}),
+             (SELECT min(min_x) AS west, max(max_x) AS east, min(min_y) AS south,
+                     max(max_y) AS north FROM ({macro_grid_sql.FISHNET_CELLS}))
+        WHERE min_x > west AND max_x < east AND min_y > south AND max_y < north""").df()
+    totals = overlaps.groupby("polygon_id").area_m2.sum()[within_net.polygon_id]
+    assert len(totals) > 50
+    np.testing.assert_allclose(totals, within_net.area_m2, atol=0.01, rtol=0)
+
+
 def test_a_point_counts_in_every_fishnet_cell_it_touches(spark):
     net = Fishnet(Lattice(10.0), cols=2, rows=3)
     places = [(5.0, 5.0), (10.0, 5.0), (10.0, 20.0), (20.0, 30.0), (20.1, 5.0), (None, None)]
@@ -127,7 +160,9 @@ def test_dissolving_hand_made_shapes(spark):
 
 def test_dissolved_ecoregions_cover_what_their_polygons_covered_exactly_once(spark, data_dir, duck):
     merged = exchange.dissolve_outlines(spark, data_dir).toArrow().to_pylist()
-    stored = duck.sql("SELECT us_l3name, list(rings) FROM ecoregions WHERE us_l3name > '' GROUP BY 1")
+    stored = duck.sql(
+        "SELECT us_l3name, list(rings) FROM ecoregions WHERE us_l3name > '' GROUP BY 1"
+    )
     corners = np.vstack([coordinates(outline["rings"][0]) for outline in merged])
     rng = np.random.default_rng(6)
     x, y = (rng.choice(corners, 600) + rng.normal(0, 800, (600, 2))).T

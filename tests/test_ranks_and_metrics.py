@@ -23,7 +23,9 @@ def test_running_totals_do_not_depend_on_the_ranges(spark, rows_per_range):
 
 
 def test_describe_weighs_rows_by_their_copies(spark):
-    rows = [("a", 5.0, 3), ("a", -1.0, 1), ("a", 9.5, 2), ("a", None, 4), ("a", 5.0, 1), ("b", 2.0, 1)]
+    rows = [
+        ("a", 5.0, 3), ("a", -1.0, 1), ("a", 9.5, 2), ("a", None, 4), ("a", 5.0, 1), ("b", 2.0, 1)
+    ]
     table = small_table(spark, [*rows, ("c", None, 1)], "name string, v double, n bigint")
     found = {row[0]: row[1:] for row in ranks.describe(table, ["name"], "v", F.col("n")).collect()}
     values = np.array([5, 5, 5, 5, -1, 9.5, 9.5])

@@ -28,9 +28,13 @@ def test_a_second_run_keeps_every_stage_and_counts_its_rows(spark, data_dir, wor
         return len(duck.sql(statement))
 
     assert counts["checklist_zero_fill"] == size(ingest_sql.CHECKLIST_ZERO_FILL)
-    assert counts["merge_occurrences"] == counts["project_points"] == size(ingest_sql.MERGE_OCCURRENCES)
+    assert counts["merge_occurrences"] == counts["project_points"] == size(
+        ingest_sql.MERGE_OCCURRENCES
+    )
     assert counts["clip_raster_stack"] == size(layers_sql.CLIP_RASTER_STACK)
-    assert counts["ndvi_resample"] == counts["distance_to_water"] == size(vegetation_sql.NDVI_RESAMPLE)
+    assert counts["ndvi_resample"] == counts["distance_to_water"] == size(
+        vegetation_sql.NDVI_RESAMPLE
+    )
     assert counts["feature_matrix"] == size(features_sql.FEATURE_MATRIX)
     assert counts["suitability_rasters"] == 3 * size(layers_sql.PREDICTOR_STACK)
     assert counts["macro_grid_suitability"] == size(macro_grid_sql.MACRO_GRID_FEATURES)
@@ -45,7 +49,9 @@ def test_a_restart_redoes_only_the_damaged_stages(spark, data_dir, work_dir, tmp
     next((stopped / "rasters/ndvi_mosaic").glob("part-*")).unlink()
     before = manifests(stopped)
     assert dict(full_rebuild(spark, data_dir, str(stopped)).collect()) == expected
-    redone = {stage for stage, written in manifests(stopped).items() if written != before.get(stage)}
+    redone = {
+        stage for stage, written in manifests(stopped).items() if written != before.get(stage)
+    }
     assert redone == {"features/matrix", "rasters/ndvi_mosaic"}
 
 
@@ -67,7 +73,9 @@ def test_the_command_line_runs_a_job(spark, tiny_dir, capsys):
 
 def test_a_jobs_parameters_become_typed_options():
     parser = cli.build_parser()
-    training = parser.parse_args(["train_terrain_model", "tables", "--work-dir", "w", "--trees", "50"])
+    training = parser.parse_args(
+        ["train_terrain_model", "tables", "--work-dir", "w", "--trees", "50"]
+    )
     assert (training.data_dir, training.work_dir, training.trees) == ("tables", "w", 50)
     assert parser.parse_args(["feature_matrix", "tables", "--trial"]).trial
     assert not parser.parse_args(["feature_matrix", "tables"]).trial

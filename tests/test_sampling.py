@@ -15,7 +15,9 @@ from wildgrid.sources.tables import small_table
 
 def test_split_keeps_every_row_and_holds_out_a_fifth_of_each_class(spark, data_dir, duck):
     split = to_frame(screening.stratified_split(spark, data_dir))
-    assert_same_rows(split.drop(columns=["presence", "split"]), duck.sql(ingest_sql.MERGE_OCCURRENCES))
+    assert_same_rows(
+        split.drop(columns=["presence", "split"]), duck.sql(ingest_sql.MERGE_OCCURRENCES)
+    )
     assert (split.presence == (split.scientific_name == "Calypte anna")).all()
     held_out = split.split == "test"
     for _, flags in held_out.groupby(split.presence):
@@ -45,7 +47,9 @@ def test_a_draw_ignores_row_order_and_tells_nulls_apart(spark):
 
 
 def test_a_record_with_millions_of_copies_is_shared_out_and_drawn_exactly(spark):
-    tally = small_table(spark, [("crowded", 6_000_003), ("rare", 1000)], "name string, copies bigint")
+    tally = small_table(
+        spark, [("crowded", 6_000_003), ("rare", 1000)], "name string, copies bigint"
+    )
     lots = to_frame(sampling.draw_copies(tally, ["name"], F.lit(0), sampling.A_FIFTH_OF_EACH))
     assert lots.copies.max() == sampling.COPIES_PER_LOT
     assert (lots.copies.sum(), lots.drawn.sum()) == (6_001_003, 1_200_201)
@@ -60,7 +64,9 @@ def test_draws_from_next_to_nothing(spark, size, expected):
 
 def test_pixel_sample(spark, data_dir, work_dir, duck):
     sample = to_frame(training.sample_valid_pixels(spark, data_dir, work_dir))
-    valid = duck.sql(f"SELECT * EXCLUDE is_valid FROM ({layers_sql.PREDICTOR_STACK}) WHERE is_valid").df()
+    valid = duck.sql(
+        f"SELECT * EXCLUDE is_valid FROM ({layers_sql.PREDICTOR_STACK}) WHERE is_valid"
+    ).df()
     assert len(sample) == len(valid) // 10
     assert (sample.split == "test").sum() == math.ceil(len(sample) / 5)
     drawn = valid.merge(sample[["pixel_col", "pixel_row"]].drop_duplicates())
@@ -83,7 +89,8 @@ def test_estimated_quantiles_have_nearly_the_right_rank(spark, data_dir, duck):
 
 def test_small_species_ranges_are_counted_exactly(spark, data_dir, duck):
     exact = f"""
-        SELECT scientific_name, sum(total_checklists)::BIGINT AS record_count, count(*) AS occupied_cells
+        SELECT scientific_name, sum(total_checklists)::BIGINT AS record_count,
+               count(*) AS occupied_cells
         FROM ({points_sql.GRID_SUMMARY_150M})
         WHERE scientific_name IS NOT NULL AND grid_x_5070 IS NOT NULL GROUP BY 1"""
     assert_same_rows(points.approx_species_range(spark, data_dir), duck.sql(exact))

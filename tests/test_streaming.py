@@ -6,7 +6,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.helpers import arrow_table, assert_same_rows
 from wildgrid.plans import points_sql, sites, vegetation_sql
@@ -53,7 +52,9 @@ def run_with_a_stop(job, feeds: list[Feed], output: Path, later=(1, 2, 0)):
 def test_occurrence_points(spark, data_dir, duck, tmp_path):
     reports, output = Feed(data_dir, "occurrence_reports", tmp_path), tmp_path / "out"
     result = run_with_a_stop(
-        lambda: records.stream_occurrence_points(spark, reports.path, str(output), 2), [reports], output
+        lambda: records.stream_occurrence_points(
+            spark, reports.path, str(output), 2
+        ), [reports], output
     )
     assert_same_rows(result, duck.sql(records_sql.REPORT_VERSION_POINTS))
 
@@ -82,7 +83,9 @@ def test_grid_summary(spark, data_dir, duck, tmp_path):
 def test_ndvi_composite(spark, data_dir, duck, tmp_path):
     scenes, output = Feed(data_dir, "scene_blocks", tmp_path), tmp_path / "out"
     result = run_with_a_stop(
-        lambda: maps.stream_ndvi_composite(spark, data_dir, scenes.path, str(output), 2), [scenes], output
+        lambda: maps.stream_ndvi_composite(
+            spark, data_dir, scenes.path, str(output), 2
+        ), [scenes], output
     )
     assert_same_rows(result, duck.sql(vegetation_sql.NDVI_COMPOSITE))
 
@@ -104,7 +107,9 @@ def test_upsert_in_any_order_and_twice(spark, data_dir, duck, tmp_path):
     assert_same_rows(table, duck.sql(records_sql.LATEST_CLEAN_REPORTS))
 
 
-def test_a_withdrawn_record_stays_out_and_a_failed_merge_changes_nothing(spark, tmp_path, monkeypatch):
+def test_a_withdrawn_record_stays_out_and_a_failed_merge_changes_nothing(
+    spark, tmp_path, monkeypatch
+):
     output = str(tmp_path / "out")
 
     def merge(year, latitude):

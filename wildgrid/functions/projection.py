@@ -98,7 +98,8 @@ def _radius_and_longitude(x: str, y: str) -> tuple[str, str]:
 
 def _longitude_and_authalic(x: str, y: str) -> tuple[str, str]:
     radius, longitude = _radius_and_longitude(x, y)
-    sine = f"({double(_C)} - pow({radius} / {double(_SCALE)}, 2)) / {double(_CONE * _area_term(90))}"
+    area_term = f"({double(_C)} - pow({radius} / {double(_SCALE)}, 2)) / {double(_CONE)}"
+    sine = f"{area_term} / {double(_area_term(90))}"
     return longitude, f"asin(nvl2({x} + {y}, least(greatest({sine}, -1D), 1D), NULL))"
 
 

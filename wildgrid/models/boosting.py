@@ -52,7 +52,7 @@ class Boosting:
         }
 
 
-# Spark ML's first tree is a full fit, and on five predictors held-out quality levels off soon after.
+# Spark ML's first tree is a full fit, and on few predictors held-out quality soon levels off.
 PRESENCE_BOOSTING = Boosting(trees=8, depth=4, learning_rate=0.3, bins=64)
 
 

@@ -79,16 +79,16 @@ class LeafTable:
             return
         feature = node["feature"]
         tops = self.bin_tops[feature]
-        left = tops <= node["threshold"] if "threshold" in node else np.isin(tops, node["categories"])
-        weight = node["left"]["weight"] + node["right"]["weight"]
+        is_numeric = "threshold" in node
+        left = tops <= node["threshold"] if is_numeric else np.isin(tops, node["categories"])
         for child, side in ((node["left"], left), (node["right"], ~left)):
             child_bins, child_shares = list(bins), shares.copy()
             child_bins[feature] = bins[feature] & side
-            child_shares[feature] *= child["weight"] / weight
+            child_shares[feature] *= child["weight"] / node["weight"]
             yield from self._leaves(child, child_bins, child_shares)
 
     def _admitting_leaves(self, features: Sequence[np.ndarray]) -> Iterator[tuple[slice, list]]:
-        """For each run of rows and each feature, a word per row and tree: the leaves that admit it."""
+        """Per run of rows and feature, a word for each row and tree: the leaves that admit it."""
         for start in range(0, len(features[0]), ROWS_PER_STEP):
             rows = slice(start, start + ROWS_PER_STEP)
             yield rows, [
@@ -121,9 +121,10 @@ class LeafTable:
         count = len(features)
         subsets = np.arange(1 << count)
         members = (subsets[:, None] >> np.arange(count)) & 1 == 1
-        # The leaf's expected value if the known features are admitted and the others are random.
-        payoff = self.values[..., None] * np.where(members, 1, self.shares[..., None, :]).prod(axis=3)
-        payoff = payoff[..., None, :] * (subsets[:, None] & subsets == subsets)
+        # Axes: tree, leaf, pattern, known features. Unknown features follow the training weight.
+        chance = np.where(members, 1, self.shares[..., None, :]).prod(axis=3)
+        pattern_admits_known = (subsets[:, None] & subsets) == subsets
+        payoff = (self.values[..., None] * chance)[..., None, :] * pattern_admits_known
         by_pattern = np.empty((*payoff.shape[:3], count))
         for feature in range(count):
             without = subsets[~members[:, feature]]

@@ -15,7 +15,7 @@ from wildgrid.functions.sql import assign
 from wildgrid.models.boosting import PresenceModel, fit_presence_model
 from wildgrid.operators import metrics, ranks, sampling
 from wildgrid.operators.occurrences import PLACE, is_species
-from wildgrid.session import concurrently
+from wildgrid.session import for_each
 from wildgrid.sources.tables import small_table
 
 # A record is predicted present if its probability exceeds this.
@@ -88,7 +88,7 @@ def median_x(examples: DataFrame) -> float | None:
 def fit_all(experiments: Mapping[tuple[str, ...], Experiment]) -> Trials:
     """Fit one model per experiment, side by side."""
     spark = next(iter(experiments.values())).examples.sparkSession
-    trials = concurrently(
+    trials = for_each(
         spark, lambda run: Trial(run.examples, fit_presence_model(*run)), experiments.values()
     )
     return dict(zip(experiments, trials))
@@ -111,13 +111,14 @@ def _training_facts(trials: Trials, keys: Sequence[str]) -> DataFrame:
         (*values, model.train_presences + model.train_absences, model.imbalance_ratio)
         for values, (_, model) in trials.items()
     ]
-    schema = "".join(f"{key} string, " for key in keys) + "train_rows bigint, imbalance_ratio double"
+    key_columns = ", ".join(f"{key} string" for key in keys)
+    schema = f"{key_columns}, train_rows bigint, imbalance_ratio double"
     return small_table(next(iter(trials.values())).examples.sparkSession, rows, schema)
 
 
 def _with_test_sizes(quality: DataFrame) -> DataFrame:
-    sizes = {"test_rows": F.col("presences") + F.col("absences"), "test_presences": F.col("presences")}
-    return quality.withColumns({name: F.zeroifnull(size) for name, size in sizes.items()})
+    counted = quality.fillna(0, ["presences", "absences"])
+    return assign(counted, test_rows="presences + absences", test_presences="presences")
 
 
 def rate(trials: Trials, keys: Sequence[str]) -> DataFrame:

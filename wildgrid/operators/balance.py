@@ -64,11 +64,12 @@ def salted_left_join(
     """
     if not shares:
         return rows.join(lookup, key, "left")
-    crowded = F.broadcast(small_table(rows.sparkSession, shares.items(), f"{key} bigint, shares int"))
+    crowded = small_table(rows.sparkSession, shares.items(), f"{key} bigint, shares int")
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        shared = side.join(crowded, key, "left").fillna({"shares": 1})
+        shared = side.join(F.broadcast(crowded), key, "left").fillna({"shares": 1})
         return shared.selectExpr(*side.columns, f"{salt} AS salt")
 
     every_share = salted(lookup, "explode(sequence(0L, shares - 1))")
-    return salted(rows, f"pmod({dice}, shares)").join(every_share, [key, "salt"], "left").drop("salt")
+    one_share = salted(rows, f"pmod({dice}, shares)")
+    return one_share.join(every_share, [key, "salt"], "left").drop("salt")

@@ -4,7 +4,7 @@ Cells are first joined into pieces within each tile. Only the pieces that meet a
 enter the iterative graph step, so that step sees a small fraction of the data.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,7 @@ def connected_patches(
     """
     measures = {"cell_count": F.sum, **measures}
     rolled_up = [roll_up(name).alias(name) for name, roll_up in measures.items()]
+    steps = [down * ROW_STRIDE + right for right, down in neighbours]
     col, row = F.col("col"), F.col("row")
     tiled = cells.withColumns(
         {"tile_col": F.floor(col / tile_side), "tile_row": F.floor(row / tile_side)}
@@ -47,7 +48,7 @@ def connected_patches(
         spread(tiled, *keys, *TILE_KEY)
         .groupBy(*keys, *TILE_KEY)
         .applyInArrow(
-            lambda tile: _label_tile(tile, neighbours),
+            lambda tile: _label_tile(tile, steps),
             StructType([*tiled.schema, StructField("node", LongType())]),
         )
         .withColumn("cell_count", F.lit(1))
@@ -56,7 +57,7 @@ def connected_patches(
     )
 
     rim = pieces.select(*keys, "node", F.explode("rim").alias("cell"))
-    next_cells = F.array(*(F.col("cell") + (down * ROW_STRIDE + right) for right, down in neighbours))
+    next_cells = F.array(*(F.col("cell") + step for step in steps))
     beside = rim.select(*keys, F.col("node").alias("other"), F.explode(next_cells).alias("cell"))
     roots = connected_components(rim.join(beside, [*keys, "cell"]), keys)
 
@@ -74,11 +75,11 @@ def connected_patches(
     )
 
 
-def _label_tile(tile: pa.Table, neighbours: Sequence[tuple[int, int]]) -> pa.Table:
+def _label_tile(tile: pa.Table, steps: Sequence[int]) -> pa.Table:
     """Give each cell, as ``node``, the number of the first cell it is connected to in its tile."""
     numbers = tile["row"].to_numpy().astype(np.int64) * ROW_STRIDE + tile["col"].to_numpy()
     cells, position = np.unique(numbers, return_inverse=True)
-    sought = cells[:, None] + [down * ROW_STRIDE + right for right, down in neighbours]
+    sought = cells[:, None] + steps
     found = np.searchsorted(cells, sought).clip(max=len(cells) - 1)
     adjoining = cells[found] == sought
     links = np.array([np.nonzero(adjoining)[0], found[adjoining]])
@@ -121,20 +122,19 @@ def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _contracted(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same components, with each batch of different links already reduced to stars."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = np.tile(batch["group"].dictionary_encode().indices, 2)
-            ends = np.column_stack([groups, np.concatenate([batch["node"], batch["other"]])])
-            nodes, first_seen, numbers = np.unique(ends, return_index=True, return_inverse=True, axis=0)
-            root = _roots(len(nodes), numbers.reshape(2, -1))
-            leaves = np.flatnonzero(root != np.arange(len(nodes)))
-            stars = {key: batch[key].take(first_seen[leaves] % len(batch)) for key in keys}
-            yield pa.record_batch(stars | {"node": nodes[leaves, 1], "other": nodes[root[leaves], 1]})
+    def to_stars(batch: pa.RecordBatch) -> pa.RecordBatch:
+        groups = np.tile(batch["group"].dictionary_encode().indices, 2)
+        ends = np.column_stack([groups, np.concatenate([batch["node"], batch["other"]])])
+        nodes, first_seen, numbers = np.unique(ends, return_index=True, return_inverse=True, axis=0)
+        root = _roots(len(nodes), numbers.reshape(2, -1))
+        leaves = np.flatnonzero(root != np.arange(len(nodes)))
+        stars = {key: batch[key].take(first_seen[leaves] % len(batch)) for key in keys}
+        return pa.record_batch(stars | {"node": nodes[leaves, 1], "other": nodes[root[leaves], 1]})
 
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     different = links.where("node != other").select(*keys, *ends).distinct()
     grouped = different.withColumn("group", F.to_json(F.struct(*keys)))
-    return grouped.mapInArrow(contract, different.schema)
+    return grouped.mapInArrow(lambda batches: map(to_stars, batches), different.schema)
 
 
 def _smallest_neighbours(links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -144,5 +144,6 @@ def _smallest_neighbours(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _are_stars(links: DataFrame, keys: Sequence[str]) -> bool:
     """Whether no node that points at a smaller one has any other link."""
     ends = links.select(*keys, F.posexplode(F.array("node", "other")).alias("end", "node"))
-    degrees = ends.groupBy(*keys, "node").agg(F.min("end").alias("end"), F.count("*").alias("links"))
-    return degrees.where((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()
+    is_between = (F.min("end") == 0) & (F.count("*") > 1)
+    nodes = ends.groupBy(*keys, "node").agg(is_between.alias("is_between"))
+    return nodes.where("is_between").isEmpty()

@@ -93,7 +93,9 @@ def block_masks(lines: DataFrame, frame: Frame) -> DataFrame:
 
 
 def pixels_in_corridors(
-    lines: DataFrame, blocks: DataFrame, frame: Frame, arrays: Sequence[str], keys: Sequence[str] = ()
+    lines: DataFrame, blocks: DataFrame, frame: Frame, arrays: Sequence[
+        str
+    ], keys: Sequence[str] = ()
 ) -> DataFrame:
     """The pixels of a raster that are centred in each route's corridor, once per route."""
     masked = block_masks(lines, frame).join(blocks, BLOCK_KEY)
@@ -111,7 +113,7 @@ def points_in_corridors(lines: DataFrame, points: DataFrame, x: str, y: str) ->
 
 
 def cell_areas(lines: DataFrame, lattice: Lattice) -> DataFrame:
-    """Per route and lattice cell closer to it than 100 m, the corridor's ``area_m2`` in the cell."""
+    """Per route and lattice cell closer to it than 100 m, the corridor's ``area_m2`` there."""
     west, south = lattice.left("cell_x"), lattice.bottom("cell_y")
     from_corner = f"x1 - {west}, y1 - {south}, x2 - {west}, y2 - {south}"
     near = (
@@ -157,7 +159,8 @@ def _covered_area(segments: np.ndarray, side: float) -> float:
     # How far the corridor's western side lies above the segment; the eastern side lies below.
     lift = HALF_WIDTH_M * run / np.where(length > 0, length, 1)
 
-    arc = HALF_WIDTH_M * np.cos(np.linspace(0, np.pi, int(np.pi * HALF_WIDTH_M / SLAB_OUTLINE_M) + 2))
+    arc_steps = int(np.pi * HALF_WIDTH_M / SLAB_OUTLINE_M) + 1
+    arc = HALF_WIDTH_M * np.cos(np.linspace(0, np.pi, arc_steps + 1))
     cuts = [(np.concatenate([y, y + rise])[:, None] + arc).ravel()]
     for bottom, height, offset, steps in zip(y, rise, lift, length // SLAB_OUTLINE_M + 1):
         levels = bottom + height / steps * np.arange(steps + 1)
@@ -174,12 +177,14 @@ def _covered_area(segments: np.ndarray, side: float) -> float:
         near = (y - HALF_WIDTH_M < levels[-1]) & (y + rise + HALF_WIDTH_M > levels[0])
         above = levels[:, None] - y[near]
         reached = (above > -HALF_WIDTH_M) & (above < rise[near] + HALF_WIDTH_M)
+        # A segment's corridor reaches furthest west or east from the point abreast of its side.
         edges = []
         for direction in (-1, 1):
             along = ((above + direction * lift[near]) / np.maximum(rise[near], 1e-12)).clip(0, 1)
             chord = np.sqrt((HALF_WIDTH_M**2 - (above - along * rise[near]) ** 2).clip(min=0))
             edge = (x[near] + along * run[near] + direction * chord).clip(0, side)
             edges.append(np.sort(edge * reached, axis=1))
+        # Starts and ends sorted on their own describe the same union of intervals.
         starts, ends = edges
         starts[:, 1:] = np.maximum(starts[:, 1:], ends[:, :-1])
         area += float(((ends - starts).sum(axis=1) * weights[step]).sum())

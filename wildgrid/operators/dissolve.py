@@ -107,7 +107,7 @@ def _end_points(edge: str) -> str:
 
 
 def _meeting_points() -> str:
-    """Where ``other`` meets ``edge``: at those of its ends that lie on it, or else in a crossing."""
+    """Where ``other`` meets ``edge``: at its ends that lie on it, or else in a crossing."""
 
     def ends_on(edge: str, other: str) -> str:
         gap = squared_distance("tip.x", "tip.y", edge)

@@ -47,8 +47,8 @@ def ranking_quality(
 
 def confusion_counts(rows: DataFrame, keys: Sequence[str], predicted: Column) -> DataFrame:
     """The ``CONFUSION`` counts of rows that stand for ``records``, some of them ``presences``."""
-    present, absent = F.col("presences"), F.expr("records - presences")
-    cells = (F.sum(F.when(said, truth)) for said in (predicted, ~predicted) for truth in (present, absent))
+    classes = F.col("presences"), F.expr("records - presences")
+    cells = (F.sum(F.when(said, size)) for said in (predicted, ~predicted) for size in classes)
     return rows.groupBy(*keys).agg(*(cell.alias(name) for cell, name in zip(cells, CONFUSION)))
 
 

@@ -1,39 +1,50 @@
 """Measuring and simplifying polygons, each on its own."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wildgrid.functions.geometry import line_segments, side_of, vertex_bounds
-from wildgrid.functions.sql import assign
+from wildgrid.functions.geometry import CELL, Lattice, clamp, line_segments, side_of, vertex_bounds
+from wildgrid.functions.sql import assign, double
 from wildgrid.functions.units import acres
+from wildgrid.operators.segments import segments_of
 
 MIN_RING_VERTICES = 4
+# Less than this is what rounding leaves in a cell that a polygon merely passes north of.
+MIN_OVERLAP_M2 = 0.001
 SIMPLIFIED_RINGS = "array<array<struct<vertex_index:int,x:double,y:double>>>"
 
 
-def with_measures(polygons: DataFrame) -> DataFrame:
-    """Add the area, acres, centroid and bounds of each row's ``rings``, holes left out.
+def _ring_moments() -> str:
+    """The ``area`` of ``ring``, positive if it runs anticlockwise, and its moments ``x`` and ``y``.
 
-    A ring is summed as a fan of triangles from its first vertex, which keeps small polygons
+    The ring is summed as a fan of triangles from its first vertex, which keeps small polygons
     accurate far from the map's origin.
     """
     triangle = f"""named_struct(
         'area', {side_of("ring[0].x", "ring[0].y", "edge")} / 2,
         'x', (ring[0].x + edge.x1 + edge.x2) / 3,
         'y', (ring[0].y + edge.y1 + edge.y2) / 3)"""
-    moments = f"""aggregate(
+    return f"""aggregate(
         transform({line_segments("ring")}, edge -> {triangle}),
         named_struct('area', 0D, 'x', 0D, 'y', 0D),
         (so_far, t) -> named_struct(
-            'area', so_far.area + t.area, 'x', so_far.x + t.area * t.x, 'y', so_far.y + t.area * t.y))"""
+            'area', so_far.area + t.area,
+            'x', so_far.x + t.area * t.x,
+            'y', so_far.y + t.area * t.y))"""
+
+
+def with_measures(polygons: DataFrame) -> DataFrame:
+    """Add the area, acres, centroid and bounds of each row's ``rings``, holes left out."""
 
     def net(moment: str) -> Column:
         signed = f"transform(moments, (m, i) -> m.{moment} * signum(m.area) * if(i = 0, 1, -1))"
         return F.expr(f"aggregate({signed}, 0D, (so_far, part) -> so_far + part)")
 
-    measured = assign(polygons, moments=f"transform(rings, ring -> {moments})").select(
+    measured = assign(polygons, moments=f"transform(rings, ring -> {_ring_moments()})").select(
         *polygons.columns,
         net("area").alias("area_m2"),
         acres(net("area")).alias("acres"),
@@ -43,6 +54,41 @@ def with_measures(polygons: DataFrame) -> DataFrame:
     return assign(measured, **vertex_bounds("flatten(rings)"))
 
 
+def cell_areas(polygons: DataFrame, keys: Sequence[str], lattice: Lattice) -> DataFrame:
+    """Per polygon and lattice cell that it overlaps, the exact ``area_m2`` of the overlap.
+
+    By Green's theorem, every edge adds or takes away the part of a cell that lies south of it. So
+    edges are handled one by one and no polygon is ever clipped.
+    """
+    rings = polygons.selectExpr(*keys, "posexplode(rings) AS (ring_index, ring)").selectExpr(
+        "*",
+        f"signum({_ring_moments()}.area) * if(ring_index = 0, -1, 1) AS sense",
+        f"{lattice.cell_y('array_min(ring.y)')} AS first_row",
+    )
+    size = double(lattice.size)
+    columns = f"sequence({lattice.cell_x('x1')}, {lattice.cell_x('x2')})"
+    start, end = (
+        clamp(x, lattice.left("cell_x"), lattice.left("cell_x + 1")) for x in ("x1", "x2")
+    )
+    levels = ", ".join(f"y1 + ({x} - x1) * (y2 - y1) / (x2 - x1)" for x in (start, end))
+    low, high = (f"({y} - {lattice.bottom('cell_y')})" for y in ("start_y", "end_y"))
+    low_within, high_within = clamp(low, "0D", size), clamp(high, "0D", size)
+    swept = f"""({high_within} - {low_within}) * ({high_within} + {low_within}) / 2
+        + {size} * (greatest({high}, {size}) - greatest({low}, {size}))"""
+    mean_height = f"coalesce(try_divide({swept}, {high} - {low}), {low_within})"
+    return (
+        segments_of(rings, "ring", [*keys, "sense", "first_row"])
+        .where("x1 != x2")
+        .selectExpr("*", f"explode({columns}) AS cell_x")
+        .selectExpr("*", f"stack(1, {end} - {start}, {levels}) AS (width, start_y, end_y)")
+        .selectExpr("*", f"{lattice.cell_y('greatest(start_y, end_y)')} AS last_row")
+        .selectExpr("*", "explode(sequence(first_row, greatest(first_row, last_row))) AS cell_y")
+        .groupBy(*keys, *CELL)
+        .agg(F.expr(f"sum(sense * width * {mean_height}) AS area_m2"))
+        .where(F.col("area_m2") > MIN_OVERLAP_M2)
+    )
+
+
 def simplify_rings(rings: Column, tolerance: float) -> Column:
     """A polygon's rings thinned by the Douglas-Peucker rule, each vertex with its old position.
 

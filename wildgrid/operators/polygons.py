@@ -65,7 +65,8 @@ class ZoneIndex:
 
     def locate(self, points: DataFrame, x: str, y: str, output: str) -> DataFrame:
         """Add an array column with the zone keys of each polygon that contains the point."""
-        zones_type, copy, lattice = self.cells.schema["zones"].dataType, self.worker_copy, self.lattice
+        zones_type = self.cells.schema["zones"].dataType
+        copy, lattice = self.worker_copy, self.lattice
 
         def look_up(x: pa.Array, y: pa.Array) -> pa.Array:
             return _look_up_zones(x, y, lattice, *copy.value)
@@ -78,8 +79,9 @@ class ZoneIndex:
     def mask_each(self, blocks: DataFrame, frame: Frame) -> DataFrame:
         """Each block with the keys of every zone near it, and the ``mask`` of its pixels inside."""
         own = "filter(arrays_zip(zones, pieces), piece -> piece.zones = zone).pieces"
-        near = assign(self._join_blocks(blocks, frame, "inner"), zone="explode(array_distinct(zones))")
-        masked = _with_mask(assign(near, pieces=own), frame)
+        near = self._join_blocks(blocks, frame, "inner")
+        per_zone = assign(near, zone="explode(array_distinct(zones))")
+        masked = _with_mask(assign(per_zone, pieces=own), frame)
         return masked.select(*blocks.columns, "zone.*", "mask")
 
     def mask_any(self, blocks: DataFrame, frame: Frame) -> DataFrame:
@@ -150,12 +152,14 @@ def _cut_into_cells(edges: np.ndarray, lattice: Lattice) -> dict[str, pa.Array]:
     def row(y: np.ndarray) -> np.ndarray:
         return np.floor((y - lattice.y0) / lattice.size).astype(np.int64)
 
+    # Each edge once per row of cells, with the first and last column that it passes there.
     ys = edges[:, 1::2]
     edge, rows = _each_between(row(ys.min(1) - EDGE_MARGIN_M), row(ys.max(1) + EDGE_MARGIN_M))
     xs, ys = edges[edge, 0::2], edges[edge, 1::2]
     south = lattice.y0 + rows[:, None] * lattice.size
     slope = np.diff(xs) / np.where(np.diff(ys) == 0, np.inf, np.diff(ys))
-    in_row = xs + (ys.clip(south - EDGE_MARGIN_M, south + lattice.size + EDGE_MARGIN_M) - ys) * slope
+    cropped_ys = ys.clip(south - EDGE_MARGIN_M, south + lattice.size + EDGE_MARGIN_M)
+    in_row = xs + (cropped_ys - ys) * slope
     first, last = col(in_row.min(1) - EDGE_MARGIN_M), col(in_row.max(1) + EDGE_MARGIN_M)
 
     # Cells are numbered row by row within the polygon's bounding box.
@@ -164,6 +168,7 @@ def _cut_into_cells(edges: np.ndarray, lattice: Lattice) -> dict[str, pa.Array]:
     leaves_upward = np.not_equal(*(row(ys).T > rows))
     odd = np.flatnonzero(np.bincount((row_start + first)[leaves_upward]).cumsum() % 2)
 
+    # Each edge once per cell, then the stand-ins: one per chain end, and a wall for odd parity.
     near, cols = _each_between(first, last)
     on_outline = row_start[near] + cols
     chained, end = np.nonzero((row(ys[near]) == rows[near, None]) & (col(xs[near]) > cols[:, None]))
@@ -172,10 +177,11 @@ def _cut_into_cells(edges: np.ndarray, lattice: Lattice) -> dict[str, pa.Array]:
     east = lattice.x0 + (stand_in_cells % width + west_col + 2) * lattice.size
     foot = lattice.y0 + (stand_in_cells // width + south_row - 1) * lattice.size
     top = np.concatenate([ys[near[chained], end], foot[len(chained) :] + 3 * lattice.size])
+    stand_ins = np.column_stack([east, foot, east, top])
 
     cell_of_edge = np.concatenate([on_outline, stand_in_cells])
     order = cell_of_edge.argsort(kind="stable")
-    packed = np.vstack([edges[edge[near]], np.column_stack([east, foot, east, top])])[order].tobytes()
+    packed = np.vstack([edges[edge[near]], stand_ins])[order].tobytes()
     cells = np.union1d(on_outline, odd)
     cuts = [0, *(np.searchsorted(cell_of_edge[order], cells, "right") * EDGE_BYTES).tolist()]
     return {
@@ -185,7 +191,9 @@ def _cut_into_cells(edges: np.ndarray, lattice: Lattice) -> dict[str, pa.Array]:
     }
 
 
-def _encloses(pieces: pa.ListArray, xs: np.ndarray, ys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _encloses(
+    pieces: pa.ListArray, xs: np.ndarray, ys: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Test each row's grid of points, ``xs`` by ``ys``, against each of that row's pieces.
 
     Returns the row of each piece and its grid of answers.
@@ -195,7 +203,7 @@ def _encloses(pieces: pa.ListArray, xs: np.ndarray, ys: np.ndarray) -> tuple[np.
     _, offset_buffer, data_buffer = packed.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[packed.offset :][: len(packed) + 1]
     sizes = np.diff(offsets) // EDGE_BYTES
-    edges = np.frombuffer(data_buffer or b"", count=4 * sizes.sum(), offset=offsets[0]).reshape(-1, 4)
+    edges = np.frombuffer((data_buffer or b"")[offsets[0] : offsets[-1]]).reshape(-1, 4)
     low, high = (np.repeat(bound[row_of], sizes) for bound in (ys.min(axis=1), ys.max(axis=1)))
     y1, y2 = edges[:, 1], edges[:, 3]
     level = np.flatnonzero(((y1 <= high) | (y2 <= high)) & ((y1 >= low) | (y2 >= low)))
@@ -232,7 +240,7 @@ def _cell_numbers(cell_x: np.ndarray, cell_y: np.ndarray) -> np.ndarray:
 def _look_up_zones(
     x: pa.Array, y: pa.Array, lattice: Lattice, cells: np.ndarray, zones: pa.Array, pieces: pa.Array
 ) -> pa.Array:
-    """``_containing_zones`` from a worker's copy of the index, testing each different place once."""
+    """``_containing_zones`` from a worker's copy of the index, testing each place only once."""
     east, north = (axis.to_numpy(zero_copy_only=False) for axis in (x, y))
     _, firsts, place_of = np.unique(east + 1j * north, return_index=True, return_inverse=True)
     wanted = _cell_numbers(

@@ -12,6 +12,9 @@ from wildgrid.sources.scratch import materialise
 ROWS_PER_RANGE = 500_000
 MAX_RANGES = 20_000
 
+# The last row that each kind of sum takes in.
+FRAME_ENDS = {"before": "1 PRECEDING", "through": "CURRENT ROW", "total": "UNBOUNDED FOLLOWING"}
+
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
@@ -46,15 +49,15 @@ def running_totals(
     offsets = assign(subtotals, **before, **total).select("stretch", *before, *total)
     within = _sums(["stretch"], order, weights, "through")
     through = {name: f"{within[name]} + zeroifnull({start})" for name, start in zip(within, before)}
-    return assign(ranged.join(offsets, "stretch"), **through).select(*tally.columns, *through, *total)
+    summed = assign(ranged.join(offsets, "stretch"), **through)
+    return summed.select(*tally.columns, *through, *total)
 
 
 def _sums(
     keys: Sequence[str], order: Sequence[str], weights: Sequence[str], reach: str
 ) -> dict[str, str]:
-    last = {"before": "1 PRECEDING", "through": "CURRENT ROW", "total": "UNBOUNDED FOLLOWING"}[reach]
     window = f"""PARTITION BY {", ".join(keys)} ORDER BY {", ".join(order)}
-        ROWS BETWEEN UNBOUNDED PRECEDING AND {last}"""
+        ROWS BETWEEN UNBOUNDED PRECEDING AND {FRAME_ENDS[reach]}"""
     return {f"{weight}_{reach}": f"sum({weight}) OVER ({window})" for weight in weights}
 
 

@@ -31,6 +31,8 @@ PIXEL_KEY = ["pixel_col", "pixel_row"]
 
 # West, south, east and north.
 Box = tuple[float, float, float, float]
+# Blocks with one or more array columns, and the frame that they lie in.
+Grid = tuple[DataFrame, Frame]
 
 
 class MisalignedLayersError(ValueError):
@@ -100,8 +102,8 @@ def stack(layers: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
-def sample(points: DataFrame, x: str, y: str, *grids: tuple[DataFrame, Frame]) -> DataFrame:
-    """Add the value of each array column of each ``(blocks, frame)`` at a point's pixel, or -9999.
+def sample(points: DataFrame, x: str, y: str, grids: Sequence[Grid]) -> DataFrame:
+    """Add the value of each array column of each grid at a point's pixel, or -9999.
 
     The points should be a stored table: they are read once more to find the crowded blocks, and a
     retried task must meet them in the same order.

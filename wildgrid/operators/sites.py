@@ -1,6 +1,6 @@
 """Circular 30 m maps around requested sites, and their acreage by risk band."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,7 +105,8 @@ def _covered_blocks(circles: DataFrame, frame: Frame) -> DataFrame:
 
 def under_maps(blocks: DataFrame, circles: DataFrame, frame: Frame) -> DataFrame:
     """The blocks that lie under some circle's map, so that no work is spent on the others."""
-    return blocks.join(_covered_blocks(circles, frame).select(*BLOCK_KEY).distinct(), BLOCK_KEY, "semi")
+    covered = _covered_blocks(circles, frame).select(*BLOCK_KEY).distinct()
+    return blocks.join(covered, BLOCK_KEY, "left_semi")
 
 
 def sample_maps(circles: DataFrame, blocks: DataFrame, frame: Frame) -> DataFrame:

@@ -85,7 +85,9 @@ def observations(scenes: DataFrame, season: tuple[str, str] = MONSOON_SEASON) ->
     return scenes.select("scene_id", *BLOCK_KEY, F.when(in_season, ndvi).alias("pixels"))
 
 
-def composite(observed: DataFrame, frame: Frame, degrees: Box, max_pile: int = MAX_PILE) -> DataFrame:
+def composite(
+    observed: DataFrame, frame: Frame, degrees: Box, max_pile: int = MAX_PILE
+) -> DataFrame:
     """Each pixel's median of ``observations`` and their ``clear_count``, within a box in degrees.
 
     A repeated scene block counts once.

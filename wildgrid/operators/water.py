@@ -152,7 +152,7 @@ def _border_sites(water: DataFrame, frame: Frame) -> DataFrame:
 
 
 def _lower_envelope(sites: pa.Table, last_tile: int) -> pa.Table:
-    """The sites that are nearest to part of one border line, and the tiles which that part spans."""
+    """The sites that are nearest to part of one border line, with the tiles that part spans."""
     along = sites["along"].to_numpy().astype(np.int64)
     offset = sites["across"].to_numpy().astype(np.int64) - sites["line"][0].as_py() * TILE_SIDE
     lifted = along * along + offset * offset

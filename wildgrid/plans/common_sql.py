@@ -15,7 +15,10 @@ TERRAIN_HEADER = "SELECT x0, y0, res, width, height FROM raster_layers WHERE lay
 VEGETATION_HEADER = "SELECT x0, y0, res, width, height FROM raster_layers WHERE layer = 'ndvi'"
 
 # EPSG:5070: the eccentricity of GRS80, and Snyder's cone constants n, C and rho0.
-_E, _N, _C, _RHO0 = "8.181919104281579e-2", "6.029027690657601e-1", "1.3491820315609704e0", "9.928937004248781e6"
+_E = "0.08181919104281579e0"
+_N = "0.6029027690657601e0"
+_C = "1.3491820315609704e0"
+_RHO0 = "9928937.004248781e0"
 
 
 def _q(sine: str) -> str:
@@ -92,7 +95,7 @@ def lies_in_pixel(pixel: str, header: str) -> str:
 
 
 def vertices_of(polygons: str) -> str:
-    """The ``vertex`` at each ``ring_index`` and ``vertex_index`` of ``(polygon_id, rings)`` rows."""
+    """Each polygon's ``vertex`` at every ``ring_index`` and ``vertex_index``."""
     return f"""
         SELECT polygon_id, ring_index, CAST(unnest(range(len(ring))) AS INTEGER) AS vertex_index,
                unnest(ring) AS vertex
@@ -135,4 +138,5 @@ def segments_of(lines: str, key: str) -> str:
 _ALONG = """least(1, greatest(0, ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1))
     / nullif(pow(x2 - x1, 2) + pow(y2 - y1, 2), 0)))"""
 # From the point (x, y) to the segment (x1, y1, x2, y2).
-SQUARED_DISTANCE = f"(pow(x - x1 - {_ALONG} * (x2 - x1), 2) + pow(y - y1 - {_ALONG} * (y2 - y1), 2))"
+SQUARED_DISTANCE = f"""(pow(x - x1 - {_ALONG} * (x2 - x1), 2)
+    + pow(y - y1 - {_ALONG} * (y2 - y1), 2))"""

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import is_valid
+from wildgrid.functions.units import acres
 from wildgrid.operators import occurrences, outlines, polygons, rasters
+from wildgrid.operators.fishnet import Fishnet
 from wildgrid.operators.occurrences import PLACE
 from wildgrid.plans.points import projected
 from wildgrid.plans.region import TERRAIN, terrain_frame
@@ -12,6 +14,7 @@ from wildgrid.plans.study import Study, stage
 from wildgrid.sources.tables import read_table, write_folder
 
 __all__ = [
+    "ecoregion_cell_overlay",
     "ecoregion_species_summary",
     "ecoregion_zonal_stats",
     "points_with_ecoregion",
@@ -47,6 +50,7 @@ def with_ecoregion(study: Study, points: DataFrame) -> DataFrame:
 
 @stage("occurrences/tagged_points")
 def tagged(study: Study) -> DataFrame:
+    """The points with the ecoregions they lie in."""
     return with_ecoregion(study, study.rows(projected))
 
 
@@ -64,6 +68,16 @@ def polygon_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlines.with_measures(read_table(spark, data_dir, "ecoregions")).drop("rings")
 
 
+def ecoregion_cell_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each 5 km cell each ecoregion polygon covers."""
+    study = Study(spark, data_dir)
+    net = Fishnet.over(study.frame("elevation"))
+    overlaps = outlines.cell_areas(study.table("ecoregions"), ["polygon_id"], net.lattice)
+    return net.with_grid_id(overlaps).select(
+        "polygon_id", "grid_id", "area_m2", acres(F.col("area_m2")).alias("acres")
+    )
+
+
 def points_with_ecoregion(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, trial: bool = False
 ) -> DataFrame:

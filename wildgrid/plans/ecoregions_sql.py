@@ -57,7 +57,7 @@ POLYGON_MEASURES = f"""
         SELECT polygon_id, sum(sense * area) AS area_m2, sum(sense * east) AS east,
                sum(sense * north) AS north
         FROM ring_sums GROUP BY 1)
-    SELECT polygon_id, us_l3name, area_m2, area_m2 * 2.47105e-4 AS acres,
+    SELECT polygon_id, us_l3name, area_m2, area_m2 * 0.000247105e0 AS acres,
            min_x + east / nullif(area_m2, 0) AS centroid_x,
            min_y + north / nullif(area_m2, 0) AS centroid_y, min_x, min_y, max_x, max_y
     FROM ecoregions JOIN sums USING (polygon_id) JOIN bounds USING (polygon_id)"""

@@ -2,9 +2,9 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wildgrid.models import explain, validation
@@ -12,11 +12,12 @@ from wildgrid.models.boosting import PresenceModel
 from wildgrid.models.validation import Experiment
 from wildgrid.operators.occurrences import PLACE
 from wildgrid.plans.layers import PREDICTORS
-from wildgrid.plans.macro_grid import CELL_MODEL, CELL_PREDICTORS, KEY_CELL_PREDICTORS
+from wildgrid.plans.macro_grid import CELL_MODEL, KEY_CELL_PREDICTORS
 from wildgrid.plans.model_store import ModelFamily
 from wildgrid.plans.screening import SAMPLE_SIZE
 from wildgrid.plans.study import Study
 from wildgrid.plans.training import CONTINUOUS, importance_table
+from wildgrid.session import for_each, side_by_side
 from wildgrid.sources.tables import write_folder
 from wildgrid.species import CUCKOO, HAWK, HUMMINGBIRD, JAY, PIXEL_SPECIES, plain_name
 
@@ -46,21 +47,26 @@ class Explanation:
     identifiers: tuple[str, ...] = ()
 
     def model(self, study: Study) -> PresenceModel:
+        """The saved model."""
         return study.once(self.family.of(self.species).models)[self.species]
 
     def sample(self, study: Study) -> DataFrame:
+        """The stratified sample that both kinds of explanation share."""
         examples = self.family.examples_of(study, self.species)
         columns = [*self.identifiers, *self.family.predictors]
         return explain.explanation_sample(examples, columns, self.sample_size)
 
     def attributions(self, study: Study) -> DataFrame:
+        """The sample's rows with their contributions."""
         return explain.with_attributions(*study.prepare(self.model, self.sample), CONTRIBUTIONS)
 
     def write_curves(self, study: Study) -> DataFrame:
+        """Store the response curves."""
         curves = explain.response_curves(*study.prepare(self.model, self.sample), self.varied)
         return write_folder(curves, self._path(study, "partial_dependence"))
 
     def write_attributions(self, study: Study) -> DataFrame:
+        """Store the contributions of every sampled record."""
         rows = explain.one_row_per_copy(self.attributions(study))
         return write_folder(rows, self._path(study, "attributions"))
 
@@ -69,14 +75,13 @@ class Explanation:
 
 
 EXPLANATIONS = {
-    **{
-        species: Explanation(CONTINUOUS, species, lambda _: SAMPLE_SIZE, CURVE_PREDICTORS)
-        for species in PIXEL_SPECIES
-    },
-    CUCKOO: Explanation(
-        CELL_MODEL, CUCKOO, lambda cells: cells * 4 // 5, (*KEY_CELL_PREDICTORS,), ("grid_id",)
-    ),
+    species: Explanation(CONTINUOUS, species, lambda _: SAMPLE_SIZE, CURVE_PREDICTORS)
+    for species in PIXEL_SPECIES
 }
+# The cell model is explained on four fifths of its cells.
+EXPLANATIONS[CUCKOO] = Explanation(
+    CELL_MODEL, CUCKOO, lambda cells: cells * 4 // 5, tuple(KEY_CELL_PREDICTORS), ("grid_id",)
+)
 
 
 def partial_dependence(
@@ -96,7 +101,7 @@ def feature_attributions(
 def predictor_rankings(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Rank what drives each saved habitat model, by split gain and by mean absolute contribution."""
+    """Rank what drives each saved habitat model, by split gain and by mean contribution."""
     study = Study(spark, data_dir, work_dir)
     explained = study.prepare(*(EXPLANATIONS[species].attributions for species in PIXEL_SPECIES))
     sizes = [F.abs(share).alias(name) for share, name in zip(CONTRIBUTIONS, PREDICTORS)]
@@ -115,7 +120,7 @@ def predictor_rankings(
         )
     )
 
-    def rank_by(measure: str):
+    def rank_by(measure: str) -> Column:
         order = Window.partitionBy("scientific_name").orderBy(F.desc(measure), "predictor")
         return F.row_number().over(order)
 
@@ -137,13 +142,14 @@ def predictor_rankings(
 def spatial_cross_validation(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, species: str = JAY
 ) -> DataFrame:
-    """Test whether a habitat model carries over from the western to the eastern records and back."""
+    """Test whether a habitat model carries over between the western and the eastern records."""
     examples = CONTINUOUS.examples_of(Study(spark, data_dir, work_dir), species)
     split_x = validation.median_x(examples)
     folds = validation.spatial_folds(examples, PREDICTORS, split_x)
     trials = validation.fit_all({(name,): fold for name, fold in folds.items()})
     ratings = validation.rate(trials, ["fold"]).drop("pr_auc")
-    return ratings.select("fold", F.lit(split_x).cast("double").alias("split_x"), *ratings.columns[1:])
+    line = F.lit(split_x).cast("double").alias("split_x")
+    return ratings.select("fold", line, *ratings.columns[1:])
 
 
 def null_model_baselines(
@@ -156,9 +162,10 @@ def null_model_baselines(
         ("coordinates_only",): Experiment(examples, PLACE),
         ("environment",): Experiment(examples, PREDICTORS),
     }
-    guessing, fitted = study.prepare(
-        lambda _: validation.rate_guessing(examples).select(F.lit("random").alias("model"), "*"),
-        lambda _: validation.rate(validation.fit_all(experiments), ["model"]),
+    guessing, fitted = side_by_side(
+        spark,
+        lambda: validation.rate_guessing(examples).select(F.lit("random").alias("model"), "*"),
+        lambda: validation.rate(validation.fit_all(experiments), ["model"]),
     )
     return guessing.union(fitted.select(*guessing.columns))
 
@@ -180,8 +187,8 @@ def _protocol_trials(study: Study, explanation: Explanation) -> validation.Trial
 
 
 def _run_protocol(study: Study, *species: str) -> DataFrame:
-    runs = (partial(_protocol_trials, explanation=EXPLANATIONS[name]) for name in species)
-    trials = {key: trial for part in study.prepare(*runs) for key, trial in part.items()}
+    runs = for_each(study.spark, lambda name: _protocol_trials(study, EXPLANATIONS[name]), species)
+    trials = {key: trial for run in runs for key, trial in run.items()}
     ratings = validation.rate(trials, ["scientific_name", "test_name"])
     return ratings.drop("imbalance_ratio", "pr_auc")
 

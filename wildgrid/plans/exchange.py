@@ -40,7 +40,8 @@ def export_site_maps(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Write each requested site's risk map as a GeoTIFF of its own, and list the files."""
     study = Study(spark, data_dir, work_dir)
     layer = F.concat(F.lit("request_"), "request_id")
-    headers, pixels = (rows.withColumn("layer", layer) for rows in study.prepare(map_headers, map_pixels))
+    headers = study.stored(map_headers).withColumn("layer", layer)
+    pixels = study.stored(map_pixels).withColumn("layer", layer)
     blocks = rasters.pack(pixels.withColumnRenamed("probability", "pixels"), ["pixels"], ["layer"])
     return _export(study, "site_maps", blocks, headers)
 
@@ -53,8 +54,8 @@ def export_suitability(
     layer = F.translate(F.lower("scientific_name"), " ", "_").alias("layer")
     blocks = study.stored(suitability).select(layer, *BLOCK_KEY, "pixels")
     frame = vars(study.frame(suitability)).values()
-    headers = [(plain_name(species), *frame, NODATA) for species in PIXEL_SPECIES]
-    return _export(study, "suitability", blocks, small_table(spark, headers, SCHEMAS["raster_layers"]))
+    rows = [(plain_name(species), *frame, NODATA) for species in PIXEL_SPECIES]
+    return _export(study, "suitability", blocks, small_table(spark, rows, SCHEMAS["raster_layers"]))
 
 
 def dissolve_outlines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wildgrid.functions.pixels import NODATA
 from wildgrid.operators import profiling, ranks, rasters
 from wildgrid.operators.occurrences import PLACE, is_species
+from wildgrid.operators.rasters import Grid
 from wildgrid.plans.ecoregions import TRIAL_POINTS, simplified_polygons, tagged, with_ecoregion
 from wildgrid.plans.layers import (
     PREDICTOR_LAYERS,
@@ -21,6 +22,7 @@ from wildgrid.plans.points import projected
 from wildgrid.plans.region import TERRAIN
 from wildgrid.plans.study import Study, stage
 from wildgrid.plans.vegetation import mosaic
+from wildgrid.session import side_by_side
 from wildgrid.sources.scratch import materialise
 from wildgrid.sources.tables import write_folder
 from wildgrid.species import HAWK, HUMMINGBIRD, JAY, PIXEL_SPECIES
@@ -38,26 +40,29 @@ log = logging.getLogger(__name__)
 LABEL_COLUMNS = {"is_hummingbird": HUMMINGBIRD, "is_hawk": HAWK, "is_jay": JAY}
 
 
-def _with_terrain(study: Study, points: DataFrame) -> DataFrame:
-    blocks = rasters.stack(study.once(clipped_terrain.rows), TERRAIN)
-    return rasters.sample(points, *PLACE, (blocks, study.frame(clipped_terrain)))
+def terrain_grids(study: Study) -> list[Grid]:
+    """The clipped terrain, ready for sampling."""
+    return [(rasters.stack(study.rows(clipped_terrain), TERRAIN), study.frame(clipped_terrain))]
 
 
-def _with_predictors(study: Study, points: DataFrame) -> DataFrame:
-    """Vegetation is read from the mosaic on its own grid, which spares it a resampling."""
+def predictor_grids(study: Study) -> list[Grid]:
+    """All five predictors, ready for sampling; vegetation stays on the mosaic's own grid."""
     clipped, ndvi = study.prepare(clipped_layers, mosaic.rows)
-    terrain_grid = {layer: name for layer, name in PREDICTOR_LAYERS.items() if layer != "ndvi"}
-    sampled = rasters.sample(
-        points,
-        *PLACE,
-        (rasters.stack(clipped, terrain_grid), study.frame(clipped_terrain)),
+    on_terrain_grid = {layer: name for layer, name in PREDICTOR_LAYERS.items() if layer != "ndvi"}
+    return [
+        (rasters.stack(clipped, on_terrain_grid), study.frame(clipped_terrain)),
         (ndvi.withColumnRenamed("pixels", "ndvi"), study.frame(mosaic)),
-    )
+    ]
+
+
+def _with_predictors(study: Study, points: DataFrame) -> DataFrame:
+    sampled = rasters.sample(points, *PLACE, predictor_grids(study))
     return sampled.select(*points.columns, *PREDICTORS)
 
 
 @stage("features/matrix")
 def matrix(study: Study) -> DataFrame:
+    """Every tagged point with its five predictors."""
     points, *_ = study.prepare(tagged, *SHARED_LAYERS)
     return _with_predictors(study, points)
 
@@ -73,15 +78,15 @@ def tallied_matrix(study: Study, name: Column, terrain_only: bool = False) -> Da
         rows = study.stored(matrix)
         needed = [*PLACE, "ecoregion", *(TERRAIN.values() if terrain_only else PREDICTORS)]
         if missing := [column for column in needed if column not in rows.columns]:
-            raise ValueError(f"The stored feature matrix lacks {missing}; run feature_matrix again.")
+            raise ValueError(f"The stored feature matrix lacks {missing}; rerun feature_matrix.")
         return rows.groupBy(name, *needed).agg(copies)
-    layers = (clipped_terrain.rows,) if terrain_only else (clipped_layers, mosaic.rows)
-    places, *_ = study.prepare(
-        lambda _: materialise(study.rows(projected).groupBy(name, *PLACE).agg(copies)),
-        simplified_polygons,
-        *layers,
+    places, grids, _ = side_by_side(
+        study.spark,
+        lambda: materialise(study.rows(projected).groupBy(name, *PLACE).agg(copies)),
+        lambda: terrain_grids(study) if terrain_only else predictor_grids(study),
+        lambda: study.once(simplified_polygons),
     )
-    return with_ecoregion(study, (_with_terrain if terrain_only else _with_predictors)(study, places))
+    return with_ecoregion(study, rasters.sample(places, *PLACE, grids))
 
 
 def feature_matrix(
@@ -92,9 +97,8 @@ def feature_matrix(
     A trial samples only 50,000 points and stores them apart, where later jobs do not look.
     """
     study = Study(spark, data_dir, work_dir)
-    points, *_ = study.prepare(tagged, *SHARED_LAYERS)
     if trial:
-        rows = _with_predictors(study, points.limit(TRIAL_POINTS))
+        rows = _with_predictors(study, materialise(study.rows(tagged).limit(TRIAL_POINTS)))
         return write_folder(rows, study.path(f"trial/{matrix.folder}"))
     return study.replace(matrix)
 

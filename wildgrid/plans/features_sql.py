@@ -25,7 +25,8 @@ VERIFY_FEATURE_MATRIX = f"""
                  FROM (SELECT {_PREDICTORS} FROM features)) ON COLUMNS(*))
     UNION ALL
     SELECT 'species', species, count(scientific_name)
-    FROM (SELECT unnest(['Calypte anna', 'Parabuteo unicinctus', 'Aphelocoma wollweberi']) AS species)
+    FROM (SELECT unnest(['Calypte anna', 'Parabuteo unicinctus', 'Aphelocoma wollweberi'])
+              AS species)
     LEFT JOIN features ON scientific_name = species GROUP BY ALL"""
 
 CLEAN_TRAINING_ROWS = f"""

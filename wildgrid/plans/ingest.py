@@ -35,20 +35,25 @@ ALL_SOURCES = "all"
 
 @stage("interim/occurrence_reports")
 def cleaned_reports(study: Study) -> DataFrame:
+    """The typed occurrence reports that are fit for modelling."""
     return occurrences.clean_reports(study.table("occurrence_reports"))
 
 
 @stage("interim/checklists")
 def zero_filled(study: Study) -> DataFrame:
+    """Every checklist with its sightings, or with a zero count."""
     return occurrences.zero_fill(study.table("checklists"), study.table("sightings"))
 
 
 @stage("occurrences/combined")
 def combined(study: Study) -> DataFrame:
+    """The records of both feeds in one schema."""
     reports = study.rows(cleaned_reports)
     if study.has(zero_filled):
         return occurrences.merge_feeds(study.stored(zero_filled), reports)
-    return occurrences.records_of_feeds(study.table("checklists"), study.table("sightings"), reports)
+    return occurrences.records_of_feeds(
+        study.table("checklists"), study.table("sightings"), reports
+    )
 
 
 def occurrence_ingest(spark: SparkSession, reports_pattern: str, output_dir: str) -> DataFrame:
@@ -115,7 +120,9 @@ def occurrence_reject_audit(
     return judged.groupBy("outcome", name).agg(F.count("*").alias("row_count"))
 
 
-def _under_check(spark: SparkSession, data_dir: str, work_dir: str | None, step: Stage) -> DataFrame:
+def _under_check(
+    spark: SparkSession, data_dir: str, work_dir: str | None, step: Stage
+) -> DataFrame:
     """A study's stored table. If it is missing, that is the finding, and it is not built instead.
 
     Without a study to check, the table is written to a scratch folder first.

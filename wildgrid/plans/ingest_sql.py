@@ -88,8 +88,8 @@ TARGET_SPECIES_TABLE = f"""
 SPECIES_ZERO_FILL = f"""
     SELECT c.sampling_event_identifier, t.scientific_name, c.locality_id, c.observation_date,
            CAST(count(observation_id) > 0 AS INTEGER) AS detected,
-           CAST(if(count(observation_id) = 0, 0, sum({bird_count("s.observation_count")})) AS BIGINT)
-               AS observation_count
+           CAST(if(count(observation_id) = 0, 0, sum({bird_count("s.observation_count")}))
+                AS BIGINT) AS observation_count
     FROM (SELECT DISTINCT * FROM checklists WHERE all_species_reported = '1') c
     JOIN ({TARGETS}) t ON true
     LEFT JOIN (SELECT DISTINCT * FROM sightings) s

@@ -39,12 +39,14 @@ QUANTILE_ACCURACY = 5000
 
 @stage("aligned_stack/terrain", grid="elevation", partition_by=("layer",))
 def clipped_terrain(study: Study) -> DataFrame:
+    """Every terrain layer that is not a clipped copy already, cut to the study region."""
     unclipped = study.table("terrain_blocks").where(~F.col("layer").startswith(CLIPPED_PREFIX))
     return study.once(cutline).clip(unclipped)
 
 
 @stage("rasters/distance_to_water", grid="elevation")
 def water_distance(study: Study) -> DataFrame:
+    """The metres to the nearest stream, on the blocks of the elevation layer."""
     frame = study.frame("elevation")
     marked = water.burn_lines(study.table("flowlines"), frame)
     return water.distance_raster(marked, elevation_extent(study), frame)
@@ -97,7 +99,9 @@ def write_region(study: Study) -> None:
 
 def clip_raster_stack(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the terrain layers cut to the study region, with -9999 as their only nodata value."""
-    _, blocks = Study(spark, data_dir, work_dir).prepare(write_region, clipped_terrain.replace)
+    study = Study(spark, data_dir, work_dir)
+    write_region(study)
+    blocks = study.replace(clipped_terrain)
     return rasters.pixel_rows(blocks, "pixel_value", ["layer"])
 
 
@@ -115,7 +119,7 @@ def distance_to_water(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def predictor_stack(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """List every pixel of the study region with its five predictors, and whether it has them all."""
+    """List every pixel of the study region with its five predictors, and whether it has all."""
     return predictor_pixels(Study(spark, data_dir, work_dir))
 
 

@@ -23,7 +23,8 @@ def _clipped(pixels: str) -> str:
             SELECT *, {in_meters("vertex.lon", "vertex.lat")} FROM ({vertices_of(_STATE_PIECES)})),
         centred AS MATERIALIZED ({with_centres(pixels, TERRAIN_HEADER)}),
         covered AS (
-            SELECT DISTINCT x, y, true AS inside FROM ({containment("FROM centred", "FROM outline")}))
+            SELECT DISTINCT x, y, true AS inside
+            FROM ({containment("FROM centred", "FROM outline")}))
         SELECT layer, pixel_col, pixel_row, coalesce(if(inside, v, NULL), -9999) AS pixel_value
         FROM centred LEFT JOIN covered USING (x, y),
              (SELECT min(x) AS west, max(x) AS east, min(y) AS south, max(y) AS north FROM outline)
@@ -59,8 +60,8 @@ DISTANCE_TO_WATER = f"""
             USING (block_col, block_row)
         WHERE gap <= best + 22)
     SELECT pixel_col, pixel_row,
-           coalesce(min(res * sqrt(pow(wet_col - pixel_col, 2) + pow(wet_row - pixel_row, 2))), -9999)
-               AS distance_to_water_m
+           coalesce(min(res * sqrt(pow(wet_col - pixel_col, 2) + pow(wet_row - pixel_row, 2))),
+                    -9999) AS distance_to_water_m
     FROM (SELECT *, {PIXEL_POSITIONS} FROM blocks) LEFT JOIN near USING (block_col, block_row),
          ({TERRAIN_HEADER})
     GROUP BY 1, 2"""
@@ -101,8 +102,8 @@ SOURCE_PIXELS = f"""
     UNION ALL SELECT 'ndvi', pixel_col, pixel_row, nullif(ndvi, -9999) FROM ({NDVI_MOSAIC})"""
 
 RASTER_VALUE_STATS = f"""
-    SELECT layer, count(pixel_col) AS pixel_count, count(v) AS valid_count, count(v) > 0 AS has_data,
-           min(v) AS min_value, max(v) AS max_value, avg(v) AS mean_value,
+    SELECT layer, count(pixel_col) AS pixel_count, count(v) AS valid_count,
+           count(v) > 0 AS has_data, min(v) AS min_value, max(v) AS max_value, avg(v) AS mean_value,
            min(x0 + pixel_col * res) FILTER (v IS NOT NULL) AS min_x,
            min(y0 - (pixel_row + 1) * res) FILTER (v IS NOT NULL) AS min_y,
            max(x0 + (pixel_col + 1) * res) FILTER (v IS NOT NULL) AS max_x,

@@ -56,6 +56,7 @@ def _cell_records(study: Study) -> DataFrame:
 
 @stage("macro_grid/features")
 def cell_features(study: Study) -> DataFrame:
+    """Each covered cell's landscape statistics and cuckoo presence."""
     net = fishnet(study)
     clipped, ndvi, records = study.prepare(clipped_layers, mosaic.rows, _cell_records)
     statistics = net.zonal_statistics(clipped, study.frame(clipped_terrain)).union(
@@ -77,6 +78,7 @@ def cell_features(study: Study) -> DataFrame:
 
 @stage("training/cell_examples")
 def cell_examples(study: Study) -> DataFrame:
+    """The cells with their centres, split for training."""
     cells = fishnet(study).with_geometry(study.stored(cell_features))
     tally = cells.select(
         F.lit(CUCKOO).alias("target_name"),
@@ -89,11 +91,12 @@ def cell_examples(study: Study) -> DataFrame:
     return validation.hold_out(tally, ["grid_id"], F.col("presence"))
 
 
-CELL_MODEL = ModelFamily("macro_grid", cell_examples, (*CELL_PREDICTORS,), (CUCKOO,))
+CELL_MODEL = ModelFamily("macro_grid", cell_examples, tuple(CELL_PREDICTORS), (CUCKOO,))
 
 
 @stage("macro_grid/suitability")
 def scored_cells(study: Study) -> DataFrame:
+    """Each covered cell's bounds and probability of presence."""
     probability = CELL_MODEL.models(study)[CUCKOO].probability()
     cells = fishnet(study).with_geometry(study.stored(cell_features))
     return cells.select("grid_id", "target_presence", *BOUNDS, probability.alias("hsi_probability"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wildgrid.models.boosting import PRESENCE_BOOSTING, Boosting, PresenceModel, fit_presence_model
 from wildgrid.models.validation import Trial, Trials
 from wildgrid.plans.study import Stage, Study
-from wildgrid.session import concurrently
+from wildgrid.session import for_each
 from wildgrid.species import plain_name
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,8 @@ class ModelFamily:
 
     def models(self, study: Study) -> dict[str, PresenceModel]:
         """The saved models by species; only those never saved completely are fitted."""
-        saved = {name: PresenceModel.load(study.spark, self.path(study, name)) for name in self.species}
+        paths = {name: self.path(study, name) for name in self.species}
+        saved = {name: PresenceModel.load(study.spark, path) for name, path in paths.items()}
         if missing := [name for name, model in saved.items() if model is None]:
             self._fit(study, missing, PRESENCE_BOOSTING)
             return self.models(study)
@@ -69,4 +70,4 @@ class ModelFamily:
                 ", ".join(f"{predictor} {share:.3f}" for predictor, share in ranking),
             )
 
-        concurrently(study.spark, fit, species)
+        for_each(study.spark, fit, species)

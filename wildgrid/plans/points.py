@@ -24,6 +24,7 @@ SKETCH_BITS = 14
 
 @stage("occurrences/points")
 def projected(study: Study) -> DataFrame:
+    """The combined records with their positions in metres."""
     if study.has(combined) or study.has(zero_filled):
         return occurrences.with_meters(study.rows(combined)).select(*POINT_COLUMNS)
     feeds = study.table("checklists"), study.table("sightings"), study.rows(cleaned_reports)
@@ -32,6 +33,7 @@ def projected(study: Study) -> DataFrame:
 
 @stage("occurrences/grid_150m")
 def grid_summary(study: Study) -> DataFrame:
+    """Records and birds per 150 m cell and name, from the combined records as they are now."""
     return occurrences.summarise_grid(projected.build(study))
 
 

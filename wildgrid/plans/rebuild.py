@@ -9,6 +9,7 @@ from wildgrid.models import validation
 from wildgrid.plans import (
     ecoregions,
     features,
+    impacts,
     ingest,
     layers,
     macro_grid,
@@ -25,11 +26,13 @@ __all__ = ["full_rebuild"]
 
 @stage("reports/continuous_models")
 def continuous_ratings(study: Study) -> DataFrame:
+    """How the pixel models, trained if they are not saved yet, rank their held-out records."""
     return validation.rate(training.CONTINUOUS.trials(study), training.BY_SPECIES)
 
 
 @stage("reports/macro_grid_model")
 def cell_rating(study: Study) -> DataFrame:
+    """How the cell model, trained if it is not saved yet, ranks its held-out cells."""
     return macro_grid.rate_cell_model(macro_grid.CELL_MODEL.trials(study))
 
 
@@ -51,7 +54,7 @@ PHASES: tuple[dict[str, Stage], ...] = (
         "suitability_rasters": suitability.suitability,
         "macro_grid_suitability": macro_grid.scored_cells,
     },
-    {"habitat_impact_report": routes.impact_report},
+    {"habitat_impact_report": impacts.impact_report},
 )
 
 MAP_LAYERS = (
@@ -76,7 +79,8 @@ def full_rebuild(
     """Run every stage from the raw inputs to the impact report, and count what each one stored.
 
     Finished stages in ``work_dir`` are kept and half-written ones redone, so new inputs call for a
-    new folder. With ``feeds_dir``, the bird records are read from their publishers' text files.
+    new folder. Scoring refuses stored layers whose frames differ. With ``feeds_dir``, the bird
+    records are read from their publishers' text files.
     """
     study = Study(spark, data_dir, work_dir, feeds_dir)
     for phase in PHASES:

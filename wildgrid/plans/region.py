@@ -7,6 +7,7 @@ from wildgrid.functions.pixels import BLOCK_KEY, Frame
 from wildgrid.functions.projection import project_vertices
 from wildgrid.operators import polygons, rasters
 from wildgrid.plans.study import Study
+from wildgrid.session import side_by_side
 
 # The FIPS codes of Arizona and New Mexico.
 STUDY_STATES = ("04", "35")
@@ -42,9 +43,10 @@ def terrain_frame(study: Study) -> Frame:
 def cutline(study: Study) -> rasters.Cutline:
     """The study region, prepared for clipping layers on the terrain grid."""
     pieces, frame = region_polygons(study), terrain_frame(study)
-    zones, box = study.prepare(
-        lambda _: polygons.index_zones(pieces, ["statefp"], polygons.block_lattice(frame)),
-        lambda _: rasters.bounding_box(pieces),
+    zones, box = side_by_side(
+        study.spark,
+        lambda: polygons.index_zones(pieces, ["statefp"], polygons.block_lattice(frame)),
+        lambda: rasters.bounding_box(pieces),
     )
     return rasters.Cutline(frame, zones, box)
 

@@ -1,33 +1,26 @@
-"""Proposed power lines: their corridors, what lies in them, and the habitat they would take."""
+"""Proposed power lines: their corridors, and the ground and records that lie in them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import NODATA, valid_or_null
 from wildgrid.functions.sql import assign
-from wildgrid.functions.units import PIXEL_AREA_M2, acres, pixel_acres
-from wildgrid.operators import corridors, occurrences, ranks, rasters
-from wildgrid.operators.fishnet import Fishnet
+from wildgrid.functions.units import acres, pixel_acres
+from wildgrid.operators import corridors, occurrences, rasters
 from wildgrid.operators.occurrences import PLACE
-from wildgrid.plans.layers import PREDICTORS, SHARED_LAYERS, has_all_predictors, predictor_blocks
-from wildgrid.plans.macro_grid import fishnet, scored_cells
+from wildgrid.plans.layers import PREDICTORS, has_all_predictors, predictor_blocks
+from wildgrid.plans.macro_grid import fishnet
 from wildgrid.plans.points import projected
 from wildgrid.plans.study import Study, stage
-from wildgrid.plans.suitability import HIGH_SUITABILITY, suitability
 from wildgrid.plans.vegetation import DENSE_NDVI, mosaic
 from wildgrid.sources.maps import write_map_layer
-from wildgrid.sources.tables import SCHEMAS, MissingDataError, write_folder
-from wildgrid.species import COMMON_NAMES, CUCKOO
 
 __all__ = [
-    "assess_routes",
     "corridor_cell_overlay",
     "corridor_landscape_summary",
     "corridor_pixels",
     "corridor_sightings",
     "corridor_threshold_acres",
-    "habitat_impact_report",
-    "route_alternative_ranking",
     "route_corridors",
 ]
 
@@ -38,53 +31,10 @@ def _lines(study: Study) -> DataFrame:
 
 @stage("routes/corridors")
 def corridor_layer(study: Study) -> DataFrame:
+    """The routes with their lines, measures and footprints."""
     return corridors.build_corridors(_lines(study))
 
 
-@stage("routes/impact_report")
-def impact_report(study: Study) -> DataFrame:
-    study.keep(*SHARED_LAYERS)
-    study.prepare(suitability, scored_cells, corridor_layer)
-    return _impacts(study, study.stored(corridor_layer))
-
-
-def _overlay(lines: DataFrame, net: Fishnet) -> DataFrame:
-    overlaps = net.with_grid_id(corridors.cell_areas(lines, net.lattice))
-    return overlaps.select("route_id", "grid_id", "area_m2")
-
-
-def _impacts(study: Study, lines: DataFrame) -> DataFrame:
-    """Four rows per route: the stored habitat of each target species inside its corridor."""
-    frame, hsi = study.frame(suitability), F.col("hsi")
-    pixels = corridors.pixels_in_corridors(
-        lines, study.stored(suitability), frame, ["pixels"], ["scientific_name"]
-    ).selectExpr("route_id", "scientific_name", "pixels AS hsi", f"{PIXEL_AREA_M2} AS area")
-    cells = (
-        _overlay(lines, Fishnet.over(frame))
-        .join(study.stored(scored_cells), "grid_id")
-        .select("route_id", F.lit(CUCKOO), "hsi_probability", "area_m2")
-    )
-    is_high = hsi > HIGH_SUITABILITY
-    found = (
-        pixels.union(cells)
-        .where(hsi != NODATA)
-        .groupBy("route_id", "scientific_name")
-        .agg(
-            F.count("*").alias("assessed_count"),
-            F.count_if(is_high).alias("high_risk_count"),
-            F.round(acres(F.sum(F.when(is_high, F.col("area")))), 2).alias("high_risk_acres"),
-        )
-    )
-    species = F.explode(F.lit(list(COMMON_NAMES))).alias("scientific_name")
-    return (
-        lines.select("route_id", species, "project_name")
-        .join(found, ["route_id", "scientific_name"], "left")
-        .fillna(0)
-        .withColumn("scientific_name", occurrences.common_name(F.col("scientific_name")))
-        .withColumnRenamed("scientific_name", "species")
-    )
-
-
 def write_corridor_map(study: Study) -> None:
     """Store the corridors' footprints with their attributes, for GIS tools."""
     properties = ["route_id", "project_name", "voltage_kv", "length_m", "area_m2"]
@@ -105,7 +55,9 @@ def corridor_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     frame = study.frame("elevation")
     pixels = rasters.unpack_masked(corridors.block_masks(_lines(study), frame), [], ["route_id"])
-    return assign(pixels, x_meters=frame.centre_x("pixel_col"), y_meters=frame.centre_y("pixel_row"))
+    return assign(
+        pixels, x_meters=frame.centre_x("pixel_col"), y_meters=frame.centre_y("pixel_row")
+    )
 
 
 def corridor_threshold_acres(
@@ -118,7 +70,10 @@ def corridor_threshold_acres(
         corridors.pixels_in_corridors(lines, study.rows(mosaic), study.frame(mosaic), ["pixels"])
         .where(ndvi != NODATA)
         .groupBy("route_id")
-        .agg(F.count("*").alias("assessed_pixels"), F.count_if(ndvi > DENSE_NDVI).alias("high_pixels"))
+        .agg(
+            F.count("*").alias("assessed_pixels"),
+            F.count_if(ndvi > DENSE_NDVI).alias("high_pixels"),
+        )
     )
     return (
         lines.select("route_id")
@@ -131,7 +86,9 @@ def corridor_threshold_acres(
 def corridor_cell_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each 5 km cell each route's corridor covers."""
     study = Study(spark, data_dir)
-    return _overlay(_lines(study), fishnet(study)).withColumn("acres", acres(F.col("area_m2")))
+    net = fishnet(study)
+    overlaps = net.with_grid_id(corridors.cell_areas(_lines(study), net.lattice))
+    return overlaps.select("route_id", "grid_id", "area_m2", acres(F.col("area_m2")).alias("acres"))
 
 
 def corridor_sightings(
@@ -167,48 +124,3 @@ def corridor_landscape_summary(
     )
     every_route = lines.select("route_id").join(summary, "route_id", "left")
     return every_route.fillna(0, ["pixel_count", "valid_count"])
-
-
-def habitat_impact_report(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Store the acres of high-risk habitat of each target species in each route's corridor."""
-    return Study(spark, data_dir, work_dir).replace(impact_report)
-
-
-def assess_routes(spark: SparkSession, routes_path: str, work_dir: str, output_dir: str) -> DataFrame:
-    """Store the impact report of new routes, using a finished study's maps without retraining."""
-    study = Study(spark, work_dir, work_dir)
-    if not (study.has(suitability) and study.has(scored_cells)):
-        raise MissingDataError(f"{work_dir} holds no habitat maps; run full_rebuild first.")
-    routes = spark.read.schema(SCHEMAS["proposed_routes"]).parquet(routes_path)
-    return write_folder(_impacts(study, corridors.route_lines(routes)), output_dir)
-
-
-def route_alternative_ranking(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Rank each project's alternative routes, the one with the least high-risk habitat first."""
-    study = Study(spark, data_dir, work_dir)
-    is_raster = F.col("species") != COMMON_NAMES[CUCKOO]
-    totals = (
-        study.rows(impact_report)
-        .where(F.col("project_name").isNotNull())
-        .groupBy("route_id", "project_name")
-        .agg(
-            F.max(F.when(is_raster, F.col("assessed_count"))).alias("assessed_pixels"),
-            F.round(F.sum("high_risk_acres"), 2).alias("total_high_risk_acres"),
-        )
-        .join(study.stored(corridor_layer).select("route_id", "length_m"), "route_id")
-        .withColumn("routes", F.lit(1))
-    )
-    order = ["total_high_risk_acres", "route_id"]
-    return ranks.running_totals(totals, ["project_name"], order, ["routes"]).select(
-        "route_id",
-        "project_name",
-        "length_m",
-        F.col("routes_total").alias("alternative_count"),
-        "assessed_pixels",
-        "total_high_risk_acres",
-        F.col("routes_through").cast("int").alias("impact_rank"),
-    )

@@ -34,7 +34,8 @@ CORRIDOR_PIXELS = _corridor_pixels(TERRAIN_HEADER)
 
 CORRIDOR_THRESHOLD_ACRES = f"""
     SELECT route_id, count(nullif(ndvi, -9999)) AS assessed_pixels,
-           count(*) FILTER (ndvi > 7e-1) AS high_pixels, high_pixels * 900 * 2.47105e-4 AS high_acres
+           count(*) FILTER (ndvi > 0.70e0) AS high_pixels,
+           high_pixels * 900 * 0.000247105e0 AS high_acres
     FROM ({_DRAWN_ROUTES}) LEFT JOIN ({_corridor_pixels(VEGETATION_HEADER)}) USING (route_id)
     LEFT JOIN ({NDVI_MOSAIC}) USING (pixel_col, pixel_row) GROUP BY 1"""
 

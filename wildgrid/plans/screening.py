@@ -29,11 +29,15 @@ SAMPLE_SIZE = 20_000
 ENVELOPE_PARTS = 20
 
 
+def _labelled(study: Study, species: str) -> DataFrame:
+    return study.rows(combined).withColumn("presence", is_species(species))
+
+
 def stratified_split(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, species: str = HUMMINGBIRD
 ) -> DataFrame:
     """Mark exactly a fifth of a species' records, and of all others, as a repeatable test set."""
-    rows = Study(spark, data_dir, work_dir).rows(combined).withColumn("presence", is_species(species))
+    rows = _labelled(Study(spark, data_dir, work_dir), species)
     return sampling.as_split(sampling.draw_rows(rows, F.col("presence"), sampling.A_FIFTH_OF_EACH))
 
 
@@ -41,7 +45,7 @@ def stratified_sample(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, species: str = JAY
 ) -> DataFrame:
     """Draw 20,000 records, repeatably, in which a species has the same share as in all records."""
-    rows = Study(spark, data_dir, work_dir).rows(combined).withColumn("presence", is_species(species))
+    rows = _labelled(Study(spark, data_dir, work_dir), species)
     quotas = sampling.keeping_shares(lambda _: SAMPLE_SIZE)
     return sampling.draw_rows(rows, F.col("presence"), quotas).where("drawn").drop("drawn")
 
@@ -78,7 +82,7 @@ def _places_with_terrain(study: Study, *layers: str) -> DataFrame:
     counts = (F.sum(is_species(name)).alias(plain_name(name)) for name in TARGET_SPECIES)
     places = study.rows(projected).groupBy(*PLACE).agg(F.count("*").alias("records"), *counts)
     terrain = rasters.stack(study.table("terrain_blocks"), dict(zip(layers, layers)))
-    sampled = rasters.sample(materialise(places), *PLACE, (terrain, terrain_frame(study)))
+    sampled = rasters.sample(materialise(places), *PLACE, [(terrain, terrain_frame(study))])
     return assign(sampled, **{layer: valid_or_null(layer) for layer in layers})
 
 
@@ -92,10 +96,11 @@ def _predictor_quality(study: Study) -> DataFrame:
     predictors, counts = [*PLACE, *TERRAIN], [*map(plain_name, TARGET_SPECIES)]
     places = _places_with_terrain(study, *TERRAIN)
     scored = places.unpivot(["records", *counts], predictors, "predictor", "score").dropna()
+    quality = metrics.ranking_quality(scored, ["predictor"], counts)
     return (
         _targets(study.spark)
         .withColumn("predictor", F.explode(F.lit(predictors)))
-        .join(metrics.ranking_quality(scored, ["predictor"], counts), ["label", "predictor"], "left")
+        .join(quality, ["label", "predictor"], "left")
         .fillna(0, ["presences", "absences"])
     )
 
@@ -110,7 +115,7 @@ def predictor_roc_auc(spark: SparkSession, data_dir: str, work_dir: str | None =
 def predictor_average_precision(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Rate single predictors by average precision, next to the prevalence that chance would give."""
+    """Rate single predictors by average precision, next to the prevalence that chance gives."""
     prevalence = F.try_divide("presences", F.col("presences") + F.col("absences"))
     return _predictor_quality(Study(spark, data_dir, work_dir)).select(
         "scientific_name", "predictor", prevalence.alias("prevalence"), "average_precision"

@@ -88,11 +88,13 @@ def risk_acreage(study: Study, requests: DataFrame) -> DataFrame:
 
 @stage("site_maps/headers")
 def map_headers(study: Study) -> DataFrame:
+    """The origin, size and nodata value of each request's map."""
     return sites.map_headers(_requests(study))
 
 
 @stage("site_maps/pixels")
 def map_pixels(study: Study) -> DataFrame:
+    """The pixels of each request's map."""
     return _risk_pixels(study, _requests(study)).selectExpr(
         "request_id", *PIXEL_KEY, "in_radius", "if(in_radius, risk, double('NaN')) AS probability"
     )
@@ -107,7 +109,7 @@ def site_terrain_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_band_acres(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Split the ground around every requested site into acres of dense, moderate and thin growth."""
+    """Split the ground around each requested site into acres of dense, medium and thin growth."""
     study = Study(spark, data_dir, work_dir)
 
     def answer(circles: DataFrame) -> DataFrame:
@@ -122,8 +124,9 @@ def site_risk_map(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
     Each request has its own header and pixels; they share two tables rather than a file apiece.
     """
-    _, pixels = Study(spark, data_dir, work_dir).prepare(map_headers.replace, map_pixels.replace)
-    return pixels
+    study = Study(spark, data_dir, work_dir)
+    study.replace(map_headers)
+    return study.replace(map_pixels)
 
 
 def site_risk_acreage(

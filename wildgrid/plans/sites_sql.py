@@ -31,13 +31,13 @@ SITE_TERRAIN_GRID = f"""
     LEFT JOIN ({TERRAIN_PIXELS}) t ON {lies_in_pixel("t", "h")} GROUP BY ALL"""
 
 SITE_BAND_ACRES = f"""
-    SELECT request_id, count(*) AS total_pixels, count(*) FILTER (ndvi >= 7e-1) AS high_pixels,
-           count(*) FILTER (ndvi >= 3e-1 AND ndvi < 7e-1) AS moderate_pixels,
-           count(*) FILTER (ndvi < 3e-1) AS low_pixels, count(*) - count(ndvi) AS unrated_pixels,
-           round_even(total_pixels * 2.22394e-1, 0)::BIGINT AS total_acres,
-           round_even(high_pixels * 2.22394e-1, 0)::BIGINT AS high_acres,
-           round_even(moderate_pixels * 2.22394e-1, 0)::BIGINT AS moderate_acres,
-           round_even(low_pixels * 2.22394e-1, 0)::BIGINT AS low_acres
+    SELECT request_id, count(*) AS total_pixels, count(*) FILTER (ndvi >= 0.70e0) AS high_pixels,
+           count(*) FILTER (ndvi >= 0.30e0 AND ndvi < 0.70e0) AS moderate_pixels,
+           count(*) FILTER (ndvi < 0.30e0) AS low_pixels, count(*) - count(ndvi) AS unrated_pixels,
+           round_even(total_pixels * 0.222394e0, 0)::BIGINT AS total_acres,
+           round_even(high_pixels * 0.222394e0, 0)::BIGINT AS high_acres,
+           round_even(moderate_pixels * 0.222394e0, 0)::BIGINT AS moderate_acres,
+           round_even(low_pixels * 0.222394e0, 0)::BIGINT AS low_acres
     FROM ({_GRID_POINTS}) JOIN ({VEGETATION_HEADER}) h ON true
     LEFT JOIN (FROM ({NDVI_MOSAIC}) WHERE ndvi != -9999) m ON {lies_in_pixel("m", "h")}
     WHERE in_radius GROUP BY 1"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import BLOCK_SIDE, NODATA, Frame
-from wildgrid.session import concurrently
+from wildgrid.session import for_each
 from wildgrid.sources import feeds, tables
 from wildgrid.sources.scratch import scratch_folder
 
@@ -38,10 +38,6 @@ class Stage:
         """``study.rows(self)``, in the form that ``Study.prepare`` takes."""
         return study.rows(self)
 
-    def replace(self, study: "Study") -> DataFrame:
-        """``study.replace(self)``, in the form that ``Study.prepare`` takes."""
-        return study.replace(self)
-
 
 def stage(
     folder: str, grid: str | None = None, partition_by: tuple[str, ...] = ()
@@ -53,14 +49,15 @@ def stage(
 class Study:
     """One job's view of a study's folders.
 
-    With ``feeds_dir``, the occurrence feeds are read from the text files in that folder rather
-    than from their tables.
+    A stage is either read from ``work_dir`` or derived from the tables in ``data_dir``; without the
+    latter, only stored stages are available. With ``feeds_dir``, the bird feeds are read from the
+    text files in that folder rather than from their tables.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        data_dir: str,
+        data_dir: str | None,
         work_dir: str | None = None,
         feeds_dir: str | None = None,
     ):
@@ -80,6 +77,8 @@ class Study:
         """A source table."""
         if self.feeds_dir and name in feeds.FEED_HEADERS:
             return feeds.read_feed(self.spark, feeds.feed_pattern(self.feeds_dir, name), name)
+        if self.data_dir is None:
+            raise tables.MissingDataError(f"{self.work_dir} lacks a stage; run full_rebuild first.")
         return tables.read_table(self.spark, self.data_dir, name)
 
     def frame(self, layer: str | Stage) -> Frame:
@@ -97,7 +96,7 @@ class Study:
         return tables.read_manifest(self.spark, self.path(stage.folder)) is not None
 
     def keep(self, *stages: Stage) -> None:
-        """Store these stages when their rows are first asked for, as several steps will read them."""
+        """Have these stages stored when first asked for, because several steps will read them."""
         self._kept.update(stages)
 
     def rows(self, stage: Stage) -> DataFrame:
@@ -135,7 +134,7 @@ class Study:
 
     def prepare(self, *needs: Stage | Callable[["Study"], Any]) -> list[Any]:
         """Get stored stages and shared values side by side, to keep the cluster busy."""
-        return concurrently(
+        return for_each(
             self.spark,
             lambda need: self.stored(need) if isinstance(need, Stage) else self.once(need),
             needs,

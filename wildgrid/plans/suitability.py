@@ -12,6 +12,7 @@ from wildgrid.plans.ecoregions import named_polygons
 from wildgrid.plans.layers import SHARED_LAYERS, predictor_blocks
 from wildgrid.plans.study import Study, stage
 from wildgrid.plans.training import CONTINUOUS
+from wildgrid.session import side_by_side
 
 __all__ = ["suitability_rasters", "suitable_acres_by_ecoregion"]
 
@@ -21,6 +22,7 @@ HIGH_SUITABILITY = 0.70
 
 @stage("rasters/suitability", grid="elevation", partition_by=("scientific_name",))
 def suitability(study: Study) -> DataFrame:
+    """Each species' probability of presence on the blocks of the predictor stack."""
     study.keep(*SHARED_LAYERS)
     models, blocks = study.prepare(CONTINUOUS.models, predictor_blocks)
     scores = (
@@ -47,8 +49,10 @@ def suitable_acres_by_ecoregion(
     study = Study(spark, data_dir, work_dir)
     frame = study.frame(suitability)
     lattice = polygons.block_lattice(frame)
-    blocks, zones = study.prepare(
-        suitability, lambda _: polygons.index_zones(named_polygons(study), ["ecoregion"], lattice)
+    blocks, zones = side_by_side(
+        spark,
+        lambda: study.stored(suitability),
+        lambda: polygons.index_zones(named_polygons(study), ["ecoregion"], lattice),
     )
     in_none = assign(zones.mask_any(blocks, frame), mask="transform(mask, word -> ~word)")
     masked = zones.mask_each(blocks, frame).unionByName(in_none, allowMissingColumns=True)

@@ -47,19 +47,25 @@ def _name_among(*species: str) -> Column:
 
 @stage("training/habitat_examples")
 def habitat_examples(study: Study) -> DataFrame:
+    """The records that have all predictors, labelled and split for each pixel species."""
     tally = tallied_matrix(study, _name_among(*PIXEL_SPECIES))
     return validation.species_examples(tally.where(has_all_predictors()), PIXEL_SPECIES)
 
 
 @stage("training/terrain_examples")
 def terrain_examples(study: Study) -> DataFrame:
+    """All records, gaps included, labelled and split for the hummingbird."""
     tally = tallied_matrix(study, _name_among(HUMMINGBIRD), terrain_only=True)
     return validation.species_examples(tally, [HUMMINGBIRD])
 
 
-CONTINUOUS = ModelFamily("continuous", habitat_examples, (*PREDICTORS,), PIXEL_SPECIES)
-WITH_ECOREGION = ModelFamily("ecoregion", habitat_examples, (*PREDICTORS, "ecoregion"), PIXEL_SPECIES)
-TERRAIN_ONLY = ModelFamily("terrain", terrain_examples, (*TERRAIN.values(), "ecoregion"), (HUMMINGBIRD,))
+CONTINUOUS = ModelFamily("continuous", habitat_examples, tuple(PREDICTORS), PIXEL_SPECIES)
+WITH_ECOREGION = ModelFamily(
+    "ecoregion", habitat_examples, (*PREDICTORS, "ecoregion"), PIXEL_SPECIES
+)
+TERRAIN_ONLY = ModelFamily(
+    "terrain", terrain_examples, (*TERRAIN.values(), "ecoregion"), (HUMMINGBIRD,)
+)
 
 
 def train_continuous_models(
@@ -154,7 +160,7 @@ def sample_valid_pixels(
 
 
 def rate_ndvi_regressor(sample: DataFrame, size: boosting.Boosting) -> DataFrame:
-    """Fit NDVI on a split pixel sample: one row per predictor with its importance and the errors."""
+    """Fit NDVI on a split pixel sample: each predictor's importance, and the held-out errors."""
     train, test = (sample.where(F.col("split") == side) for side in ("train", "test"))
     model = boosting.fit_regressor(train, NDVI_PREDICTORS, "ndvi", size)
     if model is None:

@@ -24,17 +24,20 @@ DENSE_NDVI = 0.70
 
 @stage("rasters/ndvi_composite", grid="ndvi")
 def composite(study: Study) -> DataFrame:
+    """The season's median NDVI and the number of clear views behind it."""
     observed = vegetation.observations(study.table("scene_blocks"))
     return vegetation.composite(observed, study.frame("ndvi"), region_degrees(study))
 
 
 @stage("rasters/ndvi_mosaic", grid="ndvi")
 def mosaic(study: Study) -> DataFrame:
+    """The exported vegetation tiles as one layer."""
     return vegetation.mosaic(study.table("ndvi_blocks"))
 
 
 @stage("aligned_stack/ndvi", grid="elevation")
 def resampled(study: Study) -> DataFrame:
+    """The mosaic on the blocks of the elevation layer."""
     return vegetation.resample(
         study.rows(mosaic), study.frame(mosaic), elevation_extent(study), study.frame("elevation")
     )

@@ -11,9 +11,10 @@ from wildgrid.plans.common_sql import (
 )
 
 _SCENE_PIXELS = f"""
-    SELECT *, CASE WHEN qa & 24 = 0 AND red >= 0 AND nir >= 0 THEN (nir - red) / (nir + red) END AS v
+    SELECT *, if(qa & 24 = 0 AND red >= 0 AND nir >= 0, (nir - red) / (nir + red), NULL) AS v
     FROM (SELECT scene_id, acquired_at, {PIXEL_POSITIONS}, unnest(qa_pixel) AS qa,
-                 unnest(sr_b4) * 2.75e-5 - 2e-1 AS red, unnest(sr_b5) * 2.75e-5 - 2e-1 AS nir
+                 unnest(sr_b4) * 0.0000275e0 - 0.2e0 AS red,
+                 unnest(sr_b5) * 0.0000275e0 - 0.2e0 AS nir
           FROM (SELECT DISTINCT * FROM scene_blocks))"""
 
 SCENE_CLOUD_SUMMARY = f"""
@@ -39,7 +40,8 @@ NDVI_COMPOSITE = f"""
     WHERE longitude BETWEEN west AND east AND latitude BETWEEN south AND north"""
 
 NDVI_MOSAIC = f"""
-    SELECT pixel_col, pixel_row, coalesce(arg_max(v, tile_name) FILTER (v IS NOT NULL), -9999) AS ndvi
+    SELECT pixel_col, pixel_row,
+           coalesce(arg_max(v, tile_name) FILTER (v IS NOT NULL), -9999) AS ndvi
     FROM ({pixels_of("ndvi_blocks", "tile_name")}) GROUP BY 1, 2"""
 
 NDVI_RESAMPLE = f"""
@@ -53,8 +55,8 @@ NDVI_RESAMPLE = f"""
                      floor(down) + unnest([0, 0, 1, 1]) AS near_row
               FROM positions))
     SELECT c.pixel_col, c.pixel_row,
-           coalesce(sum(weight * m.ndvi) / nullif(sum(weight) FILTER (m.ndvi IS NOT NULL), 0), -9999)
-               AS ndvi
+           coalesce(sum(weight * m.ndvi) / nullif(sum(weight) FILTER (m.ndvi IS NOT NULL), 0),
+                    -9999) AS ndvi
     FROM corners c LEFT JOIN (SELECT * FROM ({NDVI_MOSAIC}) WHERE ndvi != -9999) m
         ON m.pixel_col = near_col AND m.pixel_row = near_row
     GROUP BY 1, 2"""

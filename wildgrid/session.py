@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,13 +34,18 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("wildgrid").config(map=SETTINGS)
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Apply an action that runs Spark jobs to each item at once, keeping the items' order.
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions that submit Spark jobs at once, and return their results in order.
 
     The jobs inherit the caller's job group and scheduler pool.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def for_each(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Apply one action to several items ``side_by_side``."""
+    return side_by_side(spark, *(partial(action, item) for item in items))

@@ -59,8 +59,8 @@ def write_geotiffs(layers: DataFrame, headers: DataFrame, folder: str) -> DataFr
         system.create_dir(f"{root}/{header['layer']}")
         with system.open_output_stream(f"{root}/{name}") as stream:
             stream.write(content)
-        line = {"layer": header["layer"], "file": name, "blocks": len(blocks), "bytes": len(content)}
-        return pa.Table.from_pylist([line])
+        sizes = {"blocks": len(blocks), "bytes": len(content)}
+        return pa.Table.from_pylist([{"layer": header["layer"], "file": name, **sizes}])
 
     described = layers.join(headers.select(*HEADER_COLUMNS), "layer")
     return (
@@ -104,7 +104,9 @@ def encode(blocks: pa.Table, header: dict) -> bytes:
     epsg = int(header["crs"].removeprefix("EPSG:"))
     left = header["x0"] + first_col * header["res"]
     top = header["y0"] - first_row * header["res"]
-    geo_keys = [(MODEL_TYPE_KEY, 0, 1, 1), (RASTER_TYPE_KEY, 0, 1, 1), (PROJECTED_CRS_KEY, 0, 1, epsg)]
+    geo_keys = [
+        (MODEL_TYPE_KEY, 0, 1, 1), (RASTER_TYPE_KEY, 0, 1, 1), (PROJECTED_CRS_KEY, 0, 1, epsg)
+    ]
     tags = {
         WIDTH: np.uint32([min(sizes.shape[1] * BLOCK_SIDE, header["width"] - first_col)]),
         HEIGHT: np.uint32([min(sizes.shape[0] * BLOCK_SIDE, header["height"] - first_row)]),
@@ -199,7 +201,8 @@ def _first_block(tags: dict[int, np.ndarray], header: dict) -> np.ndarray:
     """The block of the header's frame at which a file starts; a file off that grid is refused."""
     geo_keys = {key: value for key, _, _, value in tags[GEO_KEYS].reshape(-1, 4)[1:].tolist()}
     col, row, _, x, y, _ = tags[TIE_POINT][:6]
-    corner = (np.array([x - header["x0"], header["y0"] - y]) / header["res"] - [col, row]) / BLOCK_SIDE
+    tied_pixel = np.array([x - header["x0"], header["y0"] - y]) / header["res"]
+    corner = (tied_pixel - [col, row]) / BLOCK_SIDE
     if (
         f"EPSG:{geo_keys.get(PROJECTED_CRS_KEY)}" != header["crs"]
         or not np.allclose(tags[PIXEL_SCALE][:2], header["res"], rtol=1e-9)

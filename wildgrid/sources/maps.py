@@ -13,7 +13,7 @@ def write_map_layer(
 ) -> None:
     """Replace a map layer with one multi-polygon feature per row.
 
-    ``polygons`` is the formula of an array of polygons, each an array of closed rings in map metres.
+    ``polygons`` is the formula of an array of polygons, each an array of closed rings in metres.
     """
     ring = unproject_vertices("ring")
     coordinates = F.expr(f"transform({polygons}, polygon -> transform(polygon, ring -> {ring}))")

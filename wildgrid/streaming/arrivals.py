@@ -12,7 +12,8 @@ FILES_PER_BATCH = 1000
 
 def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The files that arrive in a folder, as a stream with a source table's schema."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def catch_up(writer: DataStreamWriter, output_dir: str) -> None:
@@ -24,6 +25,8 @@ def catch_up(writer: DataStreamWriter, output_dir: str) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def catch_up_with(stream: DataFrame, apply: Callable[[DataFrame, int], None], output_dir: str) -> None:
+def catch_up_with(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], output_dir: str
+) -> None:
     """``catch_up`` with a function that stores each batch and may be given the last one again."""
     catch_up(stream.writeStream.foreachBatch(apply), output_dir)

@@ -24,7 +24,8 @@ ANSWER_SCHEMA = """
 def composite_blocks(spark: SparkSession, output_dir: str) -> SnapshotTable:
     """The current composite, bucketed by map tile."""
     schema = f"{BLOCK_SCHEMA}, clear_count array<int>"
-    return SnapshotTable(spark, f"{output_dir}/table", schema, [*map(F.expr, block_tile().values())])
+    locality = [F.expr(formula) for formula in block_tile().values()]
+    return SnapshotTable(spark, f"{output_dir}/table", schema, locality)
 
 
 def _replace_blocks(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
@@ -89,5 +90,6 @@ def stream_site_risk(
         new = sites.usable_requests(batch).join(answered, "request_id", "left_anti")
         risk_acreage(study, new).write.parquet(f"{path}/batch={batch_id}", "overwrite")
 
-    catch_up_with(arrivals(spark, requests_dir, "site_requests", files_per_batch), answer, output_dir)
+    requests = arrivals(spark, requests_dir, "site_requests", files_per_batch)
+    catch_up_with(requests, answer, output_dir)
     return _answers(spark, path).drop("batch")

@@ -78,7 +78,7 @@ def stream_occurrence_points(
 
 
 def joined_checklists(spark: SparkSession, output_dir: str) -> SnapshotTable:
-    """The zero-filled rows, and without ``has_checklist`` the sightings still waiting for theirs."""
+    """The zero-filled rows, and without ``has_checklist`` the sightings waiting for theirs."""
     schema = """
         sampling_event_identifier string, observation_id bigint, latitude string, longitude string,
         observation_date string, scientific_name string, observation_count string,
@@ -91,7 +91,7 @@ def _rejoin(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Pair everything known of some checklists anew, which withdraws outdated zero rows."""
     known = stored.unionByName(arrived)
     outings = known.where("has_checklist").select(CHECKLIST_ID, *CHECKLIST_FIELDS, "has_checklist")
-    birds = known.where(F.col("observation_id").isNotNull()).drop(*CHECKLIST_FIELDS, "has_checklist")
+    birds = known.where("observation_id IS NOT NULL").drop(*CHECKLIST_FIELDS, "has_checklist")
     outings = outings.distinct()
     empty = outings.join(birds.select(CHECKLIST_ID).distinct(), CHECKLIST_ID, "left_anti")
     return (
@@ -148,11 +148,10 @@ def stream_grid_summary(
 
     The stored summary is the only state; a batch repeated after a stop is not added twice.
     """
-    points = occurrences.points_of_feeds(
-        read_table(spark, data_dir, "checklists"),
-        arrivals(spark, sightings_dir, "sightings", files_per_batch),
-        occurrences.clean_reports(arrivals(spark, reports_dir, "occurrence_reports", files_per_batch)),
-    )
+    checklists = read_table(spark, data_dir, "checklists")
+    sightings = arrivals(spark, sightings_dir, "sightings", files_per_batch)
+    reports = arrivals(spark, reports_dir, "occurrence_reports", files_per_batch)
+    points = occurrences.points_of_feeds(checklists, sightings, occurrences.clean_reports(reports))
     table = summary_cells(spark, output_dir)
     catch_up_with(
         points.drop("source", "date"),

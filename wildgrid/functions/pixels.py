@@ -93,9 +93,9 @@ def block_of(pixel: str) -> str:
     return f"int(shiftright({pixel}, {BLOCK_BITS}))"
 
 
-def block_id(block_col: str, block_row: str) -> str:
-    """A block position as one number; a missing position gets a number that no block has."""
-    return f"coalesce(shiftleft(bigint({block_col}), 32) + {block_row}, {2**62}L)"
+def position_id(col: str, row: str) -> str:
+    """A block or cell position as one number; a missing position gets a number of its own."""
+    return f"coalesce(shiftleft(bigint({col}), 32) + {row}, {2**62}L)"
 
 
 def tile_of(pixel: str) -> str:

@@ -11,6 +11,7 @@ from wildgrid.sources.tables import small_table
 
 # A join key with more rows than this is shared between tasks.
 ROWS_PER_SHARE = 20_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -40,7 +41,10 @@ def split_crowded(
     if crowded.isEmpty():
         return rows, None
     crowded = materialise(crowded)
-    return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi")
+    if crowded.count() <= MAX_BROADCAST_KEYS:
+        crowded = F.broadcast(crowded)
+    small, large = (rows.join(crowded, list(keys), how) for how in ("left_anti", "left_semi"))
+    return small, spread(large)
 
 
 def crowded_keys(rows: DataFrame, key: str, rows_per_share: int = ROWS_PER_SHARE) -> dict[int, int]:
@@ -54,16 +58,16 @@ def crowded_keys(rows: DataFrame, key: str, rows_per_share: int = ROWS_PER_SHARE
     return {value: min(math.ceil(size / rows_per_share), 4 * tasks) for value, size in largest}
 
 
-def salted_left_join(
-    rows: DataFrame, lookup: DataFrame, key: str, shares: Mapping[int, int], dice: str
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, shares: Mapping[int, int], dice: str, how: str
 ) -> DataFrame:
-    """A left join that deals the rows of ``crowded_keys`` out by their column ``dice``.
+    """An inner or left join that deals the rows of ``crowded_keys`` out by the formula ``dice``.
 
     Only those keys' lookup rows are repeated. Adaptive execution cannot do this when the lookup
     side comes straight out of an aggregation.
     """
     if not shares:
-        return rows.join(lookup, key, "left")
+        return rows.join(lookup, key, how)
     crowded = small_table(rows.sparkSession, shares.items(), f"{key} bigint, shares int")
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
@@ -72,4 +76,4 @@ def salted_left_join(
 
     every_share = salted(lookup, "explode(sequence(0L, shares - 1))")
     one_share = salted(rows, f"pmod({dice}, shares)")
-    return one_share.join(every_share, [key, "salt"], "left").drop("salt")
+    return one_share.join(every_share, [key, "salt"], how).drop("salt")

@@ -23,10 +23,18 @@ from wildgrid.functions.geometry import (
     squared_distance,
     vertex_bounds,
 )
-from wildgrid.functions.pixels import BLOCK_KEY, BLOCK_SIDE, EVERY_SLOT, Frame, mask_of, pixel_at
+from wildgrid.functions.pixels import (
+    BLOCK_KEY,
+    BLOCK_SIDE,
+    EVERY_SLOT,
+    Frame,
+    mask_of,
+    pixel_at,
+    position_id,
+)
 from wildgrid.functions.projection import project_vertices
 from wildgrid.functions.sql import assign, double
-from wildgrid.operators.balance import spread
+from wildgrid.operators.balance import crowded_keys, salted_join, spread
 from wildgrid.operators.rasters import unpack_masked
 from wildgrid.operators.segments import cells_along, segments_of
 
@@ -36,6 +44,8 @@ SEARCH_MARGIN_M = HALF_WIDTH_M + 0.001
 
 AREA_LATTICE = Lattice(5000.0)
 POINT_LATTICE = Lattice(500.0)
+# Every point of a cell is tested against every route there, so a cell is shared out early.
+POINTS_PER_SHARE = 2000
 
 # Areas are integrated over horizontal slabs in which no outline runs further than this.
 SLAB_OUTLINE_M = 20.0
@@ -103,10 +113,15 @@ def pixels_in_corridors(
 
 
 def points_in_corridors(lines: DataFrame, points: DataFrame, x: str, y: str) -> DataFrame:
-    """The points in each route's corridor with its ``route_id``, once per route."""
+    """The points in each route's corridor with its ``route_id``, once per route.
+
+    The points should be a stored table: they are read once more to find the crowded cells.
+    """
+    keyed = assign(points, cell=position_id(POINT_LATTICE.cell_x(x), POINT_LATTICE.cell_y(y)))
+    stretches = assign(_stretches(_route_cells(lines, POINT_LATTICE)), cell=position_id(*CELL))
+    shares = crowded_keys(keyed, "cell", POINTS_PER_SHARE)
     return (
-        assign(points, cell_x=POINT_LATTICE.cell_x(x), cell_y=POINT_LATTICE.cell_y(y))
-        .join(_stretches(_route_cells(lines, POINT_LATTICE)), CELL)
+        salted_join(keyed, stretches, "cell", shares, f"xxhash64({x}, {y})", "inner")
         .where(f"exists(segments, s -> {_is_in_corridor(x, y, 's')})")
         .select("route_id", *points.columns)
     )

@@ -15,16 +15,16 @@ from wildgrid.functions.pixels import (
     MASK_WORDS,
     NODATA,
     Frame,
-    block_id,
     block_of,
     is_masked_in,
     is_valid,
     or_nodata,
     pixel_at,
+    position_id,
     slot_of,
 )
 from wildgrid.functions.sql import assign, double
-from wildgrid.operators.balance import crowded_keys, salted_left_join
+from wildgrid.operators.balance import crowded_keys, salted_join
 from wildgrid.operators.polygons import ZoneIndex
 
 PIXEL_KEY = ["pixel_col", "pixel_row"]
@@ -108,7 +108,7 @@ def sample(points: DataFrame, x: str, y: str, grids: Sequence[Grid]) -> DataFram
     The points should be a stored table: they are read once more to find the crowded blocks, and a
     retried task must meet them in the same order.
     """
-    block_ids = [block_id(block_of(f.col_at(x)), block_of(f.row_at(y))) for _, f in grids]
+    block_ids = [position_id(block_of(f.col_at(x)), block_of(f.row_at(y))) for _, f in grids]
     visited = assign(points, block_id=f"explode(array({', '.join(block_ids)}))")
     shares = crowded_keys(visited, "block_id")
     sampled = assign(points, dice="xxhash64(monotonically_increasing_id())")
@@ -116,10 +116,10 @@ def sample(points: DataFrame, x: str, y: str, grids: Sequence[Grid]) -> DataFram
         slot = slot_of(frame.col_at(x), frame.row_at(y))
         arrays = (name for name in blocks.columns if name not in BLOCK_KEY)
         values = (f"{or_nodata(f'{name}[{slot}]')} AS {name}" for name in arrays)
-        sides = assign(sampled, block_id=own_block), assign(blocks, block_id=block_id(*BLOCK_KEY))
-        sampled = salted_left_join(*sides, "block_id", shares, "dice").selectExpr(
-            *sampled.columns, *values
-        )
+        keyed = assign(sampled, block_id=own_block)
+        lookup = assign(blocks, block_id=position_id(*BLOCK_KEY))
+        joined = salted_join(keyed, lookup, "block_id", shares, "dice", "left")
+        sampled = joined.selectExpr(*sampled.columns, *values)
     return sampled.drop("dice")
 
 

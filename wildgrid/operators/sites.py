@@ -10,9 +10,9 @@ from wildgrid.functions.pixels import (
     BLOCK_KEY,
     BLOCK_SIDE,
     Frame,
-    block_id,
     block_of,
     or_nodata,
+    position_id,
     slot_of,
 )
 from wildgrid.functions.projection import CRS, is_on_globe, to_meters, unproject_vertices
@@ -127,7 +127,7 @@ def sample_maps(circles: DataFrame, blocks: DataFrame, frame: Frame) -> DataFram
     slot = slot_of(frame.col_at(_x("pixel_col")), frame.row_at(_y("pixel_row")))
     arrays = (name for name in blocks.columns if name not in BLOCK_KEY)
     # On a new key both sides are shuffled, so adaptive execution can split a much requested block.
-    position = {"block_id": block_id(*BLOCK_KEY)}
+    position = {"block_id": position_id(*BLOCK_KEY)}
     return (
         spread(assign(_covered_blocks(circles, frame), **position))
         .join(assign(blocks, **position).drop(*BLOCK_KEY), "block_id", "left")

@@ -77,7 +77,7 @@ def cloud_summary(scenes: DataFrame) -> DataFrame:
     )
 
 
-def observations(scenes: DataFrame, season: tuple[str, str] = MONSOON_SEASON) -> DataFrame:
+def _observations(scenes: DataFrame, season: tuple[str, str]) -> DataFrame:
     """Each scene block's clear NDVI as ``pixels``; null for a block from outside the season."""
     start, end = (F.lit(instant).cast("timestamp") for instant in season)
     in_season = (F.col("acquired_at") >= start) & (F.col("acquired_at") < end)
@@ -86,19 +86,23 @@ def observations(scenes: DataFrame, season: tuple[str, str] = MONSOON_SEASON) ->
 
 
 def composite(
-    observed: DataFrame, frame: Frame, degrees: Box, max_pile: int = MAX_PILE
+    scenes: DataFrame,
+    frame: Frame,
+    degrees: Box,
+    season: tuple[str, str] = MONSOON_SEASON,
+    max_pile: int = MAX_PILE,
 ) -> DataFrame:
-    """Each pixel's median of ``observations`` and their ``clear_count``, within a box in degrees.
+    """Each pixel's median clear NDVI in a season and its ``clear_count``, within a box in degrees.
 
-    A repeated scene block counts once.
+    Scenes of any date give the extent. A repeated scene block counts once.
     """
-    shallow, deep = split_crowded(observed, BLOCK_KEY, max_pile)
+    shallow, deep = split_crowded(scenes, BLOCK_KEY, max_pile)
     pile = "collect_set(nvl2(pixels, struct(scene_id, pixels), NULL)).pixels AS pile"
-    piles = shallow.groupBy(*BLOCK_KEY).agg(F.expr(pile))
+    piles = _observations(shallow, season).groupBy(*BLOCK_KEY).agg(F.expr(pile))
     pile_medians = F.arrow_udf(_pile_medians, "pixels array<double>, clear_count array<int>")
     medians = piles.select(*BLOCK_KEY, pile_medians("pile").alias("m")).select(*BLOCK_KEY, "m.*")
     if deep is not None:
-        medians = medians.unionByName(_pixel_medians(deep))
+        medians = medians.unionByName(_pixel_medians(_observations(deep, season)))
 
     def in_box(slot: str, margin_m: float = 0.0) -> str:
         col, row = pixel_at(slot)

@@ -14,6 +14,7 @@ from wildgrid.plans.points import projected
 from wildgrid.plans.study import Study, stage
 from wildgrid.plans.vegetation import DENSE_NDVI, mosaic
 from wildgrid.sources.maps import write_map_layer
+from wildgrid.sources.scratch import materialise
 
 __all__ = [
     "corridor_cell_overlay",
@@ -98,7 +99,7 @@ def corridor_sightings(
     study = Study(spark, data_dir, work_dir)
     named = study.rows(projected).where(F.col("scientific_name").isNotNull())
     places = occurrences.count_records(named, *PLACE, "scientific_name")
-    inside = corridors.points_in_corridors(_lines(study), places, *PLACE)
+    inside = corridors.points_in_corridors(_lines(study), materialise(places), *PLACE)
     return occurrences.add_up_counts(inside, "route_id", "scientific_name")
 
 

@@ -25,8 +25,8 @@ DENSE_NDVI = 0.70
 @stage("rasters/ndvi_composite", grid="ndvi")
 def composite(study: Study) -> DataFrame:
     """The season's median NDVI and the number of clear views behind it."""
-    observed = vegetation.observations(study.table("scene_blocks"))
-    return vegetation.composite(observed, study.frame("ndvi"), region_degrees(study))
+    scenes = study.table("scene_blocks")
+    return vegetation.composite(scenes, study.frame("ndvi"), region_degrees(study))
 
 
 @stage("rasters/ndvi_mosaic", grid="ndvi")

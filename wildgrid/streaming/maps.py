@@ -41,24 +41,24 @@ def stream_ndvi_composite(
 ) -> DataFrame:
     """Refresh the season's median composite wherever an arriving scene block touches it.
 
-    An exact median needs every observation, so they are archived by batch and bucket, and only the
-    touched blocks are worked out again.
+    An exact median needs every scene, so the blocks are archived by batch and bucket, and only
+    the touched ones are worked out again.
     """
     study = Study(spark, data_dir)
     frame, degrees = study.frame("ndvi"), region_degrees(study)
-    table, archive = composite_blocks(spark, output_dir), f"{output_dir}/observations"
+    table, archive = composite_blocks(spark, output_dir), f"{output_dir}/scenes"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         bucketed = batch.withColumn("bucket", table.bucket).hint("rebalance", "bucket")
         bucketed.write.parquet(f"{archive}/batch={batch_id}", "overwrite", "bucket")
-        observed = spark.read.schema(f"{bucketed.schema.toDDL()}, batch bigint").parquet(archive)
-        touched = observed.where(F.col("batch") == batch_id).select(*BLOCK_KEY).distinct()
-        history = observed.where(F.col("bucket").isin(table.buckets_of(touched)))
+        archived = spark.read.schema(f"{bucketed.schema.toDDL()}, batch bigint").parquet(archive)
+        touched = archived.where(F.col("batch") == batch_id).select(*BLOCK_KEY).distinct()
+        history = archived.where(F.col("bucket").isin(table.buckets_of(touched)))
         history = history.join(touched, BLOCK_KEY, "left_semi")
         table.merge(vegetation.composite(history, frame, degrees), _replace_blocks, batch_id)
 
     scenes = arrivals(spark, scenes_dir, "scene_blocks", files_per_batch)
-    catch_up_with(vegetation.observations(scenes), refresh, output_dir)
+    catch_up_with(scenes, refresh, output_dir)
     return composite_pixels(table.read())
 
 

@@ -88,16 +88,23 @@ def joined_checklists(spark: SparkSession, output_dir: str) -> SnapshotTable:
 
 
 def _rejoin(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Pair everything known of some checklists anew, which withdraws outdated zero rows."""
+    """Pair the new and the waiting sightings with checklists, and withdraw outdated zero rows."""
+    is_sighting, has_checklist = F.isnotnull("observation_id"), F.isnotnull("has_checklist")
+    outing_columns = [*CHECKLIST_FIELDS, "has_checklist"]
     known = stored.unionByName(arrived)
-    outings = known.where("has_checklist").select(CHECKLIST_ID, *CHECKLIST_FIELDS, "has_checklist")
-    birds = known.where("observation_id IS NOT NULL").drop(*CHECKLIST_FIELDS, "has_checklist")
-    outings = outings.distinct()
-    empty = outings.join(birds.select(CHECKLIST_ID).distinct(), CHECKLIST_ID, "left_anti")
-    return (
-        birds.distinct()
+    settled = stored.where(is_sighting & has_checklist)
+    outings = known.where(has_checklist).select(CHECKLIST_ID, *outing_columns).distinct()
+    paired = (
+        known.where(is_sighting & ~has_checklist)
+        .drop(*outing_columns)
+        .distinct()
+        .join(settled, "observation_id", "left_anti")
         .join(outings, CHECKLIST_ID, "left")
-        .unionByName(empty.withColumn("observation_count", F.lit("0")), allowMissingColumns=True)
+    )
+    with_birds = known.where(is_sighting).select(CHECKLIST_ID).distinct()
+    empty = outings.join(with_birds, CHECKLIST_ID, "left_anti")
+    return settled.unionByName(paired).unionByName(
+        empty.withColumn("observation_count", F.lit("0")), allowMissingColumns=True
     )
 
 

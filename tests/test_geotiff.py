@@ -42,6 +42,27 @@ def test_values_come_back_with_one_kind_of_gap(content):
     assert gappy == BLOCKS[1] | {"pixels": [NODATA] * 3 + [1.5] * 253}
 
 
+def test_reading_whole_numbers_in_larger_uncompressed_tiles(content):
+    image = np.arange(32 * 64, dtype="<i2").reshape(32, 64)
+    tags = geotiff.read_tags(content) | {
+        geotiff.WIDTH: np.uint16([40]),
+        geotiff.HEIGHT: np.uint16([32]),
+        geotiff.BITS_PER_SAMPLE: np.uint16([16]),
+        geotiff.SAMPLE_FORMAT: np.uint16([2]),
+        geotiff.COMPRESSION: np.uint16([geotiff.UNCOMPRESSED]),
+        geotiff.TILE_WIDTH: np.uint16([32]),
+        geotiff.TILE_LENGTH: np.uint16([32]),
+        geotiff.TILE_OFFSETS: np.uint32([8, 8 + 2048]),
+        geotiff.TILE_BYTE_COUNTS: np.uint32([2048, 2048]),
+        geotiff.GDAL_NODATA: np.frombuffer(b"7\0", "u1"),
+    }
+    file = geotiff.with_directory(image[:, :32].tobytes() + image[:, 32:].tobytes(), tags)
+    blocks = geotiff.decode(file, HEADER).sort_by([("block_row", "ascending")]).to_pylist()
+    found = np.array([block["pixels"] for block in blocks]).reshape(2, 3, 16, 16)
+    expected = np.where((image == 7) | (np.arange(64) >= 40), NODATA, image)[:, :48]
+    np.testing.assert_array_equal(found.swapaxes(1, 2).reshape(32, 48), expected)
+
+
 @pytest.mark.parametrize("change", [{"x0": FRAME.x0 + 30}, {"res": 60.0}, {"crs": "EPSG:4326"}])
 def test_a_file_from_another_grid_is_refused(content, change):
     with pytest.raises(ValueError, match="block grid"):
@@ -63,7 +84,7 @@ def test_each_site_gets_one_file_with_its_own_origin(spark, data_dir, work_dir):
     assert len(listing) == len(headers)
     for header in headers:
         layer = f"request_{header.request_id}"
-        content = Path(work_dir, "geotiff/site_maps", listing.file[layer]).read_bytes()
+        content = Path(exchange.files_folder(study, "site_maps"), listing.file[layer]).read_bytes()
         tags = geotiff.read_tags(content)
         assert [*tags[geotiff.TIE_POINT][3:5], *tags[geotiff.WIDTH]] == [*header[2:4], header.width]
         assert tags[geotiff.GDAL_NODATA].tobytes() == b"nan\0"

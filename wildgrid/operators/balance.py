@@ -47,15 +47,14 @@ def split_crowded(
     return small, spread(large)
 
 
-def crowded_keys(rows: DataFrame, key: str, rows_per_share: int = ROWS_PER_SHARE) -> dict[int, int]:
-    """The most frequent values of a bigint key, each with the number of tasks that should share it.
+def crowded_keys(counts: DataFrame, rows_per_share: int = ROWS_PER_SHARE) -> dict[int, int]:
+    """Of ``(key, count)`` rows: the most frequent keys, and how many tasks should share each.
 
-    Only four values per task are looked at; any other holds less than a quarter of a task's rows.
+    Only four keys per task are looked at; any other holds less than a quarter of a task's rows.
     """
-    tasks = task_count(rows.sparkSession)
-    sizes = rows.groupBy(key).count().where(F.col("count") > rows_per_share)
-    largest = sizes.orderBy(F.desc("count")).take(4 * tasks)
-    return {value: min(math.ceil(size / rows_per_share), 4 * tasks) for value, size in largest}
+    tasks = task_count(counts.sparkSession)
+    largest = counts.where(F.col("count") > rows_per_share).orderBy(F.desc("count")).take(4 * tasks)
+    return {key: min(math.ceil(size / rows_per_share), 4 * tasks) for key, size in largest}
 
 
 def salted_join(

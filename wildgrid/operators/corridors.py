@@ -37,6 +37,7 @@ from wildgrid.functions.sql import assign, double
 from wildgrid.operators.balance import crowded_keys, salted_join, spread
 from wildgrid.operators.rasters import unpack_masked
 from wildgrid.operators.segments import cells_along, segments_of
+from wildgrid.sources.scratch import materialise
 
 HALF_WIDTH_M = 100.0
 # Candidate cells are sought a little further out, so that rounding never loses one.
@@ -88,7 +89,10 @@ def build_corridors(lines: DataFrame) -> DataFrame:
 
 
 def block_masks(lines: DataFrame, frame: Frame) -> DataFrame:
-    """Per route and block of the frame, the ``mask`` of the pixels centred in the corridor."""
+    """Per route and block of the frame, the ``mask`` of the pixels centred in the corridor.
+
+    Store the masks before joining them: Spark would take them to be as small as the routes.
+    """
     cells = _route_cells(lines, Lattice(BLOCK_SIDE * frame.res, frame.x0, frame.y0))
     blocks = assign(cells, block_col="int(cell_x)", block_row="int(-1 - cell_y)")
     col, row = pixel_at("slot")
@@ -103,12 +107,10 @@ def block_masks(lines: DataFrame, frame: Frame) -> DataFrame:
 
 
 def pixels_in_corridors(
-    lines: DataFrame, blocks: DataFrame, frame: Frame, arrays: Sequence[
-        str
-    ], keys: Sequence[str] = ()
+    masks: DataFrame, blocks: DataFrame, arrays: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """The pixels of a raster that are centred in each route's corridor, once per route."""
-    masked = block_masks(lines, frame).join(blocks, BLOCK_KEY)
+    """The pixels of a raster that each route's ``block_masks`` select, once per route."""
+    masked = masks.join(blocks, BLOCK_KEY)
     return unpack_masked(masked, arrays, ["route_id", *keys]).where(f"{arrays[0]} IS NOT NULL")
 
 
@@ -119,9 +121,9 @@ def points_in_corridors(lines: DataFrame, points: DataFrame, x: str, y: str) ->
     """
     keyed = assign(points, cell=position_id(POINT_LATTICE.cell_x(x), POINT_LATTICE.cell_y(y)))
     stretches = assign(_stretches(_route_cells(lines, POINT_LATTICE)), cell=position_id(*CELL))
-    shares = crowded_keys(keyed, "cell", POINTS_PER_SHARE)
+    shares = crowded_keys(keyed.groupBy("cell").count(), POINTS_PER_SHARE)
     return (
-        salted_join(keyed, stretches, "cell", shares, f"xxhash64({x}, {y})", "inner")
+        salted_join(keyed, materialise(stretches), "cell", shares, f"xxhash64({x}, {y})", "inner")
         .where(f"exists(segments, s -> {_is_in_corridor(x, y, 's')})")
         .select("route_id", *points.columns)
     )

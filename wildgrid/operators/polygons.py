@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wildgrid.functions.geometry import CELL, Lattice
 from wildgrid.functions.pixels import BLOCK_KEY, BLOCK_SIDE, Frame, mask_arrays, pixel_at
@@ -39,24 +40,28 @@ def block_lattice(frame: Frame) -> Lattice:
 class ZoneIndex:
     """Zones cut into lattice cells. A zone is the union of the polygons that share its keys.
 
-    A polygon contains what lies on one of its rings or inside an odd number of them. For each
-    polygon that reaches a cell, the cell's row has an element of ``zones`` with its keys and one of
-    ``pieces`` with its packed edges there, which are none if it covers the cell.
+    A polygon contains what lies on one of its rings or inside an odd number of them. ``pieces`` has
+    a row for each polygon and cell that it reaches: the cell, the keys as ``zone``, and as
+    ``piece`` the packed edges there, which are none if the polygon covers the cell.
     """
 
-    cells: DataFrame
+    pieces: DataFrame
     lattice: Lattice
     worker_copy: Broadcast | None = None
 
     def broadcast_if_small(self, max_bytes: int = MAX_BROADCAST_BYTES) -> "ZoneIndex":
         """The index with a copy in every worker, which spares each point from carrying edges."""
-        size = "sum(64 + length(to_json(zones)) + aggregate(pieces, 0L, (n, p) -> n + length(p)))"
-        if not 0 < (self.cells.selectExpr(size).first()[0] or 0) <= max_bytes:
+        (size,) = self.pieces.selectExpr("sum(32 + length(to_json(zone)) + length(piece))").first()
+        if size is None or size > max_bytes:
             return self
-        cells = self.cells.toArrow().sort_by([(axis, "ascending") for axis in CELL])
-        numbers = _cell_numbers(*(cells[axis].to_numpy() for axis in CELL))
-        copy = numbers, cells["zones"].combine_chunks(), cells["pieces"].combine_chunks()
-        return replace(self, worker_copy=self.cells.sparkSession.sparkContext.broadcast(copy))
+        table = self.pieces.toArrow().sort_by([(axis, "ascending") for axis in CELL])
+        numbers = _cell_numbers(*(table[axis].to_numpy() for axis in CELL))
+        cells, starts = np.unique(numbers, return_index=True)
+        offsets = np.append(starts, len(table)).astype(np.int32)
+        zones = pa.ListArray.from_arrays(offsets, table["zone"].combine_chunks())
+        pieces = pa.ListArray.from_arrays(offsets, table["piece"].combine_chunks())
+        context = self.pieces.sparkSession.sparkContext
+        return replace(self, worker_copy=context.broadcast((cells, zones, pieces)))
 
     def tag(self, points: DataFrame, x: str, y: str) -> DataFrame:
         """Each point with the keys of every zone that contains it, or once with nulls."""
@@ -65,7 +70,7 @@ class ZoneIndex:
 
     def locate(self, points: DataFrame, x: str, y: str, output: str) -> DataFrame:
         """Add an array column with the zone keys of each polygon that contains the point."""
-        zones_type = self.cells.schema["zones"].dataType
+        zones_type = ArrayType(self.pieces.schema["zone"].dataType)
         copy, lattice = self.worker_copy, self.lattice
 
         def look_up(x: pa.Array, y: pa.Array) -> pa.Array:
@@ -73,31 +78,32 @@ class ZoneIndex:
 
         if copy is not None:
             return points.withColumn(output, F.arrow_udf(look_up, zones_type)(F.expr(x), F.expr(y)))
-        test = F.arrow_udf(_containing_zones, zones_type)(F.expr(x), F.expr(y), "zones", "pieces")
-        return self._join(points, x, y, "left").select(*points.columns, test.alias(output))
+        near = F.collect_list(F.struct("zone", "piece")).alias("near")
+        cells = self.pieces.groupBy(*CELL).agg(near)
+        joined = self._with_cell(points, x, y).join(cells, CELL, "left")
+        test = F.arrow_udf(_containing_zones, zones_type)
+        found = test(F.expr(x), F.expr(y), "near.zone", "near.piece")
+        return joined.select(*points.columns, found.alias(output))
 
     def mask_each(self, blocks: DataFrame, frame: Frame) -> DataFrame:
         """Each block with the keys of every zone near it, and the ``mask`` of its pixels inside."""
-        own = "filter(arrays_zip(zones, pieces), piece -> piece.zones = zone).pieces"
-        near = self._join_blocks(blocks, frame, "inner")
-        per_zone = assign(near, zone="explode(array_distinct(zones))")
-        masked = _with_mask(assign(per_zone, pieces=own), frame)
+        masked = self._mask(blocks, frame, ["zone"], "inner")
         return masked.select(*blocks.columns, "zone.*", "mask")
 
     def mask_any(self, blocks: DataFrame, frame: Frame) -> DataFrame:
         """Each block once, with the ``mask`` of its pixels that are centred in any zone."""
-        masked = _with_mask(self._join_blocks(blocks, frame, "left"), frame)
-        return masked.select(*blocks.columns, "mask")
+        return self._mask(blocks, frame, [], "left").select(*blocks.columns, "mask")
 
-    def _join_blocks(self, blocks: DataFrame, frame: Frame, how: str) -> DataFrame:
+    def _mask(self, blocks: DataFrame, frame: Frame, apart: Sequence[str], how: str) -> DataFrame:
         if self.lattice != block_lattice(frame):
             raise ValueError("The zones were not indexed on this raster's block lattice.")
         col, row = pixel_at("0")
-        return self._join(blocks, frame.centre_x(col), frame.centre_y(row), how)
+        keyed = self._with_cell(blocks, frame.centre_x(col), frame.centre_y(row))
+        cells = self.pieces.groupBy(*CELL, *apart).agg(F.collect_set("piece").alias("pieces"))
+        return _with_mask(keyed.join(cells, CELL, how), frame)
 
-    def _join(self, rows: DataFrame, x: str, y: str, how: str) -> DataFrame:
-        keyed = assign(rows, cell_x=self.lattice.cell_x(x), cell_y=self.lattice.cell_y(y))
-        return keyed.join(self.cells, CELL, how)
+    def _with_cell(self, rows: DataFrame, x: str, y: str) -> DataFrame:
+        return assign(rows, cell_x=self.lattice.cell_x(x), cell_y=self.lattice.cell_y(y))
 
 
 def index_zones(
@@ -114,13 +120,7 @@ def index_zones(
 
     zoned = polygons.select(F.struct(*keys).alias("zone"), "rings")
     schema = f"{zoned.schema[:1].toDDL()}, cell_x bigint, cell_y bigint, piece binary"
-    cells = (
-        zoned.mapInArrow(cut_polygons, schema)
-        .groupBy(*CELL)
-        .agg(F.collect_list(F.struct("zone", "piece")).alias("found"))
-        .selectExpr(*CELL, "found.zone AS zones", "found.piece AS pieces")
-    )
-    return ZoneIndex(materialise(cells), lattice)
+    return ZoneIndex(materialise(zoned.mapInArrow(cut_polygons, schema)), lattice)
 
 
 def _ring_edges(rings: pa.ListArray) -> np.ndarray:

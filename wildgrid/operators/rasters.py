@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +27,20 @@ from wildgrid.functions.pixels import (
 from wildgrid.functions.sql import assign, double
 from wildgrid.operators.balance import crowded_keys, salted_join
 from wildgrid.operators.polygons import ZoneIndex
+from wildgrid.sources.scratch import materialise
 
 PIXEL_KEY = ["pixel_col", "pixel_row"]
 
 # West, south, east and north.
 Box = tuple[float, float, float, float]
-# Blocks with one or more array columns, and the frame that they lie in.
-Grid = tuple[DataFrame, Frame]
+
+
+class Grid(NamedTuple):
+    """The blocks of layers that share a frame, and the column that each layer's values go to."""
+
+    layers: DataFrame
+    columns: Mapping[str, str]
+    frame: Frame
 
 
 class MisalignedLayersError(ValueError):
@@ -91,11 +99,21 @@ def as_layer(blocks: DataFrame, layer: str) -> DataFrame:
     return blocks.select(F.lit(layer).alias("layer"), *BLOCK_KEY, "pixels")
 
 
+def only_at(blocks: DataFrame, positions: DataFrame) -> DataFrame:
+    """The blocks at some positions, so that a job about a small area spends nothing on the rest.
+
+    If the positions are a small stored table, Spark broadcasts them and applies them at the scan.
+    """
+    return blocks.join(positions, BLOCK_KEY, "left_semi")
+
+
 def stack(layers: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per block with an array column per named layer, null where that lacks the block."""
+    wanted = layers.where(F.col("layer").isin(*columns))
+    if len(columns) == 1:
+        return wanted.select(*BLOCK_KEY, F.col("pixels").alias(*columns.values()))
     return (
-        layers.where(F.col("layer").isin(*columns))
-        .repartition(*BLOCK_KEY)
+        wanted.repartition(*BLOCK_KEY)
         .groupBy(*BLOCK_KEY)
         .agg(F.expr("map_from_entries(collect_list(struct(layer, pixels))) AS by_layer"))
         .selectExpr(*BLOCK_KEY, *(f"by_layer['{key}'] AS {name}" for key, name in columns.items()))
@@ -103,21 +121,24 @@ def stack(layers: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def sample(points: DataFrame, x: str, y: str, grids: Sequence[Grid]) -> DataFrame:
-    """Add the value of each array column of each grid at a point's pixel, or -9999.
+    """Add each layer's value at the pixel in which a point lies, or -9999.
 
-    The points should be a stored table: they are read once more to find the crowded blocks, and a
-    retried task must meet them in the same order.
+    The points are counted by block first, so that blocks without a point are not shuffled and
+    crowded ones are shared between tasks. They should be a stored table, as they are read twice and
+    a retried task must meet them in the same order.
     """
-    block_ids = [position_id(block_of(f.col_at(x)), block_of(f.row_at(y))) for _, f in grids]
+    frames = [grid.frame for grid in grids]
+    block_ids = [position_id(block_of(f.col_at(x)), block_of(f.row_at(y))) for f in frames]
     visited = assign(points, block_id=f"explode(array({', '.join(block_ids)}))")
-    shares = crowded_keys(visited, "block_id")
+    visits = materialise(visited.groupBy("block_id").count())
+    shares = crowded_keys(visits)
     sampled = assign(points, dice="xxhash64(monotonically_increasing_id())")
-    for (blocks, frame), own_block in zip(grids, block_ids):
-        slot = slot_of(frame.col_at(x), frame.row_at(y))
-        arrays = (name for name in blocks.columns if name not in BLOCK_KEY)
-        values = (f"{or_nodata(f'{name}[{slot}]')} AS {name}" for name in arrays)
+    for (layers, columns, frame), own_block in zip(grids, block_ids):
+        needed = layers.join(visits, F.expr(f"block_id = {position_id(*BLOCK_KEY)}"), "left_semi")
+        lookup = assign(stack(needed, columns), block_id=position_id(*BLOCK_KEY))
         keyed = assign(sampled, block_id=own_block)
-        lookup = assign(blocks, block_id=position_id(*BLOCK_KEY))
+        slot = slot_of(frame.col_at(x), frame.row_at(y))
+        values = (f"{or_nodata(f'{name}[{slot}]')} AS {name}" for name in columns.values())
         joined = salted_join(keyed, lookup, "block_id", shares, "dice", "left")
         sampled = joined.selectExpr(*sampled.columns, *values)
     return sampled.drop("dice")

@@ -19,6 +19,7 @@ from wildgrid.functions.projection import CRS, is_on_globe, to_meters, unproject
 from wildgrid.functions.sql import assign, double
 from wildgrid.functions.units import whole_site_acres
 from wildgrid.operators.balance import spread
+from wildgrid.sources.scratch import materialise
 
 MAP_PIXEL_M = 30
 RADIUS_RANGE_KM = (1, 10)
@@ -103,10 +104,9 @@ def _covered_blocks(circles: DataFrame, frame: Frame) -> DataFrame:
     return assign(assign(_with_map_frame(circles), block_col=cols), block_row=rows)
 
 
-def under_maps(blocks: DataFrame, circles: DataFrame, frame: Frame) -> DataFrame:
-    """The blocks that lie under some circle's map, so that no work is spent on the others."""
-    covered = _covered_blocks(circles, frame).select(*BLOCK_KEY).distinct()
-    return blocks.join(covered, BLOCK_KEY, "left_semi")
+def blocks_under(circles: DataFrame, frame: Frame) -> DataFrame:
+    """The stored positions of the blocks that lie under some circle's map."""
+    return materialise(_covered_blocks(circles, frame).select(*BLOCK_KEY).distinct())
 
 
 def sample_maps(circles: DataFrame, blocks: DataFrame, frame: Frame) -> DataFrame:

@@ -21,10 +21,15 @@ __all__ = ["dissolve_outlines", "export_site_maps", "export_suitability", "geoti
 REGION_NAME = "study region"
 
 
+def files_folder(study: Study, name: str) -> str:
+    """Where an export's GeoTIFF files are; the underscore hides them from the listing's reader."""
+    return study.path(f"geotiff/{name}/_files")
+
+
 def _export(study: Study, name: str, layers: DataFrame, headers: DataFrame) -> DataFrame:
-    """Write GeoTIFF files and store their listing beside them."""
-    listing = geotiff.write_geotiffs(layers, headers, study.path(f"geotiff/{name}"))
-    return write_folder(listing, study.path(f"geotiff/{name}_files"))
+    """Replace an export: the listing of its GeoTIFF files, and in its folder the files."""
+    listing = geotiff.write_geotiffs(layers, headers, files_folder(study, name))
+    return write_folder(listing, study.path(f"geotiff/{name}"))
 
 
 def geotiff_exchange(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -33,7 +38,7 @@ def geotiff_exchange(spark: SparkSession, data_dir: str, work_dir: str | None =
     layers, headers = source_layers(study), study.table("raster_layers")
     if _export(study, "layers", layers, headers).isEmpty():
         return layers
-    return geotiff.read_geotiffs(headers, study.path("geotiff/layers"))
+    return geotiff.read_geotiffs(headers, files_folder(study, "layers"))
 
 
 def export_site_maps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

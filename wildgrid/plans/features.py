@@ -42,7 +42,7 @@ LABEL_COLUMNS = {"is_hummingbird": HUMMINGBIRD, "is_hawk": HAWK, "is_jay": JAY}
 
 def terrain_grids(study: Study) -> list[Grid]:
     """The clipped terrain, ready for sampling."""
-    return [(rasters.stack(study.rows(clipped_terrain), TERRAIN), study.frame(clipped_terrain))]
+    return [Grid(study.rows(clipped_terrain), TERRAIN, study.frame(clipped_terrain))]
 
 
 def predictor_grids(study: Study) -> list[Grid]:
@@ -50,8 +50,8 @@ def predictor_grids(study: Study) -> list[Grid]:
     clipped, ndvi = study.prepare(clipped_layers, mosaic.rows)
     on_terrain_grid = {layer: name for layer, name in PREDICTOR_LAYERS.items() if layer != "ndvi"}
     return [
-        (rasters.stack(clipped, on_terrain_grid), study.frame(clipped_terrain)),
-        (ndvi.withColumnRenamed("pixels", "ndvi"), study.frame(mosaic)),
+        Grid(clipped, on_terrain_grid, study.frame(clipped_terrain)),
+        Grid(rasters.as_layer(ndvi, "ndvi"), {"ndvi": "ndvi"}, study.frame(mosaic)),
     ]
 
 

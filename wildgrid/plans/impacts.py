@@ -12,6 +12,8 @@ from wildgrid.plans.macro_grid import scored_cells
 from wildgrid.plans.routes import corridor_layer
 from wildgrid.plans.study import Study, stage
 from wildgrid.plans.suitability import HIGH_SUITABILITY, suitability
+from wildgrid.session import side_by_side
+from wildgrid.sources.scratch import materialise
 from wildgrid.sources.tables import SCHEMAS, write_folder
 from wildgrid.species import COMMON_NAMES, CUCKOO, TARGET_SPECIES
 
@@ -58,10 +60,15 @@ def _statement(
 
 
 def _route_impacts(study: Study, lines: DataFrame) -> DataFrame:
-    blocks, frame = study.stored(suitability), study.frame(suitability)
+    frame = study.frame(suitability)
     net = Fishnet.over(frame)
-    pixels = corridors.pixels_in_corridors(lines, blocks, frame, ["pixels"], ["scientific_name"])
-    overlaps = net.with_grid_id(corridors.cell_areas(lines, net.lattice))
+    masks, overlaps, (blocks, _) = side_by_side(
+        study.spark,
+        lambda: materialise(corridors.block_masks(lines, frame)),
+        lambda: materialise(net.with_grid_id(corridors.cell_areas(lines, net.lattice))),
+        lambda: study.prepare(suitability, scored_cells),
+    )
+    pixels = corridors.pixels_in_corridors(masks, blocks, ["pixels"], ["scientific_name"])
     return _statement(study, lines, "route_id", pixels, overlaps)
 
 
@@ -79,8 +86,7 @@ def _footprint_impacts(study: Study, footprints: DataFrame) -> DataFrame:
 def impact_report(study: Study) -> DataFrame:
     """The habitat of each target species in each stored corridor."""
     study.keep(*SHARED_LAYERS)
-    lines, *_ = study.prepare(corridor_layer, suitability, scored_cells)
-    return _route_impacts(study, lines)
+    return _route_impacts(study, study.stored(corridor_layer))
 
 
 def habitat_impact_report(

@@ -63,12 +63,15 @@ def clipped_layers(study: Study) -> DataFrame:
     return terrain.unionByName(region.clip(rasters.as_layer(distance, WATER_LAYER)))
 
 
-def predictor_blocks(study: Study) -> DataFrame:
-    """One row per clipped elevation block, with an array for each of the ``PREDICTORS``."""
+def predictor_blocks(study: Study, positions: DataFrame | None = None) -> DataFrame:
+    """The clipped elevation blocks, or those at some positions, with an array per predictor."""
     rasters.require_aligned({s.folder: study.frame(s) for s in (clipped_terrain, resampled)})
     clipped, ndvi = study.prepare(clipped_layers, resampled.rows)
+    layers = clipped.unionByName(rasters.as_layer(ndvi, "ndvi"))
+    if positions is not None:
+        layers = rasters.only_at(layers, positions)
     return (
-        rasters.stack(clipped.unionByName(rasters.as_layer(ndvi, "ndvi")), PREDICTOR_LAYERS)
+        rasters.stack(layers, PREDICTOR_LAYERS)
         .where(F.col("elevation_m").isNotNull())
         .withColumns({name: F.expr(f"coalesce({name}, {BLANK_BLOCK})") for name in PREDICTORS})
     )

@@ -35,6 +35,8 @@ class ModelFamily:
 
     def examples_of(self, study: Study, species: str) -> DataFrame:
         """The split examples of one species."""
+        if species not in self.species:
+            raise ValueError(f"The {self.name} models cover {self.species}, not '{species}'.")
         return study.stored(self.examples).where(F.col("target_name") == species)
 
     def train(self, study: Study, trees: int, depth: int) -> Trials:

@@ -67,8 +67,10 @@ def corridor_threshold_acres(
     """Count the acres of dense vegetation in each route's corridor."""
     study = Study(spark, data_dir, work_dir)
     lines, ndvi = _lines(study), F.col("pixels")
+    masks = materialise(corridors.block_masks(lines, study.frame(mosaic)))
+    blocks = rasters.only_at(study.rows(mosaic), masks)
     counts = (
-        corridors.pixels_in_corridors(lines, study.rows(mosaic), study.frame(mosaic), ["pixels"])
+        corridors.pixels_in_corridors(masks, blocks, ["pixels"])
         .where(ndvi != NODATA)
         .groupBy("route_id")
         .agg(
@@ -108,10 +110,12 @@ def corridor_landscape_summary(
 ) -> DataFrame:
     """Summarise terrain, vegetation and nearness to water in each route's corridor."""
     study = Study(spark, data_dir, work_dir)
-    lines, frame = _lines(study), study.frame("elevation")
+    lines = _lines(study)
+    masks = materialise(corridors.block_masks(lines, study.frame("elevation")))
+    blocks = predictor_blocks(study, masks)
     elevation, slope, aspect, ndvi, water = (F.expr(valid_or_null(name)) for name in PREDICTORS)
     summary = (
-        corridors.pixels_in_corridors(lines, predictor_blocks(study), frame, PREDICTORS)
+        corridors.pixels_in_corridors(masks, blocks, PREDICTORS)
         .groupBy("route_id")
         .agg(
             F.count("*").alias("pixel_count"),

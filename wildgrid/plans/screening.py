@@ -81,8 +81,9 @@ def _places_with_terrain(study: Study, *layers: str) -> DataFrame:
     """Each place with its ``records``, a count per target species, and the layers' valid values."""
     counts = (F.sum(is_species(name)).alias(plain_name(name)) for name in TARGET_SPECIES)
     places = study.rows(projected).groupBy(*PLACE).agg(F.count("*").alias("records"), *counts)
-    terrain = rasters.stack(study.table("terrain_blocks"), dict(zip(layers, layers)))
-    sampled = rasters.sample(materialise(places), *PLACE, [(terrain, terrain_frame(study))])
+    columns = dict(zip(layers, layers))
+    terrain = rasters.Grid(study.table("terrain_blocks"), columns, terrain_frame(study))
+    sampled = rasters.sample(materialise(places), *PLACE, [terrain])
     return assign(sampled, **{layer: valid_or_null(layer) for layer in layers})
 
 

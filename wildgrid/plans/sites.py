@@ -48,8 +48,8 @@ def _per_circle(requests: DataFrame, answer: Callable[[DataFrame], DataFrame]) -
 
 
 def _terrain_under(study: Study, circles: DataFrame) -> DataFrame:
-    blocks = sites.under_maps(study.table("terrain_blocks"), circles, terrain_frame(study))
-    return rasters.stack(blocks, TERRAIN)
+    positions = sites.blocks_under(circles, terrain_frame(study))
+    return rasters.stack(rasters.only_at(study.table("terrain_blocks"), positions), TERRAIN)
 
 
 def _risk_pixels(study: Study, circles: DataFrame) -> DataFrame:
@@ -111,9 +111,11 @@ def site_terrain_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_band_acres(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Split the ground around each requested site into acres of dense, medium and thin growth."""
     study = Study(spark, data_dir, work_dir)
+    frame = study.frame(mosaic)
 
     def answer(circles: DataFrame) -> DataFrame:
-        pixels = sites.sample_maps(circles, study.rows(mosaic), study.frame(mosaic))
+        blocks = rasters.only_at(study.rows(mosaic), sites.blocks_under(circles, frame))
+        pixels = sites.sample_maps(circles, blocks, frame)
         return sites.band_acreage(pixels, F.expr(valid_or_null("pixels")))
 
     return _per_circle(_requests(study), answer)

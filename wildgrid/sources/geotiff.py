@@ -124,10 +124,10 @@ def encode(blocks: pa.Table, header: dict) -> bytes:
         GEO_KEYS: np.uint16([(1, 1, 0, len(geo_keys)), *geo_keys]),
         GDAL_NODATA: np.frombuffer(f"{nodata!r}\0".encode(), "u1"),
     }
-    return _with_directory(b"".join(tiles), tags)
+    return with_directory(b"".join(tiles), tags)
 
 
-def _with_directory(image: bytes, tags: dict[int, np.ndarray]) -> bytes:
+def with_directory(image: bytes, tags: dict[int, np.ndarray]) -> bytes:
     """The file header, the image data, the values too long for their entries, and the directory."""
     field_type = {np.dtype(dtype): code for code, dtype in FIELD_TYPES.items()}
     body, entries = bytearray(image + bytes(len(image) % 2)), b""

@@ -80,7 +80,8 @@ def write_folder(
     raster, the header.
     """
     spark = rows.sparkSession
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     file_count, byte_count = files.usage(spark, path)
     manifest = {
         "schema": rows.schema.jsonValue(),

@@ -1,8 +1,6 @@
 """Corridor areas, footprints and membership against formulas and dense point grids."""
 
-import json
 import math
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +9,7 @@ from tests.helpers import FRAME, contains, coordinates, distance_to_line, to_fra
 from wildgrid.functions.geometry import Lattice
 from wildgrid.operators import corridors, rasters
 from wildgrid.plans import macro_grid_sql, routes, routes_sql
+from wildgrid.sources.maps import read_map_layer
 from wildgrid.sources.tables import small_table
 
 DISC = math.pi * 100**2
@@ -88,14 +87,11 @@ def test_corridors_of_the_proposed_routes(spark, data_dir, duck, tmp_path):
         FROM ({routes_sql.ROUTE_SEGMENTS}) GROUP BY 1 ORDER BY 1""").df().set_index("route_id")
     np.testing.assert_allclose(built.sort_index()[expected.columns], expected, atol=1e-5, rtol=0)
 
-    parts = Path(tmp_path, "maps/corridors").glob("*.json")
-    drawn = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
-    assert sorted(feature["properties"]["route_id"] for feature in drawn) == list(expected.index)
-    for feature in drawn:
-        outline = np.array(feature["geometry"]["coordinates"][0][0])
-        footprint = built.footprint[feature["properties"]["route_id"]]
-        assert outline.shape == coordinates(footprint[0][0]).shape
-        assert ((outline > [-116, 29]) & (outline < [-104, 39])).all()
+    drawn = to_frame(read_map_layer(spark, f"{tmp_path}/maps/corridors", "route_id bigint"))
+    assert set(drawn.route_id) == set(expected.index)
+    for route_id, polygons in drawn.groupby("route_id").rings:
+        for (read,), (written,) in zip(polygons, built.footprint[route_id], strict=True):
+            np.testing.assert_allclose(coordinates(read), coordinates(written), atol=1e-4, rtol=0)
 
 
 def test_overlay_finds_the_near_cells_and_adds_up(spark, data_dir, work_dir, duck):

@@ -9,9 +9,9 @@ from wildgrid.operators import occurrences
 from wildgrid.sources.tables import small_table
 
 
-def apply_to(spark, function, values, data_type="string"):
-    rows = small_table(spark, [(value,) for value in values], f"value {data_type}")
-    return dict(rows.select("value", function(F.col("value"))).collect())
+def apply_to(spark, formula, texts):
+    rows = small_table(spark, [(value,) for value in texts], "value string")
+    return dict(rows.selectExpr("value", formula("value")).collect())
 
 
 def test_only_decimal_numerals_become_numbers(spark):
@@ -39,8 +39,8 @@ def test_names_are_cut_at_the_second_plain_space(spark):
 
 
 def test_site_acres_are_whole(spark):
-    expected = {0: 0, 2: 0, 3: 1, 3490: 776}
-    assert apply_to(spark, units.whole_site_acres, expected, "bigint") == expected
+    acres = (units.whole_site_acres(F.lit(pixels)) for pixels in (0, 2, 3, 3490))
+    assert spark.range(1).select(*acres).first() == (0, 0, 1, 776)
 
 
 def project(spark, places):

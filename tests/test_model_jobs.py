@@ -1,10 +1,12 @@
 """The training, evaluation and impact jobs agree with each other and with brute force."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests.helpers import assert_same_rows, average_precision, box, pairwise_auc, to_frame
+from tests.helpers import assert_same_rows, average_precision, pairwise_auc, to_frame
 from wildgrid.models.boosting import PresenceModel
 from wildgrid.plans import (
     common_sql,
@@ -24,7 +26,7 @@ from wildgrid.plans import (
 )
 from wildgrid.plans.layers import PREDICTORS
 from wildgrid.plans.study import Study
-from wildgrid.sources.tables import MissingDataError, read_folder, small_table, write_folder
+from wildgrid.sources.tables import MissingDataError, read_folder, write_folder
 from wildgrid.species import COMMON_NAMES, CUCKOO, HUMMINGBIRD, JAY, PIXEL_SPECIES
 
 
@@ -214,8 +216,15 @@ def test_new_routes_need_only_the_stored_maps(spark, data_dir, work_dir, run, tm
 
 
 def test_a_footprint_around_everything_takes_all_habitat(spark, work_dir, run, tmp_path):
-    rows = [(1, "everything", [box(-1.7e6, 0.9e6, -0.9e6, 1.7e6)]), (2, None, [box(0, 0, 9, 9)])]
-    small_table(spark, rows, impacts.FOOTPRINT_SCHEMA).write.parquet(f"{tmp_path}/in")
+    def rectangle(west, east):
+        return [[[west, 25], [east, 25], [east, 40], [west, 40], [west, 25]]]
+
+    shapes = {
+        1: {"type": "MultiPolygon", "coordinates": [rectangle(-120, -110), rectangle(-110, -100)]},
+        2: {"type": "Polygon", "coordinates": rectangle(-90, -89.9)},
+    }
+    drawn = ({"properties": {"footprint_id": key}, "geometry": shapes[key]} for key in shapes)
+    (tmp_path / "in").write_text("\n".join(map(json.dumps, drawn)))
     report = impacts.assess_footprints(spark, f"{tmp_path}/in", work_dir, f"{tmp_path}/out")
     pixels, cells = run(suitability.suitability_rasters), run(macro_grid.macro_grid_suitability)
     areas = (pixels.hsi > 0.7).groupby(pixels.scientific_name).sum() * 900

@@ -1,5 +1,5 @@
-"""Scalar expressions: text parsing, units, projection, plane geometry and pixel arithmetic.
+"""Scalar expressions: text parsing, projection, plane geometry, pixel arithmetic and units.
 
-The long formulas of ``projection``, ``geometry`` and ``pixels`` take and return Spark SQL text.
-Built from ``Column`` objects they would cost a call into the JVM for every single operator.
+Apart from ``units``, they take and return Spark SQL text. Built from ``Column`` objects, such long
+formulas would cost a call into the JVM for every single operator.
 """

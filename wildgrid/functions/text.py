@@ -1,8 +1,5 @@
 """Strict readers for the free text in which the feeds send numbers, names and dates."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # A plain cast would also accept 'NaN', 'Infinity', '1d' and hexadecimal floats.
 DECIMAL_NUMERAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 INTEGER_NUMERAL = r"\A *[+-]?[0-9]+ *\z"
@@ -11,28 +8,29 @@ INTEGER_NUMERAL = r"\A *[+-]?[0-9]+ *\z"
 PRESENT_NOT_COUNTED = "X"
 
 
-def blank_to_null(text: Column) -> Column:
+def blank_to_null(text: str) -> str:
     """Empty text as null, since a text file cannot tell the two apart."""
-    return F.when(text != "", text)
+    return f"nullif({text}, '')"
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: str) -> str:
     """The double that a decimal numeral spells, or null for any other text."""
-    return F.when(text.rlike(DECIMAL_NUMERAL), text.try_cast("double"))
+    return f"if({text} RLIKE r'{DECIMAL_NUMERAL}', try_cast({text} AS double), NULL)"
 
 
-def parse_bird_count(text: Column) -> Column:
+def parse_bird_count(text: str) -> str:
     """A count as a 32-bit integer: one bird if it was not counted, null if unreadable."""
-    return F.when(text == PRESENT_NOT_COUNTED, 1).when(
-        text.rlike(INTEGER_NUMERAL), text.try_cast("int")
-    )
+    return f"""CASE
+        WHEN {text} = '{PRESENT_NOT_COUNTED}' THEN 1
+        WHEN {text} RLIKE r'{INTEGER_NUMERAL}' THEN try_cast({text} AS int)
+    END"""
 
 
-def binomial(name: Column) -> Column:
+def binomial(name: str) -> str:
     """Genus and species of a name, without the subspecies or author that may follow."""
-    return F.substring_index(name, " ", 2)
+    return f"substring_index({name}, ' ', 2)"
 
 
-def calendar_date(text: Column) -> Column:
+def calendar_date(text: str) -> str:
     """The ``YYYY-MM-DD`` part of a date that may go on with a time or a range."""
-    return F.substring(text, 1, 10)
+    return f"substring({text}, 1, 10)"

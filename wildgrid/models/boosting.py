@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -94,7 +94,7 @@ class PresenceModel:
         """The trees, prepared for scoring batches."""
         return LeafTable(self.trees, len(self.predictors))
 
-    def _scorer(self):
+    def _scorer(self) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
         if not self.trees:
             only_class = float(self.train_presences > 0)
             return lambda features: np.full(len(features[0]), only_class)
@@ -173,20 +173,17 @@ def fit_presence_model(
     """
     if boosting.depth > MAX_DEPTH:
         raise ValueError(f"Presence models may be at most {MAX_DEPTH} levels deep.")
-    training = (
-        examples.where("train_copies > 0")
-        .groupBy(*predictors, "presence")
-        .agg(F.sum("train_copies").alias("copies"))
-    )
+    training = examples.where("train_copies > 0").withColumnRenamed("train_copies", "copies")
     row_count, presences, absences = training.selectExpr(
         "count(*)", "zeroifnull(sum(copies * presence))", "zeroifnull(sum(copies * (1 - presence)))"
     ).first()
     categorical = [index for index, name in enumerate(predictors) if name == CATEGORY]
-    categories = _frequent_categories(examples) if categorical else []
+    categories = _frequent_categories(training) if categorical else []
     importances, trees = [0.0] * len(predictors), []
     if presences and absences:
         weight = F.expr(f"copies * if(presence = 1, {double(absences / presences)}, 1D) AS weight")
-        rows = training.select(*_encoded(predictors, categories), "presence", weight)
+        tally = training.groupBy(*predictors, "presence").agg(F.sum("copies").alias("copies"))
+        rows = tally.select(*_encoded(predictors, categories), "presence", weight)
         learner = GBTClassifier(labelCol="presence", weightCol="weight", **boosting.parameters())
         learner.setMaxBins(max(boosting.bins, len(categories) + 1))
         fitted = learner.fit(_training_set(rows, predictors, row_count))
@@ -197,9 +194,9 @@ def fit_presence_model(
     )
 
 
-def _frequent_categories(examples: DataFrame) -> list[str]:
-    named = examples.where(f"train_copies > 0 AND {CATEGORY} IS NOT NULL")
-    sizes = named.groupBy(CATEGORY).agg(F.sum("train_copies").alias("size"))
+def _frequent_categories(training: DataFrame) -> list[str]:
+    named = training.where(F.col(CATEGORY).isNotNull())
+    sizes = named.groupBy(CATEGORY).agg(F.sum("copies").alias("size"))
     return [row[CATEGORY] for row in sizes.orderBy(F.desc("size"), CATEGORY).take(MAX_CATEGORIES)]
 
 

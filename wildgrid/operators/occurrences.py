@@ -38,44 +38,48 @@ POINT_COLUMNS = ["source", "date", "scientific_name", "observation_count", *PLAC
 SUMMARY_CELL = ["grid_x_5070", "grid_y_5070"]
 
 
-def report_outcome() -> Column:
-    """What cleaning does with a raw occurrence report: 'kept', or the first reason to drop it."""
-    latitude, longitude, uncertainty = (parse_decimal(F.col(name)) for name in REPORT_NUMBERS)
-    return (
-        F.when(latitude.isNull() | longitude.isNull(), "no_coordinates")
-        .when(blank_to_null(F.col("event_date")).isNull(), "no_date")
-        .when(uncertainty > MAX_UNCERTAINTY_M, "too_uncertain")
-        .otherwise(KEPT)
-    )
+def report_outcome() -> str:
+    """The formula of what cleaning does with a raw report: 'kept', or the first reason not to."""
+    latitude, longitude, uncertainty = map(parse_decimal, REPORT_NUMBERS)
+    return f"""CASE
+        WHEN {latitude} IS NULL OR {longitude} IS NULL THEN 'no_coordinates'
+        WHEN {blank_to_null("event_date")} IS NULL THEN 'no_date'
+        WHEN {uncertainty} > {MAX_UNCERTAINTY_M} THEN 'too_uncertain'
+        ELSE '{KEPT}'
+    END"""
+
+
+def is_kept_report() -> str:
+    """The formula of whether a raw report has a place and a date and is not too imprecise."""
+    return f"({report_outcome()} = '{KEPT}')"
 
 
-def typed_report() -> list[Column]:
+def typed_report() -> list[str]:
     """The ``REPORT_COLUMNS`` of a raw occurrence report, with its numbers parsed."""
     return [
-        (parse_decimal if name in REPORT_NUMBERS else blank_to_null)(F.col(name)).alias(name)
+        f"{parse_decimal(name) if name in REPORT_NUMBERS else blank_to_null(name)} AS {name}"
         for name in REPORT_COLUMNS
     ]
 
 
 def clean_reports(reports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The typed reports that have a place and a date and are not known to be imprecise."""
-    return reports.where(report_outcome() == KEPT).select(*carry, *typed_report())
+    """The kept reports, typed, with any further columns to carry along."""
+    return reports.where(is_kept_report()).selectExpr(*carry, *typed_report())
 
 
 def checklist_fields(checklists: DataFrame) -> DataFrame:
     """Identifier, place and date of each checklist, as text."""
-    fields = (blank_to_null(F.col(name)).alias(name) for name in CHECKLIST_FIELDS)
-    return checklists.select(CHECKLIST_ID, *fields)
+    fields = (f"{blank_to_null(name)} AS {name}" for name in CHECKLIST_FIELDS)
+    return checklists.selectExpr(CHECKLIST_ID, *fields)
 
 
 def sighting_fields(sightings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Checklist, name and count of each sighting, as text; a missing count is '0'."""
-    count = F.coalesce(blank_to_null(F.col("observation_count")), F.lit("0"))
-    return sightings.select(
+    return sightings.selectExpr(
         CHECKLIST_ID,
         *carry,
-        blank_to_null(F.col("scientific_name")).alias("scientific_name"),
-        count.alias("observation_count"),
+        f"{blank_to_null('scientific_name')} AS scientific_name",
+        f"coalesce({blank_to_null('observation_count')}, '0') AS observation_count",
     )
 
 
@@ -104,7 +108,7 @@ def detections(checklists: DataFrame, sightings: DataFrame, species: Sequence[st
         .select("observation_id", CHECKLIST_ID, "scientific_name", "observation_count")
         .distinct()
         .groupBy(CHECKLIST_ID, "scientific_name")
-        .agg(F.sum(parse_bird_count(F.col("observation_count"))).alias("birds"))
+        .agg(F.sum(F.expr(parse_bird_count("observation_count"))).alias("birds"))
         .withColumn("seen", F.lit(1))
     )
     return (
@@ -117,29 +121,29 @@ def detections(checklists: DataFrame, sightings: DataFrame, species: Sequence[st
 
 
 def _with_parsed_place(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: parse_decimal(F.col(name)) for name in DEGREES})
+    return assign(rows, **{name: parse_decimal(name) for name in DEGREES})
 
 
 def _sighting_records(rows: DataFrame, place: Sequence[str]) -> DataFrame:
-    return rows.where(F.col("scientific_name").isNotNull()).select(
-        F.lit(CHECKLIST_SOURCE).alias("source"),
-        F.col("observation_date").alias("date"),
+    return rows.where("scientific_name IS NOT NULL").selectExpr(
+        f"'{CHECKLIST_SOURCE}' AS source",
+        "observation_date AS date",
         *place,
         "scientific_name",
-        parse_bird_count(F.col("observation_count")).alias("observation_count"),
+        f"{parse_bird_count('observation_count')} AS observation_count",
     )
 
 
 def report_records(cleaned: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Cleaned occurrence reports in the schema of the combined table; each is one bird."""
-    return cleaned.select(
+    return cleaned.selectExpr(
         *carry,
-        F.lit(REPORT_SOURCE).alias("source"),
-        calendar_date(F.col("event_date")).alias("date"),
-        F.col("decimal_latitude").alias("latitude"),
-        F.col("decimal_longitude").alias("longitude"),
-        binomial(F.col("scientific_name")).alias("scientific_name"),
-        F.lit(1).alias("observation_count"),
+        f"'{REPORT_SOURCE}' AS source",
+        f"{calendar_date('event_date')} AS date",
+        "decimal_latitude AS latitude",
+        "decimal_longitude AS longitude",
+        f"{binomial('scientific_name')} AS scientific_name",
+        "1 AS observation_count",
     )
 
 

@@ -33,9 +33,9 @@ def running_totals(
     offset by the ranges before them.
     """
     tally = materialise(tally)
-    sizes = tally.groupBy(*keys).count()
-    largest, row_count = sizes.selectExpr("max(count)", "sum(count)").first()
-    if (largest or 0) <= rows_per_range:
+    row_count = tally.count()
+    large_groups = tally.groupBy(*keys).count().where(f"count > {rows_per_range}")
+    if row_count <= rows_per_range or large_groups.isEmpty():
         through, total = (_sums(keys, order, weights, reach) for reach in ("through", "total"))
         return assign(tally, **through, **total)
 

@@ -13,6 +13,7 @@ from wildgrid.plans.routes import corridor_layer
 from wildgrid.plans.study import Study, stage
 from wildgrid.plans.suitability import HIGH_SUITABILITY, suitability
 from wildgrid.session import side_by_side
+from wildgrid.sources.maps import read_map_layer
 from wildgrid.sources.scratch import materialise
 from wildgrid.sources.tables import SCHEMAS, write_folder
 from wildgrid.species import COMMON_NAMES, CUCKOO, TARGET_SPECIES
@@ -24,8 +25,7 @@ __all__ = [
     "route_alternative_ranking",
 ]
 
-FOOTPRINT_SCHEMA = """
-    footprint_id bigint, project_name string, rings array<array<struct<x:double,y:double>>>"""
+FOOTPRINT_PROPERTIES = "footprint_id bigint, project_name string"
 
 
 def _statement(
@@ -79,7 +79,8 @@ def _footprint_impacts(study: Study, footprints: DataFrame) -> DataFrame:
     masked = zones.mask_each(blocks, frame)
     pixels = rasters.unpack_masked(masked, ["pixels"], [key, "scientific_name"])
     overlaps = net.with_grid_id(outlines.cell_areas(footprints, [key], net.lattice))
-    return _statement(study, footprints, key, pixels, overlaps)
+    projects = footprints.select(key, "project_name").distinct()
+    return _statement(study, projects, key, pixels, overlaps)
 
 
 @stage("routes/impact_report")
@@ -110,9 +111,10 @@ def assess_footprints(
 ) -> DataFrame:
     """Store the impact report of polygons, such as a solar farm, using a finished study's maps.
 
-    The footprints are Parquet rows of ``footprint_id``, ``project_name`` and ``rings`` in metres.
+    The footprints are newline-delimited GeoJSON features with the properties ``footprint_id`` and
+    ``project_name``. The polygons of one footprint must not overlap.
     """
-    footprints = spark.read.schema(FOOTPRINT_SCHEMA).parquet(footprints_path)
+    footprints = read_map_layer(spark, footprints_path, FOOTPRINT_PROPERTIES)
     return write_folder(_footprint_impacts(Study(spark, None, work_dir), footprints), output_dir)
 
 

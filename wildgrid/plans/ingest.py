@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wildgrid.functions.sql import assign
 from wildgrid.functions.text import binomial, blank_to_null
 from wildgrid.operators import occurrences, profiling, ranks
 from wildgrid.plans.study import Stage, Study, stage
@@ -113,10 +114,10 @@ def occurrence_reject_audit(
 ) -> DataFrame:
     """Count occurrence reports by species and cleaning outcome, and quarantine the dropped ones."""
     study = Study(spark, data_dir, work_dir)
-    judged = study.table("occurrence_reports").withColumn("outcome", occurrences.report_outcome())
+    judged = assign(study.table("occurrence_reports"), outcome=occurrences.report_outcome())
     dropped = judged.where(F.col("outcome") != occurrences.KEPT)
     write_folder(dropped, study.path("quarantine/occurrence_reports"))
-    name = binomial(blank_to_null(F.col("scientific_name"))).alias("scientific_name")
+    name = F.expr(binomial(blank_to_null("scientific_name"))).alias("scientific_name")
     return judged.groupBy("outcome", name).agg(F.count("*").alias("row_count"))
 
 

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildgrid.functions.projection import unproject_vertices
+from wildgrid.functions.projection import project_vertices, unproject_vertices
 
 
 def write_map_layer(
@@ -23,3 +23,20 @@ def write_map_layer(
         F.struct(*properties).alias("properties"),
         geometry.alias("geometry"),
     ).write.json(path, mode="overwrite", ignoreNullFields=False)
+
+
+def read_map_layer(spark: SparkSession, path: str, properties: str) -> DataFrame:
+    """One row per polygon of a map layer: the declared ``properties``, and ``rings`` in metres."""
+    schema = f"properties struct<{properties}>, geometry struct<type string, coordinates string>"
+    rings = "array<array<array<double>>>"
+    polygons = f"""CASE geometry.type
+        WHEN 'Polygon' THEN array(from_json(geometry.coordinates, '{rings}'))
+        WHEN 'MultiPolygon' THEN from_json(geometry.coordinates, 'array<{rings}>')
+        ELSE raise_error('A map layer may hold only polygons.')
+    END"""
+    ring = project_vertices("transform(ring, pair -> struct(pair[0] AS lon, pair[1] AS lat))")
+    return (
+        spark.read.json(path, schema, mode="FAILFAST")
+        .selectExpr("properties", f"explode({polygons}) AS polygon")
+        .selectExpr("properties.*", f"transform(polygon, ring -> {ring}) AS rings")
+    )

@@ -11,7 +11,6 @@ from wildgrid.operators import occurrences
 from wildgrid.operators.occurrences import (
     CHECKLIST_FIELDS,
     CHECKLIST_ID,
-    KEPT,
     PLACE,
     REPORT_COLUMNS,
     SUMMARY_CELL,
@@ -57,9 +56,9 @@ def occurrence_upsert(spark: SparkSession, delivery_path: str, output_dir: str)
         return stored.unionByName(delivered).groupBy("record_id").agg(latest).select("latest.*")
 
     reports = spark.read.schema(SCHEMAS["occurrence_reports"]).parquet(delivery_path)
-    is_kept = (occurrences.report_outcome() == KEPT).alias("is_kept")
+    is_kept = f"{occurrences.is_kept_report()} AS is_kept"
     table = latest_reports(spark, output_dir)
-    table.merge(reports.select(*VERSION, is_kept, *occurrences.typed_report()), keep_latest)
+    table.merge(reports.selectExpr(*VERSION, is_kept, *occurrences.typed_report()), keep_latest)
     return table.read().where("is_kept").select("record_id", *REPORT_COLUMNS)
 
 

@@ -96,6 +96,13 @@ def test_a_single_class_gives_a_constant_model(examples, label, ratio):
     assert explain.with_attributions(constant, examples, list("abcd")).first().log_odds is None
 
 
+def test_as_many_ecoregions_as_rows(spark):
+    schema = "ecoregion string, presence int, train_copies int"
+    rows = spark.createDataFrame([("oak", 1, 2), ("desert", 0, 3)], schema)
+    tiny = fit_presence_model(rows, ["ecoregion"], SMALL)
+    assert rows.select(tiny.probability() > 0.5).collect() == [(True,), (False,)]
+
+
 def expected_score(node, row, known):
     """A tree's mean score when only some features are known and the others follow the training."""
     if "log_odds" in node:
@@ -148,3 +155,11 @@ def test_the_regressor_explains_held_out_vegetation(spark, data_dir, work_dir):
     assert (report.test_rows == np.ceil(report.sample_rows / 5)).all()
     nothing = training.rate_ndvi_regressor(sample.limit(0), training.NDVI_BOOSTING).collect()
     assert [row[1:] for row in nothing] == [(0.0, 0, 0, None, None)] * 4
+
+
+def test_a_regressor_of_one_row_has_no_splits(spark):
+    columns = ", ".join(f"{name} double" for name in [*training.NDVI_PREDICTORS, "ndvi"])
+    rows = [(*[1.0] * 4, 0.5, "train"), (*[2.0] * 4, 0.75, "test")]
+    sample = spark.createDataFrame(rows, f"{columns}, split string")
+    report = training.rate_ndvi_regressor(sample, SMALL).collect()
+    assert [row[1:] for row in report] == [(0.0, 2, 1, None, 0.25)] * 4

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, to_frame
 from wildgrid.operators import sampling
 from wildgrid.plans import ingest_sql, layers, layers_sql, points, points_sql, screening, training
-from wildgrid.sources.tables import small_table
+from wildgrid.sources.tables import small_table, write_folder
 
 
 def test_split_keeps_every_row_and_holds_out_a_fifth_of_each_class(spark, data_dir, duck):
@@ -94,3 +94,17 @@ def test_small_species_ranges_are_counted_exactly(spark, data_dir, duck):
         FROM ({points_sql.GRID_SUMMARY_150M})
         WHERE scientific_name IS NOT NULL AND grid_x_5070 IS NOT NULL GROUP BY 1"""
     assert_same_rows(points.approx_species_range(spark, data_dir), duck.sql(exact))
+
+
+def test_a_wide_range_is_estimated_closely_and_ignores_repeats(spark, tiny_dir, tmp_path):
+    def estimate(rows):
+        places = rows.selectExpr(
+            "'a' AS scientific_name", "id * 150D AS x_meters", "0D AS y_meters"
+        )
+        write_folder(places, f"{tmp_path}/{points.projected.folder}")
+        return points.approx_species_range(spark, tiny_dir, str(tmp_path)).first().occupied_cells
+
+    cells = spark.range(100_000, numPartitions=1)
+    once = estimate(cells)
+    assert once == pytest.approx(100_000, rel=0.03)
+    assert once == estimate(cells.union(cells).repartition(7))

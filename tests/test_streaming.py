@@ -6,10 +6,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.helpers import arrow_table, assert_same_rows
 from wildgrid.plans import points_sql, sites, vegetation_sql
 from wildgrid.sources import files
+from wildgrid.sources.snapshots import SnapshotTable
 from wildgrid.streaming import maps, records, records_sql
 
 
@@ -130,3 +133,17 @@ def test_a_withdrawn_record_stays_out_and_a_failed_merge_changes_nothing(
     assert merge(2024, "unknown") == []
     assert merge(2023, "33") == []
     assert merge(2025, "35") == [35]
+
+
+def test_a_merge_rewrites_only_its_buckets_and_removes_only_its_own_leftovers(spark, tmp_path):
+    def open_table():
+        return SnapshotTable(spark, str(tmp_path), "id bigint", [F.col("id")])
+
+    open_table().merge(spark.range(100), DataFrame.union)
+    earlier_run = set(tmp_path.glob("data/*/bucket=*"))
+    table = open_table()
+    for batch_id in (0, 1, 2, 2, 3):
+        table.merge(spark.range(1), DataFrame.union, batch_id)
+    folders = set(tmp_path.glob("data/*/bucket=*"))
+    assert earlier_run < folders and len(folders - earlier_run) == 2
+    assert table.read().count() == 104

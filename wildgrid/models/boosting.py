@@ -177,12 +177,12 @@ def fit_presence_model(
     row_count, presences, absences = training.selectExpr(
         "count(*)", "zeroifnull(sum(copies * presence))", "zeroifnull(sum(copies * (1 - presence)))"
     ).first()
+    tally = training.groupBy(*predictors, "presence").agg(F.sum("copies").alias("copies"))
     categorical = [index for index, name in enumerate(predictors) if name == CATEGORY]
-    categories = _frequent_categories(training) if categorical else []
+    categories = _frequent_categories(tally) if categorical else []
     importances, trees = [0.0] * len(predictors), []
     if presences and absences:
         weight = F.expr(f"copies * if(presence = 1, {double(absences / presences)}, 1D) AS weight")
-        tally = training.groupBy(*predictors, "presence").agg(F.sum("copies").alias("copies"))
         rows = tally.select(*_encoded(predictors, categories), "presence", weight)
         learner = GBTClassifier(labelCol="presence", weightCol="weight", **boosting.parameters())
         learner.setMaxBins(max(boosting.bins, len(categories) + 1))
@@ -194,10 +194,12 @@ def fit_presence_model(
     )
 
 
-def _frequent_categories(training: DataFrame) -> list[str]:
-    named = training.where(F.col(CATEGORY).isNotNull())
-    sizes = named.groupBy(CATEGORY).agg(F.sum("copies").alias("size"))
-    return [row[CATEGORY] for row in sizes.orderBy(F.desc("size"), CATEGORY).take(MAX_CATEGORIES)]
+def _frequent_categories(tally: DataFrame) -> list[str]:
+    """The names that get a code of their own; Spark ML refuses more codes than there are rows."""
+    sizes = tally.groupBy(CATEGORY).agg(F.sum("copies").alias("size"), F.count("*").alias("rows"))
+    largest = sizes.orderBy(F.desc("size"), CATEGORY).take(MAX_CATEGORIES)
+    names = [group[CATEGORY] for group in largest if group[CATEGORY] is not None]
+    return names[: sum(group.rows for group in largest) - 1]
 
 
 def fit_regressor(
@@ -214,9 +216,11 @@ def fit_regressor(
     binning = QuantileDiscretizer(
         numBuckets=boosting.bins, inputCols=list(predictors), outputCols=bins
     ).fit(rows)
+    # The bins come marked as categories, which would let a split ignore their order.
+    ordered_bins = (F.col(name).alias(name, metadata={"ml_attr": {}}) for name in bins)
     cells = (
         binning.transform(rows)
-        .groupBy(*bins)
+        .groupBy(*ordered_bins)
         .agg(F.avg(target).alias(target), F.count("*").alias("weight"))
     )
     # Every task ships the trees grown since the last checkpoint, and deep trees are bulky.

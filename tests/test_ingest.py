@@ -83,12 +83,12 @@ def test_a_folder_without_data_files_is_reported(spark, tmp_path):
         ingest.validate_merged_occurrences,
     ],
 )
-def test_checks_do_not_make_up_for_a_study_without_the_table(job, spark, tiny_dir, tmp_path):
+def test_validating_a_study_without_the_table_says_so(job, spark, tiny_dir, tmp_path):
     with pytest.raises(MissingDataError, match="holds no data files"):
         job(spark, tiny_dir, str(tmp_path))
 
 
-def test_checks_of_empty_tables(spark, tmp_path):
+def test_validating_empty_tables(spark, tmp_path):
     empty = write_tables(tmp_path, checklists=[], sightings=[], occurrence_reports=[])
     assert [row[2:] for row in ingest.validate_occurrence_interim(spark, empty).collect()] == [
         (0, 0, 0)

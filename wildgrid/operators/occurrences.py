@@ -195,9 +195,13 @@ def target_records(zero_filled: DataFrame, cleaned: DataFrame) -> DataFrame:
         *names, *CHECKLIST_FIELDS, F.lit(CHECKLIST_CREDIT).alias("source")
     )
     reported = cleaned.select(
-        *names, "decimal_latitude", "decimal_longitude", "event_date", F.lit(REPORT_CREDIT)
+        *names,
+        F.col("decimal_latitude").alias("latitude"),
+        F.col("decimal_longitude").alias("longitude"),
+        F.col("event_date").alias("observation_date"),
+        F.lit(REPORT_CREDIT).alias("source"),
     )
-    return sighted.union(reported).where(name.isin(*COMMON_NAMES))
+    return sighted.unionByName(reported).where(name.isin(*COMMON_NAMES))
 
 
 def count_records(records: DataFrame, *keys: Column | str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import BLOCK_KEY, NODATA
+from wildgrid.functions.sql import assign
 from wildgrid.operators import outlines, rasters
 from wildgrid.operators.dissolve import dissolve
 from wildgrid.plans.ecoregions import named_polygons
@@ -69,12 +70,10 @@ def dissolve_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per connected outline. Unnamed ecoregion polygons belong to no outline.
     """
     study = Study(spark, data_dir)
-    ecoregions = named_polygons(study).select(
-        F.lit("ecoregion").alias("kind"), F.col("ecoregion").alias("name"), "polygon_id", "rings"
-    )
-    pieces = region_polygons(study).distinct()
-    states = pieces.select(F.lit("region"), F.lit(REGION_NAME), "polygon_id", "rings")
-    merged = dissolve(ecoregions.union(states), ["kind", "name"])
+    ecoregions = assign(named_polygons(study), kind="'ecoregion'", name="ecoregion")
+    states = assign(region_polygons(study).distinct(), kind="'region'", name=f"'{REGION_NAME}'")
+    shared = ["kind", "name", "polygon_id", "rings"]
+    merged = dissolve(ecoregions.select(*shared).union(states.select(*shared)), ["kind", "name"])
     return outlines.with_measures(merged).select(
         "kind", "name", "outline_id", "polygon_count", "area_m2", "acres", "rings"
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import NODATA
+from wildgrid.functions.sql import assign, double
 from wildgrid.functions.units import PIXEL_AREA_M2, acres
 from wildgrid.operators import corridors, occurrences, outlines, polygons, ranks, rasters
 from wildgrid.operators.fishnet import Fishnet
@@ -32,21 +33,20 @@ def _statement(
     study: Study, projects: DataFrame, key: str, pixels: DataFrame, overlaps: DataFrame
 ) -> DataFrame:
     """Four rows per project, from the suitability ``pixels`` in it and its cell ``overlaps``."""
-    by_pixel = pixels.selectExpr(
-        key, "scientific_name", "pixels AS hsi", f"{PIXEL_AREA_M2} AS area"
-    )
-    by_cell = overlaps.join(study.stored(scored_cells), "grid_id").select(
-        key, F.lit(CUCKOO), "hsi_probability", "area_m2"
-    )
+    met = [key, "scientific_name", "hsi", "area_m2"]
+    by_pixel = assign(pixels, hsi="pixels", area_m2=double(PIXEL_AREA_M2))
+    cells = overlaps.join(study.stored(scored_cells), "grid_id")
+    by_cell = assign(cells, hsi="hsi_probability", scientific_name=f"'{CUCKOO}'")
     is_high = F.col("hsi") > HIGH_SUITABILITY
     found = (
-        by_pixel.union(by_cell)
+        by_pixel.select(*met)
+        .union(by_cell.select(*met))
         .where(F.col("hsi") != NODATA)
         .groupBy(key, "scientific_name")
         .agg(
             F.count("*").alias("assessed_count"),
             F.count_if(is_high).alias("high_risk_count"),
-            F.round(acres(F.sum(F.when(is_high, F.col("area")))), 2).alias("high_risk_acres"),
+            F.round(acres(F.sum(F.when(is_high, F.col("area_m2")))), 2).alias("high_risk_acres"),
         )
     )
     species = F.explode(F.lit(list(TARGET_SPECIES))).alias("scientific_name")

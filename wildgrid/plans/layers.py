@@ -29,7 +29,7 @@ WATER_LAYER = "distance_to_water"
 PREDICTOR_LAYERS = {**TERRAIN, "ndvi": "ndvi", WATER_LAYER: "distance_to_water_m"}
 PREDICTORS = list(PREDICTOR_LAYERS.values())
 
-# Exported copies of clipped layers carry this prefix and may be loaded next to the raw ones.
+# A source layer whose name starts with this is a clipped copy of another, and is left alone.
 CLIPPED_PREFIX = "aligned_"
 
 QUANTILE_PERCENTS = (5, 25, 50, 75, 95)

@@ -76,3 +76,17 @@ def salted_join(
     every_share = salted(lookup, "explode(sequence(0L, shares - 1))")
     one_share = salted(rows, f"pmod({dice}, shares)")
     return one_share.join(every_share, [key, "salt"], how).drop("salt")
+
+
+def splittable_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left or semi join that shares the rows of a crowded key between tasks.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle
+    and nothing downstream relies on its partitioning. Joining on the keys packed into one struct
+    makes sure of both, even if the lookup is an aggregate. It also lets null match null.
+    """
+    packed = F.struct(*keys)
+    found = lookup.withColumn("join_key", packed).drop(*keys)
+    return rows.withColumn("join_key", packed).join(found, "join_key", how).drop("join_key")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wildgrid.functions.pixels import TILE_KEY, TILE_SIDE
-from wildgrid.operators.balance import spread
+from wildgrid.operators.balance import splittable_join, spread
 from wildgrid.sources.scratch import materialise
 
 # Steps (columns, rows) to the neighbours that come later in reading order.
@@ -83,10 +83,11 @@ def _label_tile(tile: pa.Table, steps: Sequence[int]) -> pa.Table:
     found = np.searchsorted(cells, sought).clip(max=len(cells) - 1)
     adjoining = cells[found] == sought
     links = np.array([np.nonzero(adjoining)[0], found[adjoining]])
-    return tile.append_column("node", pa.array(cells[_roots(len(cells), links)][position]))
+    first_cells = cells[smallest_relatives(len(cells), links)]
+    return tile.append_column("node", pa.array(first_cells[position]))
 
 
-def _roots(node_count: int, links: np.ndarray) -> np.ndarray:
+def smallest_relatives(node_count: int, links: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0 and two rows of linked nodes: each one's smallest relative."""
     root = np.arange(node_count)
     while links.size:
@@ -98,21 +99,21 @@ def _roots(node_count: int, links: np.ndarray) -> np.ndarray:
     return root
 
 
-def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+def connected_components(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Reduce undirected ``(node, other)`` links until ``other`` is each node's smallest relative.
 
     The smallest node of a component has no row. This alternates the large-star and small-star
     steps of Kiveris et al. (2014), which need a logarithmic number of passes however long the
-    chains are and never hold a node's neighbours in memory.
+    chains are. A hub's neighbours are shared between tasks and never held in memory.
     """
     links = materialise(_contracted(links, keys))
     while not _are_stars(links, keys):
         both_ways = links.union(links.select(*keys, "other", "node"))
         upward = both_ways.where(F.col("other") > F.col("node"))
-        large = upward.join(_smallest_neighbours(both_ways, keys), [*keys, "node"])
+        large = splittable_join(upward, _smallest_neighbours(both_ways, keys), [*keys, "node"])
         large = large.select(*keys, F.col("other").alias("node"), F.col("smallest").alias("other"))
 
-        small = large.join(_smallest_neighbours(large, keys), [*keys, "node"])
+        small = splittable_join(large, _smallest_neighbours(large, keys), [*keys, "node"])
         members = F.explode(F.array("node", "other")).alias("node")
         small = small.select(*keys, members, F.col("smallest").alias("other"))
         links = materialise(_contracted(small, keys))
@@ -126,7 +127,7 @@ def _contracted(links: DataFrame, keys: Sequence[str]) -> DataFrame:
         groups = np.tile(batch["group"].dictionary_encode().indices, 2)
         ends = np.column_stack([groups, np.concatenate([batch["node"], batch["other"]])])
         nodes, first_seen, numbers = np.unique(ends, return_index=True, return_inverse=True, axis=0)
-        root = _roots(len(nodes), numbers.reshape(2, -1))
+        root = smallest_relatives(len(nodes), numbers.reshape(2, -1))
         leaves = np.flatnonzero(root != np.arange(len(nodes)))
         stars = {key: batch[key].take(first_seen[leaves] % len(batch)) for key in keys}
         return pa.record_batch(stars | {"node": nodes[leaves, 1], "other": nodes[root[leaves], 1]})

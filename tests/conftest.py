@@ -52,15 +52,15 @@ def work_dir(spark, data_dir, tmp_path_factory):
 @pytest.fixture
 def setting(spark):
     """Change session settings until the test ends."""
-    changed = []
+    before = {}
 
     def change(name, value):
-        changed.append(name)
+        before.setdefault(name, spark.conf.get(name))
         spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -12,8 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.helpers import to_frame
-from wildgrid.models import explain, validation
-from wildgrid.models.boosting import Boosting, PresenceModel, fit_presence_model
+from wildgrid.models import boosting, explain, validation
+from wildgrid.models.boosting import Boosting, PresenceModel, fit_presence_model, fit_regressor
 from wildgrid.models.trees import export_trees
 from wildgrid.plans import training
 
@@ -56,11 +56,13 @@ def test_neither_held_out_rows_nor_row_order_touch_the_fit(examples, model):
     assert fit_presence_model(tampered.repartition(5), PREDICTORS, SMALL) == model
 
 
-def test_batch_scoring_equals_spark_ml(examples):
+@pytest.mark.parametrize("depth", [6, 12])
+def test_batch_scoring_equals_spark_ml(examples, depth):
     shell = PresenceModel(PREDICTORS, REGIONS, 1, 1, {}, [])
     encoded = examples.select(*shell.features(), "presence", F.col("ecoregion").alias("name"))
     vectors = VectorAssembler(inputCols=PREDICTORS, outputCol="features").transform(encoded)
-    fitted = GBTClassifier(labelCol="presence", maxIter=3, maxDepth=6).fit(vectors)
+    fitted = GBTClassifier(labelCol="presence", maxIter=3, maxDepth=depth).fit(vectors)
+    assert (max(tree.numNodes for tree in fitted.trees) > 128) == (depth > 6)
     exported = PresenceModel(PREDICTORS, REGIONS, 1, 1, {}, export_trees(fitted, [3]))
     scored = fitted.transform(vectors).withColumn("ecoregion", F.col("name"))
     pairs = np.array(
@@ -103,6 +105,27 @@ def test_as_many_ecoregions_as_rows(spark):
     assert rows.select(tiny.probability() > 0.5).collect() == [(True,), (False,)]
 
 
+def test_every_one_of_many_ecoregions_is_told_apart(spark, monkeypatch):
+    columns = "concat('region ', id % 1500) AS ecoregion", "int(id % 3 = 0) AS presence"
+    rows = spark.range(3000).selectExpr(*columns, "1 AS train_copies")
+    fitted = fit_presence_model(rows, ["ecoregion"], Boosting(1, 1, 0.3))
+    assert len(fitted.categories) == 1500
+    assert rows.where((fitted.probability() > 0.5) != (F.col("presence") == 1)).isEmpty()
+    monkeypatch.setattr(boosting, "MAX_CATEGORIES", 1499)
+    with pytest.raises(ValueError, match="more than 1499 ecoregions"):
+        fit_presence_model(rows, ["ecoregion"])
+
+
+def test_deep_fits_on_many_rows_do_not_depend_on_the_cluster(spark, setting):
+    uniform = (f"pmod(xxhash64(id, '{name}'), 1000000) / 1e6 AS {name}" for name in "abc")
+    rows = spark.range(100_000).selectExpr(*uniform, "int(a * b > c) presence", "1 train_copies")
+    fits = []
+    for partitions in ("4", "24"):
+        setting("spark.sql.shuffle.partitions", partitions)
+        fits.append(fit_presence_model(rows, ["a", "b"], Boosting(2, 8, 0.3)))
+    assert fits[0] == fits[1]
+
+
 def expected_score(node, row, known):
     """A tree's mean score when only some features are known and the others follow the training."""
     if "log_odds" in node:
@@ -157,6 +180,19 @@ def test_the_regressor_explains_held_out_vegetation(spark, data_dir, work_dir):
     assert [row[1:] for row in nothing] == [(0.0, 0, 0, None, None)] * 4
 
 
+def test_one_step_of_the_regressor_takes_a_tenth_of_the_residual(spark):
+    rows = spark.range(400).selectExpr("id % 2 AS a", "id DIV 200 AS b", "10D * a + 2 * b AS y")
+    stumps = fit_regressor(rows, ["a", "b"], "y", Boosting(2, 1, 0.1))
+    found = dict(stumps.transform(rows).select("y", "prediction").distinct().collect())
+    assert found == pytest.approx({0: 0.9, 2: 1.1, 10: 10.9, 12: 11.1})
+
+
+def test_the_regressor_is_as_fine_as_its_bins(spark):
+    rows = spark.range(2048).selectExpr("double(id) AS x", "double(id) AS y")
+    fitted = fit_regressor(rows, ["x"], "y", Boosting(1, 9, 0.1, bins=256))
+    assert fitted.transform(rows).select("prediction").distinct().count() == 256
+
+
 def test_a_regressor_of_one_row_has_no_splits(spark):
     columns = ", ".join(f"{name} double" for name in [*training.NDVI_PREDICTORS, "ndvi"])
     rows = [(*[1.0] * 4, 0.5, "train"), (*[2.0] * 4, 0.75, "test")]

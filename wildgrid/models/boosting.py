@@ -9,32 +9,31 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import NODATA, or_nodata, pixel_arrays, pixel_matrix
 from wildgrid.functions.sql import double
-from wildgrid.models.trees import MAX_DEPTH, LeafTable, Node, export_trees
-from wildgrid.operators.balance import task_count
+from wildgrid.models.trees import LeafTable, Node, export_trees
 from wildgrid.operators.sampling import SEED
 from wildgrid.sources import files
 from wildgrid.sources.scratch import enable_checkpoints
 
-# The one predictor that is an unordered category. Beyond the most frequent names, and for null or
-# unseen ones, it takes the code 0.
+# The one predictor that is an unordered category. Null and unseen names take the code 0.
 CATEGORY = "ecoregion"
-MAX_CATEGORIES = 1023
+# Spark ML holds statistics for every name at every node, so more names than this are refused.
+MAX_CATEGORIES = 100_000
 
 # Boosting makes one pass over the rows per tree level, so a task should be worth its start-up.
-MIN_ROWS_PER_TASK = 10_000
+ROWS_FOR_ONE_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The size of an ensemble."""
+    """The size of an ensemble; ``bins`` is the number of ranges a predictor may be split at."""
 
     trees: int
     depth: int
@@ -58,7 +57,10 @@ PRESENCE_BOOSTING = Boosting(trees=8, depth=4, learning_rate=0.3, bins=64)
 
 @dataclass(frozen=True)
 class PresenceModel:
-    """A fitted presence classifier. It has no trees if its training rows lacked a class."""
+    """A fitted presence classifier. It has no trees if its training rows lacked a class.
+
+    ``boosting`` holds the settings it was fitted with, and ``split_id`` names its examples.
+    """
 
     predictors: list[str]
     categories: list[str]
@@ -66,6 +68,8 @@ class PresenceModel:
     train_absences: int
     importances: dict[str, float]
     trees: list[Node]
+    boosting: Boosting = PRESENCE_BOOSTING
+    split_id: str | None = None
 
     @property
     def imbalance_ratio(self) -> float | None:
@@ -82,9 +86,11 @@ class PresenceModel:
         if not files.exists(spark, path):
             return None
         try:
-            return cls(**json.loads(files.read_text(spark, path)))
+            saved = json.loads(files.read_text(spark, path))
         except json.JSONDecodeError:
             return None
+        settings = saved.get("boosting", asdict(PRESENCE_BOOSTING))
+        return cls(**saved | {"boosting": Boosting(**settings)})
 
     def features(self) -> list[Column]:
         """The current row's predictors as the trees see them."""
@@ -155,11 +161,12 @@ def _assembler(predictors: Sequence[str]) -> VectorAssembler:
 
 
 def _training_set(rows: DataFrame, predictors: Sequence[str], row_count: int) -> DataFrame:
-    """Lay the rows out by their content alone, so that equal data give an equal model."""
-    spark = rows.sparkSession
-    enable_checkpoints(spark)
-    busy = min(task_count(spark), math.ceil(row_count / MIN_ROWS_PER_TASK))
-    tasks = max(busy, math.ceil(row_count / MAX_ROWS_PER_TASK))
+    """Lay the rows out by their content and number alone, never by the cluster's size.
+
+    Spark ML samples its candidate splits partition by partition, so the layout shapes the model.
+    """
+    enable_checkpoints(rows.sparkSession)
+    tasks = math.ceil(max(math.sqrt(row_count / ROWS_FOR_ONE_TASK), row_count / MAX_ROWS_PER_TASK))
     ordered = rows.repartition(tasks, *predictors).sortWithinPartitions(*rows.columns)
     return _assembler(predictors).transform(ordered).drop(*predictors).checkpoint()
 
@@ -171,61 +178,50 @@ def fit_presence_model(
 
     Repeated records become one weighted row, and presences weigh as much in total as absences.
     """
-    if boosting.depth > MAX_DEPTH:
-        raise ValueError(f"Presence models may be at most {MAX_DEPTH} levels deep.")
     training = examples.where("train_copies > 0").withColumnRenamed("train_copies", "copies")
     row_count, presences, absences = training.selectExpr(
         "count(*)", "zeroifnull(sum(copies * presence))", "zeroifnull(sum(copies * (1 - presence)))"
     ).first()
     tally = training.groupBy(*predictors, "presence").agg(F.sum("copies").alias("copies"))
     categorical = [index for index, name in enumerate(predictors) if name == CATEGORY]
-    categories = _frequent_categories(tally) if categorical else []
+    categories = _categories(tally) if categorical else []
     importances, trees = [0.0] * len(predictors), []
     if presences and absences:
         weight = F.expr(f"copies * if(presence = 1, {double(absences / presences)}, 1D) AS weight")
         rows = tally.select(*_encoded(predictors, categories), "presence", weight)
+        if categories and rows.count() == len(categories):
+            # Spark ML wants a row for every code, even the unused 0; two halves fit like one row.
+            rows = rows.union(rows).withColumn("weight", F.col("weight") / 2)
         learner = GBTClassifier(labelCol="presence", weightCol="weight", **boosting.parameters())
         learner.setMaxBins(max(boosting.bins, len(categories) + 1))
         fitted = learner.fit(_training_set(rows, predictors, row_count))
         importances = fitted.featureImportances.toArray().tolist()
         trees = export_trees(fitted, categorical)
-    return PresenceModel(
-        list(predictors), categories, presences, absences, dict(zip(predictors, importances)), trees
-    )
+    gains = dict(zip(predictors, importances))
+    return PresenceModel(list(predictors), categories, presences, absences, gains, trees, boosting)
 
 
-def _frequent_categories(tally: DataFrame) -> list[str]:
-    """The names that get a code of their own; Spark ML refuses more codes than there are rows."""
-    sizes = tally.groupBy(CATEGORY).agg(F.sum("copies").alias("size"), F.count("*").alias("rows"))
-    largest = sizes.orderBy(F.desc("size"), CATEGORY).take(MAX_CATEGORIES)
-    names = [group[CATEGORY] for group in largest if group[CATEGORY] is not None]
-    return names[: sum(group.rows for group in largest) - 1]
+def _categories(tally: DataFrame) -> list[str]:
+    """Every name in the training rows, in the order of their codes."""
+    names = tally.select(CATEGORY).dropna().distinct().take(MAX_CATEGORIES + 1)
+    if len(names) > MAX_CATEGORIES:
+        raise ValueError(f"A model cannot tell more than {MAX_CATEGORIES} ecoregions apart.")
+    return sorted(name for (name,) in names)
 
 
 def fit_regressor(
     rows: DataFrame, predictors: Sequence[str], target: str, boosting: Boosting
 ) -> PipelineModel | None:
-    """Fit boosted regression trees under squared error; None without rows.
+    """Fit boosted regression trees under squared error to all rows; None without rows.
 
-    Trees split on quantile bins only, so rows that share all their bins are fitted as one weighted
-    mean. The hundreds of passes then run over a table that stops growing with the data.
+    The first tree is a full fit. Each later one adds the learning rate times its fit of what is
+    still unexplained.
     """
-    if rows.isEmpty():
+    if not (row_count := rows.count()):
         return None
-    bins = [f"{name}_bin" for name in predictors]
-    binning = QuantileDiscretizer(
-        numBuckets=boosting.bins, inputCols=list(predictors), outputCols=bins
-    ).fit(rows)
-    # The bins come marked as categories, which would let a split ignore their order.
-    ordered_bins = (F.col(name).alias(name, metadata={"ml_attr": {}}) for name in bins)
-    cells = (
-        binning.transform(rows)
-        .groupBy(*ordered_bins)
-        .agg(F.avg(target).alias(target), F.count("*").alias("weight"))
-    )
     # Every task ships the trees grown since the last checkpoint, and deep trees are bulky.
-    learner = GBTRegressor(
-        labelCol=target, weightCol="weight", checkpointInterval=3, **boosting.parameters()
-    )
-    trees = learner.fit(_training_set(cells, bins, cells.count()))
-    return PipelineModel([binning, _assembler(bins), trees])
+    learner = GBTRegressor(labelCol=target, checkpointInterval=3, **boosting.parameters())
+    # Spark ML fits its trees to twice the residual.
+    learner.setStepSize(boosting.learning_rate / 2)
+    trees = learner.fit(_training_set(rows.select(*predictors, target), predictors, row_count))
+    return PipelineModel([_assembler(predictors), trees])

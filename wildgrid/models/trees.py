@@ -6,12 +6,13 @@ by the value ranges that it admits, so a batch of pixels is scored with a few ta
 
 import math
 from collections.abc import Collection, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel
 
-# A tree's leaves are the bits of one 64-bit word.
-MAX_DEPTH = 6
+# A tree's leaves are the bits of as many words as they need.
+WORD_BITS = 64
 ROWS_PER_STEP = 4096
 
 # A node has its training "weight" and either a leaf's "log_odds", or "feature", "left", "right" and
@@ -61,16 +62,18 @@ class LeafTable:
         self.bin_tops = [np.array([*sorted(values), np.inf]) for values in cuts]
 
         everything = [np.ones(len(tops), bool) for tops in self.bin_tops]
-        leaves = [list(self._leaves(tree, everything, np.ones(feature_count))) for tree in trees]
-        shape = (len(trees), max(map(len, leaves)))
-        self.values = np.zeros(shape)
-        self.shares = np.zeros((*shape, feature_count))
-        self.admitted = [np.zeros((len(tops), len(trees)), np.uint64) for tops in self.bin_tops]
-        for tree, tree_leaves in enumerate(leaves):
-            for leaf, (value, bins, shares) in enumerate(tree_leaves):
-                self.values[tree, leaf], self.shares[tree, leaf] = value, shares
+        by_tree = (self._leaves(tree, everything, np.ones(feature_count)) for tree in trees)
+        by_word = [group for leaves in by_tree for group in batched(leaves, WORD_BITS)]
+        self.bits_used = max(map(len, by_word))
+        # The last value stays 0; it is for rows that reach none of a word's leaves.
+        self.values = np.zeros((len(by_word), WORD_BITS + 1))
+        self.shares = np.zeros((*self.values.shape, feature_count))
+        self.admitted = [np.zeros((len(tops), len(by_word)), np.uint64) for tops in self.bin_tops]
+        for word, leaves in enumerate(by_word):
+            for leaf, (value, bins, shares) in enumerate(leaves):
+                self.values[word, leaf], self.shares[word, leaf] = value, shares
                 for words, admitted in zip(self.admitted, bins):
-                    words[admitted, tree] |= np.uint64(1 << leaf)
+                    words[admitted, word] |= np.uint64(1 << leaf)
 
     def _leaves(self, node: Node, bins: list[np.ndarray], shares: np.ndarray) -> Iterator[tuple]:
         """Each leaf's value and, per feature, its bins and the share of training weight let on."""
@@ -88,7 +91,7 @@ class LeafTable:
             yield from self._leaves(child, child_bins, child_shares)
 
     def _admitting_leaves(self, features: Sequence[np.ndarray]) -> Iterator[tuple[slice, list]]:
-        """Per run of rows and feature, a word for each row and tree: the leaves that admit it."""
+        """Per run of rows and feature, each row's words: the leaves that admit it."""
         for start in range(0, len(features[0]), ROWS_PER_STEP):
             rows = slice(start, start + ROWS_PER_STEP)
             yield rows, [
@@ -121,21 +124,21 @@ class LeafTable:
         count = len(features)
         subsets = np.arange(1 << count)
         members = (subsets[:, None] >> np.arange(count)) & 1 == 1
-        # Axes: tree, leaf, pattern, known features. Unknown features follow the training weight.
+        # Axes: word, leaf, known features. Unknown features follow the training weight.
         chance = np.where(members, 1, self.shares[..., None, :]).prod(axis=3)
-        pattern_admits_known = (subsets[:, None] & subsets) == subsets
-        payoff = (self.values[..., None] * chance)[..., None, :] * pattern_admits_known
-        by_pattern = np.empty((*payoff.shape[:3], count))
+        payoff = self.values[..., None] * chance
+        by_pattern = np.empty((*payoff.shape, count))
         for feature in range(count):
             without = subsets[~members[:, feature]]
             weights = [1 / (count * math.comb(count - 1, members[s].sum())) for s in without]
-            gains = payoff[..., without | 1 << feature] - payoff[..., without]
-            by_pattern[..., feature] = (gains * weights).sum(axis=3)
+            known_in_pattern = (without[:, None] & subsets) == without[:, None]
+            others = (payoff[..., without | 1 << feature] * weights) @ known_in_pattern
+            by_pattern[..., feature] = others * (members[:, feature] - self.shares[..., [feature]])
 
         result = np.zeros((len(features[0]), count))
-        trees = np.arange(len(self.values))
+        every_word = np.arange(len(self.values))
         for rows, admitting in self._admitting_leaves(features):
-            for leaf in range(self.values.shape[1]):
+            for leaf in range(self.bits_used):
                 pattern = sum((words >> leaf & 1) << bit for bit, words in enumerate(admitting))
-                result[rows] += by_pattern[trees, leaf, pattern].sum(axis=1)
+                result[rows] += by_pattern[every_word, leaf, pattern].sum(axis=1)
         return result

@@ -131,7 +131,8 @@ def test_a_point_counts_in_every_fishnet_cell_it_touches(spark):
     assert cells == {(5, 5): {0}, (10, 5): {0, 3}, (10, 20): {1, 2, 4, 5}, (20, 30): {5}}
 
 
-def test_dissolving_hand_made_shapes(spark):
+@pytest.mark.parametrize("tile_side", [4.0, 1000.0])
+def test_dissolving_hand_made_shapes(spark, tile_side):
     groups = {
         "shared border": [[box(0, 0, 10, 10)], [box(10, 0, 20, 10)[::-1]]],
         "partly shared border": [[box(0, 0, 10, 10)], [box(10, 3, 20, 6)]],
@@ -144,7 +145,8 @@ def test_dissolving_hand_made_shapes(spark):
     }
     table = polygon_table(spark, [(name, rings) for name in groups for rings in groups[name]])
     found = {name: [] for name in groups}
-    for row in outlines.with_measures(dissolve(table, ["name"])).orderBy("outline_id").collect():
+    merged = dissolve(table, ["name"], Lattice(tile_side))
+    for row in outlines.with_measures(merged).orderBy("outline_id").collect():
         found[row.name].append((row.polygon_count, len(row.rings), row.area_m2))
     assert found == {
         "shared border": [(2, 1, 200)],

@@ -34,7 +34,7 @@ from wildgrid.functions.pixels import (
 )
 from wildgrid.functions.projection import project_vertices
 from wildgrid.functions.sql import assign, double
-from wildgrid.operators.balance import crowded_keys, salted_join, spread
+from wildgrid.operators.balance import crowded_keys, salted_join, splittable_join, spread
 from wildgrid.operators.rasters import unpack_masked
 from wildgrid.operators.segments import cells_along, segments_of
 from wildgrid.sources.scratch import materialise
@@ -110,7 +110,7 @@ def pixels_in_corridors(
     masks: DataFrame, blocks: DataFrame, arrays: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """The pixels of a raster that each route's ``block_masks`` select, once per route."""
-    masked = masks.join(blocks, BLOCK_KEY)
+    masked = splittable_join(masks, blocks, BLOCK_KEY)
     return unpack_masked(masked, arrays, ["route_id", *keys]).where(f"{arrays[0]} IS NOT NULL")
 
 

@@ -1,8 +1,8 @@
 """Merging polygons into outlines without inner borders or overlaps.
 
 The work is done edge by edge: edges are cut where they meet, and a piece is kept if the union lies
-on just one of its sides. Only the kept pieces of one finished outline, which together make one
-output row, ever come together in a task.
+on just one of its sides. The kept pieces are linked into chains tile by tile, and only the chains'
+ends are followed around a whole outline. Its vertices meet no sooner than in its one output row.
 """
 
 from collections import defaultdict
@@ -24,31 +24,33 @@ from wildgrid.functions.geometry import (
     vertex,
 )
 from wildgrid.functions.sql import assign, double
-from wildgrid.operators.balance import spread
+from wildgrid.operators.balance import splittable_join, spread
 from wildgrid.operators.components import connected_components
+from wildgrid.operators.outlines import ring_moments
 from wildgrid.operators.polygons import EDGE_MARGIN_M, ZoneIndex, index_zones
 from wildgrid.operators.segments import cells_along, segments_of
 from wildgrid.sources.scratch import materialise
 
 # Edges are compared only within cells this small, which hold a handful of them each.
 MEETING_LATTICE = Lattice(500.0)
+CHAIN_LATTICE = Lattice(50_000.0)
 # Gaps and slivers narrower than this are treated as a shared border.
 TOLERANCE_M = 1e-6
 # Crossings are snapped to this many steps per metre, so that coinciding ones become equal.
 CROSSING_STEPS = 2.0**23
 
-RINGS = pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()})))
+CHAINS = pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()})))
 
+Point = tuple[float, float]
 
-def dissolve(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def dissolve(polygons: DataFrame, keys: Sequence[str], tiles: Lattice = CHAIN_LATTICE) -> DataFrame:
     """Merge ``(polygon_id, rings)`` rows that share the keys and overlap or share a border.
 
     Each outline has the smallest id of its members as ``outline_id``, their ``polygon_count``, and
     ``rings``: the anticlockwise outer ring, then the clockwise holes. The keys must not be null.
     """
-    zones = index_zones(polygons, ["polygon_id", *keys]).broadcast_if_small()
-    pieces = materialise(_with_neighbours(_cut_edges(polygons, keys), zones, keys))
-
+    pieces = materialise(_pieces(polygons, keys))
     beside = F.explode(F.concat("on_left", "on_right")).alias("other")
     roots = connected_components(pieces.select(*keys, F.col("owner").alias("node"), beside), keys)
 
@@ -56,20 +58,29 @@ def dissolve(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
         rooted = rows.withColumnRenamed(member, "node").join(roots, [*keys, "node"], "left")
         return rooted.withColumn("outline_id", F.coalesce("other", "node"))
 
-    backward = segment_between("x2", "y2", "x1", "y1")
-    anticlockwise = F.expr(f"if(size(on_left) > 0, {segment_between(*SEGMENT_ENDS)}, {backward})")
-    border = pieces.where("(size(on_left) > 0) != (size(on_right) > 0)")
     outline = [*keys, "outline_id"]
-    trace = F.arrow_udf(_trace_outlines, "array<array<struct<x:double,y:double>>>")
-    traced = (
-        spread(by_outline(border, "owner"), *outline)
-        .groupBy(*outline)
-        .agg(trace(F.collect_list(anticlockwise)).alias("rings"))
-    )
+    traced = _rings(_chains(by_outline(_border(pieces, keys), "owner"), outline, tiles), outline)
     members = by_outline(polygons, "polygon_id").groupBy(*outline)
     return members.agg(F.count("*").alias("polygon_count")).join(traced, outline)
 
 
+def union_border(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The segments around the union of the polygons that share the keys, with it on their left."""
+    return _border(_pieces(polygons, keys), keys).drop("owner")
+
+
+def _pieces(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
+    zones = index_zones(polygons, ["polygon_id", *keys]).broadcast_if_small()
+    return _with_neighbours(_cut_edges(polygons, keys), zones, keys)
+
+
+def _border(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    forward, backward = segment_between(*SEGMENT_ENDS), segment_between("x2", "y2", "x1", "y1")
+    outer = f"""CASE WHEN size(on_left) > 0 AND size(on_right) = 0 THEN array({forward})
+        WHEN size(on_right) > 0 AND size(on_left) = 0 THEN array({backward}) END"""
+    return pieces.selectExpr(*keys, "owner", f"inline({outer})")
+
+
 def _each_once(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each undirected segment once, running eastward, with the smallest ``owner`` that has it."""
     forward, backward = segment_between(*SEGMENT_ENDS), segment_between("x2", "y2", "x1", "y1")
@@ -89,7 +100,7 @@ def _cut_edges(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
     placed = cells_along(edges, MEETING_LATTICE, EDGE_MARGIN_M)
     others = placed.selectExpr(*keys, *CELL, "edge AS other", "owner AS other_owner")
     cuts = (
-        placed.join(others, [*keys, *CELL])
+        splittable_join(placed, others, [*keys, *CELL])
         .where("owner != other_owner")
         .selectExpr(*keys, "edge", f"explode({_meeting_points()}) AS point")
         .groupBy(*keys, "edge")
@@ -144,34 +155,84 @@ def _with_neighbours(pieces: DataFrame, zones: ZoneIndex, keys: Sequence[str]) -
     return probed
 
 
-def _trace_outlines(outlines: pa.Array) -> pa.Array:
-    ends = np.column_stack([end.to_numpy() for end in outlines.flatten().flatten()])
-    parts = np.split(ends, np.cumsum(outlines.value_lengths())[:-1])
-    return pa.array([_trace_rings(edges.tolist()) for edges in parts], RINGS)
+def _chains(border: DataFrame, outline: Sequence[str], tiles: Lattice) -> DataFrame:
+    """The border as numbered lines, each of which ends at a fork or on leaving its tile."""
 
+    @F.arrow_udf("array<array<struct<x:double,y:double>>>")
+    def link(groups: pa.Array) -> pa.Array:
+        ends = np.column_stack([end.to_numpy() for end in groups.flatten().flatten()])
+        parts = np.split(ends, np.cumsum(groups.value_lengths())[:-1])
+        return pa.array([_link_edges(edges.tolist()) for edges in parts], CHAINS)
 
-def _trace_rings(edges: list[list[float]]) -> list[list[tuple[float, float]]]:
-    """Follow directed edges, closing a ring whenever the walk returns to a vertex on its path."""
+    tiled = assign(border, cell_x=tiles.cell_x("x1"), cell_y=tiles.cell_y("y1"))
+    return materialise(
+        spread(tiled, *outline, *CELL)
+        .groupBy(*outline, *CELL)
+        .agg(link(F.collect_list(F.struct(*SEGMENT_ENDS))).alias("chains"))
+        .select(*outline, F.explode_outer("chains").alias("chain"))
+        .withColumn("chain_id", F.monotonically_increasing_id())
+    )
+
+
+def _link_edges(edges: list[list[float]]) -> list[list[Point]]:
     onward = defaultdict(list)
     for x1, y1, x2, y2 in sorted(edges):
         onward[x1, y1].append((x2, y2))
+    passed = {(x, y) for _, _, x, y in edges if len(onward.get((x, y), ())) == 1}
+    chains = []
+    for start in sorted(onward, key=lambda point: point in passed):
+        while onward[start]:
+            chain = [start, onward[start].pop()]
+            while chain[-1] in passed and onward[chain[-1]]:
+                chain.append(onward[chain[-1]].pop())
+            chains.append(chain)
+    return chains
+
+
+def _rings(chains: DataFrame, outline: Sequence[str]) -> DataFrame:
+    """Each outline's chains put end to end as ``rings``, the one enclosing the most first."""
+
+    @F.arrow_udf("array<array<bigint>>")
+    def order(outlines: pa.Array) -> pa.Array:
+        circuits = [_follow_chains(ends.as_py()) for ends in outlines]
+        return pa.array(circuits, pa.list_(pa.list_(pa.int64())))
+
+    ends = "struct(chain[0] AS start, chain[1] AS via, element_at(chain, -1) AS end, chain_id)"
+    steps = (
+        chains.groupBy(*outline)
+        .agg(order(F.expr(f"sort_array(collect_list({ends}))")).alias("circuits"))
+        .selectExpr("explode_outer(circuits) AS circuit")
+        .selectExpr("circuit[0] AS ring_id", "circuit")
+        .selectExpr("ring_id", "posexplode(circuit) AS (step, chain_id)")
+    )
+    part = "struct(step, if(step = 0, chain, slice(chain, 2, size(chain))) AS vertices)"
+    by_area = f"struct({ring_moments()}.area, ring)"
+    return (
+        chains.join(steps, "chain_id")
+        .groupBy(*outline, "ring_id")
+        .agg(F.expr(f"flatten(sort_array(collect_list({part})).vertices) AS ring"))
+        .groupBy(*outline)
+        .agg(F.expr(f"sort_array(collect_list({by_area}), false).ring AS rings"))
+    )
+
+
+def _follow_chains(chains: list[dict]) -> list[list[int]]:
+    """The ids of each ring's chains; a ring closes whenever the walk returns to its own path."""
+    onward = defaultdict(list)
+    for chain in chains:
+        onward[*chain["start"].values()].append(((*chain["end"].values(),), chain["chain_id"]))
     rings = []
     for start in list(onward):
-        path, position = [start], {start: 0}
-        while onward[path[-1]]:
-            point = onward[path[-1]].pop()
+        path, position = [(start, None)], {start: 0}
+        while onward[path[-1][0]]:
+            point, chain_id = onward[path[-1][0]].pop()
             if point in position:
-                rings.append([*path[position[point] :], point])
-                while path[-1] != point:
-                    del position[path.pop()]
+                rings.append([*(taken for _, taken in path[position[point] + 1 :]), chain_id])
+                while path[-1][0] != point:
+                    del position[path.pop()[0]]
             else:
                 position[point] = len(path)
-                path.append(point)
+                path.append((point, chain_id))
         if len(path) > 1:
-            raise ValueError(f"An outline does not close at {path[-1]}; does a ring cross itself?")
-    return sorted(rings, key=_signed_area, reverse=True)
-
-
-def _signed_area(ring: list[tuple[float, float]]) -> float:
-    x, y = (np.array(ring) - ring[0]).T
-    return float((x[:-1] * y[1:] - x[1:] * y[:-1]).sum()) / 2
+            raise ValueError(f"An outline does not close at {point}; does a ring cross itself?")
+    return rings

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wildgrid.functions.geometry import CELL, Lattice, clamp, line_segments, side_of, vertex_bounds
@@ -13,12 +13,12 @@ from wildgrid.functions.units import acres
 from wildgrid.operators.segments import segments_of
 
 MIN_RING_VERTICES = 4
-# Less than this is what rounding leaves in a cell that a polygon merely passes north of.
+# Less than this is what rounding leaves in a cell that a polygon merely touches.
 MIN_OVERLAP_M2 = 0.001
 SIMPLIFIED_RINGS = "array<array<struct<vertex_index:int,x:double,y:double>>>"
 
 
-def _ring_moments() -> str:
+def ring_moments() -> str:
     """The ``area`` of ``ring``, positive if it runs anticlockwise, and its moments ``x`` and ``y``.
 
     The ring is summed as a fan of triangles from its first vertex, which keeps small polygons
@@ -44,7 +44,7 @@ def with_measures(polygons: DataFrame) -> DataFrame:
         signed = f"transform(moments, (m, i) -> m.{moment} * signum(m.area) * if(i = 0, 1, -1))"
         return F.expr(f"aggregate({signed}, 0D, (so_far, part) -> so_far + part)")
 
-    measured = assign(polygons, moments=f"transform(rings, ring -> {_ring_moments()})").select(
+    measured = assign(polygons, moments=f"transform(rings, ring -> {ring_moments()})").select(
         *polygons.columns,
         net("area").alias("area_m2"),
         acres(net("area")).alias("acres"),
@@ -55,16 +55,19 @@ def with_measures(polygons: DataFrame) -> DataFrame:
 
 
 def cell_areas(polygons: DataFrame, keys: Sequence[str], lattice: Lattice) -> DataFrame:
-    """Per polygon and lattice cell that it overlaps, the exact ``area_m2`` of the overlap.
+    """Per polygon and lattice cell that it overlaps, the exact ``area_m2`` of the overlap."""
+    rings = polygons.selectExpr(*keys, "posexplode(rings) AS (ring_index, ring)")
+    turned = f"if(({ring_moments()}.area > 0) = (ring_index = 0), ring, reverse(ring))"
+    return enclosed_areas(segments_of(assign(rings, ring=turned), "ring", keys), keys, lattice)
 
-    By Green's theorem, every edge adds or takes away the part of a cell that lies south of it. So
-    edges are handled one by one and no polygon is ever clipped.
+
+def enclosed_areas(borders: DataFrame, keys: Sequence[str], lattice: Lattice) -> DataFrame:
+    """``cell_areas`` of shapes given by their border segments, which have the shape on their left.
+
+    By Green's theorem, every segment adds or takes away the ground south of it. It does so itself
+    in the cells it passes, and hands its width on to those further south by a running sum. So no
+    polygon is ever clipped, and the work grows with the border plus the cells covered.
     """
-    rings = polygons.selectExpr(*keys, "posexplode(rings) AS (ring_index, ring)").selectExpr(
-        "*",
-        f"signum({_ring_moments()}.area) * if(ring_index = 0, -1, 1) AS sense",
-        f"{lattice.cell_y('array_min(ring.y)')} AS first_row",
-    )
     size = double(lattice.size)
     columns = f"sequence({lattice.cell_x('x1')}, {lattice.cell_x('x2')})"
     start, end = (
@@ -76,15 +79,28 @@ def cell_areas(polygons: DataFrame, keys: Sequence[str], lattice: Lattice) -> Da
     swept = f"""({high_within} - {low_within}) * ({high_within} + {low_within}) / 2
         + {size} * (greatest({high}, {size}) - greatest({low}, {size}))"""
     mean_height = f"coalesce(try_divide({swept}, {high} - {low}), {low_within})"
-    return (
-        segments_of(rings, "ring", [*keys, "sense", "first_row"])
-        .where("x1 != x2")
+    first, last = (lattice.cell_y(f"{pick}(start_y, end_y)") for pick in ("least", "greatest"))
+    passed = (
+        borders.where("x1 != x2")
         .selectExpr("*", f"explode({columns}) AS cell_x")
-        .selectExpr("*", f"stack(1, {end} - {start}, {levels}) AS (width, start_y, end_y)")
-        .selectExpr("*", f"{lattice.cell_y('greatest(start_y, end_y)')} AS last_row")
-        .selectExpr("*", "explode(sequence(first_row, greatest(first_row, last_row))) AS cell_y")
+        .selectExpr("*", f"stack(1, {start} - {end}, {levels}) AS (width, start_y, end_y)")
+        .selectExpr("*", f"posexplode(sequence({first}, {last})) AS (step, cell_y)")
         .groupBy(*keys, *CELL)
-        .agg(F.expr(f"sum(sense * width * {mean_height}) AS area_m2"))
+        .agg(
+            F.expr(f"sum(width * {mean_height}) AS own_area"),
+            F.expr("sum(if(step = 0, width, 0D)) AS handed_on"),
+        )
+    )
+    southward = Window.partitionBy(*keys, "cell_x").orderBy(F.desc("cell_y"))
+    summed = passed.withColumns(
+        {"cover": F.sum("handed_on").over(southward), "next_y": F.lead("cell_y").over(southward)}
+    )
+    # No border passes the cells down to the next one, so they are covered wholly or not at all.
+    reach = f"if(cover > {size} / 2, next_y + 1, cell_y)"
+    area = f"if(row = cell_y, own_area + (cover - handed_on) * {size}, {size} * {size})"
+    return (
+        summed.selectExpr("*", f"explode(sequence({reach}, cell_y)) AS row")
+        .selectExpr(*keys, "cell_x", "row AS cell_y", f"{area} AS area_m2")
         .where(F.col("area_m2") > MIN_OVERLAP_M2)
     )
 

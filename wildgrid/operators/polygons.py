@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 from wildgrid.functions.geometry import CELL, Lattice
 from wildgrid.functions.pixels import BLOCK_KEY, BLOCK_SIDE, Frame, mask_arrays, pixel_at
 from wildgrid.functions.sql import assign
+from wildgrid.operators.balance import splittable_join
 from wildgrid.sources.scratch import materialise
 
 POINT_LATTICE = Lattice(4000.0)
@@ -29,6 +30,7 @@ EDGE_BYTES = 32
 TESTS_PER_STEP = 1 << 18
 # An index up to this size is sent to every Python worker; a larger one is joined to the points.
 MAX_BROADCAST_BYTES = 32 << 20
+PLACE_KEY = ["place_x", "place_y"]
 
 
 def block_lattice(frame: Frame) -> Lattice:
@@ -78,12 +80,17 @@ class ZoneIndex:
 
         if copy is not None:
             return points.withColumn(output, F.arrow_udf(look_up, zones_type)(F.expr(x), F.expr(y)))
+
+        # Each different place is tested once, so a crowded one does not carry its edges many times.
+        placed = assign(points, place_x=x, place_y=y)
+        places = placed.select(*PLACE_KEY).dropna().distinct()
         near = F.collect_list(F.struct("zone", "piece")).alias("near")
         cells = self.pieces.groupBy(*CELL).agg(near)
-        joined = self._with_cell(points, x, y).join(cells, CELL, "left")
+        joined = splittable_join(self._with_cell(places, *PLACE_KEY), cells, CELL)
         test = F.arrow_udf(_containing_zones, zones_type)
-        found = test(F.expr(x), F.expr(y), "near.zone", "near.piece")
-        return joined.select(*points.columns, found.alias(output))
+        found = joined.select(*PLACE_KEY, test(*PLACE_KEY, "near.zone", "near.piece").alias(output))
+        located = splittable_join(placed, found, PLACE_KEY, "left")
+        return located.select(*points.columns, F.coalesce(output, F.array()).alias(output))
 
     def mask_each(self, blocks: DataFrame, frame: Frame) -> DataFrame:
         """Each block with the keys of every zone near it, and the ``mask`` of its pixels inside."""

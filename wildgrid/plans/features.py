@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import NODATA
 from wildgrid.operators import profiling, ranks, rasters
+from wildgrid.operators.balance import splittable_join
 from wildgrid.operators.occurrences import PLACE, is_species
 from wildgrid.operators.rasters import Grid
 from wildgrid.plans.ecoregions import TRIAL_POINTS, simplified_polygons, tagged, with_ecoregion
@@ -56,8 +57,10 @@ def predictor_grids(study: Study) -> list[Grid]:
 
 
 def _with_predictors(study: Study, points: DataFrame) -> DataFrame:
-    sampled = rasters.sample(points, *PLACE, predictor_grids(study))
-    return sampled.select(*points.columns, *PREDICTORS)
+    """Sample each different place once; the records themselves are joined a single time."""
+    places = materialise(points.select(*PLACE).distinct())
+    sampled = rasters.sample(places, *PLACE, predictor_grids(study))
+    return splittable_join(points, sampled, PLACE).select(*points.columns, *PREDICTORS)
 
 
 @stage("features/matrix")

@@ -9,7 +9,8 @@ from wildgrid.functions.sql import assign
 from wildgrid.functions.text import binomial, blank_to_null
 from wildgrid.operators import occurrences, profiling, ranks
 from wildgrid.plans.study import Stage, Study, stage
-from wildgrid.sources.feeds import feed_pattern, read_feed
+from wildgrid.session import side_by_side
+from wildgrid.sources.feeds import feed_pattern, read_feed, unpack_feed
 from wildgrid.sources.tables import labels, read_folder, read_table, write_folder
 from wildgrid.species import TARGET_SPECIES
 
@@ -59,7 +60,7 @@ def combined(study: Study) -> DataFrame:
 
 def occurrence_ingest(spark: SparkSession, reports_pattern: str, output_dir: str) -> DataFrame:
     """Type the occurrence feed's text files and store the records that are fit for modelling."""
-    reports = read_feed(spark, reports_pattern, "occurrence_reports")
+    reports = unpack_feed(spark, reports_pattern, "occurrence_reports")
     kept = write_folder(occurrences.clean_reports(reports), output_dir)
     log.info("Kept %d occurrence reports", kept.count())
     return kept
@@ -88,8 +89,11 @@ def checklist_zero_fill(
     spark: SparkSession, checklists_pattern: str, sightings_pattern: str, output_dir: str
 ) -> DataFrame:
     """Join the sighting files to the checklist files and store them, empty outings included."""
-    checklists = read_feed(spark, checklists_pattern, "checklists")
-    sightings = read_feed(spark, sightings_pattern, "sightings")
+    checklists, sightings = side_by_side(
+        spark,
+        lambda: unpack_feed(spark, checklists_pattern, "checklists"),
+        lambda: unpack_feed(spark, sightings_pattern, "sightings"),
+    )
     return write_folder(occurrences.zero_fill(checklists, sightings), output_dir)
 
 
@@ -105,8 +109,7 @@ def merge_occurrences(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Combine the study's two interim tables into one stored table with a common schema."""
     study = Study(spark, data_dir, work_dir)
     study.prepare(zero_filled, cleaned_reports)
-    folders = (study.path(step.folder) for step in (zero_filled, cleaned_reports, combined))
-    return merge_interim_folders(spark, *folders)
+    return study.replace(combined)
 
 
 def occurrence_reject_audit(

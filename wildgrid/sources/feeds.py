@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wildgrid.operators.balance import spread
 from wildgrid.sources import files
+from wildgrid.sources.scratch import materialise
 from wildgrid.sources.tables import MissingDataError
 
 # The columns that jobs use, and the header under which each feed sends them.
@@ -62,3 +64,12 @@ def read_feed(spark: SparkSession, pattern: str, feed: str) -> DataFrame:
     schema = StructType([StructField(header, StringType()) for header in found])
     rows = spark.read.csv(pattern, schema=schema, enforceSchema=False, **TEXT_FORMAT)
     return rows.select(*(F.col(header).alias(name) for name, header in headers.items()))
+
+
+def unpack_feed(spark: SparkSession, pattern: str, feed: str) -> DataFrame:
+    """``read_feed``, stored once in many parts.
+
+    A gzip file can only be read from its start, by one task. This way that task does nothing else,
+    and it runs once however often a job uses the rows.
+    """
+    return materialise(spread(read_feed(spark, pattern, feed)))

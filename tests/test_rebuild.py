@@ -46,7 +46,7 @@ def test_a_restart_redoes_only_the_damaged_stages(spark, data_dir, work_dir, tmp
     expected = dict(full_rebuild(spark, data_dir, work_dir).collect())
     stopped = shutil.copytree(work_dir, tmp_path / "stopped")
     (stopped / "features/matrix" / MANIFEST).unlink()
-    next((stopped / "rasters/ndvi_mosaic").glob("part-*")).unlink()
+    next((stopped / "rasters/ndvi_mosaic").rglob("part-*")).unlink()
     before = manifests(stopped)
     assert dict(full_rebuild(spark, data_dir, str(stopped)).collect()) == expected
     redone = {

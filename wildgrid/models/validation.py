@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wildgrid.functions.sql import assign
-from wildgrid.models.boosting import PresenceModel, fit_presence_model
+from wildgrid.models.boosting import Boosting, PresenceModel, fit_presence_model
 from wildgrid.operators import metrics, ranks, sampling
 from wildgrid.operators.occurrences import PLACE, is_species
 from wildgrid.session import for_each
@@ -85,11 +85,11 @@ def median_x(examples: DataFrame) -> float | None:
     return ranks.median(examples, "x_meters", all_copies())
 
 
-def fit_all(experiments: Mapping[tuple[str, ...], Experiment]) -> Trials:
-    """Fit one model per experiment, side by side."""
+def fit_all(experiments: Mapping[tuple[str, ...], Experiment], size: Boosting) -> Trials:
+    """Fit one model of the given size per experiment, side by side."""
     spark = next(iter(experiments.values())).examples.sparkSession
     trials = for_each(
-        spark, lambda run: Trial(run.examples, fit_presence_model(*run)), experiments.values()
+        spark, lambda run: Trial(run.examples, fit_presence_model(*run, size)), experiments.values()
     )
     return dict(zip(experiments, trials))
 

@@ -100,9 +100,9 @@ def as_layer(blocks: DataFrame, layer: str) -> DataFrame:
 
 
 def only_at(blocks: DataFrame, positions: DataFrame) -> DataFrame:
-    """The blocks at some positions, so that a job about a small area spends nothing on the rest.
+    """Exactly the blocks at some positions, so that no others are shuffled or worked on.
 
-    If the positions are a small stored table, Spark broadcasts them and applies them at the scan.
+    This happens after the scan; to read less, ask for the blocks near an ``Area`` first.
     """
     return blocks.join(positions, BLOCK_KEY, "left_semi")
 

@@ -143,10 +143,11 @@ def spatial_cross_validation(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, species: str = JAY
 ) -> DataFrame:
     """Test whether a habitat model carries over between the western and the eastern records."""
-    examples = CONTINUOUS.examples_of(Study(spark, data_dir, work_dir), species)
+    study = Study(spark, data_dir, work_dir)
+    examples, size = CONTINUOUS.examples_of(study, species), CONTINUOUS.size(study, species)
     split_x = validation.median_x(examples)
     folds = validation.spatial_folds(examples, PREDICTORS, split_x)
-    trials = validation.fit_all({(name,): fold for name, fold in folds.items()})
+    trials = validation.fit_all({(name,): fold for name, fold in folds.items()}, size)
     ratings = validation.rate(trials, ["fold"]).drop("pr_auc")
     line = F.lit(split_x).cast("double").alias("split_x")
     return ratings.select("fold", line, *ratings.columns[1:])
@@ -157,7 +158,7 @@ def null_model_baselines(
 ) -> DataFrame:
     """Compare a habitat model with guessing and with a model that only memorises coordinates."""
     study = Study(spark, data_dir, work_dir)
-    examples = CONTINUOUS.examples_of(study, species)
+    examples, size = CONTINUOUS.examples_of(study, species), CONTINUOUS.size(study, species)
     experiments = {
         ("coordinates_only",): Experiment(examples, PLACE),
         ("environment",): Experiment(examples, PREDICTORS),
@@ -165,7 +166,7 @@ def null_model_baselines(
     guessing, fitted = side_by_side(
         spark,
         lambda: validation.rate_guessing(examples).select(F.lit("random").alias("model"), "*"),
-        lambda: validation.rate(validation.fit_all(experiments), ["model"]),
+        lambda: validation.rate(validation.fit_all(experiments, size), ["model"]),
     )
     return guessing.union(fitted.select(*guessing.columns))
 
@@ -173,12 +174,12 @@ def null_model_baselines(
 def _protocol_trials(study: Study, explanation: Explanation) -> validation.Trials:
     """Write one model's explanations, and fit its spatial folds and its coordinate baseline."""
     family, species = explanation.family, explanation.species
-    examples = family.examples_of(study, species)
+    examples, size = family.examples_of(study, species), family.size(study, species)
 
     def fit_challengers(_: Study) -> validation.Trials:
         tests = validation.spatial_folds(examples, family.predictors, validation.median_x(examples))
         tests["coordinates_only"] = Experiment(examples, PLACE)
-        return validation.fit_all({(species, name): test for name, test in tests.items()})
+        return validation.fit_all({(species, name): test for name, test in tests.items()}, size)
 
     challengers, model, *_ = study.prepare(
         fit_challengers, explanation.model, explanation.write_curves, explanation.write_attributions

@@ -10,12 +10,14 @@ from wildgrid.operators import corridors, occurrences, outlines, polygons, ranks
 from wildgrid.operators.fishnet import Fishnet
 from wildgrid.plans.layers import SHARED_LAYERS
 from wildgrid.plans.macro_grid import scored_cells
+from wildgrid.plans.points import projected
 from wildgrid.plans.routes import corridor_layer
 from wildgrid.plans.study import Study, stage
 from wildgrid.plans.suitability import HIGH_SUITABILITY, suitability
 from wildgrid.session import side_by_side
 from wildgrid.sources.maps import read_map_layer
 from wildgrid.sources.scratch import materialise
+from wildgrid.sources.sheets import Area
 from wildgrid.sources.tables import SCHEMAS, write_folder
 from wildgrid.species import COMMON_NAMES, CUCKOO, TARGET_SPECIES
 
@@ -62,12 +64,13 @@ def _statement(
 def _route_impacts(study: Study, lines: DataFrame) -> DataFrame:
     frame = study.frame(suitability)
     net = Fishnet.over(frame)
-    masks, overlaps, (blocks, _) = side_by_side(
+    masks, overlaps, _ = side_by_side(
         study.spark,
         lambda: materialise(corridors.block_masks(lines, frame)),
         lambda: materialise(net.with_grid_id(corridors.cell_areas(lines, net.lattice))),
         lambda: study.prepare(suitability, scored_cells),
     )
+    blocks = study.stored(suitability, Area.around(masks))
     pixels = corridors.pixels_in_corridors(masks, blocks, ["pixels"], ["scientific_name"])
     return _statement(study, lines, "route_id", pixels, overlaps)
 
@@ -86,7 +89,7 @@ def _footprint_impacts(study: Study, footprints: DataFrame) -> DataFrame:
 @stage("routes/impact_report")
 def impact_report(study: Study) -> DataFrame:
     """The habitat of each target species in each stored corridor."""
-    study.keep(*SHARED_LAYERS)
+    study.keep(projected, *SHARED_LAYERS)
     return _route_impacts(study, study.stored(corridor_layer))
 
 

@@ -7,10 +7,12 @@ from wildgrid.functions.pixels import BLANK_BLOCK, BLOCK_KEY, NODATA, is_valid
 from wildgrid.functions.sql import double
 from wildgrid.operators import rasters, water
 from wildgrid.operators.rasters import PIXEL_KEY
-from wildgrid.plans.region import TERRAIN, cutline, elevation_extent, region_polygons
+from wildgrid.plans.region import TERRAIN, cutline, elevation_extent, region_polygons, terrain_frame
 from wildgrid.plans.study import FRAMED_LAYERS, Study, stage
 from wildgrid.plans.vegetation import mosaic, resampled
+from wildgrid.session import side_by_side
 from wildgrid.sources.maps import write_map_layer
+from wildgrid.sources.sheets import Area
 from wildgrid.sources.tables import labels
 
 __all__ = [
@@ -37,6 +39,13 @@ QUANTILE_PERCENTS = (5, 25, 50, 75, 95)
 QUANTILE_ACCURACY = 5000
 
 
+@stage("rasters/terrain", grid="elevation", partition_by=("layer",))
+def raw_terrain(study: Study) -> DataFrame:
+    """The terrain layers as delivered, laid out for reading small areas."""
+    terrain_frame(study)
+    return study.table("terrain_blocks").where(F.col("layer").isin(*TERRAIN))
+
+
 @stage("aligned_stack/terrain", grid="elevation", partition_by=("layer",))
 def clipped_terrain(study: Study) -> DataFrame:
     """Every terrain layer that is not a clipped copy already, cut to the study region."""
@@ -56,17 +65,25 @@ def water_distance(study: Study) -> DataFrame:
 SHARED_LAYERS = (clipped_terrain, water_distance, mosaic)
 
 
-def clipped_layers(study: Study) -> DataFrame:
+def clipped_layers(study: Study, area: Area | None = None) -> DataFrame:
     """The blocks of the terrain layers and of the distance to water, cut to the study region."""
     rasters.require_aligned({s.folder: study.frame(s) for s in (clipped_terrain, water_distance)})
-    region, terrain, distance = study.prepare(cutline, clipped_terrain.rows, water_distance.rows)
+    region, terrain, distance = side_by_side(
+        study.spark,
+        lambda: study.once(cutline),
+        lambda: study.rows(clipped_terrain, area),
+        lambda: study.rows(water_distance, area),
+    )
     return terrain.unionByName(region.clip(rasters.as_layer(distance, WATER_LAYER)))
 
 
 def predictor_blocks(study: Study, positions: DataFrame | None = None) -> DataFrame:
     """The clipped elevation blocks, or those at some positions, with an array per predictor."""
     rasters.require_aligned({s.folder: study.frame(s) for s in (clipped_terrain, resampled)})
-    clipped, ndvi = study.prepare(clipped_layers, resampled.rows)
+    area = None if positions is None else Area.around(positions)
+    clipped, ndvi = side_by_side(
+        study.spark, lambda: clipped_layers(study, area), lambda: study.rows(resampled, area)
+    )
     layers = clipped.unionByName(rasters.as_layer(ndvi, "ndvi"))
     if positions is not None:
         layers = rasters.only_at(layers, positions)

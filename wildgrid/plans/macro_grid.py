@@ -76,7 +76,6 @@ def cell_features(study: Study) -> DataFrame:
     )
 
 
-@stage("training/cell_examples")
 def cell_examples(study: Study) -> DataFrame:
     """The cells with their centres, split for training."""
     cells = fishnet(study).with_geometry(study.stored(cell_features))

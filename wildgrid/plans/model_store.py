@@ -1,7 +1,7 @@
 """Families of presence models that a study trains once, saves and loads again."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from wildgrid.models.boosting import PRESENCE_BOOSTING, Boosting, PresenceModel, fit_presence_model
 from wildgrid.models.validation import Trial, Trials
+from wildgrid.plans.origins import MODEL, STAGE
 from wildgrid.plans.study import Stage, Study
 from wildgrid.session import for_each
+from wildgrid.sources.tables import DamagedDataError
 from wildgrid.species import plain_name
 
 log = logging.getLogger(__name__)
@@ -18,37 +20,53 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ModelFamily:
-    """One model per species, all with the same predictors and the same stage of split examples."""
+    """One model per species, all with the same predictors and the same split ``examples``.
+
+    The split is stored beside the models. Both stay as they are until the family is trained again,
+    whatever happens to the source tables or to other families.
+    """
 
     name: str
-    examples: Stage
+    examples: Callable[[Study], DataFrame]
     predictors: tuple[str, ...]
     species: tuple[str, ...]
 
+    @property
+    def split(self) -> Stage:
+        """The stage that holds the family's examples."""
+        return Stage(f"models/{self.name}/split", self.examples, pinned=True)
+
     def of(self, *species: str) -> "ModelFamily":
         """The same family, narrowed to some of its species."""
         return replace(self, species=species)
 
-    def path(self, study: Study, species: str) -> str:
-        """Where a species' model is saved."""
-        return study.path(f"models/{self.name}/{plain_name(species)}.json")
+    def file(self, species: str) -> str:
+        """Where in a study a species' model is saved."""
+        return f"models/{self.name}/{plain_name(species)}.json"
 
     def examples_of(self, study: Study, species: str) -> DataFrame:
         """The split examples of one species."""
         if species not in self.species:
             raise ValueError(f"The {self.name} models cover {self.species}, not '{species}'.")
-        return study.stored(self.examples).where(F.col("target_name") == species)
+        examples, saved = study.stored(self.split), self._saved(study, species)
+        if saved and saved.split_id != study.depend_on(STAGE, self.split.folder):
+            raise DamagedDataError(f"The {self.name} models have lost their split; train them again.")
+        return examples.where(F.col("target_name") == species)
+
+    def size(self, study: Study, species: str) -> Boosting:
+        """The settings of the saved model, or those that it would be fitted with."""
+        saved = self._saved(study, species)
+        return saved.boosting if saved else PRESENCE_BOOSTING
 
     def train(self, study: Study, trees: int, depth: int) -> Trials:
         """Split the current features anew, and fit and save every model at the given size."""
-        study.replace(self.examples)
+        study.replace(self.split)
         self._fit(study, self.species, replace(PRESENCE_BOOSTING, trees=trees, depth=depth))
         return self.trials(study)
 
     def models(self, study: Study) -> dict[str, PresenceModel]:
         """The saved models by species; only those never saved completely are fitted."""
-        paths = {name: self.path(study, name) for name in self.species}
-        saved = {name: PresenceModel.load(study.spark, path) for name, path in paths.items()}
+        saved = {name: self._saved(study, name) for name in self.species}
         if missing := [name for name, model in saved.items() if model is None]:
             self._fit(study, missing, PRESENCE_BOOSTING)
             return self.models(study)
@@ -59,10 +77,19 @@ class ModelFamily:
         models = self.models(study)
         return {(name,): Trial(self.examples_of(study, name), models[name]) for name in models}
 
+    def _saved(self, study: Study, species: str) -> PresenceModel | None:
+        study.depend_on(MODEL, self.file(species))
+        return PresenceModel.load(study.spark, study.path(self.file(species)))
+
     def _fit(self, study: Study, species: Sequence[str], size: Boosting) -> None:
+        examples = study.stored(self.split)
+        split_id = study.depend_on(STAGE, self.split.folder)
+
         def fit(name: str) -> None:
-            model = fit_presence_model(self.examples_of(study, name), self.predictors, size)
-            model.save(study.spark, self.path(study, name))
+            own = examples.where(F.col("target_name") == name)
+            model = replace(fit_presence_model(own, self.predictors, size), split_id=split_id)
+            model.save(study.spark, study.path(self.file(name)))
+            study.depend_on(MODEL, self.file(name), anew=True)
             ranking = sorted(model.importances.items(), key=lambda item: -item[1])
             log.info(
                 "%s model of %s: imbalance ratio %s; importance by gain: %s",

@@ -78,9 +78,9 @@ def full_rebuild(
 ) -> DataFrame:
     """Run every stage from the raw inputs to the impact report, and count what each one stored.
 
-    Finished stages in ``work_dir`` are kept and half-written ones redone, so new inputs call for a
-    new folder. Scoring refuses stored layers whose frames differ. With ``feeds_dir``, the bird
-    records are read from their publishers' text files.
+    Finished stages in ``work_dir`` are kept; half-written, damaged and outdated ones are redone.
+    Saved models stay until they are trained again. Scoring refuses stored layers whose frames
+    differ. With ``feeds_dir``, the bird records are read from their publishers' text files.
     """
     study = Study(spark, data_dir, work_dir, feeds_dir)
     for phase in PHASES:

@@ -15,6 +15,7 @@ from wildgrid.plans.study import Study, stage
 from wildgrid.plans.vegetation import DENSE_NDVI, mosaic
 from wildgrid.sources.maps import write_map_layer
 from wildgrid.sources.scratch import materialise
+from wildgrid.sources.sheets import Area
 
 __all__ = [
     "corridor_cell_overlay",
@@ -68,7 +69,7 @@ def corridor_threshold_acres(
     study = Study(spark, data_dir, work_dir)
     lines, ndvi = _lines(study), F.col("pixels")
     masks = materialise(corridors.block_masks(lines, study.frame(mosaic)))
-    blocks = rasters.only_at(study.rows(mosaic), masks)
+    blocks = rasters.only_at(study.rows(mosaic, Area.around(masks)), masks)
     counts = (
         corridors.pixels_in_corridors(masks, blocks, ["pixels"])
         .where(ndvi != NODATA)

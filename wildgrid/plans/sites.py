@@ -17,12 +17,15 @@ from wildgrid.functions.pixels import (
 from wildgrid.functions.sql import assign, double
 from wildgrid.models.boosting import PresenceModel
 from wildgrid.operators import rasters, sites
+from wildgrid.operators.balance import splittable_join
 from wildgrid.operators.rasters import PIXEL_KEY
 from wildgrid.operators.sites import ACRE_BANDS, CIRCLE
+from wildgrid.plans.layers import raw_terrain
 from wildgrid.plans.region import TERRAIN, terrain_frame
-from wildgrid.plans.study import Study, stage
+from wildgrid.plans.study import Stage, Study, stage
 from wildgrid.plans.training import TERRAIN_ONLY
 from wildgrid.plans.vegetation import mosaic
+from wildgrid.sources.sheets import Area
 from wildgrid.sources.tables import SCHEMAS
 from wildgrid.species import HUMMINGBIRD
 
@@ -44,12 +47,17 @@ def site_model(study: Study) -> PresenceModel:
 
 def _per_circle(requests: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Answer each different circle once, however many requests ask for it."""
-    return requests.join(answer(requests.select(*CIRCLE).distinct()), CIRCLE).drop(*CIRCLE)
+    answers = answer(requests.select(*CIRCLE).distinct())
+    return splittable_join(requests, answers, CIRCLE).drop(*CIRCLE)
+
+
+def _blocks_under(study: Study, raster: Stage, circles: DataFrame) -> DataFrame:
+    positions = sites.blocks_under(circles, study.frame(raster))
+    return rasters.only_at(study.rows(raster, Area.around(positions)), positions)
 
 
 def _terrain_under(study: Study, circles: DataFrame) -> DataFrame:
-    positions = sites.blocks_under(circles, terrain_frame(study))
-    return rasters.stack(rasters.only_at(study.table("terrain_blocks"), positions), TERRAIN)
+    return rasters.stack(_blocks_under(study, raw_terrain, circles), TERRAIN)
 
 
 def _risk_pixels(study: Study, circles: DataFrame) -> DataFrame:
@@ -111,11 +119,10 @@ def site_terrain_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_band_acres(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Split the ground around each requested site into acres of dense, medium and thin growth."""
     study = Study(spark, data_dir, work_dir)
-    frame = study.frame(mosaic)
 
     def answer(circles: DataFrame) -> DataFrame:
-        blocks = rasters.only_at(study.rows(mosaic), sites.blocks_under(circles, frame))
-        pixels = sites.sample_maps(circles, blocks, frame)
+        blocks = _blocks_under(study, mosaic, circles)
+        pixels = sites.sample_maps(circles, blocks, study.frame(mosaic))
         return sites.band_acreage(pixels, F.expr(valid_or_null("pixels")))
 
     return _per_circle(_requests(study), answer)

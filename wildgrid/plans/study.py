@@ -1,5 +1,6 @@
 """A study: one folder of source tables, and one folder of the stages derived from them."""
 
+import copy
 import logging
 import threading
 from collections.abc import Callable
@@ -10,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import BLOCK_SIDE, NODATA, Frame
+from wildgrid.plans.origins import FEED, STAGE, TABLE, Inputs, Origins, digest
 from wildgrid.session import for_each
 from wildgrid.sources import feeds, tables
 from wildgrid.sources.scratch import scratch_folder
+from wildgrid.sources.sheets import SHEET, Area, laid_out
 
 log = logging.getLogger(__name__)
 
@@ -26,13 +29,15 @@ FRAMED_LAYERS = ("elevation", "slope", "aspect", "ndvi")
 class Stage:
     """A table that a study can store.
 
-    For a raster, ``grid`` names the source layer whose frame it shares.
+    For a raster, ``grid`` names the source layer whose frame it shares. A ``pinned`` stage is kept
+    as it is when its inputs change.
     """
 
     folder: str
     build: Callable[["Study"], DataFrame]
     grid: str | None = None
     partition_by: tuple[str, ...] = ()
+    pinned: bool = False
 
     def rows(self, study: "Study") -> DataFrame:
         """``study.rows(self)``, in the form that ``Study.prepare`` takes."""
@@ -49,9 +54,10 @@ def stage(
 class Study:
     """One job's view of a study's folders.
 
-    A stage is either read from ``work_dir`` or derived from the tables in ``data_dir``; without the
-    latter, only stored stages are available. With ``feeds_dir``, the bird feeds are read from the
-    text files in that folder rather than from their tables.
+    A stage is read from ``work_dir`` if it is whole and nothing it was made from has changed.
+    Otherwise it is derived from the tables in ``data_dir``, or refused without that folder. With
+    ``feeds_dir``, the bird feeds are read from the text files there rather than from their tables.
+    ``elsewhere`` gives single source tables another path.
     """
 
     def __init__(
@@ -60,31 +66,47 @@ class Study:
         data_dir: str | None,
         work_dir: str | None = None,
         feeds_dir: str | None = None,
+        **elsewhere: str | None,
     ):
         self.spark = spark
-        self.data_dir = data_dir
         self.work_dir = work_dir or scratch_folder(spark)
         self.feeds_dir = feeds_dir
+        self._tables = {name: f"{data_dir}/{name}.parquet" for name in tables.SCHEMAS if data_dir}
+        self._tables |= {name: path for name, path in elsewhere.items() if path}
+        self._origins = Origins(spark, self._tables, feeds_dir, self.work_dir)
+        self._inputs: Inputs = {}
         self._kept: set[Stage] = set()
-        self._values: dict[Any, Any] = {}
+        self._values: dict[Any, tuple[Any, Inputs]] = {}
         self._locks: dict[Any, threading.Lock] = {}
 
     def path(self, folder: str) -> str:
         """Where the study keeps one of its outputs."""
         return f"{self.work_dir}/{folder}"
 
+    def depend_on(self, kind: str, name: str, anew: bool = False) -> str | None:
+        """Note that the stage being built rests on an origin, and return that one's identity."""
+        found = self._origins.identify(kind, name, anew)
+        self._inputs |= found
+        return found.popitem()[1]
+
     def table(self, name: str) -> DataFrame:
         """A source table."""
-        if self.feeds_dir and name in feeds.FEED_HEADERS:
-            return feeds.read_feed(self.spark, feeds.feed_pattern(self.feeds_dir, name), name)
-        if self.data_dir is None:
-            raise tables.MissingDataError(f"{self.work_dir} lacks a stage; run full_rebuild first.")
-        return tables.read_table(self.spark, self.data_dir, name)
+        if name in feeds.FEED_HEADERS:
+            self.depend_on(FEED, name)
+            if self.feeds_dir:
+                feed = self.spark, feeds.feed_pattern(self.feeds_dir, name), name
+                return self._shared(name, lambda: (feeds.unpack_feed(*feed), {}))
+        if name not in self._tables:
+            raise tables.MissingDataError(
+                f"A stage in {self.work_dir} is missing or out of date; run full_rebuild first."
+            )
+        self.depend_on(TABLE, name)
+        return self.spark.read.schema(tables.SCHEMAS[name]).parquet(self._tables[name])
 
     def frame(self, layer: str | Stage) -> Frame:
         """The frame of a source layer, or of a raster stage as it is or would be stored."""
         if isinstance(layer, Stage):
-            manifest = tables.read_manifest(self.spark, self.path(layer.folder))
+            manifest = self._current_manifest(layer)
             return Frame(**manifest["header"]["frame"]) if manifest else self.frame(layer.grid)
         frames = self.once(_source_frames)
         if layer not in frames:
@@ -92,45 +114,43 @@ class Study:
         return frames[layer]
 
     def has(self, stage: Stage) -> bool:
-        """Whether a stage is stored completely."""
-        return tables.read_manifest(self.spark, self.path(stage.folder)) is not None
+        """Whether a stage is stored completely and is up to date."""
+        return self._current_manifest(stage) is not None
 
     def keep(self, *stages: Stage) -> None:
         """Have these stages stored when first asked for, because several steps will read them."""
         self._kept.update(stages)
 
-    def rows(self, stage: Stage) -> DataFrame:
-        """A stage's stored rows, or else a lazy plan for them that stores nothing."""
-        return self.stored(stage) if stage in self._kept or self.has(stage) else stage.build(self)
+    def rows(self, stage: Stage, area: Area | None = None) -> DataFrame:
+        """Like ``stored`` for a stage that is stored or kept, else a plan that stores nothing."""
+        if stage in self._kept or self.has(stage):
+            return self.stored(stage, area)
+        return area.near(stage.build(self)) if area else stage.build(self)
+
+    def stored(self, stage: Stage, area: Area | None = None) -> DataFrame:
+        """A stage's stored rows; of a raster with an ``area``, only the part around that.
+
+        A missing, damaged or outdated stage is built first.
+        """
 
-    def stored(self, stage: Stage) -> DataFrame:
-        """A stage's stored rows; a missing or half-written stage is built first."""
-        with self._lock(stage):
-            if stage not in self._values:
-                if not self.has(stage):
-                    return self.replace(stage)
-                self._values[stage] = tables.read_folder(self.spark, self.path(stage.folder))
-            return self._values[stage]
+        def read_or_build() -> tuple[DataFrame, Inputs]:
+            if manifest := self._current_manifest(stage):
+                rows = tables.read_folder(self.spark, self.path(stage.folder))
+                return rows, manifest.get("inputs", {})
+            return self._write(stage)
+
+        rows = self._shared(stage, read_or_build)
+        self.depend_on(STAGE, stage.folder)
+        return (area.near(rows) if area else rows).drop(SHEET)
 
     def replace(self, stage: Stage) -> DataFrame:
         """Build a stage anew, store it in place of an earlier one and return the stored rows."""
-        header = None
-        if stage.grid:
-            frame = asdict(self.frame(stage.grid))
-            header = {"frame": frame, "block_side": BLOCK_SIDE, "nodata": NODATA}
-        path = self.path(stage.folder)
-        self._values[stage] = tables.write_folder(
-            stage.build(self), path, stage.partition_by, header
-        )
-        log.info("Wrote %s", path)
-        return self._values[stage]
+        self._values[stage] = self._write(stage)
+        return self.stored(stage)
 
     def once(self, compute: Callable[["Study"], Value]) -> Value:
         """A value that several steps of a job share, such as an index or a model."""
-        with self._lock(compute):
-            if compute not in self._values:
-                self._values[compute] = compute(self)
-            return self._values[compute]
+        return self._shared(compute, lambda: self._traced(compute))
 
     def prepare(self, *needs: Stage | Callable[["Study"], Any]) -> list[Any]:
         """Get stored stages and shared values side by side, to keep the cluster busy."""
@@ -140,8 +160,40 @@ class Study:
             needs,
         )
 
-    def _lock(self, key: Any) -> threading.Lock:
-        return self._locks.setdefault(key, threading.Lock())
+    def _shared(self, key: Any, make: Callable[[], tuple[Value, Inputs]]) -> Value:
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._values:
+                self._values[key] = make()
+        value, inputs = self._values[key]
+        self._inputs |= inputs
+        return value
+
+    def _traced(self, compute: Callable[["Study"], Value]) -> tuple[Value, Inputs]:
+        """A value and the origins behind it, which a view of its own collects."""
+        view = copy.copy(self)
+        view._inputs = {}
+        return compute(view), view._inputs
+
+    def _current_manifest(self, stage: Stage) -> dict | None:
+        self.depend_on(STAGE, stage.folder)
+        manifest = tables.read_manifest(self.spark, self.path(stage.folder))
+        if manifest and (changed := self._origins.changed(manifest.get("inputs", {}))):
+            log.info("%s is out of date: %s changed", stage.folder, ", ".join(changed))
+            return None
+        return manifest
+
+    def _write(self, stage: Stage) -> tuple[DataFrame, Inputs]:
+        rows, inputs = self._traced(stage.build)
+        folders = stage.partition_by
+        facts = {"origin": digest(inputs)} if stage.pinned else {"origin": None, "inputs": inputs}
+        if stage.grid:
+            frame = asdict(self.frame(stage.grid))
+            facts["header"] = {"frame": frame, "block_side": BLOCK_SIDE, "nodata": NODATA}
+            rows, folders = laid_out(rows, folders), (*folders, SHEET)
+        written = tables.write_folder(rows, self.path(stage.folder), folders, **facts)
+        self.depend_on(STAGE, stage.folder, anew=True)
+        log.info("Wrote %s", self.path(stage.folder))
+        return written, facts.get("inputs", {})
 
 
 def _source_frames(study: Study) -> dict[str, Frame]:

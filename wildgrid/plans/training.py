@@ -1,6 +1,7 @@
 """Training and rating the pixel-scale models."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from wildgrid.plans.features import tallied_matrix
 from wildgrid.plans.layers import PREDICTORS, has_all_predictors, predictor_blocks
 from wildgrid.plans.model_store import ModelFamily
 from wildgrid.plans.region import TERRAIN
-from wildgrid.plans.study import Study, stage
+from wildgrid.plans.study import Study
 from wildgrid.sources.scratch import materialise
 from wildgrid.sources.tables import small_table
 from wildgrid.species import HUMMINGBIRD, PIXEL_SPECIES
@@ -34,7 +35,7 @@ TARGET_ROC_AUC = 0.80
 # The vegetation regressor learns from one pixel in ten and is tested on one in five of those.
 PIXELS_PER_SAMPLE = 10
 SAMPLES_PER_TEST = 5
-NDVI_BOOSTING = boosting.Boosting(trees=200, depth=8, learning_rate=0.1)
+NDVI_BOOSTING = boosting.Boosting(trees=200, depth=8, learning_rate=0.1, bins=256)
 NDVI_PREDICTORS = [name for name in PREDICTORS if name != "ndvi"]
 
 BY_SPECIES = ["scientific_name"]
@@ -45,14 +46,12 @@ def _name_among(*species: str) -> Column:
     return F.when(F.col("scientific_name").isin(*species), F.col("scientific_name"))
 
 
-@stage("training/habitat_examples")
 def habitat_examples(study: Study) -> DataFrame:
     """The records that have all predictors, labelled and split for each pixel species."""
     tally = tallied_matrix(study, _name_among(*PIXEL_SPECIES))
     return validation.species_examples(tally.where(has_all_predictors()), PIXEL_SPECIES)
 
 
-@stage("training/terrain_examples")
 def terrain_examples(study: Study) -> DataFrame:
     """All records, gaps included, labelled and split for the hummingbird."""
     tally = tallied_matrix(study, _name_among(HUMMINGBIRD), terrain_only=True)
@@ -180,7 +179,11 @@ def rate_ndvi_regressor(sample: DataFrame, size: boosting.Boosting) -> DataFrame
 
 
 def train_ndvi_regressor(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, bins: int = NDVI_BOOSTING.bins
 ) -> DataFrame:
-    """Measure how far terrain and distance to water explain the density of vegetation."""
-    return rate_ndvi_regressor(_pixel_sample(Study(spark, data_dir, work_dir)), NDVI_BOOSTING)
+    """Measure how far terrain and distance to water explain the density of vegetation.
+
+    Trees may split each predictor between ``bins`` quantile ranges; fewer are faster and coarser.
+    """
+    sample = _pixel_sample(Study(spark, data_dir, work_dir))
+    return rate_ndvi_regressor(sample, replace(NDVI_BOOSTING, bins=bins))

@@ -32,7 +32,10 @@ def composite(study: Study) -> DataFrame:
 @stage("rasters/ndvi_mosaic", grid="ndvi")
 def mosaic(study: Study) -> DataFrame:
     """The exported vegetation tiles as one layer."""
-    return vegetation.mosaic(study.table("ndvi_blocks"))
+    tiles = study.table("ndvi_blocks")
+    if tiles.isEmpty():
+        raise MissingDataError("The vegetation export, ndvi_blocks, has no tiles to stitch.")
+    return vegetation.mosaic(tiles)
 
 
 @stage("aligned_stack/ndvi", grid="elevation")
@@ -55,10 +58,7 @@ def ndvi_composite(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 def ndvi_mosaic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stitch the overlapping tiles of a vegetation export into one stored layer."""
-    study = Study(spark, data_dir, work_dir)
-    if study.table("ndvi_blocks").isEmpty():
-        raise MissingDataError(f"The vegetation export in {data_dir} has no tiles to stitch.")
-    return rasters.pixel_rows(study.replace(mosaic), "ndvi")
+    return rasters.pixel_rows(Study(spark, data_dir, work_dir).replace(mosaic), "ndvi")
 
 
 def ndvi_resample(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -42,6 +42,20 @@ def usage(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def stamps(spark: SparkSession, pattern: str) -> list[tuple[int, ...]]:
+    """Sizes and times that change when the files or folders matching a pattern are rewritten.
+
+    Object stores keep no time for a folder, so that of its success marker stands in for it.
+    """
+    found = []
+    for glob in (pattern, f"{pattern}/_SUCCESS"):
+        system, located = _locate(spark, glob)
+        for status in system.globStatus(located) or []:
+            written = status.getModificationTime() if status.isFile() else 0
+            found.append((*usage(spark, status.getPath().toString()), written))
+    return found
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = _locate(spark, path)

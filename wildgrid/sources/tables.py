@@ -2,7 +2,8 @@
 
 import itertools
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,10 @@ class MissingDataError(FileNotFoundError):
     """An input that a job needs is absent or holds nothing."""
 
 
+class DamagedDataError(OSError):
+    """A stored result is no longer what was written."""
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table, stored as ``<data_dir>/<name>.parquet``, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -72,12 +77,12 @@ def labels(spark: SparkSession, **columns: Iterable[str]) -> DataFrame:
 
 
 def write_folder(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), header: Mapping | None = None
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **facts: object
 ) -> DataFrame:
     """Replace a Parquet folder and return its stored rows.
 
-    A manifest is written last. It marks the folder as finished and holds the schema and, for a
-    raster, the header.
+    A manifest is written last. It marks the folder as finished and holds the schema, an ``origin``
+    that tells this folder from any other, and further facts such as a raster's header.
     """
     spark = rows.sparkSession
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -85,9 +90,10 @@ def write_folder(
     file_count, byte_count = files.usage(spark, path)
     manifest = {
         "schema": rows.schema.jsonValue(),
-        "header": header,
         "files": file_count,
         "bytes": byte_count,
+        "origin": uuid.uuid4().hex,
+        **facts,
     }
     files.publish_text(spark, f"{path}/{MANIFEST}", json.dumps(manifest))
     return _read(spark, path, rows.schema)
@@ -104,9 +110,14 @@ def read_manifest(spark: SparkSession, path: str) -> dict | None:
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """All files of a Parquet folder, written by this library or by any other tool."""
+    """All files of a Parquet folder, written by this library or by any other tool.
+
+    A folder that no longer matches its manifest is refused.
+    """
     if manifest := read_manifest(spark, path):
         return _read(spark, path, StructType.fromJson(manifest["schema"]))
+    if files.exists(spark, f"{path}/{MANIFEST}"):
+        raise DamagedDataError(f"{path} has lost or gained files; run the job that writes it again.")
     if not files.any_match(spark, f"{path}/[!_.]*"):
         raise MissingDataError(f"{path} holds no data files; run the job that writes it first.")
     return spark.read.parquet(path)

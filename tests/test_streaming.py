@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tests.helpers import arrow_table, assert_same_rows
 from wildgrid.plans import points_sql, sites, vegetation_sql
@@ -135,15 +134,35 @@ def test_a_withdrawn_record_stays_out_and_a_failed_merge_changes_nothing(
     assert merge(2025, "35") == [35]
 
 
-def test_a_merge_rewrites_only_its_buckets_and_removes_only_its_own_leftovers(spark, tmp_path):
+def stored_rows(folder: Path) -> int:
+    return sum(pq.read_metadata(part).num_rows for part in folder.glob("data/*/part-*"))
+
+
+def test_merges_cost_what_their_deliveries_cost(spark, tmp_path):
+    def open_table():
+        return SnapshotTable(spark, str(tmp_path), "id bigint", DataFrame.distinct)
+
+    open_table().merge(spark.range(0, 200_000, 2))
+    open_table().merge(spark.range(0, 200_000, 2001))
+    assert stored_rows(tmp_path) == 100_000 + 100
+    for start in range(1, 24, 2):
+        open_table().merge(spark.range(start, 200_000, 2000))
+    assert stored_rows(tmp_path) <= 100_000 + 3 * 1300
+    table = open_table().read()
+    assert len({Path(part).parent for part in table.inputFiles()}) <= 7
+    delivered = {n for start in range(1, 24, 2) for n in range(start, 200_000, 2000)}
+    assert table.count() == len({*range(0, 200_000, 2), *range(0, 200_000, 2001), *delivered})
+
+
+def test_a_table_skips_repeated_batches_and_removes_only_its_own_leftovers(spark, tmp_path):
     def open_table():
-        return SnapshotTable(spark, str(tmp_path), "id bigint", [F.col("id")])
+        return SnapshotTable(spark, str(tmp_path), "id bigint", lambda rows: rows.coalesce(1))
 
-    open_table().merge(spark.range(100), DataFrame.union)
-    earlier_run = set(tmp_path.glob("data/*/bucket=*"))
+    open_table().merge(spark.range(1))
+    (earlier_run,) = tmp_path.glob("data/*")
     table = open_table()
     for batch_id in (0, 1, 2, 2, 3):
-        table.merge(spark.range(1), DataFrame.union, batch_id)
-    folders = set(tmp_path.glob("data/*/bucket=*"))
-    assert earlier_run < folders and len(folders - earlier_run) == 2
-    assert table.read().count() == 104
+        table.merge(spark.range(1), batch_id)
+    assert table.read().count() == 5
+    current = {Path(part).parent.name for part in table.read().inputFiles()}
+    assert {folder.name for folder in tmp_path.glob("data/*")} - current == {earlier_run.name}

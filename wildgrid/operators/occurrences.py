@@ -175,9 +175,13 @@ def records_of_feeds(checklists: DataFrame, sightings: DataFrame, cleaned: DataF
     return _join_feeds(outings, sightings, DEGREES).unionByName(report_records(cleaned))
 
 
-def points_of_feeds(checklists: DataFrame, sightings: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """``records_of_feeds`` in metres, projecting a place once per outing instead of per bird."""
-    outings = with_meters(_with_parsed_place(checklist_fields(checklists)))
+def outing_places(checklists: DataFrame) -> DataFrame:
+    """Identifier, date and place in metres of each checklist."""
+    return with_meters(_with_parsed_place(checklist_fields(checklists)))
+
+
+def points_of_feeds(outings: DataFrame, sightings: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """``records_of_feeds`` in metres; with ``outing_places``, no bird is projected on its own."""
     reported = with_meters(report_records(cleaned))
     return _join_feeds(outings, sightings, PLACE).unionByName(reported).select(*POINT_COLUMNS)
 

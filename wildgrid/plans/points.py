@@ -27,8 +27,9 @@ def projected(study: Study) -> DataFrame:
     """The combined records with their positions in metres."""
     if study.has(combined) or study.has(zero_filled):
         return occurrences.with_meters(study.rows(combined)).select(*POINT_COLUMNS)
-    feeds = study.table("checklists"), study.table("sightings"), study.rows(cleaned_reports)
-    return occurrences.points_of_feeds(*feeds)
+    outings = occurrences.outing_places(study.table("checklists"))
+    sightings, reports = study.table("sightings"), study.rows(cleaned_reports)
+    return occurrences.points_of_feeds(outings, sightings, reports)
 
 
 @stage("occurrences/grid_150m")

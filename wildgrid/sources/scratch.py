@@ -50,13 +50,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{scratch_root(spark)}/{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute a table once and continue from its written copy.
+def materialise(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute a table once and continue from its written copy, in its own or another session.
 
     Besides cutting the lineage, this tells Spark the table's true size, so a later join
     broadcasts it if it is under the session's threshold and shuffles it otherwise.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     path = scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

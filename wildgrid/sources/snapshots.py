@@ -2,93 +2,76 @@
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from wildgrid.operators.balance import task_count
 from wildgrid.sources import files
 from wildgrid.sources.tables import small_table
 
+# A folder is folded together with the newer ones once they are this many times its size.
+OUTGROWN = 3
+
 
 class SnapshotTable:
-    """Rows in hash buckets, and numbered snapshots that list each bucket's current folder.
+    """Folders of changes, and numbered snapshots that list the current ones with their sizes.
 
-    A merge writes new folders for the buckets it touches and then publishes the next snapshot, so
-    one that stops midway changes nothing. Rows that agree in ``locality`` share a bucket; if it is
-    coarse, such as a map tile, a delivery about one area leaves most buckets alone.
+    ``fold`` reduces any rows, folded before or not, to the table's rows: the latest version of a
+    key, say, or its totals. A merge writes its changes alone and then publishes the next snapshot,
+    so it costs what the delivery costs, and one that stops midway changes nothing. Folders of like
+    size are folded into one, which keeps their number, and how often a row is written, logarithmic.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, locality: Sequence[Column]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame]
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._bucket_count = self._latest()["bucket_count"]
-        self.bucket = F.pmod(F.xxhash64(*locality), self._bucket_count).cast("int")
+        self.fold = fold
         self._written: set[str] = set()
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all buckets or of some."""
-        paths = [
-            f"{self.path}/{folder}"
-            for bucket, folder in self._latest()["folders"].items()
-            if buckets is None or int(bucket) in buckets
-        ]
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def buckets_of(self, rows: DataFrame) -> set[int]:
-        """The buckets into which some rows fall."""
-        return {bucket for (bucket,) in rows.select(self.bucket).distinct().collect()}
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
-        """Replace the stored rows of the changed buckets by ``combine(stored, changes)``.
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._folded(list(self._latest()["folders"]))
 
-        A stream's batch that was merged before a stop is recognised by its id and skipped.
-        """
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Add changes. A stream's batch that was merged before a stop is known by its id."""
         before = self._latest()
         if batch_id is not None and batch_id <= before["batch_id"]:
             return
-        changes.persist()
-        try:
-            touched = self.buckets_of(changes)
-            fresh = self._write(combine(self.read(touched), changes)) if touched else {}
-        finally:
-            changes.unpersist()
-        kept = {b: folder for b, folder in before["folders"].items() if int(b) not in touched}
         after = {
             "version": before["version"] + 1,
             "batch_id": before["batch_id"] if batch_id is None else batch_id,
-            "bucket_count": self._bucket_count,
-            "folders": kept | fresh,
+            "folders": self._compacted(before["folders"] | self._write(self.fold(changes))),
         }
         snapshot_path = f"{self.path}/snapshots/{after['version']:012d}.json"
         files.publish_text(self.spark, snapshot_path, json.dumps(after))
-        self._drop_own_folders(unless={*before["folders"].values(), *fresh.values()})
+        # Only what this object wrote is removed, once neither of the last two snapshots lists it.
+        for folder in self._written - {*before["folders"], *after["folders"]}:
+            files.remove(self.spark, f"{self.path}/{folder}")
+            self._written.remove(folder)
 
     def _latest(self) -> dict:
         if snapshots := files.matching(self.spark, f"{self.path}/snapshots/*.json"):
             return json.loads(files.read_text(self.spark, snapshots[-1]))
-        return {"version": 0, "batch_id": -1, "bucket_count": task_count(self.spark), "folders": {}}
+        return {"version": 0, "batch_id": -1, "folders": {}}
+
+    def _folded(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{f}" for f in folders))
+        return self.fold(rows) if len(folders) > 1 else rows
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        run = f"data/{uuid.uuid4().hex}"
-        bucketed = rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(f"{self.path}/{run}")
-        found = files.matching(self.spark, f"{self.path}/{run}/bucket=*")
-        folders = {b: f"{run}/bucket={b}" for b in (path.rpartition("=")[2] for path in found)}
-        self._written.update(folders.values())
+    def _compacted(self, folders: Mapping[str, int]) -> Mapping[str, int]:
+        names, sizes = list(folders), list(folders.values())
+        for first, size in enumerate(sizes[:-1]):
+            if sum(sizes[first + 1 :]) >= OUTGROWN * size:
+                return dict(zip(names[:first], sizes)) | self._write(self._folded(names[first:]))
         return folders
 
-    def _drop_own_folders(self, unless: set[str]) -> None:
-        """Remove what this object wrote earlier and neither of the last two snapshots lists."""
-        for folder in self._written - unless:
-            files.remove(self.spark, f"{self.path}/{folder}")
-        self._written &= unless
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        self._written.add(folder)
+        return {folder: files.usage(self.spark, f"{self.path}/{folder}")[1]}

@@ -9,6 +9,10 @@ from wildgrid.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 1000
 
+# Streams remember every key they have seen, which must not live on the heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The files that arrive in a folder, as a stream with a source table's schema."""
@@ -16,17 +20,23 @@ def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int)
     return reader.parquet(folder)
 
 
-def catch_up(writer: DataStreamWriter, output_dir: str) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> None:
     """Process everything that has arrived since the last run, batch by batch, and stop.
 
     Progress is kept in ``<output_dir>/checkpoint``, next to the output that it describes.
     """
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    callers_choice = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, callers_choice)
+    query.awaitTermination()
 
 
 def catch_up_with(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], output_dir: str
 ) -> None:
     """``catch_up`` with a function that stores each batch and may be given the last one again."""
-    catch_up(stream.writeStream.foreachBatch(apply), output_dir)
+    catch_up(stream.sparkSession, stream.writeStream.foreachBatch(apply), output_dir)

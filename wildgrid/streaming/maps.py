@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildgrid.functions.pixels import BLOCK_KEY, BLOCK_SCHEMA, block_tile
-from wildgrid.operators import sites, vegetation
+from wildgrid.functions.pixels import BLOCK_KEY, BLOCK_SCHEMA
+from wildgrid.operators import rasters, sites, vegetation
+from wildgrid.plans.layers import raw_terrain
 from wildgrid.plans.region import region_degrees
 from wildgrid.plans.sites import risk_acreage, site_model
 from wildgrid.plans.study import Study
 from wildgrid.plans.vegetation import composite_pixels
 from wildgrid.sources import files
+from wildgrid.sources.scratch import materialise
+from wildgrid.sources.sheets import SHEET, Area, laid_out
 from wildgrid.sources.snapshots import SnapshotTable
 from wildgrid.sources.tables import small_table
 from wildgrid.streaming.arrivals import FILES_PER_BATCH, arrivals, catch_up_with
@@ -22,14 +25,14 @@ ANSWER_SCHEMA = """
 
 
 def composite_blocks(spark: SparkSession, output_dir: str) -> SnapshotTable:
-    """The current composite, bucketed by map tile."""
-    schema = f"{BLOCK_SCHEMA}, clear_count array<int>"
-    locality = [F.expr(formula) for formula in block_tile().values()]
-    return SnapshotTable(spark, f"{output_dir}/table", schema, locality)
+    """The current composite: each block as the last ``batch`` that touched it left it."""
+    schema = f"{BLOCK_SCHEMA}, clear_count array<int>, batch bigint"
+    return SnapshotTable(spark, f"{output_dir}/table", schema, _latest_blocks)
 
 
-def _replace_blocks(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
-    return stored.join(refreshed, BLOCK_KEY, "left_anti").unionByName(refreshed)
+def _latest_blocks(blocks: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("*"), "batch").alias("latest")
+    return blocks.groupBy(*BLOCK_KEY).agg(latest).select("latest.*")
 
 
 def stream_ndvi_composite(
@@ -41,7 +44,7 @@ def stream_ndvi_composite(
 ) -> DataFrame:
     """Refresh the season's median composite wherever an arriving scene block touches it.
 
-    An exact median needs every scene, so the blocks are archived by batch and bucket, and only
+    An exact median needs every scene, so the blocks are archived by batch and sheet, and only
     the touched ones are worked out again.
     """
     study = Study(spark, data_dir)
@@ -49,13 +52,13 @@ def stream_ndvi_composite(
     table, archive = composite_blocks(spark, output_dir), f"{output_dir}/scenes"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        bucketed = batch.withColumn("bucket", table.bucket).hint("rebalance", "bucket")
-        bucketed.write.parquet(f"{archive}/batch={batch_id}", "overwrite", "bucket")
-        archived = spark.read.schema(f"{bucketed.schema.toDDL()}, batch bigint").parquet(archive)
+        by_sheet = laid_out(batch)
+        by_sheet.write.parquet(f"{archive}/batch={batch_id}", "overwrite", SHEET)
+        archived = spark.read.schema(f"{by_sheet.schema.toDDL()}, batch bigint").parquet(archive)
         touched = archived.where(F.col("batch") == batch_id).select(*BLOCK_KEY).distinct()
-        history = archived.where(F.col("bucket").isin(table.buckets_of(touched)))
-        history = history.join(touched, BLOCK_KEY, "left_semi")
-        table.merge(vegetation.composite(history, frame, degrees), _replace_blocks, batch_id)
+        history = rasters.only_at(Area.around(touched).near(archived), touched)
+        refreshed = vegetation.composite(history, frame, degrees)
+        table.merge(refreshed.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
 
     scenes = arrivals(spark, scenes_dir, "scene_blocks", files_per_batch)
     catch_up_with(scenes, refresh, output_dir)
@@ -79,17 +82,17 @@ def stream_site_risk(
 ) -> DataFrame:
     """Answer each arriving site request once, with the terrain model saved in the study.
 
-    Every batch owns one folder of the answers, so a batch repeated after a stop replaces its own.
+    The stream's state remembers the requests seen, and a batch reads only the terrain around its
+    own. Every batch owns one folder of the answers, so one repeated after a stop replaces its own.
     """
     study = Study(spark, data_dir, work_dir)
-    study.prepare(site_model)
+    study.prepare(site_model, raw_terrain)
     path = f"{output_dir}/table"
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        answered = _answers(spark, path).where(F.col("batch") < batch_id)
-        new = sites.usable_requests(batch).join(answered, "request_id", "left_anti")
-        risk_acreage(study, new).write.parquet(f"{path}/batch={batch_id}", "overwrite")
+        answers = risk_acreage(study, materialise(batch, spark))
+        answers.write.parquet(f"{path}/batch={batch_id}", "overwrite")
 
     requests = arrivals(spark, requests_dir, "site_requests", files_per_batch)
-    catch_up_with(requests, answer, output_dir)
+    catch_up_with(sites.usable_requests(requests), answer, output_dir)
     return _answers(spark, path).drop("batch")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.operators import occurrences
+from wildgrid.operators.balance import splittable_join
 from wildgrid.operators.occurrences import (
     CHECKLIST_FIELDS,
     CHECKLIST_ID,
@@ -15,6 +16,7 @@ from wildgrid.operators.occurrences import (
     REPORT_COLUMNS,
     SUMMARY_CELL,
 )
+from wildgrid.sources.scratch import materialise
 from wildgrid.sources.snapshots import SnapshotTable
 from wildgrid.sources.tables import SCHEMAS, read_table
 from wildgrid.streaming.arrivals import FILES_PER_BATCH, arrivals, catch_up, catch_up_with
@@ -28,11 +30,10 @@ __all__ = [
 
 VERSION = ["record_id", "modified_at"]
 
-# Identifiers are issued in order, so a run of them shares a bucket and new rows touch few buckets.
-RECORD_RUN_BITS = 8
-CHECKLIST_RUN_DIGITS = 2
-# Summary cells share a bucket within squares of about 33 km.
-SUMMARY_AREA_BITS = 15
+
+def _latest_versions(reports: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("*"), "modified_at").alias("latest")
+    return reports.groupBy("record_id").agg(latest).select("latest.*")
 
 
 def latest_reports(spark: SparkSession, output_dir: str) -> SnapshotTable:
@@ -41,8 +42,7 @@ def latest_reports(spark: SparkSession, output_dir: str) -> SnapshotTable:
         record_id bigint, modified_at timestamp, is_kept boolean, event_date string,
         decimal_latitude double, decimal_longitude double, coordinate_uncertainty_m double,
         scientific_name string"""
-    locality = [F.shiftright("record_id", RECORD_RUN_BITS)]
-    return SnapshotTable(spark, f"{output_dir}/table", schema, locality)
+    return SnapshotTable(spark, f"{output_dir}/table", schema, _latest_versions)
 
 
 def occurrence_upsert(spark: SparkSession, delivery_path: str, output_dir: str) -> DataFrame:
@@ -50,15 +50,10 @@ def occurrence_upsert(spark: SparkSession, delivery_path: str, output_dir: str)
 
     Deliveries may come in any order and more than once.
     """
-
-    def keep_latest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*stored.columns), "modified_at").alias("latest")
-        return stored.unionByName(delivered).groupBy("record_id").agg(latest).select("latest.*")
-
     reports = spark.read.schema(SCHEMAS["occurrence_reports"]).parquet(delivery_path)
     is_kept = f"{occurrences.is_kept_report()} AS is_kept"
     table = latest_reports(spark, output_dir)
-    table.merge(reports.selectExpr(*VERSION, is_kept, *occurrences.typed_report()), keep_latest)
+    table.merge(reports.selectExpr(*VERSION, is_kept, *occurrences.typed_report()))
     return table.read().where("is_kept").select("record_id", *REPORT_COLUMNS)
 
 
@@ -72,7 +67,7 @@ def stream_occurrence_points(
         *VERSION, "date", "scientific_name", *PLACE
     )
     path = f"{output_dir}/table"
-    catch_up(points.writeStream.format("parquet").option("path", path), output_dir)
+    catch_up(spark, points.writeStream.format("parquet").option("path", path), output_dir)
     return spark.read.schema(points.schema).parquet(path)
 
 
@@ -82,29 +77,20 @@ def joined_checklists(spark: SparkSession, output_dir: str) -> SnapshotTable:
         sampling_event_identifier string, observation_id bigint, latitude string, longitude string,
         observation_date string, scientific_name string, observation_count string,
         has_checklist boolean"""
-    locality = [F.left(CHECKLIST_ID, F.length(CHECKLIST_ID) - CHECKLIST_RUN_DIGITS)]
-    return SnapshotTable(spark, f"{output_dir}/table", schema, locality)
+    return SnapshotTable(spark, f"{output_dir}/table", schema, _rejoin)
 
 
-def _rejoin(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Pair the new and the waiting sightings with checklists, and withdraw outdated zero rows."""
-    is_sighting, has_checklist = F.isnotnull("observation_id"), F.isnotnull("has_checklist")
+def _rejoin(known: DataFrame) -> DataFrame:
+    """Pair the known sightings with the known checklists, and withdraw outdated zero rows."""
     outing_columns = [*CHECKLIST_FIELDS, "has_checklist"]
-    known = stored.unionByName(arrived)
-    settled = stored.where(is_sighting & has_checklist)
-    outings = known.where(has_checklist).select(CHECKLIST_ID, *outing_columns).distinct()
-    paired = (
-        known.where(is_sighting & ~has_checklist)
-        .drop(*outing_columns)
-        .distinct()
-        .join(settled, "observation_id", "left_anti")
-        .join(outings, CHECKLIST_ID, "left")
-    )
-    with_birds = known.where(is_sighting).select(CHECKLIST_ID).distinct()
-    empty = outings.join(with_birds, CHECKLIST_ID, "left_anti")
-    return settled.unionByName(paired).unionByName(
+    outings = known.where("has_checklist").select(CHECKLIST_ID, *outing_columns).distinct()
+    birds = known.where(F.isnotnull("observation_id")).drop(*outing_columns).distinct()
+    empty = outings.join(birds.select(CHECKLIST_ID).distinct(), CHECKLIST_ID, "left_anti")
+    rows = splittable_join(birds, outings, [CHECKLIST_ID], "left").unionByName(
         empty.withColumn("observation_count", F.lit("0")), allowMissingColumns=True
     )
+    bird_columns = ["scientific_name", "observation_count"]
+    return rows.select(CHECKLIST_ID, "observation_id", *outing_columns, *bird_columns)
 
 
 def stream_checklist_zero_fill(
@@ -120,11 +106,7 @@ def stream_checklist_zero_fill(
     outings = occurrences.checklist_fields(checklists).withColumn("has_checklist", F.lit(True))
     birds = occurrences.sighting_fields(sightings, ["observation_id"])
     table = joined_checklists(spark, output_dir)
-    catch_up_with(
-        outings.unionByName(birds, allowMissingColumns=True),
-        lambda batch, batch_id: table.merge(batch, _rejoin, batch_id),
-        output_dir,
-    )
+    catch_up_with(outings.unionByName(birds, allowMissingColumns=True), table.merge, output_dir)
     return table.read().where("has_checklist").drop("has_checklist")
 
 
@@ -133,13 +115,12 @@ def summary_cells(spark: SparkSession, output_dir: str) -> SnapshotTable:
     schema = """
         grid_x_5070 bigint, grid_y_5070 bigint, scientific_name string, total_checklists bigint,
         total_individuals bigint"""
-    locality = [F.shiftright(axis, SUMMARY_AREA_BITS) for axis in SUMMARY_CELL]
-    return SnapshotTable(spark, f"{output_dir}/table", schema, locality)
+    return SnapshotTable(spark, f"{output_dir}/table", schema, _add_up)
 
 
-def _add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _add_up(cells: DataFrame) -> DataFrame:
     totals = (F.sum(name).alias(name) for name in ("total_checklists", "total_individuals"))
-    return stored.unionByName(arrived).groupBy(*SUMMARY_CELL, "scientific_name").agg(*totals)
+    return cells.groupBy(*SUMMARY_CELL, "scientific_name").agg(*totals)
 
 
 def stream_grid_summary(
@@ -152,16 +133,17 @@ def stream_grid_summary(
 ) -> DataFrame:
     """Add arriving sightings and reports to the 150 m summary, placed by the stored checklists.
 
-    The stored summary is the only state; a batch repeated after a stop is not added twice.
+    The checklists are projected once for all batches of a run. The stored summary is the only
+    state; a batch repeated after a stop is not added twice.
     """
-    checklists = read_table(spark, data_dir, "checklists")
+    outings = materialise(occurrences.outing_places(read_table(spark, data_dir, "checklists")))
     sightings = arrivals(spark, sightings_dir, "sightings", files_per_batch)
     reports = arrivals(spark, reports_dir, "occurrence_reports", files_per_batch)
-    points = occurrences.points_of_feeds(checklists, sightings, occurrences.clean_reports(reports))
+    points = occurrences.points_of_feeds(outings, sightings, occurrences.clean_reports(reports))
     table = summary_cells(spark, output_dir)
     catch_up_with(
         points.drop("source", "date"),
-        lambda batch, batch_id: table.merge(occurrences.summarise_grid(batch), _add_up, batch_id),
+        lambda batch, batch_id: table.merge(occurrences.summarise_grid(batch), batch_id),
         output_dir,
     )
     return table.read()

@@ -1,6 +1,6 @@
 """Preparing a text corpus for language-model training.
 
 Each module holds one operator on a table of documents (``doc_id``, ``text``) or of web pages
-(``page_id``, ``url``, ``html``); ``queries`` applies them to stored tables. Columns that an operator
-does not name play no part in it, and one that is named like a result column is replaced.
+(``page_id``, ``url``, ``html``); ``queries`` applies them to stored tables. Columns that an
+operator does not name play no part in it, and one that is named like a result column is replaced.
 """

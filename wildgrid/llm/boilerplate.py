@@ -23,7 +23,10 @@ PADDING = " \t\r\x0b\x0c"
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """Take every line that stands on ``min_sites`` or more sites out of every ``text``.
 

@@ -82,9 +82,8 @@ def deduplicate(docs: DataFrame, index_folder: str, buckets: int | None = None)
     serial = F.monotonically_increasing_id().alias("serial")
     rows = materialise(docs.select("doc_id", text_digest("text").alias("digest"), length, serial))
     preference = F.struct(-F.col("length"), F.isnull("doc_id"), "doc_id", "serial")
-    groups = materialise(
-        rows.groupBy("digest").agg(F.min(preference).alias("best"), F.count("*").alias("group_size"))
-    )
+    best, group_size = F.min(preference).alias("best"), F.count("*").alias("group_size")
+    groups = materialise(rows.groupBy("digest").agg(best, group_size))
     with open_index(docs.sparkSession, index_folder, buckets) as index:
         index.add(groups.withColumn("keep_id", F.col("best.doc_id")))
         owners = materialise(index.merge(groups, "inner"))

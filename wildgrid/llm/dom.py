@@ -13,8 +13,8 @@ MAX_DEPTH = 100
 PROSE = {TEXT, *"p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split()}
 FURNITURE = set("nav header footer aside form menu dialog".split())
 TABLE = set("table caption thead tbody tfoot tr td th".split())
-CONTAINERS = set("main article section div center details summary address hgroup fieldset hr".split())
-BLOCKS = PROSE | FURNITURE | TABLE | CONTAINERS
+CONTAINERS = set("main article section div center details summary address hgroup fieldset".split())
+BLOCKS = PROSE | FURNITURE | TABLE | CONTAINERS | {"hr"}
 # Tags that open nothing: the void elements, and the frame that every page has.
 EMPTY = set("area base br col embed hr img input link meta source track wbr html head body".split())
 UNSEEN = set(

@@ -96,7 +96,9 @@ def identify_language(
     return unpacked(guessed, lang_pred=F.col("guess.lang"), score=F.col("guess.score"))
 
 
-def keep_recognised(docs: DataFrame, profiles: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_recognised(
+    docs: DataFrame, profiles: DataFrame, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows of ``identify_language`` whose text is close enough to a learned language.
 
     Null texts and those without a letter always go. Without profiles nothing else can be judged,

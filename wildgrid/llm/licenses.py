@@ -40,7 +40,7 @@ def scan_licenses(
 
     Spans come in text order. Each has its ``first_word`` and ``last_word``, counted from 0, the
     number of its ``template``, its ``label`` and a ``similarity``: the words it shares with the
-    template, in order, over the length of the longer one. That is 1 only for the exact wording.
+    template, in order, over the words that either has. That is 1 only for the exact wording.
     Diagonals up to ``max_drift`` words apart make one span.
 
     Null and empty texts have no words and no spans, and long ones are scanned to their end. Rows
@@ -137,7 +137,7 @@ def _similarity(wordings: Sequence[list[str]]) -> Column:
             for hit in span["hits"]:
                 words.update(enumerate(hit["words"], hit["position"]))
             shared = _common_in_order([*words.values()], places[span["template"]], span["length"])
-            scores.append(shared / max(span["length"], max(words) - min(words) + 1))
+            scores.append(shared / (span["length"] + max(words) - min(words) + 1 - shared))
         return pa.array(scores, pa.float64())
 
     return apply_sliced(kernel, F.struct("template", "length", "hits"), "double")

@@ -38,7 +38,7 @@ class Mix:
     schedule: DataFrame
 
     def report(self) -> DataFrame:
-        """Every input row's ``size``, ``source_size``, ``target``, words ``taken`` and ``copies``."""
+        """Every row's ``size``, ``source_size``, ``target``, words ``taken`` and ``copies``."""
         turns = self.schedule.groupBy("document").agg(F.count("*").alias("copies"))
         return (
             splittable_join(self.sizes, self.targets, ["source"])
@@ -89,7 +89,8 @@ def plan_mix(
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
-        listed = literal_table(sources.sparkSession, weights.items(), "source string, weight double")
+        schema = "source string, weight double"
+        listed = literal_table(sources.sparkSession, weights.items(), schema)
         return splittable_join(sources, listed, ["source"], "left").fillna({"weight": 0.0})
     numbered = _running_sums(sources, [], [F.asc_nulls_last("source")], place=F.lit(1))
     rotation = F.lit([float(weight) for weight in weights])

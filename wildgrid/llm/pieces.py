@@ -131,7 +131,8 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     chunks = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
     segmented = [_viterbi(part, vocabulary) for part in slices(chunks.dictionary, LATTICE_BYTES)]
     ids = pa.chunked_array(segmented, pa.list_(pa.int32())).combine_chunks().take(chunks.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(edges, text_edges)), ids.values)
+    first_chunks = np.searchsorted(edges, text_edges)
+    return pa.ListArray.from_arrays(ids.offsets.take(first_chunks), ids.values)
 
 
 def _viterbi(chunks: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:

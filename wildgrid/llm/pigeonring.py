@@ -85,12 +85,13 @@ def _entries(batch: pa.RecordBatch, max_distance: int) -> Iterator[pa.RecordBatc
     masks = np.array([_prefix_masks(bits, len(budgets)) for bits in rings.tolist()])
     for start in range(len(budgets)):
         free = ring & ~masks[which, start, np.count_nonzero(budgets == 0) - 1]
-        bucket = dict(zip(BUCKET, [ring, np.full(len(ring), start, np.int32), fingerprints & ~free]))
+        starts = np.full(len(ring), start, np.int32)
+        bucket = {"ring": ring, "start": starts, "head": fingerprints & ~free}
         yield pa.record_batch(bucket | {"free": free, "fingerprint": fingerprints})
 
 
 def _close_pairs(buckets: pa.RecordBatch, max_distance: int) -> np.ndarray:
-    """Two rows of fingerprints: the bucket mates that pass the chain's budgets and the full check."""
+    """Two rows of fingerprints: bucket mates that pass the chain's budgets and the full check."""
     budgets = _budgets(max_distance)
     rings, which = np.unique(buckets["ring"].to_numpy(), return_inverse=True)
     masks = np.array([_prefix_masks(bits, len(budgets)) for bits in rings.tolist()])

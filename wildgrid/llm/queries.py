@@ -58,10 +58,12 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels(spans: str) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(f"{spans}.label")), ",")
 
-    families = [TEMPLATES.index(name) for name in FAMILY_NAMES]
-    base = F.filter("spans", lambda span: span["template"].isin(families) & (span["similarity"] == 1))
-    scanned = scan_licenses(read_documents(spark, data_dir)).withColumn("base", base)
-    return scanned.select(
+    def is_base(span: Column) -> Column:
+        families = [TEMPLATES.index(name) for name in FAMILY_NAMES]
+        return span["template"].isin(families) & (span["similarity"] == 1)
+
+    scanned = scan_licenses(read_documents(spark, data_dir))
+    return scanned.withColumn("base", F.filter("spans", is_base)).select(
         "doc_id",
         "n_words",
         F.size("base").cast("long").alias("n_base"),

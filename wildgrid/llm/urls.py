@@ -61,7 +61,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 
 def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Each rule with its regular ``expression`` and the ``token`` of it that is rarest in tokens."""
+    """Each rule with its regular ``expression`` and its ``token`` that is rarest in tokens."""
     host = ascii_lower(F.substring_index("pattern", "/", 1))
     path = F.regexp_extract("pattern", "(?s)/.*", 0)
     host_part, path_part = _expression(host, "[^/]*"), _expression(path, ".*")

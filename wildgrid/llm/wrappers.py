@@ -22,7 +22,7 @@ MAX_ALIKE = 32
 
 @dataclass(eq=False)
 class Slot:
-    """A place in the layout, and for each page that has it the page's number and its nodes there."""
+    """A place in the layout, with the number of each page that has it and its nodes there."""
 
     label: str
     fills: list[tuple[int, list[Node]]]
@@ -202,7 +202,7 @@ def _content_roots(node: Node, wrapper: Wrapper) -> list[Node]:
         for child in children:
             kinds[child.label, max(child.children, key=weight, default=child).label].append(child)
         chosen = max(kinds.values(), key=lambda kind: sum(map(weight, kind)))
-        has_prose = chosen[0].tag in PROSE or any(child.tag == "p" for child in children)
+        has_prose = chosen[0].tag in PROSE or any(child.tag in ("p", TEXT) for child in children)
         is_most = 2 * sum(map(weight, chosen)) > sum(map(weight, children))
         if chosen[0].tag != "article" and (has_prose or not is_most):
             return [node]

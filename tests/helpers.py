@@ -1,5 +1,8 @@
 """Building small inputs and comparing results."""
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -7,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -65,6 +68,41 @@ def assert_same_rows(actual, expected) -> None:
     )
 
 
+class Activity(list):
+    """The entries that Spark's event log gained while some jobs ran."""
+
+    def plans(self) -> str:
+        """Every physical plan that ran, those of writes and of intermediate tables included."""
+        return "".join(event.get("physicalPlanDescription", "") for event in self)
+
+    def by_stage(self, group: str, metric: str) -> list[list[int]]:
+        """One metric of every task, stage by stage."""
+        stages = {}
+        for event in self:
+            if "Task Metrics" in event:
+                value = event["Task Metrics"][group][metric]
+                stages.setdefault(event["Stage ID"], []).append(value)
+        return list(stages.values())
+
+    def rows_scanned(self) -> int:
+        """How many rows all tasks read from files."""
+        return sum(map(sum, self.by_stage("Input Metrics", "Records Read")))
+
+
+@contextmanager
+def recorded(spark: SparkSession) -> Iterator[Activity]:
+    """What Spark does within the block, filled in when the block ends."""
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).iterdir()
+    bus, activity = spark.sparkContext._jsc.sc().listenerBus(), Activity()
+    bus.waitUntilEmpty(60_000)
+    start = log.stat().st_size
+    yield activity
+    bus.waitUntilEmpty(60_000)
+    with log.open("rb") as lines:
+        lines.seek(start)
+        activity += (json.loads(x) for x in lines if x.startswith(b'{"Event"') and x[-1:] == b"\n")
+
+
 def ring(*points: tuple[float, float]) -> list[dict]:
     """A closed ring through some points."""
     return [{"x": float(x), "y": float(y)} for x, y in (*points, points[0])]

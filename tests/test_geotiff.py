@@ -11,7 +11,9 @@ from wildgrid.functions.pixels import NODATA
 from wildgrid.operators import rasters
 from wildgrid.plans import exchange, layers_sql, sites
 from wildgrid.plans.study import Study
+from wildgrid.plans.suitability import suitability
 from wildgrid.sources import geotiff
+from wildgrid.species import plain_name
 
 HEADER = {"layer": "elevation", **vars(FRAME), "nodata": NODATA}
 BLOCKS = [
@@ -78,9 +80,8 @@ def test_all_layers_survive_the_exchange(spark, data_dir, duck, tmp_path):
 def test_each_site_gets_one_file_with_its_own_origin(spark, data_dir, work_dir):
     listing = to_frame(exchange.export_site_maps(spark, data_dir, work_dir)).set_index("layer")
     study = Study(spark, data_dir, work_dir)
-    headers, pixels = study.stored(sites.map_headers).collect(), to_frame(
-        study.stored(sites.map_pixels)
-    )
+    pixels = to_frame(sites.site_risk_map(spark, data_dir, work_dir))
+    headers = study.stored(sites.map_headers).collect()
     assert len(listing) == len(headers)
     for header in headers:
         layer = f"request_{header.request_id}"
@@ -96,4 +97,17 @@ def test_each_site_gets_one_file_with_its_own_origin(spark, data_dir, work_dir):
 def test_every_suitability_block_is_exported(spark, data_dir, work_dir):
     listing = to_frame(exchange.export_suitability(spark, data_dir, work_dir))
     assert listing.layer.nunique() == 3
-    assert listing.blocks.sum() == spark.read.parquet(f"{work_dir}/rasters/suitability").count()
+    study = Study(spark, data_dir, work_dir)
+    folder, frame = Path(exchange.files_folder(study, "suitability")), study.frame(suitability)
+    decoded = [
+        tuple(block.values())
+        for layer, file in zip(listing.layer, listing.file)
+        for content in [(folder / file).read_bytes()]
+        for block in geotiff.decode(content, {"layer": layer, **vars(frame)}).to_pylist()
+    ]
+    blocks = study.stored(suitability).select("scientific_name", "block_col", "block_row", "pixels")
+    stored = [
+        (plain_name(species), col, row, [NODATA if value is None else value for value in pixels])
+        for species, col, row, pixels in blocks.collect()
+    ]
+    assert sorted(decoded) == sorted(stored) and listing.blocks.sum() == len(stored)

@@ -5,7 +5,7 @@ import logging
 
 import pytest
 
-from tests.helpers import assert_same_rows, write_tables
+from tests.helpers import assert_same_rows, recorded, write_tables
 from wildgrid.plans import ingest, ingest_sql
 from wildgrid.sources.feeds import FEED_HEADERS, feed_pattern, read_feed
 from wildgrid.sources.tables import MissingDataError, read_folder
@@ -40,10 +40,21 @@ def test_ingest_reports_its_size_and_replaces_its_output(spark, feeds_dir, duck,
 
 def test_zero_fill_from_text_files(spark, feeds_dir, duck, tmp_path):
     patterns = feed_pattern(feeds_dir, "checklists"), feed_pattern(feeds_dir, "sightings")
-    filled = ingest.checklist_zero_fill(spark, *patterns, str(tmp_path))
+    with recorded(spark) as activity:
+        filled = ingest.checklist_zero_fill(spark, *patterns, str(tmp_path))
+    stages = [str(event) for event in activity if event["Event"] == "SparkListenerStageCompleted"]
+    assert sum("Scan csv" in stage for stage in stages) == 2
     assert_same_rows(filled, duck.sql(ingest_sql.CHECKLIST_ZERO_FILL))
 
 
+def test_one_gzip_file_is_cleaned_by_several_tasks(spark, feeds_dir, tmp_path):
+    pattern = feed_pattern(feeds_dir, "occurrence_reports")
+    with recorded(spark) as activity:
+        kept = ingest.occurrence_ingest(spark, pattern, str(tmp_path))
+    *_, written = filter(any, activity.by_stage("Output Metrics", "Records Written"))
+    assert sum(written) == kept.count() > 3 * max(written)
+
+
 def test_feed_counts(spark, feeds_dir, duck):
     counts = ingest.checklist_feed_counts(spark, feeds_dir)
     assert_same_rows(counts, duck.sql(ingest_sql.CHECKLIST_FEED_COUNTS))

@@ -4,10 +4,11 @@ import json
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tests.helpers import assert_same_rows, average_precision, pairwise_auc, to_frame
-from wildgrid.models.boosting import PresenceModel
+from tests.helpers import assert_same_rows, average_precision, box, pairwise_auc, to_frame
+from wildgrid.models.boosting import PresenceModel, fit_presence_model
 from wildgrid.plans import (
     common_sql,
     ecoregions_sql,
@@ -91,13 +92,19 @@ def test_saved_ecoregion_models_are_rated_without_refitting(run, monkeypatch):
         assert set(rows.test_presences) == {report.support["present", species]}
 
 
-def test_spatial_folds_split_at_the_median(run, usable):
+def test_spatial_folds_split_at_the_median(spark, run, usable):
     folds = run(evaluation.spatial_cross_validation).set_index("fold")
     west = usable.x_meters < usable.x_meters.median()
     for fold, tested in (("west_to_east", ~west), ("east_to_west", west)):
         sizes = folds.loc[fold, ["train_rows", "test_rows", "test_presences"]]
         assert list(sizes) == [(~tested).sum(), tested.sum(), usable.is_jay[tested].sum()]
         assert folds.split_x[fold] == pytest.approx(usable.x_meters.median(), abs=1e-6)
+        assert folds.imbalance_ratio[fold] == pytest.approx(1 / usable.is_jay[~tested].mean() - 1)
+        own_half = usable[PREDICTORS].assign(presence=usable.is_jay, train_copies=1)[~tested]
+        model = fit_presence_model(spark.createDataFrame(pa.table(own_half)), PREDICTORS)
+        scores = probabilities(model, usable[tested][PREDICTORS].to_numpy().T)
+        labels = usable.is_jay[tested].to_numpy()
+        assert folds.roc_auc[fold] == pytest.approx(pairwise_auc(scores, labels))
 
 
 def test_spatial_folds_need_coordinates(spark, data_dir, study, tmp_path):
@@ -129,6 +136,15 @@ def test_attributions_add_up_and_give_the_rankings(run, usable):
     assert len(ranked) == 15 and jay.contribution_rank["elevation_m"] == 1
 
 
+def test_explanations_draw_a_sample_that_keeps_the_class_shares(study, usable, monkeypatch):
+    monkeypatch.setattr(evaluation, "SAMPLE_SIZE", 2000)
+    sample = to_frame(evaluation.EXPLANATIONS[JAY].attributions(study))
+    assert sample.copies.sum() == 2000 < len(usable)
+    assert (sample.copies * sample.presence).sum() == int(2000 * usable.is_jay.mean() + 0.5)
+    drawn = sample.groupby(["presence", *PREDICTORS]).copies.sum()
+    assert (drawn <= usable.groupby(["is_jay", *PREDICTORS]).size()[drawn.index]).all()
+
+
 def test_response_curves_span_the_usual_values(run, usable):
     curves = run(evaluation.partial_dependence)
     assert len(curves) == 150 and curves.mean_probability.between(0, 1).all()
@@ -221,6 +237,7 @@ def test_a_footprint_around_everything_takes_all_habitat(spark, work_dir, run, t
 
     shapes = {
         1: {"type": "MultiPolygon", "coordinates": [rectangle(-120, -110), rectangle(-110, -100)]},
+        3: {"type": "MultiPolygon", "coordinates": [rectangle(-120, -108), rectangle(-112, -100)]},
         2: {"type": "Polygon", "coordinates": rectangle(-90, -89.9)},
     }
     drawn = ({"properties": {"footprint_id": key}, "geometry": shapes[key]} for key in shapes)
@@ -230,11 +247,57 @@ def test_a_footprint_around_everything_takes_all_habitat(spark, work_dir, run, t
     areas = (pixels.hsi > 0.7).groupby(pixels.scientific_name).sum() * 900
     areas[CUCKOO] = (cells.hsi_probability > 0.7).sum() * 5000**2
     expected = {(1, COMMON_NAMES[name]): area * 0.000247105 for name, area in areas.items()}
+    expected |= {(3, name): acres for (_, name), acres in expected.items()}
     expected |= {(2, name): 0 for name in COMMON_NAMES.values()}
     found = {(row.footprint_id, row.species): row.high_risk_acres for row in report.collect()}
     assert found == pytest.approx(expected, abs=0.0051)
 
 
+def test_each_ecoregion_as_a_footprint_holds_its_own_pixels(run, duck):
+    report = run(impacts.footprint_impact_report)
+    (names,) = duck.sql("SELECT count(DISTINCT us_l3name) FROM ecoregions").fetchone()
+    assert len(report) == 4 * names
+    totals = run(suitability.suitable_acres_by_ecoregion).dropna(subset="ecoregion")
+    expected = {
+        "footprint_name": totals.ecoregion,
+        "species": totals.scientific_name.map(COMMON_NAMES),
+        "assessed_count": totals.scored_pixels,
+        "high_risk_count": totals.high_pixels,
+        "assessed_acres": totals.scored_pixels * 900 * 0.000247105,
+        "high_risk_acres": totals.high_acres.round(2),
+    }
+    by_pixel = report[(report.species != COMMON_NAMES[CUCKOO]) & (report.assessed_count > 0)]
+    assert_same_rows(by_pixel, pd.DataFrame(expected))
+
+
+def test_ground_under_several_polygons_counts_once(spark, work_dir, run, tmp_path):
+    cells = run(macro_grid.macro_grid_suitability)
+    cell = cells.loc[cells.hsi_probability.idxmax()]
+
+    def square(east):
+        return [box(cell.min_x + east, cell.min_y, cell.min_x + east + 1000, cell.min_y + 1000)]
+
+    drawn = [("once", 0), ("twice", 0), ("twice", 0), ("half", 0), ("half", 500), (None, 0)]
+    layer = pa.Table.from_pylist([{"site": name, "rings": square(east)} for name, east in drawn])
+    spark.createDataFrame(layer).write.parquet(f"{tmp_path}/layer")
+    folders = work_dir, f"{tmp_path}/out"
+    report = to_frame(impacts.assess_polygon_layer(spark, f"{tmp_path}/layer", "site", *folders))
+    cuckoo = report[report.species == COMMON_NAMES[CUCKOO]].set_index("footprint_name")
+    expected = {"once": 247.105, "twice": 247.105, "half": 370.6575}
+    assert cuckoo.assessed_acres.to_dict() == pytest.approx(expected)
+    assert cuckoo.high_risk_acres.to_dict() == pytest.approx(expected, abs=0.0051)
+    assert set(cuckoo.assessed_count) == set(cuckoo.high_risk_count) == {1}
+
+
+def test_sizes_are_compared_within_the_training_rows(spark, data_dir, work_dir, run):
+    sizes = training.compare_model_sizes(spark, data_dir, work_dir, JAY, "1,3", "1,2")
+    trained = run(training.train_continuous_models).set_index("scientific_name").loc[JAY]
+    found = to_frame(sizes).set_index(["trees", "depth"])
+    assert set(found.train_rows + found.validation_rows) == {trained.train_rows}
+    assert (found.validation_rows - trained.train_rows / 5).abs().max() <= 1
+    assert len(found) == 4 and found.roc_auc[3, 2] > found.roc_auc[1, 1]
+
+
 def test_alternatives_are_ranked_by_acres_then_id(run):
     report = run(impacts.habitat_impact_report).dropna(subset="project_name")
     totals = report.groupby(["route_id", "project_name"]).high_risk_acres.sum().round(2)
@@ -275,3 +338,36 @@ def test_site_maps_score_the_terrain_grid_and_give_the_acreage(run, duck, study)
         JOIN ({common_sql.with_degrees(f"{upper_right} GROUP BY 1")}) b USING (request_id)
         GROUP BY ALL"""
     assert_same_rows(run(sites.site_risk_acreage), duck.sql(expected))
+
+
+def test_new_sites_get_the_rasters_and_acres_of_equal_requests(
+    spark, data_dir, work_dir, run, duck, tmp_path, monkeypatch
+):
+    risk_map, acreage = run(sites.site_risk_map), run(sites.site_risk_acreage)
+    monkeypatch.delattr("wildgrid.plans.model_store.fit_presence_model")
+    requests = duck.sql("SELECT request_id AS site_id, * FROM site_requests")
+    requests.write_parquet(f"{tmp_path}/sites")
+    found = sites.assess_sites(spark, f"{tmp_path}/sites", data_dir, work_dir, f"{tmp_path}/out")
+    assert_same_rows(found, acreage.rename(columns={"request_id": "site_id"})[found.columns])
+
+    blocks = to_frame(read_folder(spark, f"{tmp_path}/out/blocks"))
+    corners = duck.sql(f"FROM ({sites_sql.SITE_TERRAIN_GRID}) WHERE pixel_col + pixel_row = 0").df()
+    for corner in corners.itertuples():
+        own = blocks[blocks.site_id == corner.request_id].sort_values(["block_row", "block_col"])
+        pixels = risk_map[risk_map.request_id == corner.request_id]
+        side, across = pixels.pixel_col.max() + 1, pixels.pixel_col.max() // 16 + 1
+        image = np.full((16 * across, 16 * across), np.nan)
+        image[pixels.pixel_row, pixels.pixel_col] = pixels.probability
+        tiled = image.reshape(across, 16, across, 16).swapaxes(1, 2).reshape(-1, 256)
+        np.testing.assert_array_equal(np.stack(own.pixels), tiled)
+        counts = np.sum([tiled >= 0, tiled >= 0.7, tiled < 0.3], axis=2).T
+        np.testing.assert_array_equal(own[["inside_count", "high_count", "low_count"]], counts)
+        origins = own[["x0", "y0", "side_pixels"]].drop_duplicates()
+        np.testing.assert_allclose(origins, [[corner.x_meters, corner.y_meters, side]], rtol=1e-12)
+
+    one = requests.filter(f"site_id = {corner.request_id}").select("latitude, longitude, radius_km")
+    folders = data_dir, work_dir, f"{tmp_path}/one"
+    alone = sites.assess_site(spark, *one.fetchone(), *folders).first()
+    assert alone[1:] == found.where(f"site_id = {corner.request_id}").first()[1:]
+    with pytest.raises(ValueError, match="radius from 1 to 10"):
+        sites.assess_site(spark, 32.0, -111.0, 50.0, *folders)

@@ -1,5 +1,6 @@
 """The whole study from one entry point: its counts, restarts, scratch space and command line."""
 
+import json
 import os
 import shutil
 from pathlib import Path
@@ -55,6 +56,14 @@ def test_a_restart_redoes_only_the_damaged_stages(spark, data_dir, work_dir, tmp
     assert redone == {"features/matrix", "rasters/ndvi_mosaic"}
 
 
+def test_the_boundary_layer_has_no_border_between_the_states(work_dir, duck):
+    parts = Path(work_dir, "maps/study_region").glob("part-*")
+    features = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+    pieces = duck.sql("FROM state_boundaries WHERE statefp IN ('04', '35')")
+    assert len(features) == len(pieces) - 1
+    assert all(len(feature["geometry"]["coordinates"]) == 1 for feature in features)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (part,) = scratch.materialise(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in part
@@ -79,4 +88,6 @@ def test_a_jobs_parameters_become_typed_options():
     assert (training.data_dir, training.work_dir, training.trees) == ("tables", "w", 50)
     assert parser.parse_args(["feature_matrix", "tables", "--trial"]).trial
     assert not parser.parse_args(["feature_matrix", "tables"]).trial
+    site = parser.parse_args(["assess_site", "32.2", "-110.9", "2.5", "tables", "w", "out"])
+    assert (site.latitude, site.longitude, site.output_dir) == (32.2, -110.9, "out")
     assert "full_rebuild" in parser.format_help()

@@ -5,7 +5,7 @@ import inspect
 
 import pytest
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, recorded
 from wildgrid.plans import (
     ecoregions,
     features,
@@ -33,6 +33,7 @@ FROM_SOURCE_TABLES = [
     vegetation.ndvi_resample,
     vegetation.scene_cloud_summary,
     layers.clip_raster_stack,
+    layers.derive_slope_aspect,
     layers.distance_to_water,
     layers.raster_alignment_report,
     layers.raster_value_stats,
@@ -71,19 +72,20 @@ FROM_STORED_STAGES = [
 ]
 
 
-def check(job, result, duck):
+def check(job, duck, spark, *folders):
     statements = importlib.import_module(f"{inspect.getmodule(job).__name__}_sql")
-    assert_same_rows(result, duck.sql(getattr(statements, job.__name__.upper())))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    with recorded(spark) as activity:
+        assert_same_rows(job(spark, *folders), duck.sql(getattr(statements, job.__name__.upper())))
+    assert "Physical Plan" in activity.plans()
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan
+        assert unscalable not in activity.plans()
 
 
 @pytest.mark.parametrize("job", FROM_SOURCE_TABLES)
 def test_job_on_source_tables(job, spark, data_dir, duck):
-    check(job, job(spark, data_dir), duck)
+    check(job, duck, spark, data_dir)
 
 
 @pytest.mark.parametrize("job", FROM_STORED_STAGES)
 def test_job_in_a_finished_study(job, spark, data_dir, work_dir, duck, as_if_large):
-    check(job, job(spark, data_dir, work_dir), duck)
+    check(job, duck, spark, data_dir, work_dir)

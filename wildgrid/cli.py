@@ -38,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
             if default is parameter.empty:
-                command.add_argument(parameter.name)
+                command.add_argument(parameter.name, type=parameter.annotation)
             elif default is False:
                 command.add_argument(flag, action="store_true")
             else:

@@ -55,6 +55,14 @@ def hold_out(tally: DataFrame, identity: Sequence[str], stratum: Column) -> Data
     )
 
 
+def validation_split(examples: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The training side alone, split again, for choices that the held-out rows must not sway."""
+    training = examples.where("train_copies > 0").drop("test_copies")
+    # The extra name gives the rows other tickets than in the first draw.
+    tally = assign(training.withColumnRenamed("train_copies", "copies"), draw="'validation'")
+    return hold_out(tally, ["draw", *identity], F.col("presence")).drop("draw")
+
+
 def species_examples(tally: DataFrame, species: Sequence[str]) -> DataFrame:
     """Label tallied records once for each ``target_name``, and split each species' classes."""
     labelled = (

@@ -27,8 +27,11 @@ from wildgrid.functions.pixels import (
     BLOCK_KEY,
     BLOCK_SIDE,
     EVERY_SLOT,
+    NODATA,
     Frame,
+    is_masked_in,
     mask_of,
+    or_nodata,
     pixel_at,
     position_id,
 )
@@ -114,6 +117,21 @@ def pixels_in_corridors(
     return unpack_masked(masked, arrays, ["route_id", *keys]).where(f"{arrays[0]} IS NOT NULL")
 
 
+def masked_windows(masks: DataFrame, layers: DataFrame) -> DataFrame:
+    """Each route's blocks of each layer, with -9999 for gaps and for the pixels off its mask."""
+    blank = double(NODATA)
+    kept = f"if({is_masked_in('slot')}, {or_nodata('value')}, {blank})"
+    masked = splittable_join(masks, layers, BLOCK_KEY)
+    return assign(masked, pixels=f"transform(pixels, (value, slot) -> {kept})").selectExpr(
+        "route_id",
+        "layer",
+        *BLOCK_KEY,
+        "aggregate(mask, 0, (so_far, word) -> so_far + bit_count(word)) AS inside_count",
+        f"size(array_remove(pixels, {blank})) AS valid_count",
+        "pixels",
+    )
+
+
 def points_in_corridors(lines: DataFrame, points: DataFrame, x: str, y: str) -> DataFrame:
     """The points in each route's corridor with its ``route_id``, once per route.
 

@@ -92,6 +92,13 @@ class ZoneIndex:
         located = splittable_join(placed, found, PLACE_KEY, "left")
         return located.select(*points.columns, F.coalesce(output, F.array()).alias(output))
 
+    def corner_blocks(self) -> DataFrame:
+        """On a raster's block lattice: the first and last block of every cell with a zone."""
+        side = BLOCKS_PER_CELL
+        first = f"cell_x * {side}, (-1 - cell_y) * {side}"
+        last = f"(cell_x + 1) * {side} - 1, -cell_y * {side} - 1"
+        return self.pieces.selectExpr(f"stack(2, {first}, {last}) AS (block_col, block_row)")
+
     def mask_each(self, blocks: DataFrame, frame: Frame) -> DataFrame:
         """Each block with the keys of every zone near it, and the ``mask`` of its pixels inside."""
         masked = self._mask(blocks, frame, ["zone"], "inner")

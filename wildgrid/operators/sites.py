@@ -19,11 +19,11 @@ from wildgrid.functions.projection import CRS, is_on_globe, to_meters, unproject
 from wildgrid.functions.sql import assign, double
 from wildgrid.functions.units import whole_site_acres
 from wildgrid.operators.balance import spread
+from wildgrid.operators.terrain import FLAT_ASPECT
 from wildgrid.sources.scratch import materialise
 
 MAP_PIXEL_M = 30
 RADIUS_RANGE_KM = (1, 10)
-FLAT_ASPECT = -1.0
 
 # A score of at least the first is high risk, and one below the second is low risk.
 HIGH_RISK = 0.70
@@ -168,3 +168,17 @@ def band_acreage(pixels: DataFrame, score: Column, keys: Sequence[str] = CIRCLE)
         .agg(*(F.count_if(test).alias(f"{band}_pixels") for band, test in bands.items()))
         .withColumns({f"{b}_acres": whole_site_acres(F.col(f"{b}_pixels")) for b in ACRE_BANDS})
     )
+
+
+def with_band_counts(blocks: DataFrame) -> DataFrame:
+    """Add how many of a map block's ``pixels`` lie inside the radius, and are high or low risk."""
+    tests = {"inside": "true", "high": f"p >= {double(HIGH_RISK)}", "low": f"p < {double(LOW_RISK)}"}
+    count = "size(filter(pixels, p -> NOT isnan(p) AND {}))"
+    return assign(blocks, **{f"{band}_count": count.format(test) for band, test in tests.items()})
+
+
+def block_acreage(blocks: DataFrame, key: str) -> DataFrame:
+    """The whole acres in each risk band, from blocks ``with_band_counts``."""
+    inside, high, low = (F.sum(f"{band}_count") for band in ("inside", "high", "low"))
+    pixels = zip(ACRE_BANDS, [inside, high, inside - high - low, low], strict=True)
+    return blocks.groupBy(key).agg(*(whole_site_acres(n).alias(f"{b}_acres") for b, n in pixels))

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import BLOCK_KEY, NODATA
 from wildgrid.functions.sql import assign
-from wildgrid.operators import outlines, rasters
+from wildgrid.operators import outlines
 from wildgrid.operators.dissolve import dissolve
 from wildgrid.plans.ecoregions import named_polygons
 from wildgrid.plans.layers import source_layers
-from wildgrid.plans.region import region_polygons
-from wildgrid.plans.sites import map_headers, map_pixels
+from wildgrid.plans.region import named_region
+from wildgrid.plans.sites import map_blocks, map_headers
 from wildgrid.plans.study import Study
 from wildgrid.plans.suitability import suitability
 from wildgrid.sources import geotiff
@@ -19,8 +19,6 @@ from wildgrid.species import PIXEL_SPECIES, plain_name
 
 __all__ = ["dissolve_outlines", "export_site_maps", "export_suitability", "geotiff_exchange"]
 
-REGION_NAME = "study region"
-
 
 def files_folder(study: Study, name: str) -> str:
     """Where an export's GeoTIFF files are; the underscore hides them from the listing's reader."""
@@ -42,13 +40,20 @@ def geotiff_exchange(spark: SparkSession, data_dir: str, work_dir: str | None =
     return geotiff.read_geotiffs(headers, files_folder(study, "layers"))
 
 
-def export_site_maps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write each requested site's risk map as a GeoTIFF of its own, and list the files."""
-    study = Study(spark, data_dir, work_dir)
+def export_site_maps(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    requests_path: str | None = None,
+) -> DataFrame:
+    """Write each requested site's risk map as a GeoTIFF of its own, and list the files.
+
+    ``requests_path`` names a Parquet table of requests to answer instead of the study's own.
+    """
+    study = Study(spark, data_dir, work_dir, site_requests=requests_path)
     layer = F.concat(F.lit("request_"), "request_id")
     headers = study.stored(map_headers).withColumn("layer", layer)
-    pixels = study.stored(map_pixels).withColumn("layer", layer)
-    blocks = rasters.pack(pixels.withColumnRenamed("probability", "pixels"), ["pixels"], ["layer"])
+    blocks = study.stored(map_blocks).withColumn("layer", layer)
     return _export(study, "site_maps", blocks, headers)
 
 
@@ -71,7 +76,7 @@ def dissolve_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     study = Study(spark, data_dir)
     ecoregions = assign(named_polygons(study), kind="'ecoregion'", name="ecoregion")
-    states = assign(region_polygons(study).distinct(), kind="'region'", name=f"'{REGION_NAME}'")
+    states = assign(named_region(study), kind="'region'")
     shared = ["kind", "name", "polygon_id", "rings"]
     merged = dissolve(ecoregions.select(*shared).union(states.select(*shared)), ["kind", "name"])
     return outlines.with_measures(merged).select(

@@ -7,6 +7,7 @@ from wildgrid.functions.pixels import NODATA
 from wildgrid.functions.sql import assign, double
 from wildgrid.functions.units import PIXEL_AREA_M2, acres
 from wildgrid.operators import corridors, occurrences, outlines, polygons, ranks, rasters
+from wildgrid.operators.dissolve import union_border
 from wildgrid.operators.fishnet import Fishnet
 from wildgrid.plans.layers import SHARED_LAYERS
 from wildgrid.plans.macro_grid import scored_cells
@@ -23,12 +24,16 @@ from wildgrid.species import COMMON_NAMES, CUCKOO, TARGET_SPECIES
 
 __all__ = [
     "assess_footprints",
+    "assess_polygon_layer",
     "assess_routes",
+    "footprint_impact_report",
     "habitat_impact_report",
     "route_alternative_ranking",
 ]
 
 FOOTPRINT_PROPERTIES = "footprint_id bigint, project_name string"
+# A footprint that covers no more of a cell than this does not reach into it.
+MIN_CELL_OVERLAP_M2 = 1.0
 
 
 def _statement(
@@ -48,12 +53,13 @@ def _statement(
         .agg(
             F.count("*").alias("assessed_count"),
             F.count_if(is_high).alias("high_risk_count"),
+            acres(F.sum("area_m2")).alias("assessed_acres"),
             F.round(acres(F.sum(F.when(is_high, F.col("area_m2")))), 2).alias("high_risk_acres"),
         )
     )
     species = F.explode(F.lit(list(TARGET_SPECIES))).alias("scientific_name")
     return (
-        projects.select(key, species, "project_name")
+        projects.select(key, species, *projects.drop(key).columns)
         .join(found, [key, "scientific_name"], "left")
         .fillna(0)
         .withColumn("scientific_name", occurrences.common_name(F.col("scientific_name")))
@@ -72,18 +78,30 @@ def _route_impacts(study: Study, lines: DataFrame) -> DataFrame:
     )
     blocks = study.stored(suitability, Area.around(masks))
     pixels = corridors.pixels_in_corridors(masks, blocks, ["pixels"], ["scientific_name"])
-    return _statement(study, lines, "route_id", pixels, overlaps)
+    projects = lines.select("route_id", "project_name")
+    return _statement(study, projects, "route_id", pixels, overlaps).drop("assessed_acres")
 
 
-def _footprint_impacts(study: Study, footprints: DataFrame) -> DataFrame:
-    blocks, frame = study.stored(suitability), study.frame(suitability)
-    net, key = Fishnet.over(frame), "footprint_id"
-    zones = polygons.index_zones(footprints, [key], polygons.block_lattice(frame))
+def _footprint_impacts(study: Study, footprints: DataFrame, key: str) -> DataFrame:
+    """The statement of polygons with ``rings``; those that share a key are one footprint."""
+    frame = study.frame(suitability)
+    net, keyed = Fishnet.over(frame), footprints.where(F.isnotnull(key))
+
+    def measure() -> DataFrame:
+        border = union_border(keyed.withColumn("polygon_id", F.xxhash64("rings")), [key])
+        return materialise(outlines.enclosed_areas(border, [key], net.lattice))
+
+    zones, areas, _ = side_by_side(
+        study.spark,
+        lambda: polygons.index_zones(keyed, [key], polygons.block_lattice(frame)),
+        measure,
+        lambda: study.prepare(suitability, scored_cells),
+    )
+    blocks = study.stored(suitability, Area.around(zones.corner_blocks()))
     masked = zones.mask_each(blocks, frame)
     pixels = rasters.unpack_masked(masked, ["pixels"], [key, "scientific_name"])
-    overlaps = net.with_grid_id(outlines.cell_areas(footprints, [key], net.lattice))
-    projects = footprints.select(key, "project_name").distinct()
-    return _statement(study, projects, key, pixels, overlaps)
+    overlaps = net.with_grid_id(areas.where(F.col("area_m2") > MIN_CELL_OVERLAP_M2))
+    return _statement(study, keyed.drop("rings").distinct(), key, pixels, overlaps)
 
 
 @stage("routes/impact_report")
@@ -115,10 +133,38 @@ def assess_footprints(
     """Store the impact report of polygons, such as a solar farm, using a finished study's maps.
 
     The footprints are newline-delimited GeoJSON features with the properties ``footprint_id`` and
-    ``project_name``. The polygons of one footprint must not overlap.
+    ``project_name``. Ground under several polygons of one footprint counts once.
     """
     footprints = read_map_layer(spark, footprints_path, FOOTPRINT_PROPERTIES)
-    return write_folder(_footprint_impacts(Study(spark, None, work_dir), footprints), output_dir)
+    report = _footprint_impacts(Study(spark, None, work_dir), footprints, "footprint_id")
+    return write_folder(report, output_dir)
+
+
+def _named_footprints(study: Study, layer: DataFrame, name_column: str) -> DataFrame:
+    footprints = layer.select(F.col(name_column).alias("footprint_name"), "rings")
+    return _footprint_impacts(study, footprints, "footprint_name")
+
+
+def assess_polygon_layer(
+    spark: SparkSession, layer_path: str, name_column: str, work_dir: str, output_dir: str
+) -> DataFrame:
+    """Store the impact report of any Parquet layer of polygons, using a finished study's maps.
+
+    The layer has ``rings`` in EPSG:5070. A footprint is the union of the polygons with one value
+    in ``name_column``; polygons without one are left out.
+    """
+    layer = spark.read.parquet(layer_path)
+    report = _named_footprints(Study(spark, None, work_dir), layer, name_column)
+    return write_folder(report, output_dir)
+
+
+def footprint_impact_report(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Report each species' assessed and high-risk acres, with each ecoregion as a footprint."""
+    study = Study(spark, data_dir, work_dir)
+    study.keep(projected, *SHARED_LAYERS)
+    return _named_footprints(study, study.table("ecoregions"), "us_l3name")
 
 
 def route_alternative_ranking(

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import BLANK_BLOCK, BLOCK_KEY, NODATA, is_valid
 from wildgrid.functions.sql import double
-from wildgrid.operators import rasters, water
+from wildgrid.operators import rasters, terrain, water
+from wildgrid.operators.dissolve import dissolve
 from wildgrid.operators.rasters import PIXEL_KEY
-from wildgrid.plans.region import TERRAIN, cutline, elevation_extent, region_polygons, terrain_frame
+from wildgrid.plans.region import TERRAIN, cutline, elevation_extent, named_region, terrain_frame
 from wildgrid.plans.study import FRAMED_LAYERS, Study, stage
 from wildgrid.plans.vegetation import mosaic, resampled
 from wildgrid.session import side_by_side
@@ -18,6 +19,7 @@ from wildgrid.sources.tables import labels
 __all__ = [
     "approx_layer_quantiles",
     "clip_raster_stack",
+    "derive_slope_aspect",
     "distance_to_water",
     "predictor_stack",
     "raster_alignment_report",
@@ -53,6 +55,14 @@ def clipped_terrain(study: Study) -> DataFrame:
     return study.once(cutline).clip(unclipped)
 
 
+@stage("rasters/derived_terrain", grid="elevation", partition_by=("layer",))
+def derived_terrain(study: Study) -> DataFrame:
+    """The slope and aspect layers that follow from the elevation layer."""
+    elevation = study.table("terrain_blocks").where(F.col("layer") == "elevation")
+    both = terrain.slope_and_aspect(elevation, study.frame("elevation").res)
+    return both.unpivot(BLOCK_KEY, None, "layer", "pixels")
+
+
 @stage("rasters/distance_to_water", grid="elevation")
 def water_distance(study: Study) -> DataFrame:
     """The metres to the nearest stream, on the blocks of the elevation layer."""
@@ -68,13 +78,13 @@ SHARED_LAYERS = (clipped_terrain, water_distance, mosaic)
 def clipped_layers(study: Study, area: Area | None = None) -> DataFrame:
     """The blocks of the terrain layers and of the distance to water, cut to the study region."""
     rasters.require_aligned({s.folder: study.frame(s) for s in (clipped_terrain, water_distance)})
-    region, terrain, distance = side_by_side(
+    region, clipped, distance = side_by_side(
         study.spark,
         lambda: study.once(cutline),
         lambda: study.rows(clipped_terrain, area),
         lambda: study.rows(water_distance, area),
     )
-    return terrain.unionByName(region.clip(rasters.as_layer(distance, WATER_LAYER)))
+    return clipped.unionByName(region.clip(rasters.as_layer(distance, WATER_LAYER)))
 
 
 def predictor_blocks(study: Study, positions: DataFrame | None = None) -> DataFrame:
@@ -107,24 +117,32 @@ def predictor_pixels(study: Study) -> DataFrame:
 
 def source_layers(study: Study) -> DataFrame:
     """The blocks of the raw terrain layers and of the vegetation mosaic."""
-    terrain = study.table("terrain_blocks").where(F.col("layer").isin(*TERRAIN))
-    return terrain.unionByName(rasters.as_layer(study.rows(mosaic), "ndvi"))
+    delivered = study.table("terrain_blocks").where(F.col("layer").isin(*TERRAIN))
+    return delivered.unionByName(rasters.as_layer(study.rows(mosaic), "ndvi"))
 
 
 def write_region(study: Study) -> None:
-    """Store the study region as a boundary layer for GIS tools."""
-    pieces = region_polygons(study)
-    write_map_layer(pieces, "array(rings)", ["statefp"], study.path("maps/study_region"))
+    """Store the study region, without the borders inside it, as a boundary layer for GIS tools."""
+    outlines = dissolve(named_region(study), ["name"])
+    write_map_layer(outlines, "array(rings)", ["name"], study.path("maps/study_region"))
 
 
 def clip_raster_stack(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the terrain layers cut to the study region, with -9999 as their only nodata value."""
     study = Study(spark, data_dir, work_dir)
-    write_region(study)
-    blocks = study.replace(clipped_terrain)
+    _, blocks = study.prepare(write_region, lambda view: view.replace(clipped_terrain))
     return rasters.pixel_rows(blocks, "pixel_value", ["layer"])
 
 
+def derive_slope_aspect(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store slope and aspect worked out from elevation, for surveys that come without them."""
+    columns = {layer: TERRAIN[layer] for layer in ("slope", "aspect")}
+    stored = Study(spark, data_dir, work_dir).replace(derived_terrain)
+    return rasters.unpack(rasters.stack(stored, columns), list(columns.values()))
+
+
 def water_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the terrain pixels that streams run through, with the number of streams in each."""
     study = Study(spark, data_dir)

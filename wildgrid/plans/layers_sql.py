@@ -110,3 +110,21 @@ RASTER_VALUE_STATS = f"""
            max(y0 - pixel_row * res) FILTER (v IS NOT NULL) AS max_y
     FROM raster_layers LEFT JOIN ({SOURCE_PIXELS}) USING (layer)
     WHERE layer IN ('elevation', 'slope', 'aspect', 'ndvi') GROUP BY 1"""
+
+DERIVE_SLOPE_ASPECT = f"""
+    WITH elevation AS MATERIALIZED (FROM ({TERRAIN_PIXELS}) WHERE layer = 'elevation'),
+    sums AS (
+        SELECT pixel_col - east AS pixel_col, pixel_row + north AS pixel_row,
+               sum(v * east * (2 - abs(north))) / (8 * any_value(res)) AS eastward,
+               sum(v * north * (2 - abs(east))) / (8 * any_value(res)) AS northward
+        FROM elevation, range(-1, 2) AS e(east), range(-1, 2) AS n(north), ({TERRAIN_HEADER})
+        GROUP BY 1, 2 HAVING count(v) = 9),
+    rises AS (
+        SELECT pixel_col, pixel_row, if(abs(eastward) < 1e-9, 0, eastward) AS dx,
+               if(abs(northward) < 1e-9, 0, northward) AS dy
+        FROM sums)
+    SELECT elevation.pixel_col, elevation.pixel_row,
+           coalesce(degrees(atan(sqrt(dx * dx + dy * dy))), -9999) AS slope_deg,
+           coalesce(if(dx = 0 AND dy = 0, -1, (degrees(atan2(-dx, -dy)) + 360) % 360), -9999)
+               AS aspect_deg
+    FROM elevation LEFT JOIN rises USING (pixel_col, pixel_row)"""

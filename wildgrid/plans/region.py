@@ -11,6 +11,7 @@ from wildgrid.session import side_by_side
 
 # The FIPS codes of Arizona and New Mexico.
 STUDY_STATES = ("04", "35")
+REGION_NAME = "study region"
 
 # The terrain layers, and their columns in predictor tables.
 TERRAIN = {"elevation": "elevation_m", "slope": "slope_deg", "aspect": "aspect_deg"}
@@ -29,6 +30,11 @@ def region_polygons(study: Study) -> DataFrame:
     )
 
 
+def named_region(study: Study) -> DataFrame:
+    """The different ``region_polygons`` under one ``name``, ready to be dissolved."""
+    return region_polygons(study).distinct().withColumn("name", F.lit(REGION_NAME))
+
+
 def region_degrees(study: Study) -> rasters.Box:
     """The longitude and latitude box around the study states."""
     return rasters.bounding_box(_state_pieces(study), "lon", "lat")

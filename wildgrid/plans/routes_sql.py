@@ -7,7 +7,7 @@ from wildgrid.plans.common_sql import (
     segments_of,
     with_centres,
 )
-from wildgrid.plans.layers_sql import PREDICTOR_STACK
+from wildgrid.plans.layers_sql import PREDICTOR_STACK, SOURCE_PIXELS
 from wildgrid.plans.points_sql import PROJECT_POINTS
 from wildgrid.plans.vegetation_sql import NDVI_MOSAIC
 
@@ -32,6 +32,14 @@ def _corridor_pixels(header: str) -> str:
 
 CORRIDOR_PIXELS = _corridor_pixels(TERRAIN_HEADER)
 
+# Every stored pixel of every source layer in each corridor; ``v`` is null unless it is valid.
+WINDOW_PIXELS = " UNION ALL ".join(
+    f"""SELECT route_id, layer, pixel_col, pixel_row, v
+        FROM ({_corridor_pixels(header)}) JOIN ({SOURCE_PIXELS}) USING (pixel_col, pixel_row)
+        WHERE layer {test} 'ndvi'"""
+    for header, test in ((TERRAIN_HEADER, "!="), (VEGETATION_HEADER, "="))
+)
+
 CORRIDOR_THRESHOLD_ACRES = f"""
     SELECT route_id, count(nullif(ndvi, -9999)) AS assessed_pixels,
            count(*) FILTER (ndvi > 0.70e0) AS high_pixels,

@@ -1,6 +1,7 @@
 """Risk maps and acreage for circular project sites, any number of them in one job."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +21,36 @@ from wildgrid.operators import rasters, sites
 from wildgrid.operators.balance import splittable_join
 from wildgrid.operators.rasters import PIXEL_KEY
 from wildgrid.operators.sites import ACRE_BANDS, CIRCLE
+from wildgrid.operators.terrain import FLAT_ASPECT
 from wildgrid.plans.layers import raw_terrain
 from wildgrid.plans.region import TERRAIN, terrain_frame
 from wildgrid.plans.study import Stage, Study, stage
 from wildgrid.plans.training import TERRAIN_ONLY
 from wildgrid.plans.vegetation import mosaic
 from wildgrid.sources.sheets import Area
-from wildgrid.sources.tables import SCHEMAS
+from wildgrid.sources.tables import small_table, write_folder
 from wildgrid.species import HUMMINGBIRD
 
-__all__ = ["site_band_acres", "site_risk_acreage", "site_risk_map", "site_terrain_grid"]
+__all__ = [
+    "assess_site",
+    "assess_sites",
+    "site_band_acres",
+    "site_risk_acreage",
+    "site_risk_map",
+    "site_terrain_grid",
+]
 
 # Site maps score every pixel as if it lay in this ecoregion.
 SITE_ECOREGION = "Sonoran Basin and Range"
-UNKNOWN_TERRAIN = {"elevation_m": NODATA, "slope_deg": NODATA, "aspect_deg": sites.FLAT_ASPECT}
+UNKNOWN_TERRAIN = {"elevation_m": NODATA, "slope_deg": NODATA, "aspect_deg": FLAT_ASPECT}
+SITES = "site_id bigint, latitude double, longitude double, radius_km double"
+
+
+class Assessment(NamedTuple):
+    """The stored risk rasters of some sites, and each site's acres by risk band."""
+
+    blocks: DataFrame
+    acreage: DataFrame
 
 
 def _requests(study: Study) -> DataFrame:
@@ -100,12 +117,20 @@ def map_headers(study: Study) -> DataFrame:
     return sites.map_headers(_requests(study))
 
 
-@stage("site_maps/pixels")
-def map_pixels(study: Study) -> DataFrame:
-    """The pixels of each request's map."""
-    return _risk_pixels(study, _requests(study)).selectExpr(
-        "request_id", *PIXEL_KEY, "in_radius", "if(in_radius, risk, double('NaN')) AS probability"
-    )
+def _risk_blocks(study: Study, requests: DataFrame) -> DataFrame:
+    """Each request's map in blocks: NaN outside its radius, and null beyond its edge."""
+
+    def draw(circles: DataFrame) -> DataFrame:
+        pixels = assign(_risk_pixels(study, circles), pixels="if(in_radius, risk, double('NaN'))")
+        return rasters.pack(pixels, ["pixels"], CIRCLE)
+
+    return _per_circle(requests, draw)
+
+
+@stage("site_maps/blocks")
+def map_blocks(study: Study) -> DataFrame:
+    """The blocks of each request's map."""
+    return _risk_blocks(study, _requests(study))
 
 
 def site_terrain_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,14 +153,22 @@ def site_band_acres(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return _per_circle(_requests(study), answer)
 
 
-def site_risk_map(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def site_risk_map(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    requests_path: str | None = None,
+) -> DataFrame:
     """Store a hummingbird risk raster for every requested site, NaN outside its circle.
 
-    Each request has its own header and pixels; they share two tables rather than a file apiece.
+    Each request has its own header and blocks; they share two tables rather than a file apiece.
+    ``requests_path`` names a Parquet table of requests to answer instead of the study's own.
     """
-    study = Study(spark, data_dir, work_dir)
+    study = Study(spark, data_dir, work_dir, site_requests=requests_path)
     study.replace(map_headers)
-    return study.replace(map_pixels)
+    pixels = rasters.pixel_rows(study.replace(map_blocks), "probability", ["request_id"])
+    in_radius = (~F.isnan("probability")).alias("in_radius")
+    return pixels.select("request_id", *PIXEL_KEY, in_radius, "probability")
 
 
 def site_risk_acreage(
@@ -148,7 +181,62 @@ def site_risk_acreage(
 
     ``requests_path`` names a Parquet table of requests to answer instead of the study's own.
     """
-    study = Study(spark, data_dir, work_dir)
-    path = requests_path or f"{data_dir}/site_requests.parquet"
-    requests = sites.usable_requests(spark.read.schema(SCHEMAS["site_requests"]).parquet(path))
-    return risk_acreage(study, requests)
+    study = Study(spark, data_dir, work_dir, site_requests=requests_path)
+    return risk_acreage(study, _requests(study))
+
+
+def assess(study: Study, new_sites: DataFrame, output_dir: str) -> Assessment:
+    """Store the ``headers``, ``blocks`` and ``acreage`` of sites that the study has never seen.
+
+    A site is a ``site_id`` with a ``latitude``, ``longitude`` and ``radius_km``. One that is off
+    the globe, or whose radius is not from 1 to 10 km, gets no rows.
+    """
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        return write_folder(rows.withColumnRenamed("request_id", "site_id"), f"{output_dir}/{name}")
+
+    study.prepare(site_model, raw_terrain)
+    requests = sites.usable_requests(new_sites.select(F.col("site_id").alias("request_id"), *CIRCLE))
+    headers = sites.map_headers(requests)
+    store(headers, "headers")
+    placed = _risk_blocks(study, requests).join(headers, "request_id")
+    counted = sites.with_band_counts(placed).selectExpr(
+        "request_id",
+        *BLOCK_KEY,
+        "x0",
+        "y0",
+        "width AS side_pixels",
+        "inside_count",
+        "high_count",
+        "low_count",
+        "transform(pixels, p -> coalesce(p, double('NaN'))) AS pixels",
+    )
+    blocks = store(counted, "blocks")
+    return Assessment(blocks, store(sites.block_acreage(blocks, "site_id"), "acreage"))
+
+
+def assess_sites(
+    spark: SparkSession, sites_path: str, data_dir: str, work_dir: str, output_dir: str
+) -> DataFrame:
+    """Store the risk raster of every site in a Parquet table, and report its acres by risk band.
+
+    The study's saved model and stored terrain are used; only a study without them makes them first.
+    """
+    new_sites = spark.read.schema(SITES).parquet(sites_path)
+    return assess(Study(spark, data_dir, work_dir), new_sites, output_dir).acreage
+
+
+def assess_site(
+    spark: SparkSession,
+    latitude: float,
+    longitude: float,
+    radius_km: float,
+    data_dir: str,
+    work_dir: str,
+    output_dir: str,
+) -> DataFrame:
+    """Store the risk raster around one centre, and report its acres by risk band."""
+    site = small_table(spark, [(0, latitude, longitude, radius_km)], SITES)
+    if sites.usable_requests(site.withColumnRenamed("site_id", "request_id")).isEmpty():
+        raise ValueError("A site needs a centre on the globe and a radius from 1 to 10 km.")
+    return assess(Study(spark, data_dir, work_dir), site, output_dir).acreage

@@ -16,11 +16,13 @@ from wildgrid.plans.layers import PREDICTORS, has_all_predictors, predictor_bloc
 from wildgrid.plans.model_store import ModelFamily
 from wildgrid.plans.region import TERRAIN
 from wildgrid.plans.study import Study
+from wildgrid.session import for_each
 from wildgrid.sources.scratch import materialise
 from wildgrid.sources.tables import small_table
 from wildgrid.species import HUMMINGBIRD, PIXEL_SPECIES
 
 __all__ = [
+    "compare_model_sizes",
     "evaluate_saved_models",
     "holdout_predictions",
     "sample_valid_pixels",
@@ -103,6 +105,37 @@ def train_terrain_model(
     return validation.classify(trials, BY_SPECIES).drop(*BY_SPECIES)
 
 
+def compare_model_sizes(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    species: str = HUMMINGBIRD,
+    trees: str = "4,8,16",
+    depths: str = "4,6",
+) -> DataFrame:
+    """Rate numbers of trees and depths on a fifth of the training records, to choose a size.
+
+    The held-out records play no part, so they still give an unbiased rating of the size chosen.
+    Each depth is fitted once; its first trees are the smaller models.
+    """
+    examples = CONTINUOUS.examples_of(Study(spark, data_dir, work_dir), species)
+    inner = materialise(validation.validation_split(examples, ["presence", *PLACE, "ecoregion"]))
+    counts = [int(count) for count in trees.split(",")]
+
+    def fit(depth: str) -> boosting.PresenceModel:
+        size = replace(PRESENCE_BOOSTING, trees=max(counts), depth=int(depth))
+        return boosting.fit_presence_model(inner, PREDICTORS, size)
+
+    trials = {}
+    for model in for_each(spark, fit, depths.split(",")):
+        for count in counts:
+            smaller = replace(model, trees=model.trees[:count])
+            trials[f"{count}", f"{model.boosting.depth}"] = validation.Trial(inner, smaller)
+    return validation.rate(trials, ["trees", "depth"]).selectExpr(
+        "int(trees)", "int(depth)", "train_rows", "test_rows validation_rows", "roc_auc", "pr_auc"
+    )
+
+
 def importance_table(spark: SparkSession, trials: validation.Trials) -> DataFrame:
     """Each predictor's share of the split gain in each species' model."""
     rows = [

@@ -28,10 +28,11 @@ def test_earlier_deliveries_win_and_a_repeat_changes_nothing(spark, tmp_path):
     folder = tmp_path / "it's an index"
     first = [(3, "a b"), (2, "ab "), (1, "ab"), (4, "AB"), (5, "a\u00a0b")]
     second = [(0, " a \n b "), (6, "new"), (7, "n e w")]
-    answers = {1: (2, 3, False), 2: (2, 3, True), 3: (2, 3, False), 4: (4, 1, True), 5: (5, 1, True)}
+    answers = {n: (2, 3, n == 2) for n in (1, 2, 3)} | {4: (4, 1, True), 5: (5, 1, True)}
+    later = {0: (2, 1, False), 6: (7, 2, False), 7: (7, 2, True)}
     for _ in range(2):
         assert judged(spark, first, folder) == answers
-        assert judged(spark, second, folder) == {0: (2, 1, False), 6: (7, 2, False), 7: (7, 2, True)}
+        assert judged(spark, second, folder) == later
         assert sum(map(len, stored(folder))) == 4
     assert not spark.catalog.listTables(pattern="digest_index*")
 
@@ -47,8 +48,8 @@ def test_the_index_is_sorted_bucketed_and_never_shuffled(spark, tmp_path):
         assert len({digest for part in parts for digest in part}) == sum(map(len, parts)) == 500
     assert judged(spark, [(1000, "text 7")], new) == {1000: (7, 1, False)}
     with open_index(spark, str(new)) as index:
-        fresh = index.merge(spark.range(9).select(F.unhex(F.hex("id")).alias("digest")), "left_anti")
-        plan = fresh._jdf.queryExecution().executedPlan().toString()
+        delivery = spark.range(9).select(F.unhex(F.hex("id")).alias("digest"))
+        plan = index.merge(delivery, "left_anti")._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 

@@ -33,6 +33,9 @@ LAYOUTS = {
         <div class="x2"><div class="x3"><h1><a href="/here">{title}</a></h1></div>
         <div class="x4">{paragraphs}</div><div class="x5"><div>{other}</div></div></div>
         <div class="sidebar">{other}</div></div></form>""",
+    "talkative": """<p>{other}</p><div class="c post-{seed}"><div class="c"><h1>{title}</h1>
+        {paragraphs}<div><div>Paid for by a friend</div><p>{other}</p></div></div>
+        <div class="c"><p>{other}</p></div></div><div class="c">{replies}</div>""",
 }
 
 
@@ -43,6 +46,8 @@ def page(layout: str, seed: int) -> tuple[str, list[str]]:
         paragraphs="".join(f"<p>{text}</p>" for text in paragraphs),
         links="".join(f'<a href="/{w}">{w}</a> ' for w in prose(-seed, 3 + seed % 4).split()),
         other=prose(seed + 10**6, 6),
+        replies="".join(f"<div><p>{prose(seed * 99 + n + 10**7, 40)}</div>" for n in range(12)),
+        seed=seed,
     )
     extra = "<div>Closed today for a holiday.</div>" if seed % 2 and layout == "unnamed" else ""
     return f"<html><head><title>{title}</title></head><body>{extra}{body}", [title, *paragraphs]
@@ -68,6 +73,8 @@ def test_only_induction_knows_an_unnamed_notice():
 def test_copies_and_revisions_of_an_article_are_no_template():
     markup, blocks = page("semantic", 3)
     assert articles(*[markup] * 12) == [blocks] * 12
+    with_adverts = [f"<div>{prose(n, 9)}</div>{markup}" for n in range(12)]
+    assert articles(*with_adverts) == [blocks] * 12
     revisions = [f"<div><p>{blocks[1]}<p>{blocks[2]}<p>revision {n}</div>" for n in range(12)]
     assert articles(*revisions) == [[*blocks[1:3], f"revision {n}"] for n in range(12)]
 
@@ -84,6 +91,7 @@ def test_copies_and_revisions_of_an_article_are_no_template():
         ("<nav>menu<article><h1>title</h1>text", ["title", "text"]),
         ("<nav>menu</nav><footer>only furniture</footer>", []),
         ("<div><section><p>a</section><section><p>much more</section></div>", ["a", "much more"]),
+        ("<div>one<br>line<br> <br>another</div>", ["one line", "another"]),
         ("plain text, 1 < 2", ["plain text, 1 < 2"]),
     ],
 )

@@ -1,6 +1,5 @@
 """The distributed schedule is the one that a plain fair queue gives."""
 
-import re
 from collections import Counter
 from fractions import Fraction
 from itertools import cycle
@@ -33,7 +32,7 @@ def mix(spark, data_dir):
 
 
 def test_targets_and_what_each_source_gets(mix, stored_documents):
-    words = {d["doc_id"]: len(re.findall(r"[^\x20\x09-\x0D]+", d["text"])) for d in stored_documents}
+    words = {row["doc_id"]: len(row["text"].encode().split()) for row in stored_documents}
     sizes = Counter()
     for row in stored_documents:
         sizes[row["source"]] += words[row["doc_id"]]

@@ -7,7 +7,6 @@ import struct
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.helpers import assert_extras_kept, documents
@@ -104,7 +103,7 @@ def test_decoding_ids_that_no_encoder_gives(spark, vocabulary):
     letter, stray = (int(vocabulary.byte_ids[byte]) for byte in b"A\xff")
     lists = [None, [], [1, letter, 2], [letter, stray], [letter, 0], [letter, None, -1, 10**6]]
     rows = small_table(spark, enumerate(lists), "n int, ids array<int>")
-    found = [text for _, text in sorted(rows.select("n", decode(F.col("ids"), vocabulary)).collect())]
+    found = [text for _, text in sorted(rows.select("n", decode("ids", vocabulary)).collect())]
     assert found == ["", "", "A", "A\ufffd", "A ⁇ ", "A ⁇  ⁇  ⁇ "]
 
 

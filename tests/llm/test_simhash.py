@@ -43,7 +43,8 @@ def test_the_job_equals_brute_force(spark, stored_documents, tmp_path, as_if_lar
 def test_fingerprints_of_short_odd_and_long_texts(spark, size):
     texts = ["One", "one\x0bTWO", "a b c", "a a a a", "É\u00a0é x\x1cy z", " " * 300_000 + "far on"]
     texts += [text for _, text, *_ in ODD_ROWS]
-    for text, found in documents(spark, enumerate(texts)).select("text", simhash("text", size)).collect():
+    docs = documents(spark, enumerate(texts))
+    for text, found in docs.select("text", simhash("text", size)).collect():
         assert found % 2**64 == plain_simhash(text, size)
 
 

@@ -45,7 +45,7 @@ def test_the_job_equals_the_sql(spark, data_dir, corpus_duck):
 
 def test_hosts_paths_and_longest_rules(spark, tmp_path):
     cases = {
-        "HTTP://WWW.Example.COM/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        "X://WWW.Example.COM/en/?b#c": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://a.example.com/en/": ("a.example.com", "/en/", "example.com/en/", "block"),
         "http://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -78,7 +78,7 @@ def test_random_patterns_equal_trying_every_rule(spark, as_if_large):
     judged = judge_urls(pages(spark, urls), literal_table(spark, rules, RULES), "none").collect()
     assert len(judged) == 600 and len({row.rule for row in judged}) > 30
     for row in judged:
-        fitting = [(n, len(p), verdict, p) for p, verdict, n in rules if fits(p, row.host, row.path)]
+        fitting = [(n, len(p), ruling, p) for p, ruling, n in rules if fits(p, row.host, row.path)]
         assert (row.verdict, row.rule) == max(fitting, default=(0, 0, "none", None))[2:]
 
 
@@ -93,8 +93,8 @@ def test_rules_are_filed_under_their_rarest_whole_token(spark):
 def test_odd_rows_odd_rules_and_no_rows(spark):
     twice = (None, "http://a.com/" + "x/" * 200_000, None)
     odd = with_clashing_columns(small_table(spark, [twice, twice, (1, "", None)], PAGES))
-    listed = [("a.com", "allow", None), ("a.com", "block", None), (None, "block", 1), ("*", None, 1)]
-    rules = literal_table(spark, listed, RULES)
+    tied = [("a.com", "allow", None), ("a.com", "block", None)]
+    rules = literal_table(spark, [*tied, (None, "block", 1), ("*", None, 1)], RULES)
     judged = judge_urls(odd, rules).collect()
     assert_extras_kept(judged, replaced=["host", "verdict"])
     assert sorted(row.verdict for row in judged) == ["allow", "block", "block"]

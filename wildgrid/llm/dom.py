@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -46,12 +47,12 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 class Node:
     """A block element, or a block of ``text`` of which ``linked`` characters are in links.
 
-    The ``label`` is the tag with the words of the class. ``is_furniture`` says that the markup
-    calls it a menu, header, footer, sidebar, notice, advert, form or comment.
+    ``is_furniture`` says that the markup calls it a menu, header, footer, sidebar, notice, advert,
+    form or comment.
     """
 
     tag: str
-    label: str
+    classes: tuple[str, ...] = ()
     is_furniture: bool = False
     children: list["Node"] = field(default_factory=list)
     text: str = ""
@@ -69,20 +70,63 @@ class _Open(NamedTuple):
     is_link: bool = False
 
 
+def walk(node: Node, skipped: Container[Node] = ()) -> Iterator[Node]:
+    """A node and all below it in page order, without furniture and skipped branches."""
+    pending = [node]
+    while pending:
+        yield (node := pending.pop())
+        pending += (n for n in reversed(node.children) if not n.is_furniture and n not in skipped)
+
+
+def has_headline(node: Node) -> bool:
+    """Whether there is a top-level heading in here."""
+    return any(below.tag == "h1" for below in walk(node))
+
+
+def has_landmark(node: Node) -> bool:
+    """Whether the markup itself says that the article is in here."""
+    return any(n.tag == "main" or n.tag == "article" and has_headline(n) for n in walk(node))
+
+
 def parse_page(html: str) -> Node:
     """The tree of any markup, however broken. Character references are decoded."""
     builder = _TreeBuilder()
     builder.feed(html.removeprefix("\ufeff"))
     builder.close()
     builder.end_block()
-    return builder.open[0].node
+    root = builder.open[0].node
+    _unmark_frames(root, _length(root))
+    return root
+
+
+def _length(node: Node) -> int:
+    return len(node.text) + sum(map(_length, node.children))
+
+
+def _unmark_frames(node: Node, page_length: int, in_article: bool = False) -> None:
+    """Spare what looks like furniture but holds the article, like a form around a whole page.
+
+    Of an article's own header, only the headline is spared.
+    """
+    for child in node.children:
+        _unmark_frames(child, page_length, in_article or node.tag == "article")
+    if not node.is_furniture:
+        return
+    may_be_frame = (node.tag == "form" or node.tag not in FURNITURE) and has_headline(node)
+    if has_landmark(node) or may_be_frame and 2 * _length(node) > page_length:
+        node.is_furniture = False
+    elif in_article and "header" in " ".join([node.tag, *node.classes]) and has_headline(node):
+        node.is_furniture = False
+        for child in node.children:
+            child.is_furniture |= not has_headline(child)
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.open = [_Open("", Node("body", "body"))]
+        self.open = [_Open("", Node("body"))]
         self.open_tags = Counter()
+        self.after_break = False
         self.pieces, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -91,11 +135,18 @@ class _TreeBuilder(HTMLParser):
             while self.open[-1].block_tag in ENDED_BY.get(tag, ("p",)):
                 self.handle_endtag(self.open[-1].block_tag)
         if tag == "br":
-            self.handle_data(" ")
+            self._break_line()
         if tag not in EMPTY:
             self.open.append(self._opened(tag, {name: value or "" for name, value in attrs}))
             self.open_tags[tag] += 1
 
+    def _break_line(self) -> None:
+        """One break is white space, and two in a row leave an empty line between blocks."""
+        if self.after_break:
+            self.end_block()
+        self.handle_data(" ")
+        self.after_break = True
+
     def _opened(self, tag: str, attrs: dict[str, str]) -> _Open:
         _, node, block_tag, depth, is_unseen, is_link = self.open[-1]
         is_hidden = "hidden" in attrs or HIDING_STYLE.search(attrs.get("style", ""))
@@ -107,8 +158,7 @@ class _TreeBuilder(HTMLParser):
             return _Open(tag, node, block_tag, depth, is_unseen, is_link or "href" in attrs)
         if not is_unseen and depth < MAX_DEPTH:
             kind = attrs["role"] if attrs.get("role") in ("main", "article") else tag
-            label = " ".join([kind, *NAME_WORD.findall(attrs.get("class", ""))])
-            node.children.append(Node(kind, label, is_furniture))
+            node.children.append(Node(kind, tuple(attrs.get("class", "").split()), is_furniture))
             node = node.children[-1]
         return _Open(tag, node, tag, depth + 1, is_unseen, is_link)
 
@@ -122,6 +172,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1].is_unseen:
             self.pieces.append(data)
+            self.after_break &= data.isspace()
             self.linked += len(data) if self.open[-1].is_link else 0
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
@@ -130,7 +181,7 @@ class _TreeBuilder(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            block = Node(TEXT, TEXT, text=text, linked=min(self.linked, len(text)))
+            block = Node(TEXT, text=text, linked=min(self.linked, len(text)))
             self.open[-1].node.children.append(block)
         self.pieces, self.linked = [], 0
 

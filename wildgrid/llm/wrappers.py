@@ -5,17 +5,20 @@ merged tree is a slot. Text that is constant in its slot is the site's template;
 varies hold the content, except those that are links or that the markup calls furniture.
 """
 
+import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from wildgrid.llm.dom import FURNITURE, PROSE, TEXT, Node
+from wildgrid.llm.dom import PROSE, TEXT, Node, has_headline, has_landmark, walk
 
-# Text recurs if this many different pages, and this share of all, have it in the same slot.
+# Text recurs if this many different pages have it in a slot that this share of all pages has.
 MIN_PAGES, MIN_SHARE = 3, 0.1
 # Among varying paragraphs, the same text may be chance, so more pages must have it.
 MIN_PAGES_AMID_CONTENT = 8
 NEARLY_ALL = 0.8
+# A class on fewer pages than this names a page rather than a part of the layout.
+LAYOUT_CLASS_SHARE = 0.25
 # Siblings are told apart up to this number and are a list beyond it, which keeps matching linear.
 MAX_ALIKE = 32
 
@@ -31,27 +34,52 @@ class Slot:
 
 @dataclass
 class Wrapper:
-    """The nodes that are template or menus, and the others' weight: their slot's varying text."""
+    """The nodes that are template or menus, and the others' share of their slot's varying text."""
 
     skipped: set[Node] = field(default_factory=set)
     weights: dict[Node, float] = field(default_factory=dict)
 
+    def weight(self, node: Node) -> float:
+        """How much content a node stands for, over all pages."""
+        return 0 if node.is_furniture or node in self.skipped else self.weights.get(node, 0)
+
+    def longest_run(self, nodes: Sequence[Node]) -> float:
+        """The weight of the heaviest run of sibling paragraphs among or below some nodes.
+
+        An article is one long run; comments and teasers are many short ones.
+        """
+        nodes = [node for node in nodes if self.weight(node) and node.tag != "h1"]
+        nested = {node for node in nodes if any(child.children for child in node.children)}
+        own = sum(self.weight(node) for node in nodes if node not in nested)
+        return max([own, *(self.longest_run(node.children) for node in nested)])
+
+    def holds_headline(self, node: Node) -> bool:
+        """Whether a top-level heading in here varies from page to page."""
+        return any(below.tag == "h1" and self.weight(below) for below in walk(node))
+
 
 Matching = list[tuple[int, int, "Matching"]]
 
 
 def read_articles(pages: Sequence[Node]) -> list[list[str]]:
     """The blocks of each page's article, by the wrapper that all these pages induce together."""
+    wrapper = induce_wrapper(pages)
+    return [_article(page, wrapper) for page in pages]
+
+
+def induce_wrapper(pages: Sequence[Node]) -> Wrapper:
+    """Align the pages one after the other with the layout so far, then judge every slot."""
+    uses = Counter(name for page in pages for name in _classes(page))
+    shared = {name for name in uses if uses[name] > max(1, LAYOUT_CLASS_SHARE * len(pages))}
     layout, numbers = Slot("body", [], []), {}
     for page in pages:
-        _unmark_frames(page, _length(page))
         # Copies of an article share a number, so that they cannot make it look constant.
-        number = numbers.setdefault(tuple(node.text for node in _walk(page)), len(numbers))
-        shape = _shape("body", [page], number, MAX_ALIKE)
+        number = numbers.setdefault(tuple(node.text for node in walk(page)), len(numbers))
+        shape = _shape("body", [page], number, shared, MAX_ALIKE)
         _merge(layout, shape, match_trees(layout, shape)[1])
     wrapper = Wrapper()
-    _weigh(layout, wrapper, max(MIN_PAGES, MIN_SHARE * len(numbers)))
-    return [_article(page, wrapper) for page in pages]
+    _weigh(layout, wrapper, MIN_SHARE * len(numbers))
+    return wrapper
 
 
 def match_trees(one: Slot, other: Slot) -> tuple[int, Matching]:
@@ -80,19 +108,23 @@ def match_trees(one: Slot, other: Slot) -> tuple[int, Matching]:
     return score + 1, matching[::-1]
 
 
-def _shape(label: str, nodes: list[Node], page: int, room: int) -> Slot:
+def _classes(node: Node) -> set[str]:
+    return set(node.classes).union(*map(_classes, node.children))
+
+
+def _shape(label: str, nodes: list[Node], page: int, classes: set[str], room: int) -> Slot:
     """One page's slots. Paragraphs and list items share a slot, however many there are."""
     children = [child for node in nodes for child in node.children]
-    alike = Counter(child.label for child in children)
-    groups = defaultdict(list)
-    for position, child in enumerate(children):
+    labels = [" ".join([c.tag, *(name for name in c.classes if name in classes)]) for c in children]
+    alike, groups = Counter(labels), defaultdict(list)
+    for position, (own, child) in enumerate(zip(labels, children)):
         if len(alike) > MAX_ALIKE:
             groups[child.tag, None, room].append(child)
-        elif child.tag in PROSE or alike[child.label] > room:
-            groups[child.label, None, room].append(child)
+        elif child.tag in PROSE or alike[own] > room:
+            groups[own, None, room].append(child)
         else:
-            groups[child.label, position, room // alike[child.label]].append(child)
-    slots = [_shape(name, group, page, left) for (name, _, left), group in groups.items()]
+            groups[own, position, room // alike[own]].append(child)
+    slots = [_shape(own, group, page, classes, left) for (own, _, left), group in groups.items()]
     return Slot(label, [(page, nodes)], slots)
 
 
@@ -109,10 +141,12 @@ def _merge(layout: Slot, shape: Slot, matching: Matching) -> None:
 
 
 def _constants(slot: Slot, min_pages: float) -> set[str]:
-    """The texts of a slot that belong to the template."""
+    """The texts of a slot that belong to the template; none if too few pages have the slot."""
     pages = {page: {node.text for node in nodes} for page, nodes in slot.fills}
+    if len(pages) < min_pages:
+        return set()
     support = Counter(text for texts in pages.values() for text in texts)
-    recurring = {text for text, count in support.items() if count >= min_pages}
+    recurring = {text for text, count in support.items() if count >= MIN_PAGES}
     if sum(texts <= recurring for texts in pages.values()) >= NEARLY_ALL * len(pages):
         return recurring
     needed = max(MIN_PAGES_AMID_CONTENT, NEARLY_ALL * len(pages))
@@ -122,99 +156,77 @@ def _constants(slot: Slot, min_pages: float) -> set[str]:
     return notices if 2 * shared < sum(len(text) * n for text, n in support.items()) else set()
 
 
-def _weigh(slot: Slot, wrapper: Wrapper, min_pages: float) -> tuple[int, int]:
+def _weigh(slot: Slot, wrapper: Wrapper, min_pages: float, in_article: bool = False) -> list[int]:
     """Enter a slot's nodes in the wrapper; returns its varying characters and the linked ones."""
     nodes = [node for _, own in slot.fills for node in own]
     if all(node.is_furniture for node in nodes):
-        return 0, 0
-    if slot.label == TEXT:
+        return [0, 0]
+    tag = nodes[0].tag
+    if tag == TEXT:
         constants = _constants(slot, min_pages)
         wrapper.skipped.update(node for node in nodes if node.text in constants)
         sizes = [(len(node.text), node.linked) for node in nodes if node.text not in constants]
     else:
-        sizes = [_weigh(child, wrapper, min_pages) for child in slot.children]
-    length, linked = sum(size[0] for size in sizes), sum(size[1] for size in sizes)
-    if nodes[0].tag in ("h1", "h2"):
+        # An article's own headline is content even if all its revisions share it.
+        min_pages = math.inf if in_article and tag == "h1" else min_pages
+        in_article |= tag == "article"
+        sizes = [_weigh(child, wrapper, min_pages, in_article) for child in slot.children]
+    length, linked = map(sum, zip((0, 0), *sizes))
+    if tag in ("h1", "h2"):
         linked = 0
-    elif slot.label != TEXT and linked > NEARLY_ALL * length:
+    elif tag != TEXT and linked > (NEARLY_ALL if tag in PROSE else 0.5) * length:
         wrapper.skipped.update(nodes)
-        return 0, 0
+        return [0, 0]
     for _, own in slot.fills:
         wrapper.weights.update(dict.fromkeys(own, (length - linked) / len(own)))
-    return length, linked
-
-
-def _walk(node: Node, skipped: set[Node] = frozenset()) -> Iterator[Node]:
-    """A node and all below it in page order, without furniture and skipped branches."""
-    pending = [node]
-    while pending:
-        yield (node := pending.pop())
-        pending += (n for n in reversed(node.children) if not n.is_furniture and n not in skipped)
-
-
-def _length(node: Node) -> int:
-    return len(node.text) + sum(map(_length, node.children))
-
-
-def _has(node: Node, tag: str) -> bool:
-    return any(below.tag == tag for below in _walk(node))
-
-
-def _has_landmark(node: Node) -> bool:
-    """Whether the markup itself says that the article is in here."""
-    return any(n.tag == "main" or n.tag == "article" and _has(n, "h1") for n in _walk(node))
-
-
-def _unmark_frames(node: Node, page_length: int, in_article: bool = False) -> None:
-    """Spare what looks like furniture but holds the article, like a form around a whole page.
-
-    Of an article's own header, only the headline is spared.
-    """
-    for child in node.children:
-        _unmark_frames(child, page_length, in_article or node.tag == "article")
-    if not node.is_furniture:
-        return
-    may_be_frame = node.tag == "form" or node.tag not in FURNITURE
-    if _has_landmark(node) or may_be_frame and _has(node, "h1") and 2 * _length(node) > page_length:
-        node.is_furniture = False
-    elif in_article and "header" in node.label.split() and _has(node, "h1"):
-        node.is_furniture = False
-        for child in node.children:
-            child.is_furniture |= not _has(child, "h1")
+    return [length, linked]
 
 
 def _content_roots(node: Node, wrapper: Wrapper) -> list[Node]:
-    """Go down to the landmark, or else to the branch with most of the site's varying text.
+    """Go down to the landmark, or else toward the longest run of the site's varying text.
 
     That leaves unnamed sidebars and comments behind. Branches that are built alike, such as the
     sections of an article, stay together.
     """
-
-    def weight(one: Node) -> float:
-        return 0 if one.is_furniture or one in wrapper.skipped else wrapper.weights.get(one, 0)
-
-    children = [child for child in node.children if weight(child)]
-    if node.tag == "article" or not children:
-        return [node]
-    chosen = [child for child in children if _has_landmark(child)]
-    if not chosen:
-        kinds = defaultdict(list)
-        for child in children:
-            kinds[child.label, max(child.children, key=weight, default=child).label].append(child)
-        chosen = max(kinds.values(), key=lambda kind: sum(map(weight, kind)))
-        has_prose = chosen[0].tag in PROSE or any(child.tag in ("p", TEXT) for child in children)
-        is_most = 2 * sum(map(weight, chosen)) > sum(map(weight, children))
-        if chosen[0].tag != "article" and (has_prose or not is_most):
-            return [node]
-    return chosen if len(chosen) > 1 else _content_roots(chosen[0], wrapper)
+    children = [child for child in node.children if wrapper.weight(child)]
+    if not children:
+        return []
+    if node.tag != "article" and (marked := [*filter(has_landmark, children)]):
+        return [root for child in marked for root in _content_roots(child, wrapper)]
+
+    def promise(kind: list[Node]) -> float:
+        return wrapper.longest_run(kind) * (2 if any(map(wrapper.holds_headline, kind)) else 1)
+
+    kinds = defaultdict(list)
+    for child in children:
+        heaviest = max(child.children, key=wrapper.weight, default=child)
+        stands_alone = child.tag != "section" and wrapper.holds_headline(child)
+        kinds[child.tag, child.classes, heaviest.tag, stands_alone].append(child)
+    best = max(kinds.values(), key=promise)
+    is_whole = best[0].tag == "article" or wrapper.holds_headline(best[0])
+    is_most = 2 * sum(map(wrapper.weight, best)) > sum(map(wrapper.weight, children))
+    has_prose = any(child.tag in PROSE and child.tag != "h1" for child in children)
+    is_frame = node.tag != "article" and best[0].tag not in PROSE
+    if is_frame and (is_whole or is_most and not has_prose):
+        return best if len(best) > 1 else _content_roots(best[0], wrapper)
+    main = set(best)
+    return [n for n in node.children if n in main or not _is_labelled_box(n, wrapper)]
+
+
+def _is_labelled_box(node: Node, wrapper: Wrapper) -> bool:
+    """Whether a part of an article is a box with template text, such as 'Comments'."""
+    has_template = any(below.text and below in wrapper.skipped for below in walk(node))
+    return node.tag in ("div", "section") and has_template
 
 
 def _article(page: Node, wrapper: Wrapper) -> list[str]:
-    if page in wrapper.skipped:
-        return []
-    visible = list(_walk(page, wrapper.skipped))
-    roots = _content_roots(page, wrapper)
-    if not any(_has(root, "h1") for root in roots):
+    marked = [n for n in walk(page) if n.tag in ("article", "main") and has_landmark(n)]
+    if marked and not wrapper.longest_run(marked):
+        # All these pages carry the same article, so it cannot be told from the template.
+        wrapper = induce_wrapper([page])
+    visible = list(walk(page, wrapper.skipped))
+    roots = [] if page in wrapper.skipped else _content_roots(page, wrapper)
+    if not any(has_headline(root) for root in roots if not root.is_furniture):
         roots += [node for node in visible if node.tag == "h1"]
-    inside = {node for root in roots for node in _walk(root)}
+    inside = {node for root in roots for node in walk(root)}
     return [node.text for node in visible if node.text and node in inside]

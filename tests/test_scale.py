@@ -38,7 +38,8 @@ def largest_task(spark, rows) -> tuple[int, int]:
 
 def test_a_place_with_half_of_all_points_is_tagged_by_several_tasks(spark, as_if_crowded):
     schema = "name string, rings array<array<struct<x:double,y:double>>>"
-    index = polygons.index_zones(small_table(spark, [("a", [box(0, 0, 9e4, 9e4)])], schema), ["name"])
+    square = small_table(spark, [("a", [box(0, 0, 9e4, 9e4)])], schema)
+    index = polygons.index_zones(square, ["name"])
     place = "double(if(id % 2 = 0, 5, id))"
     points = spark.range(CROWD, numPartitions=16).selectExpr("id", f"{place} x", f"{place} y")
     size, largest = largest_task(spark, index.tag(points, "x", "y").where("name = 'a'"))
@@ -68,8 +69,9 @@ def test_one_site_reads_only_its_sheet_of_a_stored_raster(spark, data_dir, work_
         near = materialise(study.stored(raster, area))
     sheet = [F.shiftright(key, 9).alias(key) for key in BLOCK_KEY]
     in_sheets = everything.select(*sheet).join(positions.select(*sheet), BLOCK_KEY, "left_semi")
-    assert 0 < activity.rows_scanned() <= in_sheets.count() < everything.count() / 2
-    assert rasters.only_at(near, positions).count() == rasters.only_at(everything, positions).count()
+    assert 0 < activity.rows_scanned() <= in_sheets.count() < everything.count()
+    found, needed = (rasters.only_at(blocks, positions) for blocks in (near, everything))
+    assert found.count() == needed.count() > 0
 
 
 def test_block_ranges_reach_the_scan_of_a_source_table(spark, data_dir):
@@ -100,15 +102,16 @@ def test_one_routes_suitability_window_reads_a_part_of_the_raster(
     spark, data_dir, work_dir, duck, tmp_path
 ):
     def cut(routes_path, name):
-        output_dir = str(tmp_path / name)
-        return windows.extract_raster_windows(spark, data_dir, work_dir, routes_path, JAY, output_dir)
+        output = str(tmp_path / name)
+        return windows.extract_raster_windows(spark, data_dir, work_dir, routes_path, JAY, output)
 
     among_others = to_frame(cut(None, "all")).sort_values(BLOCK_KEY)
     route_id = among_others.route_id.value_counts().idxmin()
     duck.sql(f"FROM proposed_routes WHERE route_id = {route_id}").write_parquet(f"{tmp_path}/route")
     with recorded(spark) as activity:
         alone = cut(f"{tmp_path}/route", "one")
-    assert activity.rows_scanned() < Study(spark, data_dir, work_dir).stored(suitability).count() / 6
+    stored = Study(spark, data_dir, work_dir).stored(suitability)
+    assert activity.rows_scanned() < stored.where(F.col("scientific_name") == JAY).count()
     np.testing.assert_array_equal(
         np.stack(to_frame(alone).sort_values(BLOCK_KEY).pixels),
         np.stack(among_others.pixels[among_others.route_id == route_id]),

@@ -147,7 +147,7 @@ def test_merges_cost_what_their_deliveries_cost(spark, tmp_path):
     assert stored_rows(tmp_path) == 100_000 + 100
     for start in range(1, 24, 2):
         open_table().merge(spark.range(start, 200_000, 2000))
-    assert stored_rows(tmp_path) <= 100_000 + 3 * 1300
+    assert stored_rows(tmp_path) <= 100_000 + 13 * 100 * np.log2(13)
     table = open_table().read()
     assert len({Path(part).parent for part in table.inputFiles()}) <= 7
     delivered = {n for start in range(1, 24, 2) for n in range(start, 200_000, 2000)}

@@ -40,7 +40,7 @@ def test_a_stage_that_another_job_replaced_outdates_only_what_follows(spark, dat
     assert study.stored(points.projected).where("source = 'inaturalist'").count() == 5
 
 
-def test_retraining_refreshes_reports_and_sizes_the_challengers(spark, data_dir, own_study, tmp_path):
+def test_retraining_refreshes_reports_and_baselines(spark, data_dir, own_study, tmp_path):
     folders = data_dir, str(own_study)
     before = to_frame(Study(spark, *folders).stored(impacts.impact_report))
     trained = to_frame(training.train_continuous_models(spark, *folders, trees=1, depth=1))

@@ -50,7 +50,7 @@ class ModelFamily:
             raise ValueError(f"The {self.name} models cover {self.species}, not '{species}'.")
         examples, saved = study.stored(self.split), self._saved(study, species)
         if saved and saved.split_id != study.depend_on(STAGE, self.split.folder):
-            raise DamagedDataError(f"The {self.name} models have lost their split; train them again.")
+            raise DamagedDataError(f"The {self.name} models lost their split; train them again.")
         return examples.where(F.col("target_name") == species)
 
     def size(self, study: Study, species: str) -> Boosting:

@@ -196,7 +196,7 @@ def assess(study: Study, new_sites: DataFrame, output_dir: str) -> Assessment:
         return write_folder(rows.withColumnRenamed("request_id", "site_id"), f"{output_dir}/{name}")
 
     study.prepare(site_model, raw_terrain)
-    requests = sites.usable_requests(new_sites.select(F.col("site_id").alias("request_id"), *CIRCLE))
+    requests = sites.usable_requests(new_sites.withColumn("request_id", F.col("site_id")))
     headers = sites.map_headers(requests)
     store(headers, "headers")
     placed = _risk_blocks(study, requests).join(headers, "request_id")

@@ -117,7 +117,7 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     if manifest := read_manifest(spark, path):
         return _read(spark, path, StructType.fromJson(manifest["schema"]))
     if files.exists(spark, f"{path}/{MANIFEST}"):
-        raise DamagedDataError(f"{path} has lost or gained files; run the job that writes it again.")
+        raise DamagedDataError(f"{path} has lost or gained files; rerun the job that writes it.")
     if not files.any_match(spark, f"{path}/[!_.]*"):
         raise MissingDataError(f"{path} holds no data files; run the job that writes it first.")
     return spark.read.parquet(path)

@@ -255,7 +255,7 @@ def test_a_footprint_around_everything_takes_all_habitat(spark, work_dir, run, t
 
 def test_each_ecoregion_as_a_footprint_holds_its_own_pixels(run, duck):
     report = run(impacts.footprint_impact_report)
-    (names,) = duck.sql("SELECT count(DISTINCT us_l3name) FROM ecoregions").fetchone()
+    [(names,)] = duck.sql("SELECT count(DISTINCT us_l3name) FROM ecoregions").fetchall()
     assert len(report) == 4 * names
     totals = run(suitability.suitable_acres_by_ecoregion).dropna(subset="ecoregion")
     expected = {
@@ -367,7 +367,7 @@ def test_new_sites_get_the_rasters_and_acres_of_equal_requests(
 
     one = requests.filter(f"site_id = {corner.request_id}").select("latitude, longitude, radius_km")
     folders = data_dir, work_dir, f"{tmp_path}/one"
-    alone = sites.assess_site(spark, *one.fetchone(), *folders).first()
+    alone = sites.assess_site(spark, *one.fetchall()[0], *folders).first()
     assert alone[1:] == found.where(f"site_id = {corner.request_id}").first()[1:]
     with pytest.raises(ValueError, match="radius from 1 to 10"):
         sites.assess_site(spark, 32.0, -111.0, 50.0, *folders)

@@ -173,7 +173,7 @@ def band_acreage(pixels: DataFrame, score: Column, keys: Sequence[str] = CIRCLE)
 def with_band_counts(blocks: DataFrame) -> DataFrame:
     """Add how many of a map block's ``pixels`` lie inside the radius, and are high or low risk."""
     high, low = double(HIGH_RISK), double(LOW_RISK)
-    tests = {"inside": "true", "high": f"p >= {high}", "low": f"p < {low}"}
+    tests = {"inside": "p IS NOT NULL", "high": f"p >= {high}", "low": f"p < {low}"}
     count = "size(filter(pixels, p -> NOT isnan(p) AND {}))"
     return assign(blocks, **{f"{band}_count": count.format(test) for band, test in tests.items()})
 

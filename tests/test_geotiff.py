@@ -8,11 +8,12 @@ import pytest
 
 from tests.helpers import FRAME, assert_same_rows, to_frame
 from wildgrid.functions.pixels import NODATA
-from wildgrid.operators import rasters
+from wildgrid.operators import raster_files, rasters
 from wildgrid.plans import exchange, layers_sql, sites
 from wildgrid.plans.study import Study
 from wildgrid.plans.suitability import suitability
 from wildgrid.sources import geotiff
+from wildgrid.sources.tables import SCHEMAS, small_table
 from wildgrid.species import plain_name
 
 HEADER = {"layer": "elevation", **vars(FRAME), "nodata": NODATA}
@@ -27,6 +28,20 @@ def content():
     return geotiff.encode(pa.Table.from_pylist(BLOCKS), HEADER)
 
 
+def judged(spark, *files: tuple[bytes, dict]):
+    """Files, each with the header that it should fit."""
+    rows = [(number, header["layer"], content) for number, (content, header) in enumerate(files)]
+    headers = {h["layer"]: [h[name] for name in geotiff.HEADER_COLUMNS] for _, h in files}
+    return raster_files.judge_files(
+        small_table(spark, rows, SCHEMAS["raster_files"]),
+        small_table(spark, headers.values(), SCHEMAS["raster_layers"]),
+    )
+
+
+def decoded(spark, *files: tuple[bytes, dict]) -> list:
+    return sorted(raster_files.file_blocks(judged(spark, *files)).collect())
+
+
 def test_a_file_is_tiled_compressed_sparse_and_georeferenced(content):
     tags = {tag: values.tolist() for tag, values in geotiff.read_tags(content).items()}
     assert list(tags) == sorted(tags)
@@ -38,13 +53,13 @@ def test_a_file_is_tiled_compressed_sparse_and_georeferenced(content):
     assert bytes(tags[geotiff.GDAL_NODATA]) == b"-9999.0\0"
 
 
-def test_values_come_back_with_one_kind_of_gap(content):
-    whole, gappy = geotiff.decode(content, HEADER).drop_columns("layer").to_pylist()
-    assert whole == BLOCKS[0]
-    assert gappy == BLOCKS[1] | {"pixels": [NODATA] * 3 + [1.5] * 253}
+def test_values_come_back_with_one_kind_of_gap(spark, content):
+    gappy, whole = decoded(spark, (content, HEADER))
+    assert whole == ("elevation", *BLOCKS[0].values())
+    assert gappy == ("elevation", 3, 4, [NODATA] * 3 + [1.5] * 253)
 
 
-def test_reading_whole_numbers_in_larger_uncompressed_tiles(content):
+def test_reading_whole_numbers_in_larger_uncompressed_tiles(spark, content):
     image = np.arange(32 * 64, dtype="<i2").reshape(32, 64)
     tags = geotiff.read_tags(content) | {
         geotiff.WIDTH: np.uint16([40]),
@@ -59,16 +74,73 @@ def test_reading_whole_numbers_in_larger_uncompressed_tiles(content):
         geotiff.GDAL_NODATA: np.frombuffer(b"7\0", "u1"),
     }
     file = geotiff.with_directory(image[:, :32].tobytes() + image[:, 32:].tobytes(), tags)
-    blocks = geotiff.decode(file, HEADER).sort_by([("block_row", "ascending")]).to_pylist()
+    blocks = sorted(decoded(spark, (file, HEADER)), key=lambda block: block.block_row)
     found = np.array([block["pixels"] for block in blocks]).reshape(2, 3, 16, 16)
     expected = np.where((image == 7) | (np.arange(64) >= 40), NODATA, image)[:, :48]
     np.testing.assert_array_equal(found.swapaxes(1, 2).reshape(32, 48), expected)
 
 
-@pytest.mark.parametrize("change", [{"x0": FRAME.x0 + 30}, {"res": 60.0}, {"crs": "EPSG:4326"}])
-def test_a_file_from_another_grid_is_refused(content, change):
-    with pytest.raises(ValueError, match="block grid"):
-        geotiff.decode(content, HEADER | change)
+def test_files_that_do_not_fit_are_refused_with_their_reason(spark, content):
+    too_long = geotiff.read_tags(content) | {geotiff.TILE_BYTE_COUNTS: np.uint32([10**6] * 9)}
+    # The damage is made up for the test.
+    cases = {
+        "no_content": (None, {}),
+        "unreadable": (content[:100], {}),
+        "cut_short": (geotiff.with_directory(b"", too_long), {}),
+        "other_crs": (content, {"crs": "EPSG:4326"}),
+        "other_pixel_size": (content, {"res": 60.0}),
+        "off_grid": (content, {"x0": FRAME.x0 + 7}),
+        "outside_frame": (content, {"width": 90}),
+    }
+    files = [(file, HEADER | change | {"layer": name}) for name, (file, change) in cases.items()]
+    assert all(row.layer == row.outcome for row in judged(spark, *files).collect())
+    assert decoded(spark, *files) == []
+
+
+def test_a_file_may_start_at_any_pixel_and_a_later_one_wins(spark, content):
+    ones = pa.Table.from_pylist([BLOCKS[0] | {"pixels": [1.0] * 255 + [None]}])
+    shifted = geotiff.encode(ones, HEADER | {"x0": FRAME.x0 - 30})
+    pixels = {row[1:3]: row.pixels for row in decoded(spark, (content, HEADER), (shifted, HEADER))}
+    assert pixels[4, 2] == ([NODATA] * 15 + [1]) * 16
+    earlier = enumerate(BLOCKS[0]["pixels"])
+    assert pixels[5, 2] == [old if slot % 16 == 15 or slot == 254 else 1 for slot, old in earlier]
+
+
+def as_java_reads(spark, content: bytes) -> np.ndarray:
+    """A classic TIFF's pixels by the Java runtime's own reader."""
+    java = spark._jvm
+    raster = java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(content)).getRaster()
+    width, height = raster.getWidth(), raster.getHeight()
+    values = spark.sparkContext._gateway.new_array(java.double, width * height)
+    buffer = java.java.nio.ByteBuffer.allocate(8 * width * height)
+    buffer.asDoubleBuffer().put(raster.getSamples(0, 0, width, height, 0, values))
+    return np.frombuffer(buffer.array(), ">f8").reshape(height, width)
+
+
+def test_delivered_files_give_the_pixels_that_java_reads(spark, data_dir, duck):
+    audit = to_frame(exchange.raster_file_audit(spark, data_dir)).set_index("file_id")
+    delivered = duck.sql("SELECT DISTINCT * FROM raster_files ORDER BY file_id").fetchall()
+    assert sorted(audit.index) == [file_id for file_id, *_ in delivered]
+    assert 0.5 < (audit.outcome == raster_files.ACCEPTED).mean() < 1
+    headers = {h["layer"]: h for h in duck.sql("FROM raster_layers").to_arrow_table().to_pylist()}
+    expected = {}
+    for file_id, layer, content in delivered:
+        if audit.outcome[file_id] != raster_files.ACCEPTED:
+            continue
+        tags, header = geotiff.read_tags(content), headers[layer]
+        if content.startswith(geotiff.LITTLE_ENDIAN_BIGTIFF):
+            narrow = {tag: v.astype("<u4") if v.dtype == "<u8" else v for tag, v in tags.items()}
+            content = geotiff.with_directory(content[8:], narrow)
+        image = as_java_reads(spark, content)
+        nodata = float(bytes(tags.get(geotiff.GDAL_NODATA, b"nan")).rstrip(b"\0"))
+        valid = ~np.isnan(image) & ~np.isin(image, [NODATA, nodata, np.float32(nodata)])
+        left = round((audit.x0[file_id] - header["x0"]) / 30)
+        top = round((header["y0"] - audit.y0[file_id]) / 30)
+        for (row, col), value in zip(np.argwhere(valid).tolist(), image[valid].tolist()):
+            expected[layer, left + col, top + row] = value
+    pixels = rasters.pixel_rows(exchange.import_raster_files(spark, data_dir), "v", ["layer"])
+    found = to_frame(pixels.where("v != -9999")).itertuples(index=False)
+    assert {row[:3]: row.v for row in found} == expected
 
 
 def test_all_layers_survive_the_exchange(spark, data_dir, duck, tmp_path):
@@ -83,15 +155,18 @@ def test_each_site_gets_one_file_with_its_own_origin(spark, data_dir, work_dir):
     pixels = to_frame(sites.site_risk_map(spark, data_dir, work_dir))
     headers = study.stored(sites.map_headers).collect()
     assert len(listing) == len(headers)
+    files = []
     for header in headers:
         layer = f"request_{header.request_id}"
         content = Path(exchange.files_folder(study, "site_maps"), listing.file[layer]).read_bytes()
         tags = geotiff.read_tags(content)
         assert [*tags[geotiff.TIE_POINT][3:5], *tags[geotiff.WIDTH]] == [*header[2:4], header.width]
         assert tags[geotiff.GDAL_NODATA].tobytes() == b"nan\0"
-        values = geotiff.decode(content, header.asDict() | {"layer": layer})["pixels"].flatten()
-        inside = pixels.probability[pixels.in_radius & (pixels.request_id == header.request_id)]
-        assert sorted(value for value in values.to_pylist() if value != NODATA) == sorted(inside)
+        files.append((content, header.asDict() | {"layer": layer}))
+    blocks = decoded(spark, *files)
+    for request_id, inside in pixels[pixels.in_radius].groupby("request_id").probability:
+        values = np.ravel([row.pixels for row in blocks if row.layer == f"request_{request_id}"])
+        assert sorted(values[values != NODATA]) == sorted(inside)
 
 
 def test_every_suitability_block_is_exported(spark, data_dir, work_dir):
@@ -99,15 +174,13 @@ def test_every_suitability_block_is_exported(spark, data_dir, work_dir):
     assert listing.layer.nunique() == 3
     study = Study(spark, data_dir, work_dir)
     folder, frame = Path(exchange.files_folder(study, "suitability")), study.frame(suitability)
-    decoded = [
-        tuple(block.values())
+    files = [
+        ((folder / file).read_bytes(), HEADER | vars(frame) | {"layer": layer})
         for layer, file in zip(listing.layer, listing.file)
-        for content in [(folder / file).read_bytes()]
-        for block in geotiff.decode(content, {"layer": layer, **vars(frame)}).to_pylist()
     ]
     blocks = study.stored(suitability).select("scientific_name", "block_col", "block_row", "pixels")
     stored = [
         (plain_name(species), col, row, [NODATA if value is None else value for value in pixels])
         for species, col, row, pixels in blocks.collect()
     ]
-    assert sorted(decoded) == sorted(stored) and listing.blocks.sum() == len(stored)
+    assert decoded(spark, *files) == sorted(stored) and listing.blocks.sum() == len(stored)

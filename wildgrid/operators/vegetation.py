@@ -1,5 +1,7 @@
 """Vegetation index (NDVI) rasters: seasonal composite, tile mosaic and resampling."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -139,22 +141,24 @@ def _pixel_medians(observed: DataFrame) -> DataFrame:
     return pack(filled, ["pixels", "clear_count"])
 
 
-def mosaic(tiles: DataFrame, max_pile: int = MAX_PILE) -> DataFrame:
+def mosaic(tiles: DataFrame, max_pile: int = MAX_PILE, layer_keys: Sequence[str] = ()) -> DataFrame:
     """Paint overlapping tiles in the order of their names; a gap never covers a value."""
-    shallow, deep = split_crowded(tiles, BLOCK_KEY, max_pile)
+    place = [*layer_keys, *BLOCK_KEY]
+    shallow, deep = split_crowded(tiles, place, max_pile)
     paint = f"zip_with(canvas, tile.pixels, (old, new) -> if({is_valid('new')}, new, old))"
     pile = "sort_array(collect_list(struct(tile_name, pixels)))"
     painted = (
-        spread(shallow, *BLOCK_KEY)
-        .groupBy(*BLOCK_KEY)
+        spread(shallow, *place)
+        .groupBy(*place)
         .agg(F.expr(f"aggregate({pile}, {BLANK_BLOCK}, (canvas, tile) -> {paint}) AS pixels"))
     )
     if deep is None:
         return painted
     filled = assign(deep, pixels=f"transform(pixels, value -> {or_nodata('value')})")
     topmost = or_nodata(f"max_by(ndvi, if({is_valid('ndvi')}, tile_name, NULL))")
-    pixels = pixel_rows(filled, "ndvi", ["tile_name"]).groupBy(*PIXEL_KEY)
-    return painted.unionByName(pack(pixels.agg(F.expr(f"{topmost} AS pixels")), ["pixels"]))
+    pixels = pixel_rows(filled, "ndvi", ["tile_name", *layer_keys]).groupBy(*layer_keys, *PIXEL_KEY)
+    on_top = pixels.agg(F.expr(f"{topmost} AS pixels"))
+    return painted.unionByName(pack(on_top, ["pixels"], layer_keys))
 
 
 def resample(blocks: DataFrame, source: Frame, wanted: DataFrame, target: Frame) -> DataFrame:

@@ -3,21 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildgrid.functions.pixels import BLOCK_KEY, NODATA
+from wildgrid.functions.pixels import BLOCK_KEY, BLOCK_SIDE, NODATA
 from wildgrid.functions.sql import assign
-from wildgrid.operators import outlines
+from wildgrid.operators import outlines, raster_files
 from wildgrid.operators.dissolve import dissolve
 from wildgrid.plans.ecoregions import named_polygons
 from wildgrid.plans.layers import source_layers
 from wildgrid.plans.region import named_region
 from wildgrid.plans.sites import map_blocks, map_headers
-from wildgrid.plans.study import Study
+from wildgrid.plans.study import FRAMED_LAYERS, Study
 from wildgrid.plans.suitability import suitability
 from wildgrid.sources import geotiff
+from wildgrid.sources.sheets import SHEET, laid_out
 from wildgrid.sources.tables import SCHEMAS, small_table, write_folder
 from wildgrid.species import PIXEL_SPECIES, plain_name
 
-__all__ = ["dissolve_outlines", "export_site_maps", "export_suitability", "geotiff_exchange"]
+__all__ = [
+    "dissolve_outlines",
+    "export_site_maps",
+    "export_suitability",
+    "geotiff_exchange",
+    "import_raster_files",
+    "raster_file_audit",
+]
 
 
 def files_folder(study: Study, name: str) -> str:
@@ -37,7 +45,34 @@ def geotiff_exchange(spark: SparkSession, data_dir: str, work_dir: str | None =
     layers, headers = source_layers(study), study.table("raster_layers")
     if _export(study, "layers", layers, headers).isEmpty():
         return layers
-    return geotiff.read_geotiffs(headers, files_folder(study, "layers"))
+    written = geotiff.read_geotiffs(spark, files_folder(study, "layers"))
+    return raster_files.file_blocks(raster_files.judge_files(written, headers))
+
+
+def _judged_deliveries(study: Study) -> DataFrame:
+    return raster_files.judge_files(study.table("raster_files"), study.table("raster_layers"))
+
+
+def raster_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every delivered GeoTIFF file where it lies, and why it cannot be used, if so."""
+    facts = (f"image.{name}" for name in ("crs", "x0", "y0", "res_x", "width", "height"))
+    judged = _judged_deliveries(Study(spark, data_dir))
+    return judged.select("file_id", "layer", "outcome", *facts).distinct()
+
+
+def import_raster_files(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store the delivered GeoTIFF files that fit their layers' grids as one raster per layer.
+
+    A later file wins where two disagree. ``raster_file_audit`` lists the files left out.
+    """
+    study = Study(spark, data_dir, work_dir)
+    blocks = laid_out(raster_files.file_blocks(_judged_deliveries(study)), ["layer"])
+    frames = {layer: vars(study.frame(layer)) for layer in FRAMED_LAYERS}
+    header = {"frames": frames, "block_side": BLOCK_SIDE, "nodata": NODATA}
+    path = study.path("rasters/imported")
+    return write_folder(blocks, path, ["layer", SHEET], header=header).drop(SHEET)
 
 
 def export_site_maps(

@@ -1,28 +1,25 @@
 """Exchanging rasters with GIS tools as GeoTIFF files, one for each tile of 1024 x 1024 pixels.
 
-A file has one band of Deflate-compressed 16 x 16 tiles, so a TIFF tile is a block. Blocks that the
-raster lacks are left out as sparse tiles. Executors write and read the files independently.
+A written file has one band of Deflate-compressed 16 x 16 tiles, so a TIFF tile is a block. Blocks
+that the raster lacks are left out as sparse tiles. ``operators.raster_files`` reads files back.
 """
 
 import struct
 import zlib
-from collections.abc import Iterator
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.functions.pixels import (
     BLOCK_KEY,
-    BLOCK_SCHEMA,
     BLOCK_SIDE,
     NODATA,
     TILE_KEY,
     block_tile,
-    pixel_arrays,
     pixel_matrix,
 )
 from wildgrid.functions.sql import assign
@@ -31,16 +28,22 @@ from wildgrid.sources import files
 
 # The TIFF and GeoTIFF tags in use, and the values that the standards define for them.
 WIDTH, HEIGHT, BITS_PER_SAMPLE, COMPRESSION, PHOTOMETRIC = 256, 257, 258, 259, 262
-SAMPLES_PER_PIXEL, PREDICTOR = 277, 317
+STRIP_OFFSETS, SAMPLES_PER_PIXEL, STRIP_ROWS, STRIP_BYTE_COUNTS, PREDICTOR = 273, 277, 278, 279, 317
 TILE_WIDTH, TILE_LENGTH, TILE_OFFSETS, TILE_BYTE_COUNTS, SAMPLE_FORMAT = 322, 323, 324, 325, 339
 PIXEL_SCALE, TIE_POINT, GEO_KEYS, GDAL_NODATA = 33550, 33922, 34735, 42113
 MODEL_TYPE_KEY, RASTER_TYPE_KEY, PROJECTED_CRS_KEY = 1024, 1025, 3072
-UNCOMPRESSED, DEFLATE = 1, 8
-FIELD_TYPES = {2: "u1", 3: "<u2", 4: "<u4", 12: "<f8"}
+UNCOMPRESSED, LZW, DEFLATE, OLD_DEFLATE = 1, 5, 8, 32946
+LZW_CLEAR, LZW_END = 256, 257
+FIELD_TYPES = {2: "u1", 3: "<u2", 4: "<u4", 12: "<f8", 16: "<u8"}
 SAMPLE_KINDS = {1: "u", 2: "i", 3: "f"}
-LITTLE_ENDIAN_TIFF = b"II*\0"
+LITTLE_ENDIAN_TIFF, LITTLE_ENDIAN_BIGTIFF = b"II*\0", b"II+\0"
 
 HEADER_COLUMNS = ["layer", "crs", "x0", "y0", "res", "width", "height", "nodata"]
+# Where a file lies, and how its pixels are stored; a chunk is a strip or a tile.
+IMAGE = """
+    crs string, x0 double, y0 double, res_x double, res_y double, width bigint, height bigint,
+    nodata double, sample string, compression int, chunk_width bigint, chunk_height bigint,
+    offsets array<bigint>, sizes array<bigint>"""
 
 
 def write_geotiffs(layers: DataFrame, headers: DataFrame, folder: str) -> DataFrame:
@@ -70,20 +73,11 @@ def write_geotiffs(layers: DataFrame, headers: DataFrame, folder: str) -> DataFr
     )
 
 
-def read_geotiffs(headers: DataFrame, folder: str) -> DataFrame:
-    """The blocks of all files ``<folder>/<layer>/*.tif``, numbered in their layers' frames."""
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.to_pylist():
-                yield decode(file["content"], file)
-
-    found = headers.sparkSession.read.load(f"{folder}/*", "binaryFile", pathGlobFilter="*.tif")
-    return (
-        found.select(F.element_at(F.split("path", "/"), -2).alias("layer"), "content")
-        .join(headers, "layer")
-        .mapInArrow(read_files, f"layer string, {BLOCK_SCHEMA}")
-    )
+def read_geotiffs(spark: SparkSession, folder: str) -> DataFrame:
+    """All files ``<folder>/<layer>/*.tif`` as ``(file_id, layer, content)`` rows."""
+    found = spark.read.load(f"{folder}/*", "binaryFile", pathGlobFilter="*.tif")
+    layer = F.element_at(F.split("path", "/"), -2).alias("layer")
+    return found.select(F.xxhash64("path").alias("file_id"), layer, "content")
 
 
 def encode(blocks: pa.Table, header: dict) -> bytes:
@@ -142,71 +136,64 @@ def with_directory(image: bytes, tags: dict[int, np.ndarray]) -> bytes:
 
 
 def read_tags(content: bytes) -> dict[int, np.ndarray]:
-    """The values in the first directory of a TIFF file."""
-    if not content.startswith(LITTLE_ENDIAN_TIFF):
-        raise ValueError("Only classic little-endian TIFF files can be read.")
-    (start,) = struct.unpack_from("<I", content, 4)
-    (count,) = struct.unpack_from("<H", content, start)
-    tags = {}
-    for entry in range(start + 2, start + 2 + 12 * count, 12):
-        tag, field_type, length, offset = struct.unpack_from("<HHII", content, entry)
+    """The values in the first directory of a little-endian TIFF or BigTIFF file."""
+    count_code, word_code = {LITTLE_ENDIAN_TIFF: "HI", LITTLE_ENDIAN_BIGTIFF: "QQ"}[content[:4]]
+    word, entry = struct.calcsize(word_code), struct.Struct(f"<HH2{word_code}")
+    (start,) = struct.unpack_from(f"<{word_code}", content, word)
+    (count,) = struct.unpack_from(f"<{count_code}", content, start)
+    first, tags = start + struct.calcsize(count_code), {}
+    for at in range(first, first + count * entry.size, entry.size):
+        tag, field_type, length, offset = entry.unpack_from(content, at)
         if dtype := FIELD_TYPES.get(field_type):
-            inline = length * np.dtype(dtype).itemsize <= 4
-            tags[tag] = np.frombuffer(content, dtype, length, entry + 8 if inline else offset)
+            inline = length * np.dtype(dtype).itemsize <= word
+            tags[tag] = np.frombuffer(content, dtype, length, at + 4 + word if inline else offset)
     return tags
 
 
-def decode(content: bytes, header: dict) -> pa.RecordBatch:
-    """The blocks of a tiled GeoTIFF whose corner lies on the block grid of the header's frame."""
+def describe_image(content: bytes) -> dict:
+    """The ``IMAGE`` fields of a GeoTIFF with one band, no predictor and a known compression."""
     tags = read_tags(content)
     value = {tag: values[0].item() for tag, values in tags.items() if values.size}
-    if (
-        TILE_WIDTH not in value
-        or value.get(COMPRESSION, UNCOMPRESSED) not in (UNCOMPRESSED, DEFLATE)
-        or (value.get(SAMPLES_PER_PIXEL, 1), value.get(PREDICTOR, 1)) != (1, 1)
-    ):
-        raise ValueError("A GeoTIFF must be tiled, with one band, plain or Deflate, no predictor.")
-    first_col, first_row = _first_block(tags, header)
-
-    stored = np.flatnonzero(tags[TILE_BYTE_COUNTS])
-    spans = zip(tags[TILE_OFFSETS][stored].tolist(), tags[TILE_BYTE_COUNTS][stored].tolist())
-    inflate = zlib.decompress if value.get(COMPRESSION) == DEFLATE else bytes
-    raw = b"".join(inflate(content[start : start + size]) for start, size in spans)
-    dtype = f"<{SAMPLE_KINDS[value.get(SAMPLE_FORMAT, 1)]}{value[BITS_PER_SAMPLE] // 8}"
-    across, down = value[TILE_WIDTH] // BLOCK_SIDE, value[TILE_LENGTH] // BLOCK_SIDE
-    pixels = np.frombuffer(raw, dtype).reshape(-1, down, BLOCK_SIDE, across, BLOCK_SIDE)
-    pixels = pixels.swapaxes(2, 3).astype(float)
-    nodata = float(tags[GDAL_NODATA].tobytes().rstrip(b"\0")) if GDAL_NODATA in tags else NODATA
-    pixels[np.isnan(pixels) | (pixels == nodata)] = NODATA
-
-    tile, inner_row, inner_col = np.indices(pixels.shape[:3])
-    tile_row, tile_col = np.divmod(stored[tile], -(-value[WIDTH] // value[TILE_WIDTH]))
-    cols, rows = tile_col * across + inner_col, tile_row * down + inner_row
-    steps = np.arange(BLOCK_SIDE)
-    past_right = cols[..., None, None] * BLOCK_SIDE + steps >= value[WIDTH]
-    padding = past_right | (rows[..., None, None] * BLOCK_SIDE + steps[:, None] >= value[HEIGHT])
-    pixels[padding] = NODATA
-    kept = ~padding[..., 0, 0]
-    return pa.record_batch(
-        {
-            "layer": pa.repeat(header["layer"], kept.sum()),
-            "block_col": (first_col + cols[kept]).astype(np.int32),
-            "block_row": (first_row + rows[kept]).astype(np.int32),
-            "pixels": pixel_arrays(pixels[kept]),
-        }
-    )
+    kind = [value.get(tag, 1) for tag in (SAMPLES_PER_PIXEL, PREDICTOR, COMPRESSION)]
+    if kind not in ([1, 1, UNCOMPRESSED], [1, 1, LZW], [1, 1, DEFLATE], [1, 1, OLD_DEFLATE]):
+        raise ValueError("A GeoTIFF must have one band, be plain, LZW or Deflate, no predictor.")
+    keys = {key: code for key, _, _, code in tags[GEO_KEYS].reshape(-1, 4)[1:].tolist()}
+    (col, row, _, x, y, _), (res_x, res_y) = tags[TIE_POINT][:6], tags[PIXEL_SCALE][:2]
+    return {
+        "crs": f"EPSG:{keys[PROJECTED_CRS_KEY]}" if PROJECTED_CRS_KEY in keys else None,
+        **{"x0": x - col * res_x, "y0": y + row * res_y, "res_x": res_x, "res_y": res_y},
+        **{"width": value[WIDTH], "height": value[HEIGHT], "compression": kind[2]},
+        "nodata": float(bytes(tags[GDAL_NODATA]).rstrip(b"\0")) if GDAL_NODATA in tags else None,
+        "sample": f"<{SAMPLE_KINDS[value.get(SAMPLE_FORMAT, 1)]}{value[BITS_PER_SAMPLE] // 8}",
+        "chunk_width": value.get(TILE_WIDTH, value[WIDTH]),
+        "chunk_height": value.get(TILE_LENGTH) or min(value.get(STRIP_ROWS, 2**32), value[HEIGHT]),
+        "offsets": tags[TILE_OFFSETS if TILE_WIDTH in tags else STRIP_OFFSETS].tolist(),
+        "sizes": tags[TILE_BYTE_COUNTS if TILE_WIDTH in tags else STRIP_BYTE_COUNTS].tolist(),
+    }
 
 
-def _first_block(tags: dict[int, np.ndarray], header: dict) -> np.ndarray:
-    """The block of the header's frame at which a file starts; a file off that grid is refused."""
-    geo_keys = {key: value for key, _, _, value in tags[GEO_KEYS].reshape(-1, 4)[1:].tolist()}
-    col, row, _, x, y, _ = tags[TIE_POINT][:6]
-    tied_pixel = np.array([x - header["x0"], header["y0"] - y]) / header["res"]
-    corner = (tied_pixel - [col, row]) / BLOCK_SIDE
-    if (
-        f"EPSG:{geo_keys.get(PROJECTED_CRS_KEY)}" != header["crs"]
-        or not np.allclose(tags[PIXEL_SCALE][:2], header["res"], rtol=1e-9)
-        or not np.allclose(corner, corner.round(), rtol=0, atol=1e-6)
-    ):
-        raise ValueError(f"A GeoTIFF does not lie on the block grid of {header['layer']}.")
-    return corner.round().astype(int)
+def chunk_values(chunk: bytes, image: dict) -> np.ndarray:
+    """The rows of one strip or tile, with -9999 for NaN and for the file's own nodata value."""
+    if not chunk:
+        return np.full((image["chunk_height"], image["chunk_width"]), NODATA)
+    expand = {UNCOMPRESSED: bytes, LZW: _expand_lzw}.get(image["compression"], zlib.decompress)
+    stored = np.frombuffer(expand(chunk), image["sample"]).reshape(-1, image["chunk_width"])
+    return np.where(np.isnan(stored) | (stored == image["nodata"]), NODATA, stored.astype(float))
+
+
+def _expand_lzw(packed: bytes) -> bytes:
+    table, output, previous, bits, count = [], [], b"", 0, 0
+    for byte in packed:
+        bits, count = bits << 8 | byte, count + 8
+        if count >= (width := min(max((len(table) + 1).bit_length(), 9), 12)):
+            count -= width
+            code, bits = divmod(bits, 1 << count)
+            if code == LZW_END:
+                break
+            if code == LZW_CLEAR:
+                table, previous = [bytes([n % 256]) for n in range(LZW_END + 1)], b""
+                continue
+            output.append(table[code] if code < len(table) else previous + previous[:1])
+            table += [previous + output[-1][:1]] if previous else []
+            previous = output[-1]
+    return b"".join(output)

@@ -47,6 +47,7 @@ SCHEMAS = {
     "site_requests": """
         request_id bigint, latitude double, longitude double, radius_km double,
         requested_at timestamp""",
+    "raster_files": "file_id bigint, layer string, content binary",
 }
 
 

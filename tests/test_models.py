@@ -170,9 +170,19 @@ def test_response_curves_equal_rescoring_the_sample(examples, model):
     assert set(curve.sample_rows) == {500}
 
 
-def test_the_regressor_explains_held_out_vegetation(spark, data_dir, work_dir):
+def test_the_regressor_explains_held_out_vegetation(spark, data_dir, work_dir, monkeypatch):
+    fits = []
+
+    def remembered_fit(*arguments):
+        fits.append(fit_regressor(*arguments))
+        return fits[-1]
+
+    monkeypatch.setattr(boosting, "fit_regressor", remembered_fit)
+    report = to_frame(training.train_ndvi_regressor(spark, data_dir, work_dir))
+    trees = fits[0].stages[-1]
+    assert (trees.getNumTrees, trees.getMaxDepth(), 2 * trees.treeWeights[1]) == (200, 8, 0.1)
     sample = training.sample_valid_pixels(spark, data_dir, work_dir)
-    report = to_frame(training.rate_ndvi_regressor(sample, Boosting(5, 5, 0.1)))
+    assert set(report.sample_rows) == {sample.count()}
     assert list(report.predictor) == training.NDVI_PREDICTORS
     assert report.importance.sum() == pytest.approx(1) and (report.r2 > 0.5).all()
     assert (report.test_rows == np.ceil(report.sample_rows / 5)).all()

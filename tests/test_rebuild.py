@@ -75,8 +75,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.fallback_folder(cluster)
 
 
-def test_the_command_line_runs_a_job(spark, tiny_dir, capsys):
-    cli.main(["top_species", tiny_dir, "--show", "3"])
+def test_the_command_line_runs_a_job(spark, tiny_dir, capsys, tmp_path):
+    cli.main(["top_species", tiny_dir, "--show", "3", "--save", f"{tmp_path}/top"])
+    assert spark.read.parquet(f"{tmp_path}/top").count() == 10
     assert "total_sightings" in capsys.readouterr().out
 
 

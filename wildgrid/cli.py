@@ -5,17 +5,20 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from wildgrid import plans, streaming
 from wildgrid.session import session_builder
+from wildgrid.sources.tables import write_folder
 
 PREVIEW_ROWS = 20
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def find_jobs() -> Jobs:
     """Every job by name: the functions that the job modules list in ``__all__``."""
     modules = (
         importlib.import_module(f"{package.__name__}.{found.name}")
@@ -25,16 +28,17 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: getattr(m, name) for m in modules for name in getattr(m, "__all__", ())}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One sub-command per job; its required parameters are positional and the others options."""
-    parser = argparse.ArgumentParser("wildgrid", description="Run a habitat analysis job.")
+    parser = argparse.ArgumentParser("wildgrid", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted((jobs or find_jobs()).items()):
         description = inspect.getdoc(job)
-        summary = description.splitlines()[0]
+        summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=PREVIEW_ROWS, help="result rows to print")
+        command.add_argument("--save", help="a Parquet folder to replace with the whole result")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
             if default is parameter.empty:
@@ -46,10 +50,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print the first rows of its result."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, preview_rows = arguments.pop("job"), arguments.pop("show")
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run one job, by default of the habitat jobs, and print the first rows of its result."""
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, preview_rows, folder = map(arguments.pop, ("job", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wildgrid").setLevel(logging.INFO)
-    job(session_builder().getOrCreate(), **arguments).show(preview_rows, truncate=40)
+    result = job(session_builder().getOrCreate(), **arguments)
+    (write_folder(result, folder) if folder else result).show(preview_rows, truncate=40)

@@ -18,6 +18,18 @@ from wildgrid.llm.simhash import near_duplicate_groups
 from wildgrid.llm.urls import ALLOW, BLOCK, RULES, judge_urls
 from wildgrid.sources.scratch import scratch_folder
 
+__all__ = [
+    "exact_dedup",
+    "html_extraction",
+    "language_id",
+    "license_scan",
+    "line_dedup",
+    "sentencepiece_tokens",
+    "simhash_dedup",
+    "source_mix",
+    "url_filter",
+]
+
 FOLDS = 5
 MODEL_FILE = "piece_bpe_32k.model"
 

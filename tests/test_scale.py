@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, box, recorded, to_frame
 from wildgrid.functions.pixels import BLOCK_KEY
 from wildgrid.operators import corridors, polygons, rasters, sites
-from wildgrid.plans import routes_sql, windows
+from wildgrid.plans import features, routes_sql, windows
 from wildgrid.plans.layers import raw_terrain
 from wildgrid.plans.study import Study
 from wildgrid.plans.suitability import suitability
@@ -58,6 +58,13 @@ def test_a_block_that_half_of_all_routes_cross_is_shared(spark, as_if_crowded):
     assert size == CROWD > 6 * largest
 
 
+def test_the_feature_matrix_shuffles_its_records_once(spark, data_dir, work_dir, as_if_large):
+    with recorded(spark) as activity:
+        matrix = features.feature_matrix(spark, data_dir, work_dir)
+    shuffled = map(sum, activity.by_stage("Shuffle Write Metrics", "Shuffle Records Written"))
+    assert list(shuffled).count(matrix.count()) == 1
+
+
 @pytest.mark.parametrize("raster", [raw_terrain, suitability])
 def test_one_site_reads_only_its_sheet_of_a_stored_raster(spark, data_dir, work_dir, raster):
     study = Study(spark, data_dir, work_dir)

@@ -43,7 +43,7 @@ def split_crowded(
     crowded = materialise(crowded)
     if crowded.count() <= MAX_BROADCAST_KEYS:
         crowded = F.broadcast(crowded)
-    small, large = (rows.join(crowded, list(keys), how) for how in ("left_anti", "left_semi"))
+    small, large = (splittable_join(rows, crowded, keys, how) for how in ("left_anti", "left_semi"))
     return small, spread(large)
 
 
@@ -81,7 +81,7 @@ def salted_join(
 def splittable_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left or semi join that shares the rows of a crowded key between tasks.
+    """An inner or any left join that shares the rows of a crowded key between tasks.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle
     and nothing downstream relies on its partitioning. Joining on the keys packed into one struct

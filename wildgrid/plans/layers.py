@@ -137,7 +137,7 @@ def clip_raster_stack(spark: SparkSession, data_dir: str, work_dir: str | None =
 def derive_slope_aspect(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store slope and aspect worked out from elevation, for surveys that come without them."""
+    """Store slope and aspect worked out from elevation, for terrain that comes without them."""
     columns = {layer: TERRAIN[layer] for layer in ("slope", "aspect")}
     stored = Study(spark, data_dir, work_dir).replace(derived_terrain)
     return rasters.unpack(rasters.stack(stored, columns), list(columns.values()))

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording where each column expression was built slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs hundreds of short stages, many of them alike; by default only 100 stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Joins rely on adaptive execution to split the partitions of crowded keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

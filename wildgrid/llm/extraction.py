@@ -18,13 +18,16 @@ from wildgrid.llm.batches import slices, utf8
 from wildgrid.llm.corpus import url_host
 from wildgrid.llm.dom import parse_page
 from wildgrid.llm.wrappers import read_articles
-from wildgrid.operators.balance import splittable_join, spread
+from wildgrid.operators.balance import splittable_join, task_count
 from wildgrid.sources.scratch import materialise
 
 COHORT_PAGES = 128
 # A cohort with more markup than this is aligned in several parts.
 COHORT_BYTES = 8 << 20
 RESULT_CHARS = 1 << 20
+# Parsing is slow, so the tasks grow in number with the pages rather than in size.
+PAGES_PER_TASK = 1500
+MAX_TASKS = 200_000
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
@@ -58,8 +61,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
         for results in _parts(_with_articles(rows), "text", RESULT_CHARS):
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    gathered = spread(dealt, "host", "cohort").sortWithinPartitions("host", "cohort", "ticket")
-    return gathered.mapInArrow(extract, schema)
+    tasks = max(task_count(pages.sparkSession), min(pages.count() // PAGES_PER_TASK, MAX_TASKS))
+    gathered = dealt.repartition(tasks, "host", "cohort")
+    return gathered.sortWithinPartitions("host", "cohort", "ticket").mapInArrow(extract, schema)
 
 
 def _with_articles(rows: Iterable[dict]) -> Iterator[dict]:

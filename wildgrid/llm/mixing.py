@@ -141,6 +141,7 @@ def _running_sums(
     stretch = F.struct(*keys, F.spark_partition_id().alias("range"))
     ranged = materialise(ranges.withColumn("stretch", stretch))
 
+    # A key has at most one subtotal per range, so this window is small even without keys.
     subtotals = ranged.groupBy("stretch").agg(*(F.sum(a).alias(n) for n, a in amounts.items()))
     across = Window.partitionBy(*(f"stretch.{key}" for key in keys)).orderBy("stretch.range")
     offsets = subtotals.withColumns({n: F.sum(n).over(across) - F.col(n) for n in amounts})

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job runs hundreds of short stages, many of them alike; by default only 100 stay compiled.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # An application runs one job, and isolated sessions would each compile that code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Joins rely on adaptive execution to split the partitions of crowded keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

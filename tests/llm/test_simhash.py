@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tests.helpers import recorded
 from tests.llm.helpers import (
     ODD_ROWS,
     assert_extras_kept,
@@ -15,6 +16,7 @@ from tests.llm.helpers import (
     prose,
 )
 from wildgrid.llm import queries
+from wildgrid.llm.corpus import read_documents
 from wildgrid.llm.pigeonring import spanning_links
 from wildgrid.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from wildgrid.sources.tables import small_table
@@ -72,6 +74,15 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert drop_near_duplicates(no_docs).collect() == []
 
 
+def test_dropping_shuffles_the_texts_once(spark, tiny_dir, as_if_large):
+    docs = read_documents(spark, tiny_dir)
+    kept = drop_near_duplicates(docs)
+    with recorded(spark) as activity:
+        text_bytes = sum(len(row.text) for row in kept.collect())
+    shuffled = map(sum, activity.by_stage("Shuffle Write Metrics", "Shuffle Bytes Written"))
+    assert sum(size > text_bytes / 3 for size in shuffled) == 1
+
+
 def test_a_null_id_does_not_lead_a_group_that_has_an_id(spark):
     docs = documents(spark, [(None, "the same text"), (9, "The same text")])
     assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == [9]

@@ -67,7 +67,9 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``, one with the smallest id."""
     grouped = _with_leaders(docs, shingle_words, max_distance)
     leaders = grouped.where("document = leader").select("document")
-    kept = packed(docs, document_key()).join(leaders, "document", "left_semi")
+    # With the very same key type on both sides, dropping repeated rows reuses the join's shuffle.
+    key = document_key().cast(leaders.schema["document"].dataType).alias("document")
+    kept = packed(docs, key).join(leaders, "document", "left_semi")
     return unpacked(kept.dropDuplicates(["document"]))
 
 

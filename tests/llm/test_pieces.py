@@ -63,6 +63,7 @@ def test_ids_equal_the_sentencepiece_library_on_a_unigram_model(spark, tmp_path)
     pieces += [(word, -rng.randint(128, 768) / 64, 1) for word in sorted(words)]
     (path := tmp_path / "unigram.model").write_bytes(model_file(pieces))
     texts = ["".join(rng.choices("aabbcé  x漢", k=rng.randrange(60))) for _ in range(300)]
+    texts += ["a" * 2001, "".join(rng.choices("abcé ", k=3000))]
     expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
     assert encoded(spark, texts, load_vocabulary(str(path))) == expected
 
@@ -94,7 +95,7 @@ def test_any_text_round_trips(spark, vocabulary):
     rng = random.Random(3)
     points = [*range(0x250), *range(0x2580, 0x2583), *range(0xE000, 0x110000, 4099)]
     texts = ["".join(map(chr, rng.choices(points, k=rng.randrange(40)))) for _ in range(300)]
-    docs = documents(spark, enumerate([*texts, *AWKWARD, "▁a ▁ b▁", " " * 20_000]))
+    docs = documents(spark, enumerate([*texts, *AWKWARD, "▁a ▁ b▁", " " * 300_000]))
     stored = docs.withColumn("ids", encode("text", vocabulary))
     assert stored.withColumn("back", decode("ids", vocabulary)).where("back != text").count() == 0
 

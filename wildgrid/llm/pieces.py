@@ -25,6 +25,8 @@ UNKNOWN = " ⁇ ".encode()
 FALLBACK_PENALTY = 10.0
 CONTINUATION_BYTES = slice(0x80, 0xC0)
 LATTICE_BYTES = 1 << 17
+# For fewer chunks than this, a plain loop is faster than array operations.
+MIN_TOGETHER = 8
 # Bounds the vocabulary, which every task is sent.
 MAX_PIECES = 2_000_000
 
@@ -144,14 +146,17 @@ def _viterbi(chunks: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     lattice = np.array([np.where(singles == NONE, vocabulary.byte_ids[data], singles), *longer])
 
     best, last_row = np.zeros(len(data)), np.zeros(len(data), np.intp)
-    starts, ends = edges[:-1], edges[1:]
-    for offset in range((ends - starts).max()):
-        unfinished = starts + offset < ends
-        starts, ends = starts[unfinished], ends[unfinished]
+    starts, ends, offset = edges[:-1], edges[1:], 0
+    while len(starts) >= MIN_TOGETHER:
         at, rows = starts + offset, np.arange(min(offset, len(lattice) - 1), -1, -1)[:, None]
         before = np.where(rows == offset, 0, best.take(at - rows - 1))
         totals = before + vocabulary.scores.take(lattice[rows, at])
         best[at], last_row[at] = totals.max(axis=0), rows[totals.argmax(axis=0), 0]
+        offset += 1
+        unfinished = starts + offset < ends
+        starts, ends = starts[unfinished], ends[unfinished]
+    for chunk in map(slice, starts, ends):
+        _finish_alone(vocabulary.scores[lattice[:, chunk]], best[chunk], last_row[chunk], offset)
 
     ends_piece = np.zeros(len(data), bool)
     starts, at = edges[:-1], edges[1:] - 1
@@ -163,6 +168,18 @@ def _viterbi(chunks: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(at, edges), lattice[last_row[at], at])
 
 
+def _finish_alone(scores: np.ndarray, best: np.ndarray, last_row: np.ndarray, offset: int) -> None:
+    """The same recurrence for the rest of one long chunk, given the scores of its lattice."""
+    rows = [(row, own.copy().data) for row, own in enumerate(scores) if own.max() > -np.inf]
+    best, last_row = best.data, last_row.data
+    for at in range(offset, len(best)):
+        top = -np.inf
+        for row, own in rows:
+            if row <= at and (total := own[at] + (best[at - row - 1] if row < at else 0)) >= top:
+                top, last_row[at] = total, row
+        best[at] = top
+
+
 def _decode(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     unknown = len(vocabulary.spellings) - 1
     ids = lists.flatten().fill_null(unknown).to_numpy()

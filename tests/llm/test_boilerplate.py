@@ -1,7 +1,7 @@
 """Lines go exactly when enough different sites have them, whatever the sketches estimate."""
 
 from tests.helpers import assert_same_rows
-from tests.llm.helpers import ODD_ROWS, assert_extras_kept, documents
+from tests.llm.helpers import ODD_ROWS, assert_extras_kept, documents, prose
 from wildgrid.llm import queries, queries_sql
 from wildgrid.llm.boilerplate import line_occurrences, remove_boilerplate, widespread_lines
 
@@ -29,6 +29,21 @@ def test_sites_count_and_repeats_do_not(spark):
     }
 
 
+def test_a_reprinted_article_can_be_spared_but_not_a_notice_or_a_quotation(spark):
+    article = f"\n {prose(1, 60)}\r\n \n"
+    rows = [(n, article, None, f"site {n}") for n in range(3)]
+    rows += [(3 + n, "Share this", None, f"site {n}") for n in range(3)]
+    docs = documents(spark, [*rows, (6, f"own words{article}"), (7, prose(2, 60)), (8, None)])
+
+    def cleaned(spare_reprints: bool) -> list[tuple]:
+        found = remove_boilerplate(docs, min_sites=3, spare_reprints=spare_reprints).collect()
+        return [(row.text, row.removed_lines) for row in sorted(found)]
+
+    others = [*[("", 1)] * 3, ("own words\n \n", 5), (prose(2, 60), 0), (None, 0)]
+    assert cleaned(spare_reprints=True) == [(article, 0)] * 3 + others
+    assert cleaned(spare_reprints=False) == [("\n \n", 5)] * 3 + others
+
+
 def test_exact_counts_settle_what_coarse_sketches_cannot(spark):
     # Line n stands on the sites 1 to n.
     rows = [(s, "\n".join(map(str, range(s, 401))), None, f"site {s}") for s in range(1, 401)]

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wildgrid.llm.corpus import document_key, packed, unpacked
+from wildgrid.llm.corpus import WHITE_SPACE, document_key, packed, unpacked
 from wildgrid.operators.balance import splittable_join
 from wildgrid.sources.scratch import materialise
 
@@ -20,6 +20,8 @@ SKETCH_BITS = 9
 # An estimate is trusted if it is this many standard errors, and one site, off the threshold.
 STANDARD_ERRORS = 6
 PADDING = " \t\r\x0b\x0c"
+# Longer than a menu entry or a short notice, and shorter than nearly any article.
+REPRINT_CHARS = 200
 
 
 def remove_boilerplate(
@@ -27,6 +29,7 @@ def remove_boilerplate(
     site: str = "source",
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
+    spare_reprints: bool = False,
 ) -> DataFrame:
     """Take every line that stands on ``min_sites`` or more sites out of every ``text``.
 
@@ -34,6 +37,10 @@ def remove_boilerplate(
     other lines keep their order and spelling. Lines are compared without their outer white space,
     and blank ones always stay. A null text stays null, a text of nothing but boilerplate becomes
     empty, and all rows with a null site count as one site.
+
+    An article that many sites reprint has only widespread lines, so every copy of it is emptied.
+    ``spare_reprints`` prevents that: a text of ``REPRINT_CHARS`` or more characters that would lose
+    all its lines stays whole, for document deduplication to keep one copy of.
     """
     lines = line_occurrences(docs, site)
     boilerplate = widespread_lines(lines, min_sites, sketch_bits).select("line_hash")
@@ -42,8 +49,10 @@ def remove_boilerplate(
         .groupBy("document")
         .agg(F.sort_array(F.collect_set("position")).alias("cuts"))
     )
-    marked = packed(docs, document_key()).join(cuts, "document", "left")
+    marked = splittable_join(packed(docs, document_key()), cuts, ["document"], "left")
     text = F.col("row.text")
+    if spare_reprints:
+        marked = marked.withColumn("cuts", F.when(~_is_reprint(text, F.col("cuts")), F.col("cuts")))
     shortened = F.when(F.isnull("cuts"), text).otherwise(_without_lines(text, F.col("cuts")))
     removed = F.zeroifnull(F.array_size("cuts")).cast("long")
     return unpacked(marked, text=shortened, removed_lines=removed)
@@ -80,6 +89,12 @@ def widespread_lines(
     return materialise(certain.unionByName(counted))
 
 
+def _is_reprint(text: Column, cuts: Column) -> Column:
+    """Whether a text is as long as an article and the cuts take all its non-blank lines."""
+    line_count = F.regexp_count(text, F.lit(rf"[^{WHITE_SPACE}][^\n]*"))
+    return (F.array_size(cuts) == line_count) & (F.length(text) >= REPRINT_CHARS)
+
+
 def _without_lines(text: Column, cuts: Column) -> Column:
     """The text less the lines at some ascending positions, in time linear in its length."""
 

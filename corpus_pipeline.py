@@ -32,9 +32,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that ten or more sources share, and count ``n_chars`` anew.
 
-    A document goes if its text is null or blank afterwards. Repeated rows stay repeated.
+    An article that so many sources reprint in full stays as it is, and the next stage keeps one
+    copy. A document goes if its text is null or blank afterwards. Repeated rows stay repeated.
     """
-    cleaned = remove_boilerplate(docs.select(*COLUMNS))
+    cleaned = remove_boilerplate(docs.select(*COLUMNS), spare_reprints=True)
     kept = cleaned.where(F.col("text").rlike(f"[^{WHITE_SPACE}]"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.helpers import components_of, documents, plain_simhash
+from tests.llm.helpers import components_of, documents, plain_simhash, prose
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,13 @@ def test_one_document_of_each_group_stays(outputs):
     assert sorted(row["doc_id"] for row in outputs[2]) == sorted(leaders) != sorted(prints)
 
 
+def test_an_article_that_many_sources_reprint_stays_once(spark):
+    rows = [(n, prose(1, 100), "en", f"site {n}") for n in range(12)]
+    cleaned = corpus_pipeline.remove_shared_lines(spark, documents(spark, rows), "unused")
+    unique = corpus_pipeline.remove_near_duplicates(spark, cleaned, "unused")
+    assert [row[:4] for row in unique.collect()] == rows[:1]
+
+
 def test_the_mix_fills_its_budget_and_is_encoded(outputs):
     *_, unique, mixed, encoded = outputs
     sizes = {row["doc_id"]: len(row["text"].split()) for row in unique}

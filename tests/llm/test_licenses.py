@@ -87,10 +87,17 @@ def test_only_ascii_is_lowered_or_separates_words(spark):
     assert [len(found[n]) for n in range(5)] == [1, 0, 0, 0, 1]
 
 
+def test_repeated_rows_are_each_reported_with_their_own_spans(spark):
+    rows = [(doc_id, "MIT License, or the MIT license") for doc_id in (1, 1, None, None, None)]
+    found = scan_licenses(documents(spark, rows)).collect()
+    assert sorted((row.doc_id for row in found), key=str) == [doc_id for doc_id, _ in rows]
+    assert all([span.first_word for span in row.spans] == [0, 4] for row in found)
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     rows = scan_licenses(odd_docs).collect()
     sizes = {1: 0, 2: 0, 3: 0, 4: 6, 5: 6, None: 8, 6: 2, 7: 6, 8: 60_005}
-    assert len(rows) == 9 and {row.doc_id: row.n_words for row in rows} == sizes
+    assert len(rows) == 10 and {row.doc_id: row.n_words for row in rows} == sizes
     assert [(s.label, s.first_word) for row in rows for s in row.spans] == [("mit", 60_003)]
     assert scan_licenses(no_docs).collect() == []
     with pytest.raises(ValueError, match="a word each"):

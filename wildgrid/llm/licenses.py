@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wildgrid.llm.batches import apply_sliced
-from wildgrid.llm.corpus import ascii_lower, document_key, or_empty
+from wildgrid.llm.corpus import ascii_lower, or_empty
 from wildgrid.llm.license_texts import TEMPLATES, Template
 from wildgrid.sources.scratch import materialise
 from wildgrid.sources.tables import small_table
@@ -36,15 +36,15 @@ def scan_licenses(
     max_drift: int = MAX_DRIFT,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_words`` and the ``spans`` that match a template.
+    """Every row's ``doc_id``, ``n_words`` and the ``spans`` that match a template.
 
     Spans come in text order. Each has its ``first_word`` and ``last_word``, counted from 0, the
     number of its ``template``, its ``label`` and a ``similarity``: the words it shares with the
     template, in order, over the words that either has. That is 1 only for the exact wording.
     Diagonals up to ``max_drift`` words apart make one span.
 
-    Null and empty texts have no words and no spans, and long ones are scanned to their end. Rows
-    that are equal in id and text, null ids included, are one document.
+    Null and empty texts have no words and no spans, and long ones are scanned to their end.
+    Repeated rows and those with a null id each get their row.
     """
     wordings = [re.findall(WORD, template.text.encode().lower().decode()) for template in templates]
     if not wordings or not all(wordings) or sum(map(len, wordings)) > MAX_TEMPLATE_WORDS:
@@ -85,7 +85,9 @@ def _hits(docs: DataFrame, wordings: Sequence[list[str]], gram_words: int) -> Da
     index = index.withColumn("hash", F.xxhash64("words")).drop("words")
 
     words = F.regexp_extract_all(ascii_lower(or_empty("text")), F.lit(WORD), 0)
-    texts = docs.select(document_key(), words.alias("words")).withColumn("n_words", F.size("words"))
+    # The serial tells repeated rows apart. It is written down with the hits before it is relied on.
+    document = F.struct("doc_id", F.monotonically_increasing_id().alias("serial")).alias("document")
+    texts = docs.select(document, words.alias("words")).withColumn("n_words", F.size("words"))
     shifted = (F.slice("words", n + 1, F.col("n_words")).alias(f"w{n}") for n in range(max(sizes)))
     rolling = F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "gram")
     gram = [F.col(f"gram.w{n}") for n in range(max(sizes))]

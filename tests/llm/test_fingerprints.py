@@ -73,6 +73,15 @@ def test_one_change_in_a_long_text_needs_only_the_smallest_table(spark):
     assert (found.cells, found.removed, len(found.added)) == (CELLS, [digest], 1)
 
 
+@pytest.mark.parametrize("count, likeness", [(10, 0), (200, 199 / 200)])
+def test_only_an_overlong_line_is_compared_sentence_by_sentence(spark, count, likeness):
+    line = " ".join(f"This is sentence {n:03d}." for n in range(count))
+    versions = small_table(spark, [(line, line.replace("007", "new"))], "old string, new string")
+    changed = F.xxhash64(F.lit("This is sentence 007." if likeness else line))
+    found, digest = versions.select(compare_versions("old", "new").versions[0], changed).first()
+    assert (found.likeness, found.removed) == (pytest.approx(likeness), [digest])
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     prints = odd_docs.select("text", fingerprint("text").alias("own")).collect()
     assert len(prints) == 10 and len({bytes(row.own) for row in prints}) == 6

@@ -4,12 +4,16 @@ A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 20
 is added to one cell in each of three parts. Subtracting two tables cancels the paragraphs they
 share, however long the texts are. What is left is peeled off cell by cell.
 
-A paragraph is a non-blank line without its outer white space. Its digest is Spark's ``xxhash64``
-of it, with the seed raised by one for each earlier copy in the text; order plays no part. Null,
-empty and blank texts have no paragraph. All functions here work row by row, without a shuffle.
+A paragraph is a non-blank line without its outer white space. A line of over a kilobyte is taken
+for running text that has lost its breaks, and each of its sentences counts as a paragraph; else one
+changed word would make all of it differ. A paragraph's digest is Spark's ``xxhash64`` of it, with
+the seed raised by one for each earlier copy in the text; order plays no part. Null, empty and blank
+texts have no paragraph. All functions here work row by row, without a shuffle.
 """
 
+import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +27,8 @@ from wildgrid.llm.batches import apply_sliced, offsets_of, utf8
 PARTS = 3
 CELLS = 24
 SEED = 42
+MAX_LINE_BYTES = 1024
+SENTENCE_BREAK = re.compile(rb"(?<=[.!?])\s+")
 
 # A cell is three sums modulo 2**64. The tally counts paragraphs in its lower half and their bytes
 # in its upper half; the check is a second hash that tells a lone digest from a sum of several.
@@ -122,11 +128,16 @@ def _rehash(digests: np.ndarray, salt: int) -> np.ndarray:
     return (mixed ^ mixed >> 31).view(np.int64)
 
 
+def _split(text: bytes) -> Iterator[bytes]:
+    for line in filter(None, map(bytes.strip, text.split(b"\n"))):
+        yield from SENTENCE_BREAK.split(line) if len(line) > MAX_LINE_BYTES else [line]
+
+
 def _paragraphs(texts: pa.Array) -> _Entries:
     digests, sizes, counts = [], [], []
     for text in texts.to_pylist():
         copies, found = Counter(), {}
-        for paragraph in filter(None, map(bytes.strip, text.split(b"\n"))):
+        for paragraph in _split(text):
             found[xxh64_intdigest(paragraph, SEED + copies[paragraph])] = len(paragraph)
             copies[paragraph] += 1
         digests += found

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, box, recorded, to_frame
 from wildgrid.functions.pixels import BLOCK_KEY
 from wildgrid.operators import corridors, polygons, rasters, sites
-from wildgrid.plans import features, routes_sql, windows
+from wildgrid.plans import features, impacts, routes_sql, windows
 from wildgrid.plans.layers import raw_terrain
+from wildgrid.plans.sites import _per_circle
 from wildgrid.plans.study import Study
 from wildgrid.plans.suitability import suitability
 from wildgrid.sources.scratch import materialise
@@ -58,6 +59,25 @@ def test_a_block_that_half_of_all_routes_cross_is_shared(spark, as_if_crowded):
     assert size == CROWD > 6 * largest
 
 
+def test_a_site_that_half_of_all_requests_ask_for_is_shared(spark, as_if_crowded):
+    requests = spark.range(CROWD, numPartitions=16).selectExpr(
+        "id AS request_id",
+        "32 + if(id % 2 = 0, 0, id % 500) / 1000 AS latitude",
+        "-110 - if(id % 2 = 0, 0, id % 5) / 1000 AS longitude",
+        "2D AS radius_km",
+    )
+    answers = _per_circle(requests, lambda circles: circles.groupBy(*sites.CIRCLE).count())
+    size, largest = largest_task(spark, answers)
+    assert size == CROWD > 6 * largest
+
+
+def test_the_impact_report_joins_the_feeds_once(spark, tiny_dir):
+    with recorded(spark) as activity:
+        impacts.habitat_impact_report(spark, tiny_dir)
+    started = [event for event in activity if event["Event"].endswith("SQLExecutionStart")]
+    assert sum("sightings.parquet" in event["physicalPlanDescription"] for event in started) == 1
+
+
 def test_the_feature_matrix_shuffles_its_records_once(spark, data_dir, work_dir, as_if_large):
     with recorded(spark) as activity:
         matrix = features.feature_matrix(spark, data_dir, work_dir)

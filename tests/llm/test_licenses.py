@@ -81,6 +81,16 @@ def test_a_reworded_notice_gets_its_own_label_and_not_its_relatives(spark):
         assert 0.9 < min(similarity for *_, similarity in found[n]) < 1
 
 
+def test_each_of_very_many_notices_in_one_text_gets_its_closest_template(spark):
+    relative = Template("relative", " ".join([*WORDS[:-2], "other", "ending"]))
+    notice = " ".join([*WORDS[:20], "changed", *WORDS[21:], "next "])
+    docs = documents(spark, [(None, notice * 10_000), (1, relative.text)])
+    assert spans_by_id(scan_licenses(docs, [*TERMS, relative])) == {
+        None: [("terms", at, at + 39, 39 / 41) for at in range(0, 410_000, 41)],
+        1: [("relative", 0, 39, 1)],
+    }
+
+
 def test_only_ascii_is_lowered_or_separates_words(spark):
     texts = ["MIT_License", "mİt license", "mit\u00a0license", "émit license", "CC\nBY 4.0"]
     found = spans_by_id(scan_licenses(documents(spark, enumerate(texts))))

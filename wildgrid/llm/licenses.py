@@ -27,6 +27,8 @@ MAX_DRIFT = 8
 MIN_SIMILARITY = 0.8
 # Bounds the template positions that are broadcast.
 MAX_TEMPLATE_WORDS = 2_000_000
+# Overlapping spans are looked for within stretches of this many words.
+STRETCH_WORDS = 64
 
 
 def scan_licenses(
@@ -54,18 +56,20 @@ def scan_licenses(
     candidates = _merge_neighbours(_diagonals(hits.where("template IS NOT NULL")), max_drift)
     # A vote vouches for at most one gram's words, so fewer votes cannot reach the similarity.
     promising = candidates.where(F.col("votes") * gram_words / F.col("length") >= min_similarity)
-    verified = promising.withColumn("similarity", _similarity(wordings))
+    similarity = _similarity(wordings).alias("similarity")
+    rated = promising.select("document", "first_word", "last_word", "template", similarity)
+    verified = materialise(rated.where(F.col("similarity") >= min_similarity))
 
     label = F.lit([template.label for template in templates])[F.col("template")]
     span = F.struct("first_word", "last_word", "template", label.alias("label"), "similarity")
     spans = (
-        verified.where(F.col("similarity") >= min_similarity)
+        _unbeaten(verified)
         .groupBy("document")
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
     every_document = hits.groupBy("document").agg(F.max("n_words").cast("long").alias("n_words"))
     return every_document.join(spans, "document", "left").select(
-        "document.doc_id", "n_words", F.coalesce(_best(F.col("spans")), F.array()).alias("spans")
+        "document.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans")
     )
 
 
@@ -161,16 +165,16 @@ def _common_in_order(words: Sequence[str], places: Mapping[str, int], length: in
     return length - unmatched.bit_count()
 
 
-def _best(spans: Column) -> Column:
-    """Drop the inexact spans that lie mostly under a closer one, as related notices read alike."""
+def _unbeaten(spans: DataFrame) -> DataFrame:
+    """Drop the spans that lie mostly under a closer one, as related notices read alike.
 
-    def is_beaten(span: Column) -> Column:
-        def beats(other: Column) -> Column:
-            end = F.least(span["last_word"], other["last_word"])
-            overlap = end - F.greatest(span["first_word"], other["first_word"])
-            is_closer = other["similarity"] > span["similarity"]
-            return is_closer & (2 * overlap > span["last_word"] - span["first_word"])
-
-        return F.exists(spans, beats)
-
-    return F.filter(spans, lambda span: (span["similarity"] == 1) | ~is_beaten(span))
+    Such a rival covers the span's middle. Only the spans over that stretch are compared with it, so
+    a file of many thousand notices costs no more than as many files of one.
+    """
+    stretches = f"sequence(first_word div {STRETCH_WORDS}, last_word div {STRETCH_WORDS})"
+    rivals = spans.selectExpr("struct(*) AS rival", f"explode({stretches}) AS stretch")
+    overlap = "least(last_word, rival.last_word) - greatest(first_word, rival.first_word)"
+    beats = f"""
+        rival.document = document AND stretch = (first_word + last_word) div {2 * STRETCH_WORDS}
+        AND rival.similarity > similarity AND 2 * ({overlap}) > last_word - first_word"""
+    return spans.join(rivals, F.expr(beats), "left_anti")

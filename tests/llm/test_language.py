@@ -1,11 +1,13 @@
 """Rank-order profiles equal a plain count, and tell held-out documents' languages apart."""
 
+import random
 import zlib
 from collections import Counter
 
 import pytest
 import regex
 
+from tests.helpers import recorded
 from tests.llm.helpers import LONG_TEXT, assert_extras_kept, documents
 from wildgrid.llm import language, queries
 from wildgrid.llm.language import identify_language, keep_recognised, learn_profiles
@@ -47,6 +49,15 @@ def test_profiles_and_distances_equal_brute_force(spark, stored_documents):
         assert (row.lang_pred, row.score) == plain_guess(row.text, expected)
 
 
+def test_no_task_ranks_all_n_grams_of_a_language(spark, as_if_large):
+    text = "".join(map(chr, random.Random(2).choices(range(0x4E00, 0x5E00), k=600_000)))
+    with recorded(spark) as activity:
+        profile = learn_profiles(documents(spark, [(1, text, "zh")]), size=1100)
+    assert [row.gram for row in sorted(profile.collect())] == plain_profile([text], 1100)
+    stages = activity.by_stage("Shuffle Read Metrics", "Total Records Read")
+    assert max(map(max, stages)) <= language.HEATS * 1100 < max(map(sum, stages)) / 4
+
+
 def test_held_out_accuracy(spark, data_dir, stored_documents):
     labels = {row["doc_id"]: row["lang"] for row in stored_documents}
     rows = queries.language_id(spark, data_dir).collect()

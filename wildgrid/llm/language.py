@@ -26,6 +26,8 @@ DOCUMENT_GRAMS = 300
 MIN_SCORE = 0.3
 # Bounds the table of ranks, different n-grams times languages, that every task is sent.
 MAX_RANKS = 50_000_000
+# A language's n-grams are ranked in this many heats, and only the best of each meet in one task.
+HEATS = 256
 
 LETTER = r"\p{L}"
 WORD = r"[\p{L}\p{M}]+"
@@ -58,8 +60,10 @@ def learn_profiles(docs: DataFrame, size: int = LANGUAGE_GRAMS) -> DataFrame:
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", utf8("text").alias("text"))
     counts = labelled.mapInArrow(count, "lang string, gram string, count bigint")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    top = totals.withColumn("place", place).where(F.col("place") <= size)
+    top = totals.withColumn("heat", F.pmod(F.xxhash64("gram"), F.lit(HEATS)))
+    for rivals in (Window.partitionBy("lang", "heat"), Window.partitionBy("lang")):
+        place = F.row_number().over(rivals.orderBy(F.desc("count"), "gram"))
+        top = top.withColumn("place", place).where(F.col("place") <= size)
     return materialise(top.select("lang", (F.col("place") - 1).alias("rank"), "gram"))
 
 

@@ -99,6 +99,12 @@ def test_markup_of_a_single_page(markup, blocks):
     assert articles(markup) == [blocks]
 
 
+def test_character_references_of_thousands_of_digits():
+    # This corrupt markup is made up for the test.
+    padded, huge = f"&#{'0' * 5000}65;", f"&#{'1' * 5000};"
+    assert articles(f'<p title="{huge}">{padded} {huge} &#128512;') == [["A \ufffd 😀"]]
+
+
 def test_very_deep_and_very_wide_pages():
     assert articles("<div>x" * 5000) == [["x"] * 5000]
     lines = [prose(seed, 3000, 1).split() for seed in (1, 2)]

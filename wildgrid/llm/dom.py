@@ -41,6 +41,8 @@ FURNITURE_NAMES = set(
 DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)-\S*")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits, and eight are beyond Unicode already.
+OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -91,7 +93,7 @@ def has_landmark(node: Node) -> bool:
 def parse_page(html: str) -> Node:
     """The tree of any markup, however broken. Character references are decoded."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
+    builder.feed(OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     builder.close()
     builder.end_block()
     root = builder.open[0].node

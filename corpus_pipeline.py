@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 beyond those of a document are dropped, whatever their names, and an empty table stays empty.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from wildgrid.llm.language import keep_recognised, learn_profiles
 from wildgrid.llm.pieces import tokenize
 from wildgrid.llm.queries import standard_mix, standard_vocabulary
 from wildgrid.llm.simhash import drop_near_duplicates
+from wildgrid.plans.origins import digest
+from wildgrid.sources import files
 from wildgrid.sources.scratch import scratch_folder
-from wildgrid.sources.tables import write_folder
+from wildgrid.sources.tables import read_folder, read_manifest, write_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -73,9 +77,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``<sf_dir>/documents.parquet``, storing each in the shared folder."""
-    docs, folder = read_documents(spark, sf_dir), scratch_folder(spark)
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``<sf_dir>/documents.parquet``, storing each in the shared folder.
+
+    With ``work_dir`` the stages are kept there, and a run that was stopped goes on after the last
+    finished one. A stage that is damaged, or whose input has changed, is written to a new folder.
+    """
+    table, folder = f"{sf_dir}/documents.parquet", work_dir or scratch_folder(spark)
+    docs = read_documents(spark, sf_dir)
+    origin = digest([files.qualified(spark, table), files.stamps(spark, table)])
     for name, stage in STAGES:
-        docs = write_folder(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        path = _finished(spark, f"{folder}/{name}-*", origin)
+        if path is None:
+            path = f"{folder}/{name}-{uuid.uuid4().hex}"
+            write_folder(stage(spark, docs, sf_dir), path, made_from=origin)
+        docs, origin = read_folder(spark, path), read_manifest(spark, path)["origin"]
     return docs
+
+
+def _finished(spark: SparkSession, pattern: str, origin: str) -> str | None:
+    """Of the folders that match a pattern, one that is whole and was made from the given input."""
+    for path in files.matching(spark, pattern):
+        if (read_manifest(spark, path) or {}).get("made_from") == origin:
+            return path
+    return None

@@ -15,7 +15,8 @@ from tests.llm.helpers import components_of, documents, plain_simhash, prose
 def outputs(spark, data_dir):
     last = corpus_pipeline.run(spark, data_dir).inputFiles()[0]
     folder = Path(last.removeprefix("file:")).parents[1]
-    return [pq.read_table(folder / name).to_pylist() for name, _ in corpus_pipeline.STAGES]
+    stored = (next(folder.glob(f"{name}-*")) for name, _ in corpus_pipeline.STAGES)
+    return [pq.read_table(path).to_pylist() for path in stored]
 
 
 def test_documents_in_a_known_language_stay_as_they_are(outputs, stored_documents):
@@ -84,3 +85,38 @@ def test_each_stage_on_odd_rows(spark, odd_docs, name, ids):
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_run_repeats_only_stages_that_are_unfinished_damaged_or_outdated(
+    spark, tmp_path, monkeypatch
+):
+    started, failing, work_dir = [], {"b"}, tmp_path / "work"
+
+    def appending(letter: str):
+        def stage(spark, docs, sf_dir):
+            started.append(letter)
+            if letter in failing:
+                raise OSError("stopped")
+            return docs.selectExpr(f"text || '{letter}' AS text")
+
+        return letter, stage
+
+    def deliver(text: str) -> None:
+        documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet", "overwrite")
+
+    def rerun() -> tuple[str, str]:
+        started.clear()
+        (row,) = corpus_pipeline.run(spark, str(tmp_path), str(work_dir)).collect()
+        return row.text, "".join(started)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(appending, "abc")])
+    deliver("old ")
+    with pytest.raises(OSError, match="stopped"):
+        rerun()
+    failing.clear()
+    assert rerun() == ("old abc", "bc")
+    assert rerun() == ("old abc", "")
+    next(work_dir.glob("b-*/part-*")).write_bytes(b"")
+    assert rerun() == ("old abc", "bc")
+    deliver("new ")
+    assert rerun() == ("new abc", "abc")

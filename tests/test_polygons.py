@@ -1,12 +1,14 @@
 """Containment, simplification, measures and dissolving on shapes built to be awkward."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import FRAME, box, contains, coordinates, ring, to_frame
-from wildgrid.functions.geometry import Lattice
-from wildgrid.operators import outlines, polygons, rasters
+from wildgrid.functions.geometry import CELL, Lattice
+from wildgrid.operators import outlines, polygons, rasters, segments
 from wildgrid.operators.dissolve import dissolve
 from wildgrid.operators.fishnet import Fishnet
 from wildgrid.plans import ecoregions, ecoregions_sql, exchange, macro_grid_sql
@@ -160,6 +162,32 @@ def test_dissolving_hand_made_shapes(spark, tile_side):
     }
 
 
+def test_crowded_segments_get_small_cells_and_every_crossing_pair_shares_one(spark):
+    rng = np.random.default_rng(8)
+    tails = rng.uniform(-30, 30, (2000, 2))
+    heads = tails + rng.normal(0, 1, tails.shape) * rng.choice([1, 900], (2000, 1), p=[0.98, 0.02])
+    rows = [(n, *ends) for n, ends in enumerate(np.c_[tails, heads].tolist())]
+    table = small_table(spark, rows, "id int, x1 double, y1 double, x2 double, y2 double")
+    placed = to_frame(segments.uncrowded_cells(table, [], Lattice(500.0), 0.001))
+    cells = placed.groupby(["level", *CELL]).id.agg(sorted)
+    paired = {pair for members in cells for pair in combinations(members, 2)}
+
+    def sides(points: np.ndarray) -> np.ndarray:
+        along, toward = (heads - tails)[:, None], points - tails[:, None]
+        return along[..., 0] * toward[..., 1] - along[..., 1] * toward[..., 0]
+
+    straddles = sides(tails) * sides(heads) < 0
+    crossing = set(map(tuple, np.argwhere(np.triu(straddles & straddles.T, 1)).tolist()))
+    assert len(crossing) > 500 and crossing <= paired and set(placed.level) == {0, 1, 2}
+    assert cells.map(len).max() <= segments.MAX_CELL_SEGMENTS and len(paired) < 2000**2 / 40
+
+
+def test_dissolving_hundreds_of_parcels_within_one_cell(spark):
+    parcels = [("farm", [box(3 * i, 3 * j, 3 * i + 4, 3 * j + 4)]) for i, j in np.ndindex(30, 10)]
+    (merged,) = outlines.with_measures(dissolve(polygon_table(spark, parcels), ["name"])).collect()
+    assert (merged.polygon_count, len(merged.rings), merged.area_m2) == (300, 1, 91 * 31)
+
+
 def test_dissolved_ecoregions_cover_what_their_polygons_covered_exactly_once(spark, data_dir, duck):
     merged = exchange.dissolve_outlines(spark, data_dir).toArrow().to_pylist()
     stored = duck.sql(

@@ -28,10 +28,10 @@ from wildgrid.operators.balance import splittable_join, spread
 from wildgrid.operators.components import connected_components
 from wildgrid.operators.outlines import ring_moments
 from wildgrid.operators.polygons import EDGE_MARGIN_M, ZoneIndex, index_zones
-from wildgrid.operators.segments import cells_along, segments_of
+from wildgrid.operators.segments import segments_of, uncrowded_cells
 from wildgrid.sources.scratch import materialise
 
-# Edges are compared only within cells this small, which hold a handful of them each.
+# Edges are compared only within cells this small, or smaller still where they crowd.
 MEETING_LATTICE = Lattice(500.0)
 CHAIN_LATTICE = Lattice(50_000.0)
 # Gaps and slivers narrower than this are treated as a shared border.
@@ -97,10 +97,11 @@ def _cut_edges(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
     rings = polygons.selectExpr(*keys, "polygon_id AS owner", "explode_outer(rings) AS ring")
     edges = materialise(_each_once(segments_of(rings, "ring", [*keys, "owner"]), keys))
     edges = assign(edges, edge=segment_between(*SEGMENT_ENDS))
-    placed = cells_along(edges, MEETING_LATTICE, EDGE_MARGIN_M)
-    others = placed.selectExpr(*keys, *CELL, "edge AS other", "owner AS other_owner")
+    placed = uncrowded_cells(edges, keys, MEETING_LATTICE, EDGE_MARGIN_M)
+    cell = [*keys, "level", *CELL]
+    others = placed.selectExpr(*cell, "edge AS other", "owner AS other_owner")
     cuts = (
-        splittable_join(placed, others, [*keys, *CELL])
+        splittable_join(placed, others, cell)
         .where("owner != other_owner")
         .selectExpr(*keys, "edge", f"explode({_meeting_points()}) AS point")
         .groupBy(*keys, "edge")

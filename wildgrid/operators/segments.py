@@ -1,12 +1,21 @@
 """Keying line segments by the lattice cells they pass, which makes spatial joins equi-joins."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from wildgrid.functions.geometry import Lattice, clamp, line_segments
-from wildgrid.functions.sql import double
-from wildgrid.operators.balance import spread
+from wildgrid.functions.geometry import CELL, Lattice, clamp, line_segments, squared_distance
+from wildgrid.functions.sql import assign, double
+from wildgrid.operators.balance import split_crowded, spread
+from wildgrid.sources.scratch import materialise
+
+# A cell with more segments than this is cut into 8 x 8 smaller ones.
+MAX_CELL_SEGMENTS = 256
+SUBCELLS = 8
+# No cell separates the segments that meet in one point, so the cutting must end somewhere.
+MAX_CUTS = 4
 
 
 def segments_of(
@@ -39,3 +48,32 @@ def cells_along(segments: DataFrame, lattice: Lattice, margin_m: float) -> DataF
 
     rows = segments.selectExpr("*", f"{span(lattice.cell_y, 'y1, y2')} AS cell_y")
     return rows.selectExpr("*", f"{span(lattice.cell_x, ends_in_row)} AS cell_x")
+
+
+def uncrowded_cells(
+    segments: DataFrame, keys: Sequence[str], lattice: Lattice, margin_m: float
+) -> DataFrame:
+    """``cells_along`` with smaller cells, of a higher ``level``, where a key's segments crowd.
+
+    Segments of a key that come within the margin of each other still share a cell, but far fewer
+    of the others do. The keys must not be null.
+    """
+    levels = [cells_along(segments, lattice, margin_m)]
+    for _ in range(MAX_CUTS):
+        levels[-1], crowded = split_crowded(levels[-1], [*keys, *CELL], MAX_CELL_SEGMENTS)
+        if crowded is None:
+            break
+        lattice = replace(lattice, size=lattice.size / SUBCELLS)
+        levels.append(materialise(_in_subcells(crowded, lattice, margin_m)))
+    numbered = (assign(placed, level=str(level)) for level, placed in enumerate(levels))
+    return reduce(DataFrame.unionByName, numbered)
+
+
+def _in_subcells(placed: DataFrame, finer: Lattice, margin_m: float) -> DataFrame:
+    """Each segment in those parts of its cell whose surrounding circle it touches."""
+    for axis in CELL:
+        parts = f"sequence({axis} * {SUBCELLS}, ({axis} + 1) * {SUBCELLS} - 1)"
+        placed = placed.selectExpr("*", f"explode({parts}) AS part")
+        placed = assign(placed, **{axis: "part"}).drop("part")
+    gap = squared_distance(finer.left("cell_x + 0.5D"), finer.bottom("cell_y + 0.5D"))
+    return placed.where(f"{gap} <= {double(2 * (finer.size / 2 + margin_m) ** 2)}")

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.helpers import arrow_table, assert_same_rows
+from tests.helpers import arrow_table, assert_same_rows, recorded
 from wildgrid.plans import points_sql, sites, vegetation_sql
 from wildgrid.sources import files
 from wildgrid.sources.snapshots import SnapshotTable
@@ -82,6 +82,36 @@ def test_grid_summary(spark, data_dir, duck, tmp_path):
     assert_same_rows(result, duck.sql(points_sql.GRID_SUMMARY_150M))
 
 
+def test_a_delivery_to_the_grid_summary_reads_only_its_own_checklists(spark, tmp_path):
+    def deliver(table: str, file: str, rows: list[dict]) -> str:
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(table, rows), folder / file)
+        return str(folder)
+
+    def outing(number: int) -> dict:
+        return {"sampling_event_identifier": f"S{number}", "latitude": "32", "longitude": "-110"}
+
+    def catch_up() -> tuple[int, int]:
+        with recorded(spark) as activity:
+            cells = records.stream_grid_summary(spark, str(tmp_path), *feeds, f"{tmp_path}/out")
+        return sum(cell.total_individuals for cell in cells.collect()), activity.rows_scanned()
+
+    for start in range(10_000, 20_000, 1000):
+        deliver("checklists", str(start), [*map(outing, range(start, start + 1000))])
+    bird = {"scientific_name": "Calypte anna", "observation_count": "2"}
+    report = {"event_date": "2020-05-01", "decimal_latitude": "32", "decimal_longitude": "-110"}
+    feeds = (
+        deliver("sightings", "first", [outing(number) | bird for number in (19_005, 19_950)]),
+        deliver("occurrence_reports", "first", []),
+    )
+    birds, scanned = catch_up()
+    assert birds == 4 and scanned < 1100
+    deliver("occurrence_reports", "second", [report | bird])
+    birds, scanned = catch_up()
+    assert birds == 5 and scanned < 100
+
+
 def test_ndvi_composite(spark, data_dir, duck, tmp_path):
     scenes, output = Feed(data_dir, "scene_blocks", tmp_path), tmp_path / "out"
     result = run_with_a_stop(

@@ -123,6 +123,13 @@ def _add_up(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*SUMMARY_CELL, "scientific_name").agg(*totals)
 
 
+def _checklists_of(sightings: DataFrame, checklists: DataFrame) -> DataFrame:
+    """The checklists that some sightings belong to; the range of their ids reaches the scan."""
+    first, last = sightings.agg(F.min(CHECKLIST_ID), F.max(CHECKLIST_ID)).first()
+    in_range = checklists.where(F.col(CHECKLIST_ID).between(F.lit(first), F.lit(last)))
+    return in_range.join(sightings.select(CHECKLIST_ID).distinct(), CHECKLIST_ID, "left_semi")
+
+
 def stream_grid_summary(
     spark: SparkSession,
     data_dir: str,
@@ -133,17 +140,22 @@ def stream_grid_summary(
 ) -> DataFrame:
     """Add arriving sightings and reports to the 150 m summary, placed by the stored checklists.
 
-    The checklists are projected once for all batches of a run. The stored summary is the only
-    state; a batch repeated after a stop is not added twice.
+    A batch projects only the checklists of its own sightings, and if those are stored in order of
+    their ids, it skips the files beyond its range. The stored summary is the only state; a batch
+    repeated after a stop is not added twice.
     """
-    outings = materialise(occurrences.outing_places(read_table(spark, data_dir, "checklists")))
+    checklists, table = read_table(spark, data_dir, "checklists"), summary_cells(spark, output_dir)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialise(batch, spark)
+        birds, cleaned = arrived.where("is_report IS NULL"), arrived.where("is_report")
+        outings = occurrences.outing_places(_checklists_of(birds, checklists))
+        points = occurrences.points_of_feeds(outings, birds, cleaned)
+        table.merge(occurrences.summarise_grid(points), batch_id)
+
     sightings = arrivals(spark, sightings_dir, "sightings", files_per_batch)
     reports = arrivals(spark, reports_dir, "occurrence_reports", files_per_batch)
-    points = occurrences.points_of_feeds(outings, sightings, occurrences.clean_reports(reports))
-    table = summary_cells(spark, output_dir)
-    catch_up_with(
-        points.drop("source", "date"),
-        lambda batch, batch_id: table.merge(occurrences.summarise_grid(batch), batch_id),
-        output_dir,
-    )
+    sighted = sightings.select(CHECKLIST_ID, "scientific_name", "observation_count")
+    reported = occurrences.clean_reports(reports).withColumn("is_report", F.lit(True))
+    catch_up_with(sighted.unionByName(reported, allowMissingColumns=True), add, output_dir)
     return table.read()

@@ -105,6 +105,21 @@ def test_character_references_of_thousands_of_digits():
     assert articles(f'<p title="{huge}">{padded} {huge} &#128512;') == [["A \ufffd 😀"]]
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<a href=/x ", "<!--", "</p ", "<?x ", "<!x "])
+@pytest.mark.parametrize("times", [1, 50_000])
+def test_a_page_that_breaks_off_inside_markup(piece, times):
+    # This corrupt markup is made up for the test.
+    assert articles(f"<p>whole<p>cut {piece * times}") == [["whole", "cut"]]
+
+
+def test_odd_comments_and_open_references_lose_no_text():
+    assert articles("<!--><p>a<!-- x --!><p>b<!-- y -- ><p>c &amp") == [["a", "b", "c &"]]
+
+
+def test_articles_that_are_never_closed():
+    assert articles("<article>x" * 5000) == [["x"] * 5000]
+
+
 def test_very_deep_and_very_wide_pages():
     assert articles("<div>x" * 5000) == [["x"] * 5000]
     lines = [prose(seed, 3000, 1).split() for seed in (1, 2)]

@@ -43,6 +43,8 @@ NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits, and eight are beyond Unicode already.
 OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+COMMENT = re.compile(r"<!--(?:-?>|.*?--(?:!|\s*)>)", re.DOTALL)
+MARKUP_START = re.compile("<[A-Za-z/!?]")
 
 
 @dataclass(eq=False)
@@ -87,7 +89,9 @@ def has_headline(node: Node) -> bool:
 
 def has_landmark(node: Node) -> bool:
     """Whether the markup itself says that the article is in here."""
-    return any(n.tag == "main" or n.tag == "article" and has_headline(n) for n in walk(node))
+    if node.tag == "article":
+        return any(below.tag in ("main", "h1") for below in walk(node))
+    return node.tag == "main" or any(has_landmark(n) for n in node.children if not n.is_furniture)
 
 
 def parse_page(html: str) -> Node:
@@ -181,6 +185,20 @@ class _TreeBuilder(HTMLParser):
         """Skip ``<![...>`` as browsers do; the inherited method rejects unknown keywords."""
         return self.parse_bogus_comment(start, report)
 
+    def parse_comment(self, start: int, report: bool = True) -> int:
+        """Let ``<!-->`` and ``--!>`` end a comment too, as browsers do."""
+        comment = COMMENT.match(self.rawdata, start)
+        return comment.end() if comment else -1
+
+    def close(self) -> None:
+        """Drop a tag or comment in which the page breaks off, as browsers do.
+
+        The inherited method may turn it into text, and take quadratic time over that.
+        """
+        if MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
+        super().close()
+
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
             block = Node(TEXT, text=text, linked=min(self.linked, len(text)))

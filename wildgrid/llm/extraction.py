@@ -39,7 +39,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
 
     Null or empty markup gives an empty text. Repeated rows each get their row, and copies of a
     page count once as evidence. A page without a host, or on a host with fewer than three different
-    pages, shows no template and is judged by its own markup alone.
+    pages, shows no template and is judged by its own markup alone. A page that breaks off inside a
+    tag or comment keeps the text before it.
     """
     host = F.nullif(url_host("url"), F.lit("")).alias("host")
     located = pages.select("page_id", "url", host, utf8("html").alias("html"))

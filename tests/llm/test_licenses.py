@@ -1,6 +1,8 @@
 """Diagonal voting finds every exact licence name, and notices that were edited."""
 
 import random
+import re
+from itertools import combinations
 
 import pytest
 
@@ -21,6 +23,19 @@ def spans_by_id(rows) -> dict:
     }
 
 
+def plain_similarity(words: list[str], wording: list[str]) -> float:
+    """Brute force: the best similarity of any run of the words."""
+    best = 0
+    for first in range(len(words)):
+        row = [0] * (len(wording) + 1)
+        for size, word in enumerate(words[first:], 1):
+            above, row = row, [0]
+            for at, own in enumerate(wording):
+                row.append(above[at] + 1 if own == word else max(above[at + 1], row[at]))
+            best = max(best, row[-1] / (len(wording) + size - row[-1]))
+    return best
+
+
 def test_base_columns_equal_the_sql(spark, data_dir, corpus_duck):
     expected = corpus_duck.sql(queries_sql.LICENSE_NAME_PLACES)
     found = queries.license_scan(spark, data_dir).drop("spans").toPandas()
@@ -81,6 +96,40 @@ def test_a_reworded_notice_gets_its_own_label_and_not_its_relatives(spark):
         assert 0.9 < min(similarity for *_, similarity in found[n]) < 1
 
 
+def test_unchanged_words_between_close_edits_count(spark):
+    # This rewording is made up for the test.
+    text = """Redistribution and use in source and binary forms, with or without modifications,
+        are allowed provided that the following conditions are met"""
+    found = spans_by_id(scan_licenses(documents(spark, [(1, text)])))
+    assert found == {1: [("bsd", 0, 20, 19 / 23)]}
+
+
+@pytest.mark.parametrize(
+    "template", [NOTICES[0], NOTICES[5], Template("lgpl", "GNU Lesser General Public License")]
+)
+def test_edited_wordings_are_rated_as_by_brute_force(spark, template):
+    # The edits are made up for the test.
+    wording, rng = re.findall(r"\w+", template.text.lower()), random.Random(3)
+    texts = [
+        ["other" if at in pair else word for at, word in enumerate(wording)]
+        for pair in combinations(range(len(wording)), 2)
+        if len(wording) < 25 or pair[1] - pair[0] in (2, 3)
+    ]
+    half = len(wording) // 2
+    texts += [[*wording[:half], *["other"] * count, *wording[half:]] for count in range(14)]
+    for _ in range(150):
+        words = list(wording)
+        for _ in range(rng.randint(1, len(wording) // 4)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = rng.choices([*wording, "x"], k=rng.randint(0, 1))
+        texts.append([*rng.choices(wording, k=rng.randrange(4)), *words, rng.choice(wording)])
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = spans_by_id(scan_licenses(docs, [template]))
+    for n, words in enumerate(texts):
+        best = plain_similarity(words, wording)
+        assert max((span[3] for span in found[n]), default=0) == (best if best >= 0.8 else 0)
+
+
 def test_each_of_very_many_notices_in_one_text_gets_its_closest_template(spark):
     relative = Template("relative", " ".join([*WORDS[:-2], "other", "ending"]))
     notice = " ".join([*WORDS[:20], "changed", *WORDS[21:], "next "])

@@ -3,39 +3,44 @@
 Every run of a few words is hashed and joined to the places where it stands in a template. Such a
 hit votes for its diagonal, the document position less the template position. An unchanged notice
 puts all its votes on one diagonal; added or missing words move the rest to a neighbouring one.
-Texts are read once and never shuffled: only hits are.
+Where enough votes gather for an edited notice, the text is read again and its words are compared.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from wildgrid.llm.batches import apply_sliced
-from wildgrid.llm.corpus import ascii_lower, or_empty
+from wildgrid.llm.batches import apply_sliced, utf8
+from wildgrid.llm.corpus import ascii_lower, document_key, or_empty
 from wildgrid.llm.license_texts import TEMPLATES, Template
+from wildgrid.operators.balance import splittable_join
 from wildgrid.sources.scratch import materialise
 from wildgrid.sources.tables import small_table
 
 # Once A to Z are in lower case: ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
-MAX_DRIFT = 8
 MIN_SIMILARITY = 0.8
 # Bounds the template positions that are broadcast.
 MAX_TEMPLATE_WORDS = 2_000_000
 # Overlapping spans are looked for within stretches of this many words.
 STRETCH_WORDS = 64
+SPANS = "array<struct<first_word bigint, last_word bigint, similarity double, template int>>"
+
+Span = tuple[int, int, float]
 
 
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     gram_words: int = GRAM_WORDS,
-    max_drift: int = MAX_DRIFT,
+    max_drift: int | None = None,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
     """Every row's ``doc_id``, ``n_words`` and the ``spans`` that match a template.
@@ -43,22 +48,32 @@ def scan_licenses(
     Spans come in text order. Each has its ``first_word`` and ``last_word``, counted from 0, the
     number of its ``template``, its ``label`` and a ``similarity``: the words it shares with the
     template, in order, over the words that either has. That is 1 only for the exact wording.
-    Diagonals up to ``max_drift`` words apart make one span.
+    Of a template's overlapping inexact spans, the closest counts. Diagonals up to ``max_drift``
+    words apart make one span; by default, as far apart as ``min_similarity`` allows.
 
     Null and empty texts have no words and no spans, and long ones are scanned to their end.
     Repeated rows and those with a null id each get their row.
     """
-    wordings = [re.findall(WORD, template.text.encode().lower().decode()) for template in templates]
+    wordings = [_words(template.text.encode()) for template in templates]
     if not wordings or not all(wordings) or sum(map(len, wordings)) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"Templates need a word each and at most {MAX_TEMPLATE_WORDS} in all.")
+    if not 0 < min_similarity <= 1:
+        raise ValueError("The least similarity must be above 0 and at most 1.")
 
-    hits = materialise(_hits(docs, wordings, gram_words))
-    candidates = _merge_neighbours(_diagonals(hits.where("template IS NOT NULL")), max_drift)
-    # A vote vouches for at most one gram's words, so fewer votes cannot reach the similarity.
-    promising = candidates.where(F.col("votes") * gram_words / F.col("length") >= min_similarity)
-    similarity = _similarity(wordings).alias("similarity")
-    rated = promising.select("document", "first_word", "last_word", "template", similarity)
-    verified = materialise(rated.where(F.col("similarity") >= min_similarity))
+    hits = materialise(_hits(docs, wordings, gram_words, min_similarity))
+    diagonals = materialise(_diagonals(hits.where("template IS NOT NULL")))
+    is_complete = F.col("votes") == F.col("grams")
+    exact = diagonals.where(is_complete).select(
+        "document",
+        F.col("diagonal").alias("first_word"),
+        (F.col("diagonal") + F.col("length") - 1).alias("last_word"),
+        F.lit(1.0).alias("similarity"),
+        "template",
+    )
+    drift = F.col("slack") if max_drift is None else F.lit(max_drift)
+    promising = _merge_neighbours(diagonals.where(~is_complete), drift).where("votes >= needed")
+    edited = _verify(docs, promising, wordings, min_similarity)
+    verified = materialise(exact.unionByName(edited).distinct())
 
     label = F.lit([template.label for template in templates])[F.col("template")]
     span = F.struct("first_word", "last_word", "template", label.alias("label"), "similarity")
@@ -67,86 +82,122 @@ def scan_licenses(
         .groupBy("document")
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
-    every_document = hits.groupBy("document").agg(F.max("n_words").cast("long").alias("n_words"))
-    return every_document.join(spans, "document", "left").select(
+    every_row = hits.groupBy("document", "serial").agg(
+        F.max("n_words").cast("long").alias("n_words")
+    )
+    return splittable_join(every_row, spans, ["document"], "left").select(
         "document.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans")
     )
 
 
-def _hits(docs: DataFrame, wordings: Sequence[list[str]], gram_words: int) -> DataFrame:
+def _words(text: bytes) -> list[str]:
+    return re.findall(WORD, text.lower().decode(errors="replace"))
+
+
+def _most_added(length: int, missing: int, min_similarity: float) -> int:
+    """How many other words a span may hold if it lacks some; negative if it lacks too many."""
+    return int((length - missing) / min_similarity + 1e-6) - length
+
+
+def _voting_rule(length: int, gram_words: int, min_similarity: float) -> tuple[int, int]:
+    """The longest grams of which every span that is similar enough keeps some, and how many.
+
+    A missing word breaks at most as many grams as a gram has words, and an added word one fewer.
+    """
+    edits = [(missing, _most_added(length, missing, min_similarity)) for missing in range(length)]
+    for size in range(min(length, gram_words), 0, -1):
+        broken = max(size * missing + (size - 1) * added for missing, added in edits if added >= 0)
+        if (needed := length - size + 1 - broken) > 0:
+            return size, needed
+    raise ValueError("A gram needs at least one word.")
+
+
+def _hits(
+    docs: DataFrame, wordings: Sequence[list[str]], gram_words: int, min_similarity: float
+) -> DataFrame:
     """The grams of all texts that a template has too, and one row more for each document.
 
-    A template shorter than a gram is matched by grams of its own length.
+    A template so short that an edit could break all its grams is matched by shorter ones.
     """
-    sizes = [min(len(words), gram_words) for words in wordings]
-    places = [
-        (template, len(words), len(words) - size + 1, place, size, words[place : place + size])
-        for template, (words, size) in enumerate(zip(wordings, sizes))
-        for place in range(len(words) - size + 1)
-    ]
-    schema = "template int, length int, grams int, place int, size int, words array<string>"
-    index = small_table(docs.sparkSession, places, schema)
-    index = index.withColumn("hash", F.xxhash64("words")).drop("words")
+    sizes, places = [], []
+    for template, words in enumerate(wordings):
+        size, needed = _voting_rule(len(words), gram_words, min_similarity)
+        grams, slack = len(words) - size + 1, _most_added(len(words), 0, min_similarity)
+        sizes.append(size)
+        places += [
+            (template, len(words), grams, needed, slack, place, words[place : place + size])
+            for place in range(grams)
+        ]
+    schema = (
+        "template int, length int, grams int, needed int, slack int, place int, words array<string>"
+    )
+    index = small_table(docs.sparkSession, places, schema).withColumn("key", F.xxhash64("words"))
 
     words = F.regexp_extract_all(ascii_lower(or_empty("text")), F.lit(WORD), 0)
     # The serial tells repeated rows apart. It is written down with the hits before it is relied on.
-    document = F.struct("doc_id", F.monotonically_increasing_id().alias("serial")).alias("document")
-    texts = docs.select(document, words.alias("words")).withColumn("n_words", F.size("words"))
+    serial = F.monotonically_increasing_id().alias("serial")
+    texts = docs.select(document_key(), serial, words.alias("words"))
+    texts = texts.withColumn("n_words", F.size("words"))
     shifted = (F.slice("words", n + 1, F.col("n_words")).alias(f"w{n}") for n in range(max(sizes)))
     rolling = F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "gram")
     gram = [F.col(f"gram.w{n}") for n in range(max(sizes))]
     # Near the end of a text, the longer grams have no last word and get no hash.
     hashes = (F.when(gram[n - 1].isNotNull(), F.xxhash64(*gram[:n])) for n in sorted(set(sizes)))
+    same_words = F.slice(F.array(*gram), 1, F.size("words")) == F.col("words")
     return (
-        texts.select("document", "n_words", rolling)
+        texts.select("document", "serial", "n_words", rolling)
         .withColumn("hash", F.explode(F.array(*hashes)))
-        .join(F.broadcast(index), "hash", "left")
+        .join(F.broadcast(index), (F.col("hash") == F.col("key")) & same_words, "left")
         .where("template IS NOT NULL OR coalesce(position, 0) = 0")
-        .withColumn("words", F.slice(F.array(*gram), 1, F.col("size")))
-        .drop("hash", "gram", "size")
+        .drop("hash", "key", "gram", "words")
     )
 
 
 def _diagonals(hits: DataFrame) -> DataFrame:
-    diagonal = (F.col("position") - F.col("place")).alias("diagonal")
-    votes = F.collect_set(F.struct("position", "words")).alias("hits")
-    return hits.groupBy("document", "template", "length", "grams", diagonal).agg(votes)
+    diagonal = (F.col("position") - F.col("place")).cast("long").alias("diagonal")
+    alike = hits.groupBy("document", "template", "length", "grams", "needed", "slack", diagonal)
+    return alike.agg(F.size(F.collect_set("position")).alias("votes"))
 
 
-def _merge_neighbours(diagonals: DataFrame, max_drift: int) -> DataFrame:
-    """Candidate spans. A diagonal that has all its template's grams is a span by itself."""
+def _merge_neighbours(diagonals: DataFrame, drift: Column) -> DataFrame:
+    """Candidate bands of diagonals, from ``low`` to ``high``, with room to drift on both sides."""
     along = Window.partitionBy("document", "template").orderBy("diagonal")
-    complete = F.size("hits") == F.col("grams")
-    is_near = F.col("diagonal") - F.lag("diagonal").over(along) <= max_drift
-    continues = is_near & ~complete & ~F.lag(complete).over(along)
-    first, last = F.element_at("hits", 1), F.element_at("hits", -1)
+    diagonal = F.col("diagonal")
+    is_near = diagonal - F.lag(diagonal).over(along) <= drift
+    low, high = F.min(diagonal - drift).alias("low"), F.max(diagonal + drift).alias("high")
     return (
-        diagonals.withColumn("opens", F.when(continues, 0).otherwise(1))
-        .withColumn("span", F.sum("opens").over(along))
-        .groupBy("document", "template", "length", "span")
-        .agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
-        .withColumn("votes", F.size("hits"))
-        .withColumn("first_word", first["position"].cast("long"))
-        .withColumn("last_word", (last["position"] + F.size(last["words"]) - 1).cast("long"))
+        diagonals.withColumn("opens", F.when(is_near, 0).otherwise(1))
+        .withColumn("band", F.sum("opens").over(along))
+        .groupBy("document", "template", "needed", "band")
+        .agg(F.sum("votes").alias("votes"), low, high)
     )
 
 
-def _similarity(wordings: Sequence[list[str]]) -> Column:
-    """Check a span's own words, not their hashes; words between its hits count as changed."""
+def _verify(
+    docs: DataFrame, bands: DataFrame, wordings: Sequence[list[str]], min_similarity: float
+) -> DataFrame:
+    """The spans in the candidate bands that are similar enough, by their texts' own words."""
+    arrow_type = to_arrow_type(DataType.fromDDL(SPANS))
 
-    def kernel(spans: pa.StructArray) -> pa.Array:
-        used = spans.field("template").unique().to_pylist()
+    def kernel(rows: pa.StructArray) -> pa.Array:
+        used = rows.field("bands").flatten().field("template").unique().to_pylist()
         places = {template: _word_places(wordings[template]) for template in used}
-        scores = []
-        for span in spans.to_pylist():
-            words = {}
-            for hit in span["hits"]:
-                words.update(enumerate(hit["words"], hit["position"]))
-            shared = _common_in_order([*words.values()], places[span["template"]], span["length"])
-            scores.append(shared / (span["length"] + max(words) - min(words) + 1 - shared))
-        return pa.array(scores, pa.float64())
+        found = []
+        for row in rows.to_pylist():
+            words, spans = _words(row["text"]), []
+            for template, low, high in map(dict.values, row["bands"]):
+                length = len(wordings[template])
+                matches = _matches(words, places[template], length, low, high)
+                closest = _closest(_similar_spans(matches, length, min_similarity))
+                spans += [(*span, template) for span in closest]
+            found.append(spans)
+        return pa.array(found, arrow_type)
 
-    return apply_sliced(kernel, F.struct("template", "length", "hits"), "double")
+    listed = F.collect_list(F.struct("template", "low", "high")).alias("bands")
+    wanted = materialise(bands.groupBy("document").agg(listed))
+    texts = splittable_join(docs.select(document_key(), "text"), wanted, ["document"])
+    spans = apply_sliced(kernel, F.struct(utf8("text").alias("text"), "bands"), SPANS)
+    return texts.select("document", spans.alias("spans")).select("document", F.inline("spans"))
 
 
 def _word_places(wording: Sequence[str]) -> Mapping[str, int]:
@@ -156,13 +207,43 @@ def _word_places(wording: Sequence[str]) -> Mapping[str, int]:
     return places
 
 
-def _common_in_order(words: Sequence[str], places: Mapping[str, int], length: int) -> int:
-    """The length of the longest common subsequence, by bit vectors (Crochemore et al., 2001)."""
-    unmatched = every_place = (1 << length) - 1
-    for word in words:
-        matches = unmatched & places.get(word, 0)
-        unmatched = ((unmatched + matches) | (unmatched - matches)) & every_place
-    return length - unmatched.bit_count()
+def _matches(
+    words: Sequence[str], places: Mapping[str, int], length: int, low: int, high: int
+) -> dict[int, int]:
+    """By position in the text, the template places with the same word within a band, as bits."""
+    matches = {}
+    for at in range(max(low, 0), min(high + length, len(words))):
+        in_band = (1 << min(at - low + 1, length)) - (1 << max(at - high, 0))
+        if found := places.get(words[at], 0) & in_band:
+            matches[at] = found
+    return matches
+
+
+def _similar_spans(
+    matches: Mapping[int, int], length: int, min_similarity: float
+) -> Iterator[Span]:
+    """Rate spans by the longest common subsequence, with bit vectors (Crochemore et al., 2001)."""
+    every_place, longest = (1 << length) - 1, length + _most_added(length, 0, min_similarity)
+    for first in matches:
+        unmatched = every_place
+        for last in range(first, first + longest):
+            found = unmatched & matches.get(last, 0)
+            unmatched = ((unmatched + found) | (unmatched - found)) & every_place
+            shared = length - unmatched.bit_count()
+            either = length + last - first + 1 - shared
+            if either > longest:
+                break
+            if shared / either >= min_similarity:
+                yield first, last, shared / either
+
+
+def _closest(spans: Iterable[Span]) -> Iterator[Span]:
+    """Spans that share no word, the most similar first; of equals, the earliest."""
+    taken = set()
+    for first, last, similarity in sorted(spans, key=lambda span: (-span[2], span)):
+        if taken.isdisjoint(range(first, last + 1)):
+            taken.update(range(first, last + 1))
+            yield first, last, similarity
 
 
 def _unbeaten(spans: DataFrame) -> DataFrame:

@@ -173,6 +173,17 @@ def test_a_large_host_is_shared_between_tasks(spark, as_if_large):
     assert len({row.task for row in results if row.page_id < 500}) > 3
 
 
+def test_heavy_pages_lose_their_notices_like_light_ones(spark):
+    script = f"<script>{'x' * (1 << 20)}</script>"
+    layouts = enumerate(["unnamed", "tables"] * 9, 1)
+    made = {n: (layout, *page(layout, n)) for n, layout in layouts}
+    rows = [(n, f"https://{host}.example/", text + script) for n, (host, text, _) in made.items()]
+    found = extract_main_text(small_table(spark, rows, PAGES)).collect()
+    assert {row.page_id: row.text for row in found} == {
+        n: "\n\n".join(blocks) for n, (*_, blocks) in made.items()
+    }
+
+
 def test_odd_rows_and_no_rows(spark):
     twice = (3, "http://a.example/", "<p>twice")
     rows = [(1, None, "<p>no url"), (2, "no host", None), twice, twice, (None, "x://a", "")]

@@ -6,7 +6,7 @@ markup is shuffled and parsed once.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, repeat
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,8 +22,6 @@ from wildgrid.operators.balance import splittable_join, task_count
 from wildgrid.sources.scratch import materialise
 
 COHORT_PAGES = 128
-# A cohort with more markup than this is aligned in several parts.
-COHORT_BYTES = 8 << 20
 RESULT_CHARS = 1 << 20
 # Parsing is slow, so the tasks grow in number with the pages rather than in size.
 PAGES_PER_TASK = 1500
@@ -68,11 +66,14 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
 
 
 def _with_articles(rows: Iterable[dict]) -> Iterator[dict]:
+    """Hold one cohort's trees at a time, without their markup; a row's repeats share its tree."""
     for _, cohort in groupby(rows, itemgetter("host", "cohort")):
-        for part in _parts(cohort, "html", COHORT_BYTES):
-            trees = [parse_page(row.pop("html").decode(errors="replace")) for row in part]
-            for row, blocks in zip(part, read_articles(trees), strict=True):
-                yield row | {"text": "\n\n".join(blocks)}
+        pages, trees = [], []
+        for (page_id, url, markup), same in groupby(cohort, itemgetter("page_id", "url", "html")):
+            pages.append((page_id, url, sum(1 for _ in same)))
+            trees.append(parse_page(markup.decode(errors="replace")))
+        for (page_id, url, times), blocks in zip(pages, read_articles(trees), strict=True):
+            yield from repeat({"page_id": page_id, "url": url, "text": "\n\n".join(blocks)}, times)
 
 
 def _parts(rows: Iterable[dict], column: str, limit: int) -> Iterator[list[dict]]:

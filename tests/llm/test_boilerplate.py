@@ -44,6 +44,22 @@ def test_a_reprinted_article_can_be_spared_but_not_a_notice_or_a_quotation(spark
     assert cleaned(spare_reprints=False) == [("\n \n", 5)] * 3 + others
 
 
+def test_a_long_text_is_spared_only_if_enough_sites_carry_it_or_its_body(spark):
+    notices, article = [prose(10 + n, 40, 40) for n in range(3)], prose(1, 60)
+    own = [f"own words {n}" for n in range(3)]
+    reprints = [f"{article}\n{notice}" for notice in notices]
+    texts = [
+        *("\n".join([words, *notices]) for words in own),
+        *reprints,
+        *(f"Not found\n{notice}" for notice in notices),
+        "\n".join(notices),
+    ]
+    docs = documents(spark, [(n, text, None, f"site {n % 3}") for n, text in enumerate(texts)])
+    found = remove_boilerplate(docs, min_sites=3, spare_reprints=True).collect()
+    assert min(map(len, notices)) > 200
+    assert [row.text for row in sorted(found)] == [*own, *reprints, "", "", "", ""]
+
+
 def test_exact_counts_settle_what_coarse_sketches_cannot(spark):
     # Line n stands on the sites 1 to n.
     rows = [(s, "\n".join(map(str, range(s, 401))), None, f"site {s}") for s in range(1, 401)]

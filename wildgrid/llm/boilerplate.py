@@ -39,8 +39,10 @@ def remove_boilerplate(
     empty, and all rows with a null site count as one site.
 
     An article that many sites reprint has only widespread lines, so every copy of it is emptied.
-    ``spare_reprints`` prevents that: a text of ``REPRINT_CHARS`` or more characters that would lose
-    all its lines stays whole, for document deduplication to keep one copy of.
+    ``spare_reprints`` prevents that: a text that would lose all its lines stays whole, for document
+    deduplication to keep one copy of, if it has ``REPRINT_CHARS`` or more characters and itself
+    stands on ``min_sites`` sites. It is enough if that holds for its body, the text less the lines
+    that ``min_sites`` sites put around texts of their own.
     """
     lines = line_occurrences(docs, site)
     boilerplate = widespread_lines(lines, min_sites, sketch_bits).select("line_hash")
@@ -49,10 +51,14 @@ def remove_boilerplate(
         .groupBy("document")
         .agg(F.sort_array(F.collect_set("position")).alias("cuts"))
     )
+    if spare_reprints:
+        reprints = _reprints(lines, boilerplate, min_sites)
+        cuts = splittable_join(cuts, reprints, ["document"], "left")
     marked = splittable_join(packed(docs, document_key()), cuts, ["document"], "left")
     text = F.col("row.text")
     if spare_reprints:
-        marked = marked.withColumn("cuts", F.when(~_is_reprint(text, F.col("cuts")), F.col("cuts")))
+        is_long = F.length(_without_lines(text, F.col("frame"))) >= REPRINT_CHARS
+        marked = marked.withColumn("cuts", F.when(F.isnull("frame") | ~is_long, F.col("cuts")))
     shortened = F.when(F.isnull("cuts"), text).otherwise(_without_lines(text, F.col("cuts")))
     removed = F.zeroifnull(F.array_size("cuts")).cast("long")
     return unpacked(marked, text=shortened, removed_lines=removed)
@@ -89,10 +95,45 @@ def widespread_lines(
     return materialise(certain.unionByName(counted))
 
 
-def _is_reprint(text: Column, cuts: Column) -> Column:
-    """Whether a text is as long as an article and the cuts take all its non-blank lines."""
-    line_count = F.regexp_count(text, F.lit(rf"[^{WHITE_SPACE}][^\n]*"))
-    return (F.array_size(cuts) == line_count) & (F.length(text) >= REPRINT_CHARS)
+def _reprints(lines: DataFrame, boilerplate: DataFrame, min_sites: int) -> DataFrame:
+    """Each ``document`` without a line of its own that enough sites carry, whole or as a body.
+
+    Its ``frame`` lists the positions of the lines that do not belong to what they carry.
+    """
+    flagged = boilerplate.withColumn("is_shared", F.lit(True))
+    line = F.struct("position", "line_hash")
+    texts = materialise(
+        splittable_join(lines, flagged, ["line_hash"], "left")
+        .groupBy("document", "site_hash")
+        .agg(
+            F.sort_array(F.collect_set(F.when(F.col("is_shared"), line))).alias("shared"),
+            F.bool_or(F.isnull("is_shared")).alias("has_own"),
+        )
+        .where(F.size("shared") > 0)
+        .withColumn("whole", F.xxhash64("shared.line_hash"))
+    )
+    shared = texts.select("document", "site_hash", "has_own", "whole", F.inline("shared"))
+    framing = _on_enough_sites(shared.where("has_own"), "line_hash", min_sites)
+    body = F.sort_array(F.collect_list(F.when(F.isnull("sites"), line)))["line_hash"]
+    frame = F.sort_array(F.collect_list(F.when(F.isnotnull("sites"), F.col("position"))))
+    parted = materialise(
+        splittable_join(shared, framing, ["line_hash"], "left")
+        .groupBy("document", "site_hash", "has_own", "whole")
+        .agg(F.when(F.size(body) > 0, F.xxhash64(body)).alias("body"), frame.alias("frame"))
+    )
+
+    emptied = parted.where("NOT has_own")
+    wholes = _on_enough_sites(emptied, "whole", min_sites)
+    bodies = _on_enough_sites(parted.where("body IS NOT NULL"), "body", min_sites)
+    in_full = splittable_join(emptied, wholes, ["whole"], "left_semi")
+    framed = splittable_join(emptied, bodies, ["body"], "left_semi")
+    either = framed.unionByName(in_full.withColumn("frame", F.array()))
+    return either.groupBy("document").agg(F.min("frame").alias("frame"))
+
+
+def _on_enough_sites(rows: DataFrame, key: str, min_sites: int) -> DataFrame:
+    counted = rows.groupBy(key).agg(F.count_distinct("site_hash").alias("sites"))
+    return counted.where(F.col("sites") >= min_sites)
 
 
 def _without_lines(text: Column, cuts: Column) -> Column:

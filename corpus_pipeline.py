@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wildgrid.llm.boilerplate import remove_boilerplate
 from wildgrid.llm.corpus import WHITE_SPACE, read_documents
-from wildgrid.llm.language import keep_recognised, learn_profiles
+from wildgrid.llm.language import keep_recognised, learn_profiles, learn_thresholds
 from wildgrid.llm.pieces import tokenize
 from wildgrid.llm.queries import standard_mix, standard_vocabulary
 from wildgrid.llm.simhash import drop_near_duplicates
@@ -29,7 +29,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null texts and those without a letter go. If no document has a ``lang`` to learn from, all
     others stay, as ``und``. Repeated rows are judged alike.
     """
-    kept = keep_recognised(docs.select(*COLUMNS), learn_profiles(docs))
+    profiles, thresholds = learn_profiles(docs), learn_thresholds(docs)
+    kept = keep_recognised(docs.select(*COLUMNS), profiles, thresholds=thresholds)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 

@@ -25,6 +25,23 @@ def test_documents_in_a_known_language_stay_as_they_are(outputs, stored_document
     assert all(row == given[row["doc_id"]] for row in outputs[0])
 
 
+def test_unlearned_latin_languages_go_and_short_clean_documents_stay(spark, stored_documents):
+    # These Dutch, Italian and Finnish sentences are made up for the test.
+    foreign = [
+        "De gemeente heeft gisteren besloten dat de oude brug over de rivier volgend jaar wordt "
+        "vervangen, omdat het onderhoud te duur is geworden.",
+        "Il comune ha deciso ieri che il vecchio ponte sul fiume sarà sostituito l'anno prossimo, "
+        "perché la manutenzione è diventata troppo costosa.",
+        "Kunta päätti eilen, että joen ylittävä vanha silta korvataan ensi vuonna, koska sen "
+        "kunnossapito on tullut liian kalliiksi.",
+    ]
+    known = [(row["doc_id"], row["text"], row["lang"]) for row in stored_documents]
+    strays = [(-1, text, lang) for text in foreign for lang in (None, "en")]
+    kept = corpus_pipeline.identify_languages(spark, documents(spark, known + strays), "unused")
+    assert sum(len(text) < 40 for _, text, _ in known) > 10
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(row[0] for row in known)
+
+
 def test_shared_lines_go(outputs):
     sources = defaultdict(set)
     for row in outputs[0]:

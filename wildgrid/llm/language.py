@@ -7,7 +7,7 @@ and after it. A document is given the language whose profile its own is least ou
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,10 @@ LANGUAGE_GRAMS = 1000
 DOCUMENT_GRAMS = 300
 # Below this score, most of a text's n-grams are foreign even to the closest language.
 MIN_SCORE = 0.3
+# One text in this many is held out to find what an unseen text of its language scores.
+FOLDS = 5
+# Shared letters alone earn a foreign text up to about half of that score.
+SHARE_OF_USUAL_SCORE = 0.55
 # Bounds the table of ranks, different n-grams times languages, that every task is sent.
 MAX_RANKS = 50_000_000
 # A language's n-grams are ranked in this many heats, and only the best of each meet in one task.
@@ -100,16 +104,42 @@ def identify_language(
     return unpacked(guessed, lang_pred=F.col("guess.lang"), score=F.col("guess.score"))
 
 
+def learn_thresholds(docs: DataFrame, size: int = LANGUAGE_GRAMS) -> dict[str, float]:
+    """The score that a text needs in each language: a share of its held-out texts' median.
+
+    Unlike a low quantile, the median is not moved by some mislabelled texts and condemns no fixed
+    part of the good ones. Copies of a text are held out together. A language has no threshold if
+    none of its texts is held out and recognised.
+    """
+    is_held_out = F.pmod(F.xxhash64("text"), F.lit(FOLDS)) == 0
+    labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
+    profiles = learn_profiles(labelled.where(~is_held_out), size)
+    scored = identify_language(labelled.where(is_held_out), profiles).where("lang_pred = lang")
+    # Rounding bounds the different values that the exact median has to count.
+    threshold = SHARE_OF_USUAL_SCORE * F.median(F.round("score", 3))
+    return dict(scored.groupBy("lang").agg(threshold).collect())
+
+
 def keep_recognised(
-    docs: DataFrame, profiles: DataFrame, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    profiles: DataFrame,
+    min_score: float = MIN_SCORE,
+    thresholds: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """The rows of ``identify_language`` whose text is close enough to a learned language.
 
+    A text needs ``min_score``, which rules out other scripts, and its closest language's entry in
+    ``thresholds``, which rules out other languages in the same script.
+
     Null texts and those without a letter always go. Without profiles nothing else can be judged,
     so everything else stays.
     """
     identified = identify_language(docs.where(F.col("text").rlike(LETTER)), profiles)
-    return identified if profiles.isEmpty() else identified.where(F.col("score") >= min_score)
+    needed = F.lit(min_score)
+    if thresholds:
+        by_language = F.map_from_arrays(F.lit([*thresholds]), F.lit([*thresholds.values()]))
+        needed = F.greatest(needed, F.try_element_at(by_language, F.col("lang_pred")))
+    return identified if profiles.isEmpty() else identified.where(F.col("score") >= needed)
 
 
 def _rank_table(profiles: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:

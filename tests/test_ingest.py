@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, recorded, write_tables
 from wildgrid.plans import ingest, ingest_sql
-from wildgrid.sources.feeds import FEED_HEADERS, feed_pattern, read_feed
+from wildgrid.sources.feeds import FEED_HEADERS, feed_pattern, read_feed, unpack_feed
 from wildgrid.sources.tables import MissingDataError, read_folder
 
 
@@ -55,6 +55,17 @@ def test_one_gzip_file_is_cleaned_by_several_tasks(spark, feeds_dir, tmp_path):
     assert sum(written) == kept.count() > 3 * max(written)
 
 
+def test_a_gzip_file_is_unpacked_without_holding_its_rows(spark, tmp_path):
+    lines = [FEED_HEADERS["sightings"].values(), *[("S1", "US-AZ", "Calypte anna", "1")] * 4000]
+    write_text_feed(tmp_path / "sightings_AZ.txt.gz", lines)
+    with recorded(spark) as activity:
+        rows = unpack_feed(spark, feed_pattern(str(tmp_path), "sightings"), "sightings")
+    # Spark sorts a task's rows before it deals them out round robin.
+    assert "RoundRobinPartitioning" not in activity.plans()
+    written = max(map(max, activity.by_stage("Output Metrics", "Records Written")))
+    assert rows.count() == 4000 > 3 * written
+
+
 def test_feed_counts(spark, feeds_dir, duck):
     counts = ingest.checklist_feed_counts(spark, feeds_dir)
     assert_same_rows(counts, duck.sql(ingest_sql.CHECKLIST_FEED_COUNTS))

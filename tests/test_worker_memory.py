@@ -1,13 +1,15 @@
 """A task needs one Python worker, whose memory does not depend on the size of the raster."""
 
 import json
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.helpers import FRAME, box, recorded
-from wildgrid.functions.pixels import BLOCK_PIXELS
-from wildgrid.operators import polygons, rasters
+from wildgrid.functions.pixels import BLOCK_PIXELS, pixel_arrays
+from wildgrid.operators import polygons, rasters, vegetation
 from wildgrid.plans.study import Study
 from wildgrid.sources.tables import small_table
 
@@ -53,3 +55,22 @@ def test_a_zones_mask_is_computed_once(spark):
         inside = rasters.unpack_masked(zones.mask_each(blocks, FRAME), [], ["name"]).collect()
     assert sorted(inside) == [("a", col, row) for col in range(20) for row in range(10)]
     assert workers_per_task(activity) == 1
+
+
+def with_peak(compute, *arguments):
+    """A function's result, and the most bytes that it held at once."""
+    tracemalloc.start()
+    try:
+        return compute(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_full_tile_is_resampled_in_little_more_than_its_input_and_output():
+    values = np.random.default_rng(1).random((4096, BLOCK_PIXELS))
+    rows, cols = np.divmod(np.arange(len(values)), 64)
+    tile = pa.table({"block_col": cols, "block_row": rows, "pixels": pixel_arrays(values)})
+    tile = pa.Table.from_batches(tile.to_batches(1000))
+    resampled, peak = with_peak(vegetation._bilinear, tile, FRAME, tile, FRAME)
+    np.testing.assert_array_equal(resampled.reshape(values.shape), values)
+    assert peak < 3 * values.nbytes

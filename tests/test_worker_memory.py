@@ -2,13 +2,15 @@
 
 import json
 import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.helpers import FRAME, box, recorded
-from wildgrid.functions.pixels import BLOCK_PIXELS, pixel_arrays
+from wildgrid.functions.pixels import BLOCK_PIXELS, NODATA, pixel_arrays, pixel_matrix
+from wildgrid.models.boosting import PresenceModel
 from wildgrid.operators import polygons, rasters, vegetation
 from wildgrid.plans.study import Study
 from wildgrid.sources.tables import small_table
@@ -74,3 +76,19 @@ def test_a_full_tile_is_resampled_in_little_more_than_its_input_and_output():
     resampled, peak = with_peak(vegetation._bilinear, tile, FRAME, tile, FRAME)
     np.testing.assert_array_equal(resampled.reshape(values.shape), values)
     assert peak < 3 * values.nbytes
+
+
+def test_blocks_are_scored_in_little_more_than_the_scores():
+    sides = {"left": {"weight": 1, "log_odds": -1.0}, "right": {"weight": 1, "log_odds": 1.0}}
+    stump = {"weight": 2, "feature": 1, "threshold": 0.5, **sides}
+    model = PresenceModel(["a", "b"], [], 1, 1, {}, [stump])
+    a, b = np.random.default_rng(2).random((2, 3000, BLOCK_PIXELS))
+    a[::7, 3], b[::5, 4] = np.nan, NODATA
+    arrays = pixel_arrays(a, np.isnan(a).ravel()), pixel_arrays(b)
+    with patch.object(F, "arrow_udf") as declare:
+        model.block_probabilities()
+    scores, peak = with_peak(*declare.return_value.call_args.args, *arrays)
+    expected = 1 / (1 + np.exp(np.where(b <= 0.5, 1.0, -1.0)))
+    expected[::7, 3], expected[::5, 4] = np.nan, NODATA
+    np.testing.assert_array_equal(pixel_matrix(scores), expected)
+    assert peak < 2 * expected.nbytes

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import FRAME, box, recorded
 from wildgrid.functions.pixels import BLOCK_PIXELS, NODATA, pixel_arrays, pixel_matrix
 from wildgrid.models.boosting import PresenceModel
-from wildgrid.operators import polygons, rasters, vegetation
+from wildgrid.operators import polygons, rasters, vegetation, water
 from wildgrid.plans.study import Study
 from wildgrid.sources.tables import small_table
 
@@ -92,3 +92,13 @@ def test_blocks_are_scored_in_little_more_than_the_scores():
     expected[::7, 3], expected[::5, 4] = np.nan, NODATA
     np.testing.assert_array_equal(pixel_matrix(scores), expected)
     assert peak < 2 * expected.nbytes
+
+
+def test_a_block_amid_a_long_shore_is_measured_in_little_memory():
+    angles = np.linspace(0, 2 * np.pi, 20_000)
+    shore = np.rint(7.5 + 4000 * np.array([np.cos(angles), np.sin(angles)]))
+    squared, peak = with_peak(water._squared_distances, np.zeros((2, 1)), shore)
+    pixels = (divmod(slot, 16) for slot in range(BLOCK_PIXELS))
+    expected = [((shore[0] - col) ** 2 + (shore[1] - row) ** 2).min() for row, col in pixels]
+    assert squared.ravel().tolist() == expected
+    assert peak < 5 * MB

@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tests.helpers import FRAME, box, recorded
+from tests.helpers import FRAME, box, recorded, write_tables
 from wildgrid.functions.pixels import BLOCK_PIXELS, NODATA, pixel_arrays, pixel_matrix
 from wildgrid.models.boosting import PresenceModel
 from wildgrid.operators import polygons, rasters, vegetation, water
+from wildgrid.plans import layers
 from wildgrid.plans.study import Study
 from wildgrid.sources.tables import small_table
 
@@ -59,6 +60,22 @@ def test_a_zones_mask_is_computed_once(spark):
     assert workers_per_task(activity) == 1
 
 
+def test_water_is_measured_and_clipped_by_one_worker_per_task(spark, tmp_path):
+    corners = [(-115.0, 28.0), (-105.0, 28.0), (-105.0, 38.0), (-115.0, 38.0), (-115.0, 28.0)]
+    block = {"layer": "elevation", "block_row": 0, "pixels": [1.0] * BLOCK_PIXELS}
+    tables = write_tables(
+        tmp_path,
+        raster_layers=[{"layer": layer, **vars(FRAME)} for layer in layers.TERRAIN],
+        terrain_blocks=[{**block, "block_col": col} for col in range(3)],
+        flowlines=[{"comid": 1, "vertices": [(-110.4, 32.0), (-110.39, 32.01)]}],
+        state_boundaries=[{"statefp": "04", "rings": [corners]}],
+    )
+    with recorded(spark) as activity:
+        clipped = layers.clipped_layers(Study(spark, tables)).collect()
+    assert [min(row.pixels) > 0 for row in clipped if row.layer == layers.WATER_LAYER] == [True] * 3
+    assert workers_per_task(activity) == 1
+
+
 def with_peak(compute, *arguments):
     """A function's result, and the most bytes that it held at once."""
     tracemalloc.start()

@@ -71,6 +71,28 @@ def test_feed_counts(spark, feeds_dir, duck):
     assert_same_rows(counts, duck.sql(ingest_sql.CHECKLIST_FEED_COUNTS))
 
 
+def memory_of_readers(activity) -> set[int]:
+    """The bytes that each task which read a text feed took to count, sort or shuffle its rows."""
+    stages = [event["Stage Info"] for event in activity if "Stage Info" in event]
+    reading = {stage["Stage ID"] for stage in stages if "Scan csv" in str(stage)}
+    tasks = [event for event in activity if "Task Metrics" in event]
+    return {t["Task Metrics"]["Peak Execution Memory"] for t in tasks if t["Stage ID"] in reading}
+
+
+@pytest.mark.parametrize("partitions", [8, 300])
+def test_the_reader_of_a_states_file_holds_no_checklists(spark, setting, tmp_path, partitions):
+    setting("spark.sql.shuffle.partitions", partitions)
+    # The records are made up for the test.
+    for feed in ("checklists", "sightings"):
+        header = FEED_HEADERS[feed].values()
+        rows = [(f"S{n % 1000}", "US-AZ", *["1"] * (len(header) - 2)) for n in range(4000)]
+        write_text_feed(tmp_path / f"{feed}_AZ.txt.gz", [header, *rows])
+    with recorded(spark) as activity:
+        counts = ingest.checklist_feed_counts(spark, str(tmp_path)).collect()
+    assert sorted(counts) == [(feed, "US-AZ", 4000, 1000) for feed in ("checklists", "sightings")]
+    assert memory_of_readers(activity) == {0}
+
+
 def test_quotes_and_backslashes_are_plain_text(spark, tmp_path):
     # The broken quoting is made up for the test.
     rows = [

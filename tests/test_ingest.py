@@ -93,6 +93,17 @@ def test_the_reader_of_a_states_file_holds_no_checklists(spark, setting, tmp_pat
     assert memory_of_readers(activity) == {0}
 
 
+def test_a_gzip_file_is_not_buffered_for_many_partitions(spark, setting, tmp_path):
+    setting("spark.sql.shuffle.partitions", 300)
+    # The records are made up for the test.
+    rows = [(f"S{n}", "US-AZ", "Calypte anna", "1") for n in range(10)]
+    write_text_feed(tmp_path / "sightings_AZ.txt.gz", [FEED_HEADERS["sightings"].values(), *rows])
+    with recorded(spark) as activity:
+        unpacked = unpack_feed(spark, feed_pattern(str(tmp_path), "sightings"), "sightings")
+    assert sorted(unpacked.collect()) == rows
+    assert memory_of_readers(activity) == {0}
+
+
 def test_quotes_and_backslashes_are_plain_text(spark, tmp_path):
     # The broken quoting is made up for the test.
     rows = [

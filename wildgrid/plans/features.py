species_habitat_profile: tag places before sampling the rasters

Symptom: The profile spilled and took 1.86 GB of disk for 0.08 GB of input.
Evidence: The ecoregion lookup ran between the vegetation join and the choice of the pixel, so each of 1.2 million rows waited for the Python worker with a 2 kB raster block.
Fix: tallied_matrix tags the narrow rows first and samples the rasters afterwards. class_balance and the training jobs share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 945 -> 944 s, shuffle 3.72 -> 3.36 GB, spill 0.21 -> 0.00 GB, read 1.00 -> 1.02 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 440 -> 440 MB; at 6 GB of input CPU 3492 -> 3075 s, shuffle 23.67 -> 20.89 GB, spill 2.15 -> 0.00 GB, read 5.78 -> 5.82 GB, longest task 56 -> 18 s, peak JVM execution memory of a task 856 -> 856 MB; with hot keys, at 1 GB of input CPU 959 -> 906 s, shuffle 3.53 -> 3.17 GB, spill 0.17 -> 0.00 GB, read 0.98 -> 1.00 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 440 -> 440 MB.

@@ -70,6 +70,13 @@ def matrix(study: Study) -> DataFrame:
     return _with_predictors(study, points)
 
 
+def _stored_with_ecoregion(study: Study, tally: DataFrame) -> DataFrame:
+    if study.once(simplified_polygons).worker_copy is None:
+        # An index that is too large to broadcast reads the rows twice.
+        tally = materialise(tally)
+    return materialise(with_ecoregion(study, tally))
+
+
 def tallied_matrix(study: Study, name: Column, terrain_only: bool = False) -> DataFrame:
     """The feature matrix with the records of one place and ``name`` as one row with ``copies``.
 
@@ -83,13 +90,14 @@ def tallied_matrix(study: Study, name: Column, terrain_only: bool = False) -> Da
         if missing := [column for column in needed if column not in rows.columns]:
             raise ValueError(f"The stored feature matrix lacks {missing}; rerun feature_matrix.")
         return rows.groupBy(name, *needed).agg(copies)
-    places, grids, _ = side_by_side(
+    tally = study.rows(projected).groupBy(name, *PLACE).agg(copies)
+    # Tagged after sampling, every row would wait for the Python worker with a whole raster block.
+    places, grids = side_by_side(
         study.spark,
-        lambda: materialise(study.rows(projected).groupBy(name, *PLACE).agg(copies)),
+        lambda: _stored_with_ecoregion(study, tally),
         lambda: terrain_grids(study) if terrain_only else predictor_grids(study),
-        lambda: study.once(simplified_polygons),
     )
-    return with_ecoregion(study, rasters.sample(places, *PLACE, grids))
+    return rasters.sample(places, *PLACE, grids)
 
 
 def feature_matrix(

@@ -88,6 +88,10 @@ class Activity(list):
         """How many rows all tasks read from files."""
         return sum(map(sum, self.by_stage("Input Metrics", "Records Read")))
 
+    def bytes_shuffled(self) -> int:
+        """How many bytes all tasks wrote to shuffles."""
+        return sum(map(sum, self.by_stage("Shuffle Write Metrics", "Shuffle Bytes Written")))
+
 
 @contextmanager
 def recorded(spark: SparkSession) -> Iterator[Activity]:

@@ -7,9 +7,10 @@ from tests.helpers import FRAME, Activity, box, recorded, write_tables
 from wildgrid.functions.projection import to_degrees
 from wildgrid.operators import polygons
 from wildgrid.plans import features
+from wildgrid.plans.layers import PREDICTORS
 from wildgrid.plans.study import Study
 from wildgrid.sources.tables import small_table
-from wildgrid.species import HAWK, JAY
+from wildgrid.species import HAWK, HUMMINGBIRD, JAY
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +94,11 @@ def test_the_profile_counts_repeats_and_overlaps_but_no_gaps(spark, odd_dir, bir
         HAWK: (1, 3, 3, 3, 3, 3, 3),
     }
     assert features.species_habitat_profile(spark, birdless_dir).isEmpty()
+
+
+def test_the_matrix_keeps_repeats_and_records_without_a_place(spark, odd_dir, birdless_dir):
+    found = dict(features.verify_feature_matrix(spark, odd_dir).drop("section").collect())
+    gaps = dict.fromkeys(PREDICTORS, 2) | {"ndvi": 3}
+    assert found == {"rows": 11, **gaps, JAY: 7, HAWK: 3, HUMMINGBIRD: 0}
+    empty = features.verify_feature_matrix(spark, birdless_dir)
+    assert [row.row_count for row in empty.collect()] == [0] * 9

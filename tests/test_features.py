@@ -102,3 +102,30 @@ def test_the_matrix_keeps_repeats_and_records_without_a_place(spark, odd_dir, bi
     assert found == {"rows": 11, **gaps, JAY: 7, HAWK: 3, HUMMINGBIRD: 0}
     empty = features.verify_feature_matrix(spark, birdless_dir)
     assert [row.row_count for row in empty.collect()] == [0] * 9
+
+
+def test_the_balance_is_the_same_with_or_without_a_stored_matrix(
+    spark, odd_dir, birdless_dir, tmp_path
+):
+    expected = [(JAY, 6, 2, 2 / 6), (HAWK, 1, 7, 7)]
+    assert sorted(features.class_balance(spark, odd_dir).collect()) == expected
+    features.feature_matrix(spark, odd_dir, str(tmp_path))
+    assert sorted(features.class_balance(spark, odd_dir, str(tmp_path)).collect()) == expected
+    assert features.class_balance(spark, birdless_dir).isEmpty()
+
+
+def test_the_balance_takes_no_names_through_the_rasters(spark, odd_dir, tmp_path, as_if_large):
+    place = spark.read.parquet(f"{odd_dir}/occurrence_reports.parquet").first().asDict()
+    # Made-up reports of 60 species at each of 100 places, which lie within a metre of each other.
+    latitudes = [repr(float(place["decimal_latitude"]) + step * 1e-8) for step in range(100)]
+    reports = [
+        {**place, "decimal_latitude": latitude, "scientific_name": f"Species {number}"}
+        for latitude in latitudes
+        for number in range(60)
+    ]
+    tables = write_tables(tmp_path, odd_dir, sightings=[], occurrence_reports=reports)
+    with recorded(spark) as activity:
+        balance = features.class_balance(spark, tables).collect()
+    assert [row[1:] for row in balance] == [(100, 5900, 59)] * 60
+    shuffled = map(sum, activity.by_stage("Shuffle Write Metrics", "Shuffle Records Written"))
+    assert list(shuffled).count(len(reports)) == 1

class_balance: look up places without their species names

Symptom: Counting the classes shuffled 312 MB for 0.08 GB of input.
Evidence: 1.4 million pairs of name and place were tallied and taken through both raster joins, 113 MB in three shuffles, although only the 286,000 places decide which records are usable.
Fix: Each place is tagged and sampled once, and the records are joined to the usable places a single time. A stored matrix is read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 746 -> 760 s, shuffle 3.11 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.74 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 440 -> 304 MB; at 6 GB of input CPU 2413 -> 1956 s, shuffle 20.34 -> 12.20 GB, spill 0.00 -> 0.10 GB, read 5.59 -> 4.44 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 856 -> 875 MB; with hot keys, at 1 GB of input CPU 812 -> 822 s, shuffle 3.01 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.75 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 440 -> 304 MB.

@@ -77,11 +77,14 @@ def _stored_with_ecoregion(study: Study, tally: DataFrame) -> DataFrame:
     return materialise(with_ecoregion(study, tally))
 
 
-def tallied_matrix(study: Study, name: Column, terrain_only: bool = False) -> DataFrame:
+def tallied_matrix(
+    study: Study, name: Column, terrain_only: bool = False, points: DataFrame | None = None
+) -> DataFrame:
     """The feature matrix with the records of one place and ``name`` as one row with ``copies``.
 
     Unless the matrix is stored already, the records are tallied first, so that each place is
-    looked up in the polygons and rasters only once for each name.
+    looked up in the polygons and rasters only once for each name. A caller that has the projected
+    ``points`` already can pass them, so that they are not derived again.
     """
     name, copies = name.alias("scientific_name"), F.count("*").alias("copies")
     if study.has(matrix):
@@ -90,7 +93,8 @@ def tallied_matrix(study: Study, name: Column, terrain_only: bool = False) -> Da
         if missing := [column for column in needed if column not in rows.columns]:
             raise ValueError(f"The stored feature matrix lacks {missing}; rerun feature_matrix.")
         return rows.groupBy(name, *needed).agg(copies)
-    tally = study.rows(projected).groupBy(name, *PLACE).agg(copies)
+    points = study.rows(projected) if points is None else points
+    tally = points.groupBy(name, *PLACE).agg(copies)
     # Tagged after sampling, every row would wait for the Python worker with a whole raster block.
     places, grids = side_by_side(
         study.spark,
@@ -136,15 +140,24 @@ def clean_training_rows(
     return rows.where(has_all_predictors()).withColumns(labels)
 
 
+def _usable_names(study: Study) -> DataFrame:
+    """The names of the feature rows that have all predictors; each row stands for ``copies``.
+
+    Whether a record is usable depends on its place alone. So the places are looked up without
+    names, and the records are shuffled once, to meet their place's row for each polygon.
+    """
+    if study.has(matrix):
+        return tallied_matrix(study, F.col("scientific_name")).where(has_all_predictors())
+    records = materialise(study.rows(projected).select("scientific_name", *PLACE))
+    places = tallied_matrix(study, name=F.lit(""), points=records).where(has_all_predictors())
+    return records.join(places.select(*PLACE), PLACE).withColumn("copies", F.lit(1))
+
+
 def class_balance(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count each species against all other usable records, to judge which ones can be modelled."""
-    tally = tallied_matrix(Study(spark, data_dir, work_dir), F.col("scientific_name"))
+    usable = _usable_names(Study(spark, data_dir, work_dir))
     presences = F.col("presences")
-    counts = materialise(
-        tally.where(has_all_predictors())
-        .groupBy("scientific_name")
-        .agg(F.sum("copies").alias("presences"))
-    )
+    counts = materialise(usable.groupBy("scientific_name").agg(F.sum("copies").alias("presences")))
     total = counts.agg(F.zeroifnull(F.sum(presences))).first()[0]
     return counts.where(F.col("scientific_name").isNotNull()).withColumns(
         {"absences": total - presences, "imbalance_ratio": (total - presences) / presences}
